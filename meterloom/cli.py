@@ -14,6 +14,7 @@ JOBS = {
     job.__name__.replace("_", "-"): job
     for job in (
         stages.split_files,
+        stages.export_records,
         stages.build_candidates,
         stages.resolve_candidates,
         stages.impute_readings,

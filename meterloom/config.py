@@ -11,6 +11,7 @@ DEFAULT_LOCATIONS = {
     "exchange_files": "exchange",
     "record_files": "record_files",
     "record_store": "records",
+    "exported_records": "exported_records",
     "candidates": "candidates",
     "readings": "readings",
     "series_files": "series_files",

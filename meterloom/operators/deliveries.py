@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from meterloom.functions.clock import month_start, summer_flag
 from meterloom.functions.file_types import type_from_file_name
 from meterloom.layouts import LAYOUTS
-from meterloom.operators.decode import FATAL_REASONS, line_meter
+from meterloom.operators.decode import FATAL_REASONS, line_meter, valid_readings
+from meterloom.operators.gaps import collapse_timestamps, outline_grids
 from meterloom.operators.quality import TOLERANCE_KWH
-from meterloom.operators.settle import LINE_ORDER, SLOT
+from meterloom.operators.settle import LINE_ORDER, SLOT, distinct_entries, settle_values
 
 
 def log_files(lines: DataFrame) -> DataFrame:
@@ -78,6 +79,12 @@ def report_meters(meters: DataFrame) -> DataFrame:
     )
 
 
+def diagnose_meters(checked: DataFrame) -> DataFrame:
+    """``report_meters`` straight from checked lines, without building any series."""
+    readings = settle_values(distinct_entries(valid_readings(checked)))
+    return report_meters(with_grids(check_meters(checked), outline_grids(collapse_timestamps(readings))))
+
+
 def flag_mismatches(readings: DataFrame) -> DataFrame:
     """The decoded readings whose summer flag contradicts the calendar."""
     expected = summer_flag(F.col("dt"))

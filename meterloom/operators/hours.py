@@ -1,25 +1,48 @@
 """Reduce published series, which may repeat an hour, to one value per meter and hour."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from meterloom.functions.clock import time_in_week
+from meterloom.functions.clock import HOURS_PER_DAY, hours, time_in_week
 from meterloom.functions.energy import sole_value
 
 
 def observed_hours(series: DataFrame) -> DataFrame:
     """The hours whose measured rows agree on one value: the ground truth for profiles and models."""
-    measured = series.where((F.col("imp") == 0) & F.col("kwh").isNotNull())
-    hours = measured.groupBy("id", "dt").agg(sole_value(F.col("kwh")).alias("kwh"))
-    return hours.where(F.col("kwh").isNotNull())
+    return _one_value_per_hour(series.where(F.col("imp") == 0), sole_value, keys=["id"])
+
 
+def hourly_maxima(readings: DataFrame, *meter_columns: str) -> DataFrame:
+    """The largest value of every hour that has one, estimates included: the basis of totals and peaks.
 
-def hourly_maxima(readings: DataFrame) -> DataFrame:
-    """The largest value of every hour that has one, estimates included: the basis of totals and peaks."""
-    return readings.where(F.col("kwh").isNotNull()).groupBy("id", "dt").agg(F.max("kwh").alias("kwh"))
+    ``meter_columns`` are attributes of the meter to carry along.
+    """
+    return _one_value_per_hour(readings, F.max, keys=["id", *meter_columns])
 
 
 def same_hour_of_week() -> WindowSpec:
     """A meter's hours that lie whole weeks apart. Over distinct hours it holds one row per week."""
     return Window.partitionBy(time_in_week(F.col("dt")), "id")
+
+
+def _one_value_per_hour(readings: DataFrame, pick: Callable[[Column], Column], keys: list[str]) -> DataFrame:
+    """Aggregate ``kwh`` by ``keys`` and ``dt`` with ``pick``, and keep the hours that get a value.
+
+    A day's 24 hours travel side by side in one row. Series are stored in time order, so that shuffles a 24th
+    of the rows, and it leaves each day in one task, where the next aggregate combines it before shuffling.
+    Times off the hour keep their minutes in ``day_start``, and so get rows of their own.
+    """
+    dt, kwh = F.col("dt"), F.col("kwh")
+    values = [pick(F.when(F.col("hour") == hour, kwh)) for hour in range(HOURS_PER_DAY)]
+    return (
+        readings.where(kwh.isNotNull())
+        .withColumn("hour", F.hour(dt))
+        .groupBy(*keys, (dt - hours(F.col("hour"))).alias("day_start"))
+        .agg(F.array(*values).alias("values"))
+        .select(*keys, "day_start", F.posexplode("values").alias("hour", "kwh"))
+        .where(kwh.isNotNull())
+        .select(*keys, (F.col("day_start") + hours(F.col("hour"))).alias("dt"), "kwh")
+    )

@@ -21,15 +21,13 @@ def find_resent_files(lines: DataFrame) -> DataFrame:
     A cheap signature that ignores line order rules out nearly all files without shuffling a line. Only files
     that share one are numbered, in blocks, and compared by a 240-bit digest of every line and its position.
     """
-    files = (
-        lines.groupBy("file_name")
-        .agg(
-            F.min("received_at").alias("received_at"),
-            F.count("*").alias("n_lines"),
-            F.bit_xor(F.xxhash64("line_text")).alias("signature"),
-        )
-        .withColumn("file_type", type_from_file_name(F.col("file_name")))
+    files = lines.groupBy("file_name").agg(
+        type_from_file_name(F.col("file_name")).alias("file_type"),
+        F.min("received_at").alias("received_at"),
+        F.count("*").alias("n_lines"),
+        F.bit_xor(F.xxhash64("line_text")).alias("signature"),
     )
+    files = materialize(files, "file-signatures").where(F.col("file_type").isNotNull())
     look = ["file_type", "n_lines", "signature"]
     shared_looks = files.groupBy(*look).count().where(F.col("count") > 1)
     suspects = materialize(join_lookup(files, shared_looks, "left_semi", on=look), "suspect-files")
@@ -50,13 +48,15 @@ def find_families(readings: DataFrame) -> DataFrame:
     Each file is linked only to the lowest file with the same entry, so an entry in k files makes k - 1 links.
     """
     copies = materialize(readings.select(*ENTRY, "file_name"), "entry-copies")
-    keyed = copies.select(F.struct(*ENTRY).alias("entry"), "file_name")
     shared = (
-        keyed.groupBy("entry")
+        copies.groupBy(*ENTRY)
         .agg(F.min("file_name").alias("low"), F.max("file_name").alias("highest"))
         .where(F.col("low") < F.col("highest"))
     )
-    links = join_lookup(keyed, shared, on="entry").select(F.col("file_name").alias("high"), "low")
+    # Stored so that Spark sees how few entries are shared, and never picks all copies as the small side.
+    shared = materialize(shared, "shared-entries")
+    same_entry = [copies[name].eqNullSafe(shared[name]) for name in ENTRY]
+    links = copies.join(shared, same_entry).select(F.col("file_name").alias("high"), "low")
     roots = connected_components(links.where(F.col("low") < F.col("high"))).toDF("file_name", "root")
 
     files = copies.select("file_name").distinct().join(roots, "file_name", "left")

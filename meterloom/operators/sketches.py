@@ -51,12 +51,12 @@ def heavy_meters(records: DataFrame, share: float = 0.01) -> DataFrame:
     partial = records.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group")).agg(
         F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(id, {counters})").alias("sketch")
     )
-    merged = partial.agg(
+    # Grouped by a constant so that no input gives no row; Spark cannot combine zero sketches.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("n").alias("total_lines"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch")
     )
     return (
-        merged.where(F.col("total_lines") > 0)
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")), "total_lines")
+        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")), "total_lines")
         .toDF("id", "approx_lines", "total_lines")
         .where(F.col("approx_lines") >= cut * F.col("total_lines"))
     )

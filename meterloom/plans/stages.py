@@ -19,7 +19,12 @@ from meterloom.schemas import SERIES
 from meterloom.sources.readers import read_exchange_lines, read_meter_lines, read_readings
 from meterloom.sources.record_store import RECORD_ORDER, RecordStore
 from meterloom.sources.scratch import materialize
-from meterloom.sources.writers import write_candidate_files, write_reading_files, write_series_files
+from meterloom.sources.writers import (
+    write_candidate_files,
+    write_reading_files,
+    write_record_files,
+    write_series_files,
+)
 
 
 def split_files(spark: SparkSession, config: JobConfig) -> DataFrame:
@@ -27,7 +32,7 @@ def split_files(spark: SparkSession, config: JobConfig) -> DataFrame:
 
     The report ``file_log`` lists every file as processed, failed or ignored.
     """
-    lines = read_exchange_lines(spark, config.path("exchange_files"))
+    lines = read_exchange_lines(spark, config.path("exchange_files"), spread=False)
     store = RecordStore(spark, config)
     side_by_side(
         spark,
@@ -37,6 +42,13 @@ def split_files(spark: SparkSession, config: JobConfig) -> DataFrame:
     return store.table.rows()
 
 
+def export_records(spark: SparkSession, config: JobConfig) -> DataFrame:
+    """Write the record store out as one text file per meter, in order of arrival."""
+    records = RecordStore(spark, config).read()
+    write_record_files(records, config.path("exported_records"), RECORD_ORDER)
+    return records
+
+
 def build_candidates(spark: SparkSession, config: JobConfig) -> DataFrame:
     """Decode the stored records and write each meter's candidate lines. Returns one row per entry.
 

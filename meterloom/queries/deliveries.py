@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterloom.operators import deliveries, gaps, redelivery, settle, sketches
-from meterloom.operators.decode import split_records, valid_readings
+from meterloom.operators import deliveries, redelivery, settle, sketches
+from meterloom.operators.decode import split_records
 from meterloom.queries.tables import Tables
+from meterloom.sources.scratch import materialize
 
 
 def exchange_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -14,10 +15,7 @@ def exchange_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def meter_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report for every meter whether it gets a series and, if not, what stopped it."""
-    checked = Tables(spark, tables_dir).checked_lines()
-    readings = settle.settle_values(settle.distinct_entries(valid_readings(checked)))
-    grids = gaps.outline_grids(gaps.collapse_timestamps(readings))
-    return deliveries.report_meters(deliveries.with_grids(deliveries.check_meters(checked), grids))
+    return deliveries.diagnose_meters(materialize(Tables(spark, tables_dir).checked_lines(), "checked-lines"))
 
 
 def summer_flag_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:

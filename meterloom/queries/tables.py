@@ -37,14 +37,14 @@ class Tables:
         locations = {dataset: self.path(table) for dataset, table in inputs.items()}
         return JobConfig(scratch_folder(self.spark, "job"), locations | (outputs or {}), **settings)
 
-    def exchange_lines(self) -> DataFrame:
-        return readers.read_exchange_lines(self.spark, self.path("exchange_lines"))
+    def exchange_lines(self, spread: bool = False) -> DataFrame:
+        return readers.read_exchange_lines(self.spark, self.path("exchange_lines"), spread)
 
     def checked_lines(self) -> DataFrame:
-        return check_lines(self.exchange_lines())
+        return check_lines(self.exchange_lines(spread=True))
 
     def decoded_lines(self) -> DataFrame:
-        return decode_lines(self.exchange_lines())
+        return decode_lines(self.exchange_lines(spread=True))
 
     def readings(self) -> DataFrame:
         return readers.read_readings(self.spark, self.path("meter_readings"))

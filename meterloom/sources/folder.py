@@ -50,7 +50,9 @@ class Folder:
 
     def is_replaceable(self) -> bool:
         """Whether the folder is missing or empty, or holds what a Spark job wrote or began to write."""
-        return self._holds(_COMPLETE) or self._holds(_IN_PROGRESS) or not self.names()
+        if self._holds(_COMPLETE) or self._holds(_IN_PROGRESS):
+            return True
+        return all(name.startswith(("part-", "id=")) for name in self.names())
 
     def create(self) -> None:
         """Make the folder, which must be new."""

@@ -48,10 +48,10 @@ def without_nan(df: DataFrame) -> DataFrame:
     return df.withColumns({name: nan_to_null(F.col(name)) for name, kind in df.dtypes if kind == "double"})
 
 
-def read_exchange_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_exchange_lines(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
     """The lines of all delivered files, accepted or not. A text file arrived when it was last modified."""
     if is_parquet(path):
-        return _read_parquet(spark, path, schemas.EXCHANGE_LINES, spread=True)
+        return _read_parquet(spark, path, schemas.EXCHANGE_LINES, spread)
     return _read_lines(spark, path).select(
         _unescape(F.substring_index("file_path", "/", -1)).alias("file_name"),
         "line_no",
@@ -160,9 +160,9 @@ def _meter_of(file_path: Column) -> Column:
 
 
 def _folder_meter(file_path: Column) -> Column:
-    """The meter named by a file's ``id=<id>`` folder. It is escaped twice: as a folder, then as a URI."""
+    """The meter named by a file's ``id=<id>`` folder. The path, Spark and the export each escape it."""
     escaped = F.regexp_extract(file_path, r"/id=([^/]+)/[^/]+\z", 1)
-    return F.when(escaped != "", _unescape(_unescape(escaped)))
+    return F.when(escaped != "", F.url_decode(_unescape(_unescape(escaped))))
 
 
 def _unescape(text: Column) -> Column:

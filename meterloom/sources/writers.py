@@ -5,7 +5,7 @@ Spark shows a write's files only once all its tasks have finished, so a stopped
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from meterloom import schemas
@@ -14,6 +14,9 @@ from meterloom.schemas import Dataset
 from meterloom.sources.folder import Folder
 from meterloom.sources.readers import CSV_OPTIONS, is_parquet, read_table
 
+# File systems allow 255 bytes in a name, and Spark's own escaping turns each %XX into five.
+_MAX_FOLDER_ID_LENGTH = 150
+
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Store any DataFrame as Parquet and return the stored table."""
@@ -42,7 +45,7 @@ def write_series_files(series: DataFrame, path: str) -> None:
     """Export each meter's series in time order as CSV with the header ``index,fl,kWh,imp``."""
     header = schemas.SERIES.csv_header
     rows = series.select(*[F.col(name).alias(title) for name, title in header.items()])
-    _by_meter(rows, path, order=["index"], columns=list(header.values())).options(**CSV_OPTIONS).csv(path)
+    _by_meter(rows, path, order=["index"], columns=rows.drop("id").columns).options(**CSV_OPTIONS).csv(path)
 
 
 def write_reading_files(readings: DataFrame, path: str) -> None:
@@ -50,18 +53,36 @@ def write_reading_files(readings: DataFrame, path: str) -> None:
     rows = readings.select(
         "id", "line_no", format_slash_time(F.col("dt")).alias("dt"), "fl", F.col("kwh").alias("kWh")
     )
-    _by_meter(rows, path, order=["line_no"], columns=["dt", "fl", "kWh", "id"]).options(**CSV_OPTIONS).csv(path)
+    _by_meter(rows, path, order=["line_no"], columns=["dt", "fl", "kWh"]).options(**CSV_OPTIONS).csv(path)
 
 
 def write_candidate_files(lines: DataFrame, path: str) -> None:
     """Export each meter's candidate lines in time order as headerless text."""
-    _by_meter(lines, path, order=["dt", "fl"], columns=["line_text", "id"]).text(path)
+    _by_meter(lines, path, order=["dt", "fl"], columns=["line_text"]).text(path)
+
+
+def write_record_files(records: DataFrame, path: str, order: Sequence[str]) -> None:
+    """Export each meter's records in the given order as headerless text."""
+    _by_meter(records, path, order, columns=["record"]).text(path)
 
 
 def _by_meter(df: DataFrame, path: str, order: Sequence[str], columns: Sequence[str]) -> DataFrameWriter:
-    """A writer of one folder ``id=<id>`` per meter. A large meter runs on, in order, over several parts."""
-    as_text = [F.col(name) if name == "id" else F.col(name).cast("string") for name in columns]
-    return _replacing(df.orderBy("id", *order).select(*as_text), path).partitionBy("id")
+    """A writer of one folder ``id=<id>`` per meter. A large meter runs on, in order, over several parts.
+
+    Opening a file costs more than filling it, so the number of tasks is fixed rather than left to shrink
+    with the number of bytes.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    named = df.withColumn("id", _folder_name(F.col("id")))
+    in_order = named.repartitionByRange(tasks, "id", *order).sortWithinPartitions("id", *order)
+    as_text = in_order.select(*[F.col(name).cast("string") for name in columns], "id")
+    return _replacing(as_text, path).partitionBy("id")
+
+
+def _folder_name(meter_id: Column) -> Column:
+    """Ids come from dirty lines, and none may fail the export: it is URL-encoded, or hashed if too long."""
+    encoded = F.url_encode(meter_id)
+    return F.when(F.length(encoded) <= _MAX_FOLDER_ID_LENGTH, encoded).otherwise(F.sha2(meter_id, 256))
 
 
 def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
