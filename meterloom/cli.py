@@ -1,11 +1,14 @@
-"""Run jobs from the command line: ``python -m meterloom --config config.json JOB [JOB ...]``."""
+"""The command line: ``python -m meterloom run JOB ...`` and ``python -m meterloom query NAME``."""
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 
 from meterloom.config import JobConfig
 from meterloom.plans import households, learning, published, series, stages
+from meterloom.queries.catalog import QUERIES
 from meterloom.session import build_session
 from meterloom.sources.writers import write_parquet
 from meterloom.streaming import jobs as streams
@@ -50,23 +53,47 @@ log = logging.getLogger(__name__)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(
-        prog="meterloom",
-        description="Run smart-meter data jobs on Spark, in the order given.",
-        epilog="jobs:\n" + "\n".join(f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in JOBS.items()),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    parser.add_argument("jobs", nargs="+", choices=JOBS, metavar="JOB")
-    parser.add_argument("--config", required=True, help="JSON file with the data folder and other settings")
-    parser.add_argument("--result", help="also store the last job's result here, as Parquet")
-    options = parser.parse_args(arguments)
-
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("meterloom").setLevel(logging.INFO)
+    result = _run_jobs(options) if options.command == "run" else _run_query(options)
+    if options.result:
+        write_parquet(result, options.result)
+
+
+def _run_jobs(options: argparse.Namespace) -> DataFrame:
     config = JobConfig.from_json(options.config)
     spark = build_session()
     for name in options.jobs:
         result = JOBS[name](spark, config)
         log.info("finished %s", name)
-    if options.result:
-        write_parquet(result, options.result)
+    return result
+
+
+def _run_query(options: argparse.Namespace) -> DataFrame:
+    result = QUERIES[options.name](build_session(), options.tables)
+    if not options.result:
+        result.show()
+    return result
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="meterloom", description="Smart-meter electricity data on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, purpose: str, choices: dict[str, Callable]) -> argparse.ArgumentParser:
+        listing = "\n".join(f"  {key}\n      {function.__doc__.splitlines()[0]}" for key, function in choices.items())
+        return commands.add_parser(
+            name, help=purpose, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
+
+    run = command("run", "run jobs in the order given", JOBS)
+    run.add_argument("jobs", nargs="+", choices=JOBS, metavar="JOB", help="any of the jobs listed below")
+    run.add_argument("--config", required=True, help="JSON file with the data folder and other settings")
+    run.add_argument("--result", help="also store the last job's result here, as Parquet")
+
+    query = command("query", "run a ready-made query over landed tables", QUERIES)
+    query.add_argument("name", choices=QUERIES, metavar="QUERY", help="one of the queries listed below")
+    query.add_argument("--tables", required=True, help="folder with one <name>.parquet per table")
+    query.add_argument("--result", help="store the result here as Parquet, instead of showing its first rows")
+    return parser

@@ -40,7 +40,9 @@ def read_table(spark: SparkSession, path: str, dataset: Dataset, spread: bool =
     if is_parquet(path):
         return without_nan(_read_parquet(spark, path, dataset, spread))
     as_text = ", ".join(f"{column} string" for column in dataset.csv_header)
-    rows = spark.read.schema(as_text).options(**CSV_OPTIONS, multiLine=dataset.has_free_text).csv(path)
+    # An empty field is null whatever the marker. With the default marker, quoted empty text would be too.
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=dataset.has_free_text, nullValue="\0")
+    rows = reader.csv(path, schema=as_text)
     return without_nan(rows.select(*[F.col(name).try_cast(kind) for name, kind in dataset.types.items()]))
 
 

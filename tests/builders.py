@@ -28,13 +28,13 @@ def hour(number, start=MONDAY):
 
 
 def arrow_table(dataset, rows):
-    dataset = schemas.Dataset(dataset) if isinstance(dataset, str) else dataset
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in dataset.types.items()})
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
 def frame(spark, dataset, rows):
-    return spark.createDataFrame(arrow_table(dataset, rows))
+    ddl = dataset if isinstance(dataset, str) else dataset.ddl
+    return spark.createDataFrame(arrow_table(schemas.Dataset(ddl), rows), ddl)
 
 
 def write_rows(path, dataset, rows):
