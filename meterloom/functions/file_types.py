@@ -1,12 +1,13 @@
 """What an exchange file's name and type say about its lines."""
 
-from collections import defaultdict
+import json
+from dataclasses import asdict
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from meterloom.functions.text import matches
-from meterloom.layouts import ACCEPTED_NAME, LAYOUTS
+from meterloom.layouts import ACCEPTED_NAME, LAYOUT_DDL, LAYOUTS
 
 
 def type_from_file_name(name: Column) -> Column:
@@ -14,15 +15,12 @@ def type_from_file_name(name: Column) -> Column:
     return F.when(matches(name, ACCEPTED_NAME), F.substring_index(name, "_", 1))
 
 
-def layout_value(file_type: Column, attribute: str) -> Column:
-    """One attribute of the type's ``Layout``; null for an unknown type."""
-    types_by_value = defaultdict(list)
-    for name, layout in LAYOUTS.items():
-        types_by_value[getattr(layout, attribute)].append(name)
-    types_by_value.pop(None, None)
-    return F.coalesce(*[F.when(file_type.isin(names), value) for value, names in types_by_value.items()])
+def layout_of(file_type: Column) -> Column:
+    """The type's ``Layout`` as a struct; null for an unknown type. Spark folds the table into a constant."""
+    table = json.dumps({name: asdict(layout) for name, layout in LAYOUTS.items()})
+    return F.from_json(F.lit(table), f"map<string, struct<{LAYOUT_DDL}>>")[file_type]
 
 
 def to_kwh(energy: Column, file_type: Column) -> Column:
     """Convert energy from the unit of its file type to kWh."""
-    return energy / layout_value(file_type, "units_per_kwh")
+    return energy / layout_of(file_type)["units_per_kwh"]

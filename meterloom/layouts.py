@@ -19,6 +19,8 @@ class Layout:
     units_per_kwh: int
 
 
+LAYOUT_DDL = "time int, flag int, energy_in int, energy_out int, dcm int, has_seconds boolean, units_per_kwh int"
+
 # Field positions, time format and energy unit (Wh or kWh) of each file type.
 LAYOUTS = {
     "A5D": Layout(time=1, flag=2, energy_in=3, energy_out=4, dcm=9, has_seconds=False, units_per_kwh=1000),

@@ -1,25 +1,63 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges
-never grows, and long chains collapse in a number of passes that is logarithmic in practice.
+never grows, and long chains collapse in a number of passes that is logarithmic in practice. Before each pass
+every task also collapses the chains among its own edges, which saves passes and costs no shuffle.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.operators.relational import join_lookup
 from meterloom.sources.scratch import materialize
 
+_NODES_PER_TASK = 500_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, nodes_per_task: int = _NODES_PER_TASK) -> DataFrame:
     """Rewire ``(high, low)`` edges, where ``low < high``, until each node points at its component's lowest.
 
-    Returns one such row for every linked node except those lowest ones.
+    Returns one such row for every linked node except those lowest ones. A task remembers about
+    ``nodes_per_task`` nodes at a time; the result does not depend on that.
     """
-    edges = materialize(edges.distinct(), "edges")
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
-    return edges
+    while True:
+        edges = materialize(_collapse_within_tasks(edges.distinct(), nodes_per_task), "edges")
+        if _is_star_forest(edges):
+            return edges
+        edges = _small_star(_large_star(edges))
+
+
+def _collapse_within_tasks(edges: DataFrame, nodes_per_task: int) -> DataFrame:
+    """Point each node at the lowest one that its task's edges connect it to."""
+
+    def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parent = {}
+
+        def root(node):
+            while node in parent:
+                parent[node] = parent.get(parent[node], parent[node])
+                node = parent[node]
+            return node
+
+        def hand_over() -> pd.DataFrame:
+            stars = pd.DataFrame([(node, root(node)) for node in parent], columns=["high", "low"])
+            parent.clear()
+            return stars
+
+        for batch in batches:
+            for ends in zip(batch["high"], batch["low"], strict=True):
+                low, high = sorted(map(root, ends))
+                if low != high:
+                    parent[high] = low
+                if len(parent) >= nodes_per_task:
+                    yield hand_over()
+        if parent:
+            yield hand_over()
+
+    return edges.mapInPandas(collapse, edges.schema)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -33,7 +71,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     linked = join_lookup(edges, _lowest_neighbours(edges), on="high")
     node = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return linked.select(node.alias("high"), F.col("lowest").alias("low")).distinct()
+    return linked.select(node.alias("high"), F.col("lowest").alias("low"))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

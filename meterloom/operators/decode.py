@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import to_standard_time
-from meterloom.functions.file_types import layout_value, to_kwh, type_from_file_name
+from meterloom.functions.file_types import layout_of, to_kwh, type_from_file_name
 from meterloom.functions.text import (
     empty_to_null,
     is_bad_number,
@@ -89,21 +89,21 @@ def _split(text: Column) -> Column:
 
 def _decode(rows: DataFrame, offset: int) -> DataFrame:
     """Parse ``_fields`` by the layout of ``file_type``, the exchange line starting at field ``offset``."""
-    file_type = F.col("file_type")
+    layout = F.col("_layout")
     names = ("time", "flag", *_NUMBERS)
     text = {name: F.col(f"_{name}") for name in names}
-    picked = rows.withColumns(
-        {f"_{name}": F.get("_fields", layout_value(file_type, name) + offset) for name in names}
+    picked = rows.withColumn("_layout", layout_of(F.col("file_type"))).withColumns(
+        {f"_{name}": F.get("_fields", layout[name] + offset) for name in names}
     )
     parsed = evaluate_once(
         picked,
-        _local_time=parse_slash_time(text["time"], layout_value(file_type, "has_seconds")),
+        _local_time=parse_slash_time(text["time"], layout["has_seconds"]),
         fl=parse_integer(text["flag"]),
         **{name: parse_number(text[name]) for name in _NUMBERS},
     )
     bad_in, bad_out, bad_dcm = (is_bad_number(text[name], F.col(name)) for name in _NUMBERS)
     reason = (
-        F.when(layout_value(file_type, "time").isNull(), "unknown_type")
+        F.when(layout.isNull(), "unknown_type")
         .when(F.col("id").isNull(), "blank_id")
         .when(text["energy_out"].isNull(), "short_line")
         .when(F.col("fl").isNull(), "bad_flag")

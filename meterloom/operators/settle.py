@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from meterloom.functions.clock import month_start
 from meterloom.functions.file_types import to_kwh
 from meterloom.layouts import LAYOUTS
-from meterloom.operators.relational import evaluate_once
+from meterloom.operators.relational import evaluate_once, join_lookup
+from meterloom.sources.scratch import materialize
 
 # The file types that can overrule others, most trusted first, and those whose rival values are averaged.
 PRIORITY = ("P5D", "F5D", "P1D", "A5D")
@@ -52,6 +53,7 @@ SLOT = ("dt", "id", "fl")
 ENTRY = (*SLOT, "file_type", "energy_in", "energy_out", "dcm")
 LINE_ORDER = ("file_name", "line_no")
 
+_AVERAGED_TIERS = ", ".join(str(PRIORITY.index(name)) for name in AVERAGED)
 _RESTATEMENT_TOLERANCE_KWH = 1e-9
 
 
@@ -63,11 +65,10 @@ def distinct_entries(readings: DataFrame, order: Sequence[str] = LINE_ORDER) ->
 def settle(entries: DataFrame, slot: Sequence[str] = SLOT) -> DataFrame:
     """One row per slot with its number of entries ``n``, its ``kwh`` and the deciding ``rule``."""
     offers = entries.groupBy(*slot, "file_type", "energy_in").agg(
-        F.count("*").alias("votes"), F.min(_merit()).alias("merit")
+        F.count("*").alias("votes"), F.min(_merit("arrival")).alias("merit")
     )
-    tallies = offers.groupBy(*slot).agg(_tally("energy_in", F.col("merit"), F.col("votes")).alias("tally"))
-    tally = F.col("tally")
-    verdicts = evaluate_once(tallies, n=tally["n"].cast("int"), kwh=_value(tally), rule=_rule(tally))
+    tallies = _graded(offers).groupBy(*slot).agg(_tally("energy_in", "merit", "votes").alias("tally"))
+    verdicts = evaluate_once(tallies, n=F.col("tally.n").cast("int"), kwh=_value("tally"), rule=_rule("tally"))
     return verdicts.drop("tally")
 
 
@@ -78,8 +79,9 @@ def usable_readings(settled: DataFrame) -> DataFrame:
 
 def settle_values(entries: DataFrame) -> DataFrame:
     """The ``kwh`` of every usable slot. Not naming the rule saves ``settle``'s count of equal values."""
-    tallies = entries.groupBy(*SLOT).agg(_tally("energy_in", _merit(), F.lit(1)).alias("tally"))
-    verdicts = evaluate_once(tallies, kwh=_value(F.col("tally")), rule=_rule(F.col("tally")))
+    offers = _graded(entries).withColumn("merit", _merit("arrival"))
+    tallies = offers.groupBy(*SLOT).agg(_tally("energy_in", "merit").alias("tally"))
+    verdicts = evaluate_once(tallies, kwh=_value("tally"), rule=_rule("tally"))
     return usable_readings(verdicts).select("id", "dt", "fl", "kwh")
 
 
@@ -98,101 +100,124 @@ def audit_resolution(settled: DataFrame) -> DataFrame:
 
 def total_import_export(entries: DataFrame) -> DataFrame:
     """Settle the energy used and the energy fed back by the same rules, and total both by meter and month."""
-    slots = entries.groupBy(*SLOT).agg(
-        _tally("energy_in", _merit(), F.lit(1)).alias("used"),
-        _tally("energy_out", _merit(), F.lit(1)).alias("fed_back"),
+    offers = _graded(entries).withColumn("merit", _merit("arrival"))
+    slots = offers.groupBy(*SLOT).agg(
+        _tally("energy_in", "merit").alias("used"), _tally("energy_out", "merit").alias("fed_back")
     )
     return slots.groupBy("id", month_start(F.col("dt")).alias("month_start")).agg(
         F.count("*").alias("n_slots"),
-        F.coalesce(F.sum(_value(F.col("used"))), F.lit(0.0)).alias("import_kwh"),
-        F.coalesce(F.sum(_value(F.col("fed_back"))), F.lit(0.0)).alias("export_kwh"),
+        F.coalesce(F.sum(_value("used")), F.lit(0.0)).alias("import_kwh"),
+        F.coalesce(F.sum(_value("fed_back")), F.lit(0.0)).alias("export_kwh"),
     )
 
 
 def find_restatements(readings: DataFrame) -> DataFrame:
     """The slots whose value after all deliveries differs from what their first delivery alone gave.
 
-    Each entry is settled twice in one aggregation: with all its rivals, and with those that first came at
-    the same moment. A slot's earliest such group is exactly its first delivery.
+    Only a slot that gained an entry later can have changed. Those are settled twice in one aggregation: with
+    all their entries, and with the ones that came first.
     """
-    place = F.struct(*LINE_ORDER).alias("arrival")
-    all_deliveries = F.lit(None).cast("timestamp_ntz").alias("received_at")
+    place = F.struct(*LINE_ORDER)
     entries = readings.groupBy(*ENTRY).agg(
-        F.array(F.min(F.struct("received_at", place)), F.min(F.struct(all_deliveries, place))).alias("views")
+        F.min(place).alias("arrival"), F.min(F.struct("received_at", place.alias("first_arrival"))).alias("first")
     )
-    settled = settle(entries.select(*ENTRY, F.inline("views")), slot=[*SLOT, "received_at"])
-    is_final = F.col("received_at").isNull()
-    compared = settled.groupBy(*SLOT).agg(
-        F.min("received_at").alias("first_received_at"),
-        F.min_by("kwh", "received_at").alias("first_kwh"),
-        F.min_by("rule", "received_at").alias("first_rule"),
-        F.max(F.when(is_final, F.col("kwh"))).alias("final_kwh"),
-        F.max(F.when(is_final, F.col("rule"))).alias("final_rule"),
+    entries = materialize(entries.select(*ENTRY, "arrival", "first.*"), "entries")
+    revised = (
+        entries.groupBy(*SLOT)
+        .agg(F.min("received_at").alias("first_received_at"), F.max("received_at").alias("last_received_at"))
+        .where(F.col("first_received_at") < F.col("last_received_at"))
+        .drop("last_received_at")
     )
+    came_first = F.col("received_at") == F.col("first_received_at")
+    offers = (
+        join_lookup(entries, materialize(revised, "revised-slots"), on=list(SLOT))
+        .groupBy(*SLOT, "first_received_at", "file_type", "energy_in")
+        .agg(
+            F.count("*").alias("votes"),
+            F.min(_merit("arrival")).alias("merit"),
+            F.count_if(came_first).alias("first_votes"),
+            F.min(F.when(came_first, _merit("first_arrival"))).alias("first_merit"),
+        )
+    )
+    tallies = _graded(offers).groupBy(*SLOT, "first_received_at").agg(
+        _tally("energy_in", "first_merit", "first_votes").alias("before"),
+        _tally("energy_in", "merit", "votes").alias("after"),
+    )
+    verdicts = {
+        "first_kwh": _value("before"),
+        "first_rule": _rule("before"),
+        "final_kwh": _value("after"),
+        "final_rule": _rule("after"),
+    }
     first, final = F.col("first_kwh"), F.col("final_kwh")
     changed = (first.isNull() != final.isNull()) | (F.abs(first - final) > _RESTATEMENT_TOLERANCE_KWH)
-    return compared.where(changed).select("id", *compared.drop("id").columns)
+    return evaluate_once(tallies, **verdicts).where(changed).select("id", "dt", "fl", "first_received_at", *verdicts)
 
 
-def _merit() -> Column:
+def _merit(arrival: str) -> Column:
     """What ranks an entry among those of its type, lowest first; null if it cannot be ranked."""
     ranked = F.col("file_type").isin([name for name in PRIORITY if name not in AVERAGED])
-    return F.when(ranked & F.col("dcm").isNotNull(), F.struct("dcm", "arrival"))
-
-
-def _tally(energy_column: str, merit: Column, votes: Column) -> Column:
-    """Aggregate: all that the rules need to know about a slot, each row standing for ``votes`` entries."""
-    file_type, energy = F.col("file_type"), F.col(energy_column)
-    kwh = to_kwh(energy, file_type)
-    tiers = [F.when(file_type == name, tier) for tier, name in enumerate(PRIORITY)]
-    candidate = F.struct(
-        F.coalesce(*tiers, F.lit(len(PRIORITY))).alias("tier"),
-        merit.isNull().alias("unranked"),
-        merit.alias("merit"),
-        kwh.alias("kwh"),
-        votes.alias("votes"),
+    return F.when(ranked & F.col("dcm").isNotNull(), F.struct("dcm", arrival))
+
+
+def _graded(offers: DataFrame) -> DataFrame:
+    """Add the type's ``tier``, its place in ``PRIORITY`` or one beyond it, and each energy in kWh."""
+    file_type = F.col("file_type")
+    places = " ".join(f"WHEN '{name}' THEN {tier}" for tier, name in enumerate(PRIORITY))
+    energies = [name for name in ("energy_in", "energy_out") if name in offers.columns]
+    return offers.withColumns(
+        {
+            "tier": F.expr(f"CASE file_type {places} ELSE {len(PRIORITY)} END"),
+            **{f"{name}_kwh": to_kwh(F.col(name), file_type) for name in energies},
+        }
     )
 
-    def entries_of(name: str) -> Column:
-        return F.sum(F.when(file_type == name, votes))
-
-    def mean_of(name: str) -> Column:
-        # Summed as decimals, so that the mean is the same in any row order. These precisions are the
-        # widest whose product Spark does not round.
-        exact_kwh = energy.cast("decimal(22,12)") * F.lit(1 / Decimal(LAYOUTS[name].units_per_kwh))
-        total = F.sum(F.when(file_type == name, exact_kwh * votes.cast("decimal(11,0)")))
-        has_blank = F.bool_or((file_type == name) & energy.isNull())
-        return F.when(~has_blank, total.cast("double") / entries_of(name))
-
-    return F.struct(
-        F.sum(votes).alias("n"),
-        F.min(candidate).alias("leader"),
-        (F.bool_and(energy.isNotNull()) & (F.min(kwh) == F.max(kwh))).alias("unanimous"),
-        *[entries_of(name).alias(f"n_{name}") for name in PRIORITY],
-        *[mean_of(name).alias(f"mean_{name}") for name in AVERAGED],
-    )
 
+def _tally(energy: str, merit: str, votes: str = "1") -> Column:
+    """Aggregate: all that the rules need to know about a slot, each row standing for ``votes`` entries.
+
+    The ``leader`` is the best row of the best tier. Among rows that cannot be ranked it has the lowest value,
+    and a blank is lowest of all. ``rivals`` and ``totals`` hold one count and one exact sum per tier.
+    """
 
-def _value(tally: Column) -> Column:
-    leader = tally["leader"]
-    value = F.when(tally["n"] == 1, leader["kwh"])
-    for name in PRIORITY:
-        contested = tally[f"mean_{name}"] if name in AVERAGED else F.when(~leader["unranked"], leader["kwh"])
-        value = value.when(tally[f"n_{name}"] == 1, leader["kwh"]).when(tally[f"n_{name}"] > 1, contested)
-    return value.when(tally["unanimous"], leader["kwh"])
-
-
-def _rule(tally: Column) -> Column:
-    leader = tally["leader"]
-    rule = F.when(tally["n"] == 1, "unique")
-    for name in PRIORITY:
-        prefix = name.lower()
-        contested = F.lit(f"{prefix}_mean")
-        if name not in AVERAGED:
-            contested = (
-                F.when(leader["unranked"] | leader["kwh"].isNull(), "error")
-                .when(leader["votes"] == 1, f"{prefix}_min")
-                .otherwise(contested)
-            )
-        rule = rule.when(tally[f"n_{name}"] == 1, f"{prefix}_wins").when(tally[f"n_{name}"] > 1, contested)
-    return rule.when(tally["unanimous"], "equal_in").otherwise("skipped")
+    def of_tier(tier: int, value: str) -> str:
+        return f"sum({value}) FILTER (WHERE tier = {tier})"
+
+    def total(tier: int, name: str) -> str:
+        # Decimals make the mean the same in any row order. Spark does not round products of these precisions.
+        exact = of_tier(tier, f"CAST({energy} AS decimal(22,12)) * CAST({votes} AS decimal(11,0))")
+        return f"CAST({exact} AS decimal(34,12)) * {1 / Decimal(LAYOUTS[name].units_per_kwh)}"
+
+    rivals = ", ".join(of_tier(tier, votes) for tier in range(len(PRIORITY)))
+    totals = ", ".join(total(tier, name) if name in AVERAGED else "NULL" for tier, name in enumerate(PRIORITY))
+    return F.expr(f"""struct(
+        sum({votes}) AS n,
+        min(struct(tier, {merit} IS NULL AS unranked, {merit} AS merit, {energy}_kwh AS kwh, {votes} AS votes))
+            FILTER (WHERE {votes} > 0) AS leader,
+        max({energy}_kwh) FILTER (WHERE {votes} > 0) AS highest,
+        array({rivals}) AS rivals,
+        array({totals}) AS totals
+    )""")
+
+
+def _value(tally: str) -> Column:
+    leader, rivals = f"{tally}.leader", f"get({tally}.rivals, {tally}.leader.tier)"
+    return F.expr(f"""CASE
+        WHEN {tally}.n = 1 OR {rivals} = 1 OR {leader}.kwh IS NULL THEN {leader}.kwh
+        WHEN {rivals} IS NULL THEN if({leader}.kwh = {tally}.highest, {leader}.kwh, NULL)
+        WHEN {leader}.tier IN ({_AVERAGED_TIERS}) THEN double(get({tally}.totals, {leader}.tier)) / {rivals}
+        WHEN NOT {leader}.unranked THEN {leader}.kwh
+    END""")
+
+
+def _rule(tally: str) -> Column:
+    leader, rivals = f"{tally}.leader", f"get({tally}.rivals, {tally}.leader.tier)"
+    prefix = f"get(array({', '.join(repr(name.lower()) for name in PRIORITY)}), {leader}.tier)"
+    return F.expr(f"""CASE
+        WHEN {tally}.n = 1 THEN 'unique'
+        WHEN {rivals} IS NULL THEN if({leader}.kwh = {tally}.highest, 'equal_in', 'skipped')
+        WHEN {rivals} = 1 THEN {prefix} || '_wins'
+        WHEN {leader}.tier IN ({_AVERAGED_TIERS}) THEN {prefix} || '_mean'
+        WHEN {leader}.unranked OR {leader}.kwh IS NULL THEN 'error'
+        ELSE {prefix} || if({leader}.votes = 1, '_min', '_mean')
+    END""")

@@ -51,13 +51,12 @@ def stream_cohort_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = Tables(spark, tables_dir).path("exchange_lines")
-    return replay(spark, path, schemas.EXCHANGE_LINES, order=["received_at", "file_name", "line_no"])
+    return replay(spark, Tables(spark, tables_dir).path("exchange_lines"), schemas.EXCHANGE_LINES)
 
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return replay(spark, Tables(spark, tables_dir).path("meter_readings"), schemas.READINGS, order=["dt", "id"])
+    return replay(spark, Tables(spark, tables_dir).path("meter_readings"), schemas.READINGS)
 
 
 def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return replay(spark, Tables(spark, tables_dir).path("meter_series"), schemas.SERIES, order=["dt", "id"])
+    return replay(spark, Tables(spark, tables_dir).path("meter_series"), schemas.SERIES)

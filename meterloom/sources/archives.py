@@ -1,13 +1,14 @@
 """Scan ``.tar.zst`` archives on the executors, without unpacking anything to disk.
 
-A compressed tar cannot be split, so each archive is streamed by one task, in bounded memory. That task only
-decompresses: it hands on the members' text in blocks, and Spark spreads those before they are parsed.
+A compressed tar cannot be split, so each archive is streamed once, by one task, in bounded memory. That task
+only decompresses: it hands on the members' text in small blocks, which any number of tasks can then parse.
 No member name is ever used as a path and no link is followed, so a hostile archive can do no harm.
 """
 
 import sys
 import tarfile
 from collections.abc import Iterator
+from itertools import islice
 from typing import IO
 
 import pyarrow as pa
@@ -21,8 +22,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UNREADABLE_MEMBER_NO = 0
 
-_BLOCK_BYTES = 1 << 20
-_MEMBERS = pa.schema(
+_BLOCK_BYTES = 16 * 1024
+_ROWS_PER_BATCH = 256
+_CONTENTS = pa.schema(
     {
         "archive_name": pa.string(),
         "member_no": pa.int32(),
@@ -30,48 +32,30 @@ _MEMBERS = pa.schema(
         "size_bytes": pa.int64(),
         "is_file": pa.bool_(),
         "is_absolute": pa.bool_(),
+        "first_line_no": pa.int64(),
+        "text": pa.string(),
     }
 )
-_BLOCKS = pa.schema(
-    {"archive_name": pa.string(), "member_no": pa.int32(), "first_line_no": pa.int64(), "text": pa.string()}
-)
 # What Arrow's decompressor says about damaged data. Other I/O errors must fail the task, so it is retried.
 _DAMAGE_MESSAGES = ("ZSTD decompress failed", "Truncated compressed stream")
 
 
-def scan_members(archives: DataFrame) -> DataFrame:
-    """One row per member, counted from 1. An archive that is not complete gives only ``member_no`` 0."""
-
-    def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for archive in _rows(batches):
-            name = {"archive_name": archive["archive_name"]}
-            try:
-                rows = [name | _describe(number, member) for number, member, _ in _members(archive)]
-            except tarfile.TarError:
-                rows = [name | {"member_no": UNREADABLE_MEMBER_NO}]
-            yield pa.RecordBatch.from_pylist(rows, _MEMBERS)
-
-    return archives.mapInArrow(list_all, from_arrow_schema(_MEMBERS))
-
+def scan_archives(archives: DataFrame, with_text: bool = True, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
+    """The contents of the archives, in rows of three kinds:
 
-def scan_text_blocks(archives: DataFrame, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
-    """The text of all regular ``.csv`` members, in blocks of whole lines.
-
-    A damaged archive gives the blocks before the damage; ``scan_members`` tells which archives to trust.
+    - one row describes each member, counted from 1 in stored order;
+    - ``with_text``, further rows hold the ``text`` of each regular ``.csv`` member, in blocks of whole lines
+      that start at its ``first_line_no``;
+    - a row with ``member_no`` 0 says that the archive turned out to be damaged, which voids its other rows.
     """
 
-    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for archive in _rows(batches):
-            for block in _blocks(archive, block_bytes):
-                pending.append(block)
-                size += len(block["text"])
-                if size >= block_bytes:
-                    yield pa.RecordBatch.from_pylist(pending, _BLOCKS)
-                    pending, size = [], 0
-        yield pa.RecordBatch.from_pylist(pending, _BLOCKS)
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = (row for archive in batch.to_pylist() for row in _contents(archive, with_text, block_bytes))
+            while some := list(islice(rows, _ROWS_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(some, _CONTENTS)
 
-    return archives.mapInArrow(read_all, from_arrow_schema(_BLOCKS))
+    return archives.mapInArrow(scan, from_arrow_schema(_CONTENTS))
 
 
 class _StrictHeader(tarfile.TarInfo):
@@ -87,16 +71,31 @@ class _StrictHeader(tarfile.TarInfo):
             raise tarfile.ReadError(str(error)) from error
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        yield from batch.to_pylist()
+class _Decompressed:
+    """A decompressed stream that reports damaged data as a ``TarError``."""
 
+    def __init__(self, stream: pa.NativeFile):
+        self._stream = stream
+
+    def read(self, size: int) -> bytes:
+        try:
+            return self._stream.read(size)
+        except OSError as error:
+            if str(error).startswith(_DAMAGE_MESSAGES):
+                raise tarfile.ReadError(str(error)) from error
+            raise
 
-def _open(archive: dict) -> pa.NativeFile:
-    if "payload" in archive:
-        return pa.BufferReader(archive["payload"])
-    file_system, path = fs.FileSystem.from_uri(archive["location"].replace("s3a://", "s3://", 1))
-    return file_system.open_input_stream(path, compression=None)
+
+def _contents(archive: dict, with_text: bool, block_bytes: int) -> Iterator[dict]:
+    try:
+        for number, member, tar in _members(archive):
+            place = {"archive_name": archive["archive_name"], "member_no": number}
+            yield place | _describe(member)
+            if with_text and member.isreg() and member.name.rstrip("/").endswith(".csv"):
+                for block in _cut_at_line_ends(tar.extractfile(member), block_bytes):
+                    yield place | block
+    except tarfile.TarError:
+        yield {"archive_name": archive["archive_name"], "member_no": UNREADABLE_MEMBER_NO}
 
 
 def _members(archive: dict) -> Iterator[tuple[int, tarfile.TarInfo, tarfile.TarFile]]:
@@ -104,30 +103,23 @@ def _members(archive: dict) -> Iterator[tuple[int, tarfile.TarInfo, tarfile.TarF
     with pa.CompressedInputStream(_open(archive), "zstd") as stream:
         content = _Decompressed(stream)
         with tarfile.open(fileobj=content, mode="r|", tarinfo=_StrictHeader, encoding="utf-8", errors="replace") as tar:
-            for number, member in enumerate(tar, start=1):
+            for number, member in enumerate(iter(tar.next, None), start=1):
                 yield number, member, tar
+                # tarfile would remember every header until the end.
+                tar.members.clear()
         while content.read(_BLOCK_BYTES):
             pass
 
 
-class _Decompressed:
-    """A decompressed stream that reports damaged data as a ``TarError``."""
-
-    def __init__(self, stream: pa.NativeFile):
-        self._stream = stream
-
-    def read(self, size: int) -> bytes:
-        try:
-            return self._stream.read(size)
-        except OSError as error:
-            if str(error).startswith(_DAMAGE_MESSAGES):
-                raise tarfile.ReadError(str(error)) from error
-            raise
+def _open(archive: dict) -> pa.NativeFile:
+    if "payload" in archive:
+        return pa.BufferReader(archive["payload"])
+    file_system, path = fs.FileSystem.from_uri(archive["location"].replace("s3a://", "s3://", 1))
+    return file_system.open_input_stream(path, compression=None)
 
 
-def _describe(number: int, member: tarfile.TarInfo) -> dict:
+def _describe(member: tarfile.TarInfo) -> dict:
     return {
-        "member_no": number,
         "member_name": member.name.rstrip("/"),
         "size_bytes": member.size if member.isreg() else 0,
         "is_file": member.isreg(),
@@ -136,16 +128,6 @@ def _describe(number: int, member: tarfile.TarInfo) -> dict:
     }
 
 
-def _blocks(archive: dict, block_bytes: int) -> Iterator[dict]:
-    try:
-        for number, member, tar in _members(archive):
-            if member.isreg() and member.name.rstrip("/").endswith(".csv"):
-                for block in _cut_at_line_ends(tar.extractfile(member), block_bytes):
-                    yield {"archive_name": archive["archive_name"], "member_no": number} | block
-    except tarfile.TarError:
-        return
-
-
 def _cut_at_line_ends(content: IO[bytes], block_bytes: int) -> Iterator[dict]:
     line_no = 1
     while block := content.read(block_bytes) + content.readline():

@@ -5,7 +5,7 @@ complete. Writing a number again replaces that batch, so a job that stopped anyw
 A change costs as much as its own rows; earlier files are never rewritten.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.schemas import Dataset
@@ -65,6 +65,7 @@ class KeyedTable:
         stored = Dataset(f"{dataset.ddl}, removed boolean")
         self.changes = BatchTable(spark, f"{path}/changes", stored)
         self.snapshots = BatchTable(spark, f"{path}/snapshots", stored)
+        self.columns = dataset.columns
         self.key = key
         self.compact_after = compact_after
 
@@ -86,15 +87,19 @@ class KeyedTable:
         return stored.where(~F.col("removed")).drop("removed")
 
     def current(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before the given batch."""
+        """The table as it stands, or as it stood before the given batch.
+
+        Rows are checked against the keys of the later batches only. While those are few enough for Spark to
+        broadcast, the bulk of the table is read without a shuffle, and filters on any column reach its scan.
+        """
         snapshot, changes = self._needed(before)
         rows = self.changes.read(changes)
         if snapshot:
             rows = rows.unionByName(self.snapshots.read(snapshot))
-        if len(snapshot + changes) > 1:
-            rows = rows.withColumn("latest", F.max("batch").over(Window.partitionBy(*self.key)))
-            rows = rows.where(F.col("batch") == F.col("latest"))
-        return rows.where(~F.col("removed")).drop("removed", "batch", "latest")
+        if later := (snapshot + changes)[1:]:
+            latest = self.changes.read(later).groupBy(*self.key).agg(F.max("batch").alias("latest"))
+            rows = rows.join(latest, self.key, "left").where(F.col("batch") == F.coalesce("latest", "batch"))
+        return rows.where(~F.col("removed")).select(*self.columns)
 
     def _needed(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the changes after it."""

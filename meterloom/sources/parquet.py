@@ -1,0 +1,28 @@
+"""Scan Parquet tables with a known schema."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from meterloom.sources.folder import Folder
+
+_MIN_BYTES_PER_TASK = 128 * 1024
+_MAX_BYTES_PER_TASK_TO_SPREAD = 2 * 1024 * 1024
+_ROWS_KEPT_TOGETHER = 8
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str, spread: bool = False) -> DataFrame:
+    """Scan a table. With ``spread``, one too small to give every core a split is dealt out over the cores.
+
+    Metering text compresses about twentyfold, so a few megabytes can hold seconds of parsing. Tables that
+    Spark can split by itself are never shuffled here.
+    """
+    table = spark.read.schema(schema).parquet(path)
+    if not spread:
+        return table
+    cores, size = spark.sparkContext.defaultParallelism, Folder(spark, path).size()
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    if tasks < 2 or size > cores * _MAX_BYTES_PER_TASK_TO_SPREAD:
+        return table
+    batch = F.floor(F.col("_metadata.row_index") / _ROWS_KEPT_TOGETHER)
+    return table.withColumn("_batch", batch).repartition(tasks, "_batch").drop("_batch")

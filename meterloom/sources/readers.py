@@ -4,15 +4,18 @@ A path that ends in ``.parquet`` is a table with the dataset's schema. Any other
 files themselves. Both give the same columns, so no job depends on the form of its input.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom import schemas
 from meterloom.functions.clock import standard_time_at
 from meterloom.functions.energy import nan_to_null
-from meterloom.functions.text import id_from_file_name, parse_iso_time, parse_slash_time
+from meterloom.functions.text import matches, parse_iso_time, parse_slash_time
+from meterloom.layouts import ACCEPTED_NAME
 from meterloom.schemas import Dataset
 from meterloom.sources.folder import Folder
+from meterloom.sources.parquet import read_parquet
+from meterloom.sources.text_files import file_name_of, lines_of_blocks, meter_of, read_lines
 
 # RFC 4180 quoting with nothing trimmed, so that text comes back exactly as it was written.
 CSV_OPTIONS = {
@@ -22,9 +25,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_MIN_BYTES_PER_TASK = 128 * 1024
-_MAX_BYTES_PER_TASK_TO_SPREAD = 2 * 1024 * 1024
-_ROWS_KEPT_TOGETHER = 8
 _LINES_PER_PART_FILE = 2**40
 
 
@@ -35,10 +35,10 @@ def is_parquet(path: str) -> bool:
 def read_table(spark: SparkSession, path: str, dataset: Dataset, spread: bool = False) -> DataFrame:
     """Read a Parquet table, or CSV files with a header and the columns in the dataset's order.
 
-    NaN becomes null. Ask for ``spread`` when costly work per row follows; see ``_read_parquet``.
+    NaN becomes null. Ask for ``spread`` when costly work per row follows; see ``read_parquet``.
     """
     if is_parquet(path):
-        return without_nan(_read_parquet(spark, path, dataset, spread))
+        return without_nan(read_parquet(spark, path, dataset.ddl, spread))
     as_text = ", ".join(f"{column} string" for column in dataset.csv_header)
     # An empty field is null whatever the marker. With the default marker, quoted empty text would be too.
     reader = spark.read.options(**CSV_OPTIONS, multiLine=dataset.has_free_text, nullValue="\0")
@@ -51,26 +51,33 @@ def without_nan(df: DataFrame) -> DataFrame:
 
 
 def read_exchange_lines(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
-    """The lines of all delivered files, accepted or not. A text file arrived when it was last modified."""
+    """The lines of all delivered files, accepted or not.
+
+    A text file arrived when it was last modified. One of zero bytes, which Spark would pass over, counts as
+    a single empty line, so that it is reported as failed. Damage is tolerated only in files that are not
+    accepted, such as a stray ``.gz``; in an accepted file a read error fails the task, which is then retried.
+    """
     if is_parquet(path):
-        return _read_parquet(spark, path, schemas.EXCHANGE_LINES, spread)
-    return _read_lines(spark, path).select(
-        _unescape(F.substring_index("file_path", "/", -1)).alias("file_name"),
-        "line_no",
-        standard_time_at(F.col("modified_at")).alias("received_at"),
-        "line_text",
-    )
+        return read_parquet(spark, path, schemas.EXCHANGE_LINES.ddl, spread)
+    accepted = matches(F.col("_metadata.file_name"), ACCEPTED_NAME)
+    lines = read_lines(spark, path, accepted).union(read_lines(spark, path, ~accepted, ignoreCorruptFiles="true"))
+    lines = lines.select(file_name_of(F.col("file_path")).alias("file_name"), "line_no", "modified_at", "line_text")
+    if empty_files := Folder(spark, path).empty_files():
+        empty = spark.createDataFrame(empty_files, "file_name string, modified_ms bigint")
+        lines = lines.union(empty.select("file_name", F.lit(1), F.timestamp_millis("modified_ms"), F.lit("")))
+    received_at = standard_time_at(F.col("modified_at")).alias("received_at")
+    return lines.select("file_name", "line_no", received_at, "line_text")
 
 
 def read_meter_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of per-meter record or candidate files, stored as ``<id>.csv`` or ``id=<id>/part-*``."""
     if is_parquet(path):
-        return _read_parquet(spark, path, schemas.METER_LINES, spread=True)
+        return read_parquet(spark, path, schemas.METER_LINES.ddl, spread=True)
     file_path = F.col("file_path")
     part_no = F.regexp_extract(file_path, r"/part-([0-9]+)[^/]*\z", 1).try_cast("bigint")
     line_no = F.coalesce(part_no, F.lit(0)) * _LINES_PER_PART_FILE + F.col("line_no")
-    lines = _read_lines(spark, path, recursiveFileLookup="true", pathGlobFilter="{*.csv,part-*}")
-    return lines.select(_meter_of(file_path).alias("id"), line_no.alias("line_no"), "line_text")
+    lines = read_lines(spark, path, recursiveFileLookup="true", pathGlobFilter="{*.csv,part-*}")
+    return lines.select(meter_of(file_path).alias("id"), line_no.alias("line_no"), "line_text")
 
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
@@ -79,7 +86,7 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
         return read_table(spark, path, schemas.READINGS)
     reader = spark.read.options(**CSV_OPTIONS, recursiveFileLookup="true", pathGlobFilter="*.csv")
     readings = reader.csv(path, schema="dt string, fl int, kWh double").select(
-        _meter_of(F.col("_metadata.file_path")).alias("id"),
+        meter_of(F.col("_metadata.file_path")).alias("id"),
         F.coalesce(parse_slash_time(F.col("dt")), parse_iso_time(F.col("dt"))).alias("dt"),
         "fl",
         nan_to_null(F.col("kWh")).alias("kwh"),
@@ -92,80 +99,40 @@ def read_series(spark: SparkSession, path: str, spread: bool = False) -> DataFra
     return read_table(spark, path, schemas.SERIES, spread)
 
 
-def read_series_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per series file with its whole text, which is about 250 KB for each year of a meter.
-
-    A part file in a folder ``id=<id>`` is named ``<id>.part-*.csv``, like a second export of that meter.
-    """
+def read_series_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name``, ``id``, ``line_no`` and ``line_text`` of all visible ``.csv`` files of hourly series."""
     if is_parquet(path):
-        return _read_parquet(spark, path, schemas.SERIES_FILES, spread=True)
-    file_path = F.col("_metadata.file_path")
-    file_name = F.concat_ws(".", _folder_meter(file_path), _unescape(F.substring_index(file_path, "/", -1)))
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return files.select(file_name.alias("file_name"), F.col("value").alias("csv_text"))
+        return _lines_of_landed_files(read_parquet(spark, path, schemas.SERIES_FILES.ddl, spread=True))
+    file_path = F.col("file_path")
+    lines = read_lines(spark, path, recursiveFileLookup="true", pathGlobFilter="*.csv")
+    return lines.select(
+        file_name_of(file_path).alias("file_name"), meter_of(file_path).alias("id"), "line_no", "line_text"
+    )
 
 
 def read_metadata(spark: SparkSession, path: str) -> DataFrame:
     """Raw contract metadata, all as text. CSV columns are chosen by header name, in any order."""
     if is_parquet(path):
-        return _read_parquet(spark, path, schemas.METADATA, spread=False)
+        return read_parquet(spark, path, schemas.METADATA.ddl)
     return spark.read.options(**CSV_OPTIONS, multiLine="true").csv(path).select(*schemas.METADATA.columns)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per ``.tar.zst`` archive, with its ``payload`` or, for files of any size, their ``location``."""
     if is_parquet(path):
-        return _read_parquet(spark, path, schemas.SERIES_ARCHIVES, spread=False)
+        return read_parquet(spark, path, schemas.SERIES_ARCHIVES.ddl)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.tar.zst").load(path)
     return files.select(
         F.substring_index("path", "/", -1).alias("archive_name"), F.col("_metadata.file_path").alias("location")
     )
 
 
-def _read_parquet(spark: SparkSession, path: str, dataset: Dataset, spread: bool) -> DataFrame:
-    """Scan a table. With ``spread``, one too small to give every core a split is dealt out over the cores.
-
-    Metering text compresses about twentyfold, so a few megabytes can hold seconds of parsing. Tables that
-    Spark can split by itself are never shuffled here.
-    """
-    table = spark.read.schema(dataset.ddl).parquet(path)
-    if not spread:
-        return table
-    cores, size = spark.sparkContext.defaultParallelism, Folder(spark, path).size()
-    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    if tasks < 2 or size > cores * _MAX_BYTES_PER_TASK_TO_SPREAD:
-        return table
-    batch = F.floor(F.col("_metadata.row_index") / _ROWS_KEPT_TOGETHER)
-    return table.withColumn("_batch", batch).repartition(tasks, "_batch").drop("_batch")
-
-
-def _read_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """The lines of text files, ending in LF or CRLF, with a ``line_no`` that orders them within a file.
-
-    Each split of a file is numbered by itself, on from its byte offset, so a huge file never meets in one
-    task. The numbers are the true ones within a file's first split, and leave gaps after it.
-    """
-    raw = spark.read.options(lineSep="\n", **options).text(path)
-    lines = raw.select(
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.monotonically_increasing_id().alias("position"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+def _lines_of_landed_files(files: DataFrame) -> DataFrame:
+    name = F.col("file_name")
+    chosen = files.where(name.endswith(".csv") & ~name.startswith(".")).select(
+        "file_name",
+        F.substring_index(name, ".", 1).alias("id"),
+        F.lit(1).cast("bigint").alias("first_line_no"),
+        F.col("csv_text").alias("text"),
     )
-    in_split = Window.partitionBy("file_path", "split_start").orderBy("position")
-    return lines.withColumn("line_no", F.col("split_start") + F.row_number().over(in_split))
-
-
-def _meter_of(file_path: Column) -> Column:
-    return F.coalesce(_folder_meter(file_path), id_from_file_name(_unescape(file_path)))
-
-
-def _folder_meter(file_path: Column) -> Column:
-    """The meter named by a file's ``id=<id>`` folder. The path, Spark and the export each escape it."""
-    escaped = F.regexp_extract(file_path, r"/id=([^/]+)/[^/]+\z", 1)
-    return F.when(escaped != "", F.url_decode(_unescape(_unescape(escaped))))
-
-
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return lines_of_blocks(chosen)

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.config import JobConfig
+from meterloom.operators.relational import join_lookup
 from meterloom.schemas import RECORDS
 from meterloom.sources.batches import BatchTable
 from meterloom.sources.folder import Folder
 from meterloom.sources.readers import read_meter_lines
+from meterloom.sources.scratch import materialize
 from meterloom.sources.writers import cluster_by_meter
 
 # The order of arrival of stored records, which settles ties between equally good entries.
@@ -45,10 +47,34 @@ class RecordStore:
 
         A file that comes again under its old name adds exactly the lines that are new or changed.
         """
-        delivered_files = records.select("original_file").distinct().hint("rebalance")
-        known = self.table.read().join(delivered_files, "original_file", "left_semi")
-        new = records.join(known.hint("merge"), ["line_no", "original_file", "record"], "left_anti")
-        self.write_load(new, self.table.next_batch())
+        if self.table.batches():
+            records = _not_among(records, self.table.rows())
+        self.write_load(records, self.table.next_batch())
 
     def write_load(self, records: DataFrame, load: int) -> None:
         self.table.write(cluster_by_meter(records, "original_file", "line_no"), load)
+
+
+def _not_among(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The records that are not stored yet.
+
+    Most files are either wholly new or unchanged, which their signatures show without shuffling a line.
+    Only the few that changed are compared line by line.
+    """
+
+    def signatures(rows: DataFrame, name: str) -> DataFrame:
+        signature = F.array(F.count("*"), F.bit_xor(F.xxhash64("line_no", "record")))
+        return rows.groupBy("original_file").agg(signature.alias(name))
+
+    def in_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+        return join_lookup(rows, files, "left_semi", on="original_file")
+
+    compared = signatures(records, "now").join(signatures(stored, "before"), "original_file", "left")
+    differing = materialize(compared.where(~F.col("now").eqNullSafe(F.col("before"))), "differing-files")
+    new = in_files(records, differing.where(F.col("before").isNull()))
+    changed = differing.where(F.col("before").isNotNull())
+    if changed.isEmpty():
+        return new
+    # Records compress so well that Spark would take far too many for small enough to broadcast.
+    known = in_files(stored, changed).hint("merge")
+    return new.unionByName(in_files(records, changed).join(known, ["line_no", "original_file", "record"], "left_anti"))

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.sources.folder import Folder
+from meterloom.sources.parquet import read_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -20,11 +21,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, spread: bool = False) -> DataFrame:
     """Write ``df`` to a scratch table and read it back, which cuts its lineage and tells Spark its size."""
     path = f"{scratch_folder(df.sparkSession, label)}/rows"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return read_parquet(df.sparkSession, path, df.schema, spread)
 
 
 @contextmanager

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.config import JobConfig
-from meterloom.functions.clock import midnight, month_start
+from meterloom.functions.clock import month_start
 from meterloom.operators.decode import check_lines, decode_lines, rejected_lines, split_records, valid_readings
 from meterloom.operators.deliveries import log_files
 from meterloom.operators.settle import ENTRY, LINE_ORDER, SLOT, distinct_entries, settle
@@ -16,7 +16,7 @@ from meterloom.streaming.feed import drain
 
 IGNORED_FILES = Dataset("file_name string, n_lines bigint")
 QUARANTINE = Dataset("file_name string, line_no bigint, id string, reason string, line_text string")
-PLACED_ENTRIES = Dataset(f"{ENTRIES.ddl}, file_name string, line_no bigint")
+PLACED_ENTRIES = Dataset(f"{ENTRIES.ddl}, file_name string, line_no bigint, month date")
 
 
 def maintain_records(lines: DataFrame, folder: str) -> DataFrame:
@@ -59,7 +59,8 @@ def maintain_settled_readings(lines: DataFrame, folder: str) -> DataFrame:
     settled = KeyedTable(spark, f"{folder}/settled", SETTLED, key=list(SLOT))
 
     def revise(batch: DataFrame, number: int) -> None:
-        new = history.write(batch.select(*PLACED_ENTRIES.columns).sortWithinPartitions("dt"), number)
+        dated = batch.withColumn("month", month_start(F.col("dt"))).select(*PLACED_ENTRIES.columns)
+        new = history.write(dated.sortWithinPartitions("month"), number)
         earlier = _same_months(history.rows(before=number), new)
         rivals = earlier.join(new.select(*SLOT).distinct().hint("shuffle_hash"), list(SLOT), "left_semi")
         settled.upsert(settle(distinct_entries(new.unionByName(rivals))), number)
@@ -69,8 +70,6 @@ def maintain_settled_readings(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def _same_months(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Limit time-sorted history to the months that a batch touches, in a form that reaches the scan."""
-    touched = F.lit(False)
-    for (month,) in batch.select(month_start(F.col("dt")).cast("string")).distinct().collect():
-        touched |= (F.col("dt") >= midnight(F.lit(month))) & (F.col("dt") < midnight(F.add_months(F.lit(month), 1)))
-    return history.where(touched)
+    """Limit the history to the months that a batch touches, listed so that the scan can skip the others."""
+    months = [row.month for row in batch.select("month").distinct().collect()]
+    return history.where(F.col("month").isin(months))

@@ -1,11 +1,12 @@
 """Open streams of arriving rows, and run a job over all that has arrived."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.schemas import Dataset
+from meterloom.sources.parquet import read_parquet
 from meterloom.sources.readers import without_nan
 from meterloom.sources.scratch import scratch_folder
 
@@ -18,16 +19,17 @@ def arrivals(spark: SparkSession, path: str, dataset: Dataset, files_per_batch:
     return without_nan(reader.parquet(path))
 
 
-def replay(spark: SparkSession, path: str, dataset: Dataset, order: Sequence[str], batches: int = 3) -> DataFrame:
+def replay(spark: SparkSession, path: str, dataset: Dataset, batches: int = 3) -> DataFrame:
     """An existing table as a stream of about ``batches`` micro-batches, to backfill a streaming job.
 
-    The table's own files are streamed if it has enough. Otherwise it is first cut into ranges of ``order``.
+    The table's own files are streamed if it has enough. Otherwise it is first copied into smaller ones.
     """
-    table = spark.read.schema(dataset.ddl).parquet(path)
+    table = read_parquet(spark, path, dataset.ddl)
     if len(table.inputFiles()) < batches:
         path = f"{scratch_folder(spark, 'replay')}/rows"
-        table.repartitionByRange(batches * spark.sparkContext.defaultParallelism, *order).write.parquet(path)
-        table = spark.read.schema(dataset.ddl).parquet(path)
+        rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        table = read_parquet(spark, path, dataset.ddl)
     return arrivals(spark, path, dataset, files_per_batch=math.ceil(len(table.inputFiles()) / batches))
 
 

@@ -1,5 +1,6 @@
-"""Compare Spark results with expected tables, ignoring row order."""
+"""Compare Spark results with expected tables, ignoring row order, and look at their plans."""
 
+import re
 from pathlib import Path
 
 import duckdb
@@ -41,6 +42,16 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
 
 
+def executed_plan(df: DataFrame) -> str:
+    """The plan that Spark ends up with after running ``df``."""
+    df.toArrow()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffles(plan: str) -> int:
+    return len(re.findall(r"- Exchange ", plan))
+
+
 def _in_order(table: pa.Table) -> pd.DataFrame:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pandas()

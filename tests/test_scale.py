@@ -14,21 +14,12 @@ from meterloom.operators.relational import with_rows_before
 from meterloom.queries import consumption, deliveries, households, metering
 from meterloom.queries.tables import Tables
 from tests.builders import exchange_rows, frame
-from tests.compare import assert_same_rows, rows, run_sql
+from tests.compare import assert_same_rows, executed_plan, rows, run_sql, shuffles
 from tests.stated_results import SQL_BY_QUERY
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def executed_plan(df):
-    df.toArrow()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
-def shuffles(plan):
-    return len(re.findall(r"- Exchange ", plan))
-
-
 def test_decoding_splits_each_line_once_and_does_not_shuffle(spark, sample_tables):
     plan = executed_plan(decode_lines(Tables(spark, sample_tables).exchange_lines()))
     assert (plan.count("split("), shuffles(plan)) == (1, 0)
@@ -96,11 +87,12 @@ def test_files_longer_than_a_block_are_copies_only_with_the_same_order(spark):
     assert rows(resent) == [("P5D_copy.0", "P5D_z.0", 20_000)]
 
 
-def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
+@pytest.mark.parametrize("nodes_per_task", [3, 1000])
+def test_components_of_a_long_chain_a_hub_and_a_pair(spark, nodes_per_task):
     chain = random.Random(0).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *[(500, spoke) for spoke in range(300, 400)], (600, 601)]
     edges = frame(spark, "high int, low int", [(max(link), min(link)) for link in links])
-    assert rows(connected_components(edges)) == [
+    assert rows(connected_components(edges, nodes_per_task)) == [
         *[(node, 0) for node in range(1, 200)],
         *[(node, 300) for node in [*range(301, 400), 500]],
         (601, 600),

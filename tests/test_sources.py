@@ -8,19 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterloom import schemas
-from meterloom.operators.series_files import check_series_files, valid_series_lines
+from meterloom.operators.series_files import check_series_lines, valid_series_lines
 from meterloom.sources import readers, writers
 from meterloom.sources.batches import BatchTable, KeyedTable
 from meterloom.sources.scratch import CHECKPOINT_SETTING, scratch_folder
 from tests.builders import frame, hour, write_files
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_same_rows, executed_plan, rows, shuffles
 
 AWKWARD_IDS = ["0012", "a1", "A1", " a 1+", "ñ€", 'q,"%41', "x/../y", "#7", "a.b"]
 PAIRS = schemas.Dataset("id string, value int")
 
 
 def test_a_text_file_keeps_its_line_order_across_splits(spark, set_conf, tmp_path):
-    set_conf({"spark.sql.files.maxPartitionBytes": "1000"})
+    set_conf({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     long_file = [f"M;{number}" if number % 7 else "" for number in range(1, 2000)]
     folder = write_files(tmp_path, {"P5D_long.0": "\n".join(long_file), "F1_a b+%.0": "one\r\n\r\nthree\r\n"})
     lines = rows(readers.read_exchange_lines(spark, folder), "file_name", "line_no", "line_text")
@@ -29,6 +29,19 @@ def test_a_text_file_keeps_its_line_order_across_splits(spark, set_conf, tmp_pat
     assert len({line[:2] for line in lines}) == len(lines)
 
 
+def test_text_lines_are_not_shuffled_and_keep_their_numbers_under_a_filter(spark, tmp_path):
+    folder = write_files(tmp_path, {"P5D_a.0": "x\ny\nx\n", "P5D_b.0": "y\nx\n"})
+    lines = readers.read_exchange_lines(spark, folder).where(F.col("line_text") == "x")
+    assert rows(lines, "file_name", "line_no") == [("P5D_a.0", 1), ("P5D_a.0", 3), ("P5D_b.0", 2)]
+    assert shuffles(executed_plan(lines)) == 0
+
+
+def test_an_empty_file_is_seen_and_a_damaged_stray_file_stops_nothing(spark, tmp_path):
+    folder = write_files(tmp_path, {"P5D_a.0": "x\n", "P5D_empty.0": "", "P5D_a.0.gz": "made up, and not gzip"})
+    lines = readers.read_exchange_lines(spark, folder)
+    assert rows(lines, "file_name", "line_no", "line_text") == [("P5D_a.0", 1, "x"), ("P5D_empty.0", 1, "")]
+
+
 def test_flat_per_meter_files_are_named_by_their_meter(spark, tmp_path):
     text = "dt,fl,kWh\n2021/03/28 02:00,1,0.3\n2021-06-01 01:00:00,1,\n"
     folder = write_files(tmp_path, {"007.csv": text, "007.csv.lock": "locked"})
@@ -68,7 +81,7 @@ def test_series_files_have_a_header_are_in_time_order_and_come_back_exactly(spar
     assert len(parts) > 1
     assert {lines[0] for lines in parts} == {"index,fl,kWh,imp"}
     assert [line for lines in parts for line in lines[1:]] == [f"{hour(n)},1,1.0,0" for n in range(900)]
-    merged = valid_series_lines(check_series_files(readers.read_series_files(spark, str(tmp_path))))
+    merged = valid_series_lines(check_series_lines(readers.read_series_lines(spark, str(tmp_path))))
     assert_same_rows(merged.select(*series.columns), series)
 
 
