@@ -108,9 +108,15 @@ def _with_context(hours: DataFrame, sides: Sequence[int]) -> DataFrame:
     """
 
     def mean(value: Column, window: WindowSpec, days: int) -> Column:
-        frames = [window.rangeBetween(*sorted((side, side * days))) for side in sides]
-        total = sum(F.coalesce(F.sum(value).over(frame), F.lit(0.0)) for frame in frames)
-        return F.try_divide(total, sum(F.count(value).over(frame) for frame in frames))
+        # Spark adds up a sliding frame afresh for every row, but carries a running total forward.
+        def up_to(aggregate: Column, offset: int) -> Column:
+            return F.coalesce(aggregate.over(window.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
+
+        def nearby(aggregate: Column) -> Column:
+            frames = [sorted((side, side * days)) for side in sides]
+            return sum(up_to(aggregate, last) - up_to(aggregate, first - 1) for first, last in frames)
+
+        return F.try_divide(nearby(F.sum(value)), nearby(F.count(value)))
 
     root, weekend = F.col("root"), F.col("weekend")
     same_hour = Window.partitionBy("hour", "id").orderBy("day")

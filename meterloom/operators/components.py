@@ -7,7 +7,7 @@ every task also collapses the chains among its own edges, which saves passes and
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, nodes_per_task: int = _NODES_PER_TASK
 def _collapse_within_tasks(edges: DataFrame, nodes_per_task: int) -> DataFrame:
     """Point each node at the lowest one that its task's edges connect it to."""
 
-    def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent = {}
 
         def root(node):
@@ -42,22 +42,22 @@ def _collapse_within_tasks(edges: DataFrame, nodes_per_task: int) -> DataFrame:
                 node = parent[node]
             return node
 
-        def hand_over() -> pd.DataFrame:
-            stars = pd.DataFrame([(node, root(node)) for node in parent], columns=["high", "low"])
+        def hand_over(schema: pa.Schema) -> pa.RecordBatch:
+            stars = pa.record_batch([list(parent), [root(node) for node in parent]], schema=schema)
             parent.clear()
             return stars
 
         for batch in batches:
-            for ends in zip(batch["high"], batch["low"], strict=True):
+            for ends in zip(batch["high"].to_pylist(), batch["low"].to_pylist(), strict=True):
                 low, high = sorted(map(root, ends))
                 if low != high:
                     parent[high] = low
                 if len(parent) >= nodes_per_task:
-                    yield hand_over()
+                    yield hand_over(batch.schema)
         if parent:
-            yield hand_over()
+            yield hand_over(batch.schema)
 
-    return edges.mapInPandas(collapse, edges.schema)
+    return edges.mapInArrow(collapse, edges.schema)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from meterloom.functions.clock import month_start, summer_flag
 from meterloom.functions.file_types import type_from_file_name
 from meterloom.layouts import LAYOUTS
-from meterloom.operators.decode import FATAL_REASONS, line_meter, valid_readings
+from meterloom.operators.decode import line_meter, valid_readings
 from meterloom.operators.gaps import collapse_timestamps, outline_grids
+from meterloom.operators.meters import PerMeter, check_meters, with_grids
 from meterloom.operators.quality import TOLERANCE_KWH
-from meterloom.operators.settle import LINE_ORDER, SLOT, distinct_entries, settle_values
+from meterloom.operators.settle import SLOT, distinct_entries, settle_values
+from meterloom.sources.scratch import materialize
 
 
 def log_files(lines: DataFrame) -> DataFrame:
@@ -35,38 +37,6 @@ def report_files(checked: DataFrame) -> DataFrame:
     )
 
 
-def check_meters(checked: DataFrame, order: tuple[str, ...] = LINE_ORDER, lenient: bool = False) -> DataFrame:
-    """Per meter: its valid and rejected lines, its ``first_fault`` by ``order``, and its ``status``.
-
-    The status is ``bad_line`` after a fatal fault, unless ``lenient``, ``no_entries`` without a valid line,
-    and otherwise ``processed``.
-    """
-    fatal = F.col("reason").isin(*FATAL_REASONS) & F.lit(not lenient)
-    meters = (
-        checked.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(
-            F.count_if(F.col("reason").isNull()).alias("n_valid"),
-            F.count("reason").alias("n_rejected"),
-            F.min(F.when(fatal, F.struct(*order, "reason"))).alias("first_fault"),
-        )
-    )
-    status = (
-        F.when(F.col("first_fault").isNotNull(), "bad_line")
-        .when(F.col("n_valid") == 0, "no_entries")
-        .otherwise("processed")
-    )
-    return meters.withColumn("status", status)
-
-
-def with_grids(meters: DataFrame, grids: DataFrame) -> DataFrame:
-    """Join ``check_meters`` and ``outline_grids``; ``status`` becomes the first thing that stops a meter."""
-    grid_status = F.coalesce("grid_status", F.lit("no_readings"))
-    joined = meters.join(grids.withColumnRenamed("status", "grid_status"), "id", "left")
-    status = F.when(F.col("status") == "processed", grid_status).otherwise(F.col("status"))
-    return joined.withColumn("status", status).drop("grid_status")
-
-
 def report_meters(meters: DataFrame) -> DataFrame:
     """The columns of ``with_grids`` that say whether a meter gets a series and, if not, what stopped it."""
     return meters.select(
@@ -81,8 +51,13 @@ def report_meters(meters: DataFrame) -> DataFrame:
 
 def diagnose_meters(checked: DataFrame) -> DataFrame:
     """``report_meters`` straight from checked lines, without building any series."""
-    readings = settle_values(distinct_entries(valid_readings(checked)))
-    return report_meters(with_grids(check_meters(checked), outline_grids(collapse_timestamps(readings))))
+    checked = materialize(checked.drop("received_at", "line_text"), "checked-lines")
+    meters = materialize(check_meters(checked), "checked-meters")
+
+    def outline(readings: DataFrame) -> DataFrame:
+        return outline_grids(collapse_timestamps(settle_values(distinct_entries(readings))))
+
+    return report_meters(with_grids(meters, PerMeter(meters).apply(valid_readings(checked), outline)))
 
 
 def flag_mismatches(readings: DataFrame) -> DataFrame:

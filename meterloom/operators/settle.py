@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from meterloom.functions.clock import month_start
 from meterloom.functions.file_types import to_kwh
 from meterloom.layouts import LAYOUTS
-from meterloom.operators.relational import evaluate_once, join_lookup
+from meterloom.operators.relational import evaluate_once
 from meterloom.sources.scratch import materialize
 
 # The file types that can overrule others, most trusted first, and those whose rival values are averaged.
@@ -128,9 +128,11 @@ def find_restatements(readings: DataFrame) -> DataFrame:
         .where(F.col("first_received_at") < F.col("last_received_at"))
         .drop("last_received_at")
     )
+    # Both sides compress so well that Spark would take either for small enough to broadcast.
+    revised = materialize(revised, "revised-slots").hint("shuffle_hash")
     came_first = F.col("received_at") == F.col("first_received_at")
     offers = (
-        join_lookup(entries, materialize(revised, "revised-slots"), on=list(SLOT))
+        entries.join(revised, list(SLOT))
         .groupBy(*SLOT, "first_received_at", "file_type", "energy_in")
         .agg(
             F.count("*").alias("votes"),

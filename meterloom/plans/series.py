@@ -1,12 +1,15 @@
 """From exchange files to hourly series in one job, either afresh or by updating what is stored."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.config import JobConfig
 from meterloom.operators.decode import check_lines, check_records, rejected_lines, valid_readings
-from meterloom.operators.deliveries import check_meters, report_files, report_meters, with_grids
+from meterloom.operators.deliveries import report_files, report_meters
 from meterloom.operators.gaps import collapse_timestamps, fill_grids, outline_grids
+from meterloom.operators.meters import PerMeter, check_meters, with_grids
 from meterloom.operators.quality import best_row_per_hour, changed_hours, check_corrections
 from meterloom.operators.relational import join_lookup
 from meterloom.operators.settle import (
@@ -45,17 +48,21 @@ def series_stages(run: Run, config: JobConfig) -> DataFrame:
     """The stages of ``build_series``, as part of any run. The text is parsed once, for all outputs."""
     lines = read_exchange_lines(run.spark, config.path("exchange_files"))
     checked = run.table("checked_lines", check_lines(lines))
-    settled = run.table("settled", settle(distinct_entries(valid_readings(checked))))
-    timestamps = collapse_timestamps(usable_readings(settled), config.lenient)
-    meters = run.table("meters", with_grids(check_meters(checked, lenient=config.lenient), outline_grids(timestamps)))
+    meters = run.table("checked_meters", check_meters(checked, lenient=config.lenient))
+    per_meter = PerMeter(meters)
+
+    settled = per_meter.apply(valid_readings(checked), lambda readings: settle(distinct_entries(readings)))
+    settled = run.table("settled", settled)
+    timestamps = per_meter.apply(usable_readings(settled), partial(collapse_timestamps, lenient=config.lenient))
+    timestamps = run.table("timestamps", timestamps)
+    meters = run.table("meters", with_grids(meters, outline_grids(timestamps)))
 
     # A meter that fails while decoding never reaches the stages that the audits describe.
     decoded_meters = meters.where(~F.col("status").isin("bad_line", "no_entries"))
-    resolution = audit_resolution(settled).join(decoded_meters, "id", "left_semi")
     series = fill_grids(timestamps, meters).select(*SERIES.columns)
     run.steps(
         series=lambda: write_table(cluster_by_meter(series, "dt"), config.path("series"), SERIES),
-        resolution_audit=lambda: append_resolution_audit(resolution, config, run.number),
+        resolution_audit=lambda: append_resolution_audit(audit_resolution(settled), config, run.number),
         imputation_audit=lambda: append_imputation_audit(decoded_meters, config, run.number),
         file_report=lambda: write_report(report_files(checked), config, "files"),
         meter_report=lambda: write_report(report_meters(meters), config, "meters"),
@@ -95,7 +102,7 @@ def apply_corrections(spark: SparkSession, config: JobConfig) -> DataFrame:
     """
     table = KeyedTable(spark, config.path("corrected_series"), CORRECTED_SERIES, key=["dt", "id"])
     if table.last_batch() is None:
-        published = best_row_per_hour(read_series(spark, config.path("series")))
+        published = best_row_per_hour(read_series(spark, config.path("series"), spread=True))
         table.upsert(published.withColumns({"action": F.lit("unchanged"), "merge_no": F.lit(0)}), batch=0)
 
     merge_no = table.last_batch() + 1
@@ -122,11 +129,13 @@ def _catch_up(spark: SparkSession, config: JobConfig) -> None:
         concerned = materialize(records.select("id").distinct(), "concerned-meters")
         records = records.unionByName(join_lookup(store.read(earlier), concerned, "left_semi"))
 
+    def collapse(readings: DataFrame) -> DataFrame:
+        return collapse_timestamps(settle_values(distinct_entries(readings, RECORD_ORDER)), config.lenient)
+
     checked = materialize(check_records(records), "checked-records")
-    readings = settle_values(distinct_entries(valid_readings(checked), RECORD_ORDER))
-    timestamps = materialize(collapse_timestamps(readings, config.lenient), "timestamps")
-    meters = with_grids(check_meters(checked, RECORD_ORDER, config.lenient), outline_grids(timestamps))
-    meters = materialize(meters, "meters")
+    meters = materialize(check_meters(checked, RECORD_ORDER, config.lenient), "checked-meters")
+    timestamps = materialize(PerMeter(meters).apply(valid_readings(checked), collapse), "timestamps")
+    meters = materialize(with_grids(meters, outline_grids(timestamps)), "meters")
 
     failed = meters.where(F.col("status") != "processed").withColumn("fault", F.col("first_fault.reason"))
     BatchTable(spark, report_path(config, "failed_meters"), FAILED_METERS).write(failed, pending[-1])

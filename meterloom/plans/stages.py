@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from meterloom.config import JobConfig
 from meterloom.operators.candidates import format_candidate_lines, number_candidates, settle_candidate_lines
 from meterloom.operators.decode import check_records, split_records, valid_readings
-from meterloom.operators.deliveries import check_meters, log_files
+from meterloom.operators.deliveries import log_files
 from meterloom.operators.gaps import collapse_timestamps, fill_grids, outline_grids
-from meterloom.operators.relational import join_lookup
+from meterloom.operators.meters import PerMeter, check_meters
 from meterloom.operators.settle import UNSETTLED_RULES, audit_resolution, distinct_entries, usable_readings
 from meterloom.plans.reports import append_imputation_audit, append_resolution_audit, write_report
 from meterloom.plans.runs import new_run_number, side_by_side
@@ -56,9 +56,11 @@ def build_candidates(spark: SparkSession, config: JobConfig) -> DataFrame:
     """
     checked = materialize(check_records(RecordStore(spark, config).read()), "checked-records")
     meters = write_report(check_meters(checked, RECORD_ORDER, config.lenient), config, "meter_log")
-    failed = meters.where(F.col("status") != "processed").select("id")
-    entries = distinct_entries(join_lookup(valid_readings(checked), failed, "left_anti"), RECORD_ORDER)
-    candidates = materialize(number_candidates(entries), "candidates")
+
+    def line_up(readings: DataFrame) -> DataFrame:
+        return number_candidates(distinct_entries(readings, RECORD_ORDER))
+
+    candidates = materialize(PerMeter(meters).apply(valid_readings(checked), line_up), "candidates")
     write_candidate_files(format_candidate_lines(candidates), config.path("candidates"))
     return candidates
 

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from meterloom.operators import deliveries, redelivery, settle, sketches
 from meterloom.operators.decode import split_records
 from meterloom.queries.tables import Tables
-from meterloom.sources.scratch import materialize
 
 
 def exchange_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,7 +14,7 @@ def exchange_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def meter_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report for every meter whether it gets a series and, if not, what stopped it."""
-    return deliveries.diagnose_meters(materialize(Tables(spark, tables_dir).checked_lines(), "checked-lines"))
+    return deliveries.diagnose_meters(Tables(spark, tables_dir).checked_lines())
 
 
 def summer_flag_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
