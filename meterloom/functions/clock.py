@@ -70,6 +70,11 @@ def summer_flag(dt: Column) -> Column:
     return (offset > _STANDARD_OFFSET_SECONDS).cast("int")
 
 
+def civil_time(dt: Column) -> Column:
+    """What the civil clock shows at the standard time ``dt``."""
+    return dt + hours(summer_flag(dt))
+
+
 def civil_date(dt: Column) -> Column:
     """The date that the civil clock shows at the standard time ``dt``."""
     civil_seconds = F.unix_seconds(F.from_utc_timestamp(_instant(dt), CIVIL_ZONE))

@@ -41,7 +41,10 @@ def cluster_shapes(series: DataFrame, k: int = 6, seed: int = 0) -> tuple[DataFr
     cluster with that ``mean_shape`` and its ``n_meters``.
     """
     shapes = materialize(load_shapes(series), "load-shapes").withColumn("features", array_to_vector("shape"))
-    members = shapes.withColumn("cluster", F.lit(0)) if shapes.isEmpty() else _fit_k_means(shapes, k, seed).transform(shapes)
+    if shapes.isEmpty():
+        members = shapes.withColumn("cluster", F.lit(0))
+    else:
+        members = _fit_k_means(shapes, k, seed).transform(shapes)
     clusters = members.groupBy("cluster").agg(
         F.count("*").alias("n_meters"),
         F.array(*[F.avg(F.col("shape")[hour]) for hour in range(HOURS_PER_DAY)]).alias("mean_shape"),

@@ -69,9 +69,9 @@ def household_ids(cohort: DataFrame) -> DataFrame:
     return cohort.select("id").where(F.col("id").isNotNull()).distinct()
 
 
-def keep_cohort(readings: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The readings of the cohort's meters, each once however many profiles its meter has."""
-    return join_lookup(readings, household_ids(cohort), "left_semi")
+def keep_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
+    """The rows of the cohort's meters, each once however many profiles its meter has."""
+    return join_lookup(rows, household_ids(cohort), "left_semi")
 
 
 def in_study_period(readings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -2,18 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.config import DEFAULT_STUDY, Study
-from meterloom.functions.clock import HOURS_PER_DAY
+from meterloom.functions.clock import HOURS_PER_DAY, midnight
 from meterloom.operators.cohort import (
     COVERAGE,
     coverage_days,
     in_study_period,
     is_active,
     is_residential,
-    keep_cohort,
     study_start,
 )
 from meterloom.operators.contracts import PROFILE, TERMS, clean_metadata
@@ -22,6 +21,8 @@ from meterloom.operators.screening import daily_totals, zero_run_alerts
 
 DUPLICATE_KEY = ("id", "cnae", "tarriff")
 FUNNEL_STEPS = ("raw", "cleaned", "active", "residential", "covered", "cohort", "with_readings", "screened")
+TRIED_LIMITS_KWH = (0.001, 0.01, 0.1, 1.0)
+TRIED_RUN_DAYS = (1, 2, 3, 7)
 
 
 def coverage_histogram(contracts: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -30,12 +31,54 @@ def coverage_histogram(contracts: DataFrame, study: Study = DEFAULT_STUDY) -> Da
     return eligible.groupBy(coverage_days(study).alias(COVERAGE)).agg(F.count("*").alias("n_contracts"))
 
 
-def survival_curve(histogram: DataFrame) -> DataFrame:
-    """Add how many contracts have at least each length. The window sees one row per length, not per contract."""
-    at_least = F.sum("n_contracts").over(Window.orderBy(F.desc(COVERAGE)))
+def household_histogram(contracts: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Meters per length of coverage of their longest active residential contract."""
+    eligible = contracts.where(is_active(study) & is_residential(study) & F.col("id").isNotNull())
+    longest = eligible.groupBy("id").agg(F.max(coverage_days(study)).alias(COVERAGE))
+    return longest.groupBy(COVERAGE).agg(F.count("*").alias("n_households"))
+
+
+def survival_curve(histogram: DataFrame, counts: str = "n_contracts") -> DataFrame:
+    """Add the total of ``counts`` from each length upwards. The window sees one row per length of coverage."""
+    at_least = F.sum(counts).over(Window.orderBy(F.desc(COVERAGE)))
     return histogram.withColumn("count_at_least_this_many_days", at_least)
 
 
+def screening_losses(
+    days: DataFrame, limits_kwh: Sequence[float] = TRIED_LIMITS_KWH, run_lengths: Sequence[int] = TRIED_RUN_DAYS
+) -> DataFrame:
+    """How many of the meters in ``daily_totals`` the screening would remove under each limit and run length.
+
+    One pass over a meter's days finds its longest run under all limits: the run that ends on a date reaches
+    back to the latest date that was missing or not below the limit.
+    """
+    day = F.unix_date("reading_date")
+    in_order = Window.partitionBy("id").orderBy("reading_date")
+
+    def run_length(limit: float) -> Column:
+        interruption = F.when(F.col("kwh_day") >= limit, day).when(F.col("after_gap"), day - 1)
+        return day - F.max(interruption).over(in_order)
+
+    limits = {f"run_{place}": limit for place, limit in enumerate(limits_kwh)}
+    longest_runs = (
+        days.withColumn("after_gap", ~F.lag(day).over(in_order).eqNullSafe(day - 1))
+        .withColumns({run: run_length(limit) for run, limit in limits.items()})
+        .groupBy("id")
+        .agg(*[F.max(run).alias(run) for run in limits])
+    )
+    rules = [
+        F.struct(
+            F.lit(float(limit)).alias("zero_day_kwh"),
+            F.lit(length).alias("zero_run_days"),
+            F.count("*").alias("n_households"),
+            F.count_if(F.col(run) >= length).alias("n_removed"),
+        )
+        for run, limit in limits.items()
+        for length in run_lengths
+    ]
+    return longest_runs.agg(F.array(*rules).alias("rules")).select(F.inline("rules"))
+
+
 def duplicate_groups(cohort: DataFrame, key: Sequence[str] = DUPLICATE_KEY) -> DataFrame:
     """The values of ``key`` that several cohort rows share, largest group first."""
     groups = cohort.groupBy(*key).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
@@ -98,7 +141,7 @@ def data_completeness(cohort: DataFrame, series: DataFrame, study: Study = DEFAU
     first, last = F.coalesce("start_date", study_start(study)), F.date_sub("end_date", 1)
     spans = merge_spans(cohort.where(F.col("id").isNotNull()), ["id"], first, last, step=F.lit(1))
     days = (
-        keep_cohort(series.where(F.col("kwh").isNotNull()), cohort)
+        series.where(F.col("kwh").isNotNull() & (F.col("dt") >= midnight(study_start(study))))
         .groupBy("id", "dt")
         .agg(F.bool_or(F.col("imp") == 0).alias("is_measured"))
         .groupBy(F.col("id").alias("meter"), F.col("dt").cast("date").alias("day"))

@@ -81,15 +81,20 @@ def profile_changes(contracts: DataFrame) -> DataFrame:
     return changes.where(F.col("changed") != "")
 
 
-def attach_contract_in_force(readings: DataFrame, contracts: DataFrame) -> DataFrame:
+def attach_contract_in_force(readings: DataFrame, contracts: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Add to each reading the number of contracts in force on its date, and the terms of the newest.
 
     Overlaps are decided once per meter and day. Readings then need only an equi-join on both, which spreads
-    a large meter over its days and cannot multiply rows, however many contracts the meter has.
+    a large meter over its days and cannot multiply rows, however many contracts the meter has. If the
+    readings were derived from a ``source`` table, each meter's days are taken from that, which is cheaper.
     """
-    dated = readings.withColumn("day", F.col("dt").cast("date"))
-    extents = dated.groupBy("id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    joined = join_lookup(dated, _daily_terms(contracts, extents), "left", on=["id", "day"])
+    day = F.col("dt").cast("date")
+    extents = (
+        (readings if source is None else source)
+        .groupBy("id")
+        .agg(F.min("dt").cast("date").alias("first_day"), F.max("dt").cast("date").alias("last_day"))
+    )
+    joined = join_lookup(readings.withColumn("day", day), _daily_terms(contracts, extents), "left", on=["id", "day"])
     return joined.select(*readings.columns, F.coalesce("n_in_force", F.lit(0)).alias("n_in_force"), *TERMS)
 
 

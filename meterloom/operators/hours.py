@@ -12,15 +12,12 @@ from meterloom.functions.energy import sole_value
 
 def observed_hours(series: DataFrame) -> DataFrame:
     """The hours whose measured rows agree on one value: the ground truth for profiles and models."""
-    return _one_value_per_hour(series.where(F.col("imp") == 0), sole_value, keys=["id"])
+    return _one_value_per_hour(series.where(F.col("imp") == 0), sole_value)
 
 
-def hourly_maxima(readings: DataFrame, *meter_columns: str) -> DataFrame:
-    """The largest value of every hour that has one, estimates included: the basis of totals and peaks.
-
-    ``meter_columns`` are attributes of the meter to carry along.
-    """
-    return _one_value_per_hour(readings, F.max, keys=["id", *meter_columns])
+def hourly_maxima(readings: DataFrame) -> DataFrame:
+    """The largest value of every hour that has one, estimates included: the basis of totals and peaks."""
+    return _one_value_per_hour(readings, F.max)
 
 
 def same_hour_of_week() -> WindowSpec:
@@ -28,8 +25,8 @@ def same_hour_of_week() -> WindowSpec:
     return Window.partitionBy(time_in_week(F.col("dt")), "id")
 
 
-def _one_value_per_hour(readings: DataFrame, pick: Callable[[Column], Column], keys: list[str]) -> DataFrame:
-    """Aggregate ``kwh`` by ``keys`` and ``dt`` with ``pick``, and keep the hours that get a value.
+def _one_value_per_hour(readings: DataFrame, pick: Callable[[Column], Column]) -> DataFrame:
+    """Aggregate ``kwh`` by meter and ``dt`` with ``pick``, and keep the hours that get a value.
 
     A day's 24 hours travel side by side in one row. Series are stored in time order, so that shuffles a 24th
     of the rows, and it leaves each day in one task, where the next aggregate combines it before shuffling.
@@ -40,9 +37,9 @@ def _one_value_per_hour(readings: DataFrame, pick: Callable[[Column], Column], k
     return (
         readings.where(kwh.isNotNull())
         .withColumn("hour", F.hour(dt))
-        .groupBy(*keys, (dt - hours(F.col("hour"))).alias("day_start"))
+        .groupBy("id", (dt - hours(F.col("hour"))).alias("day_start"))
         .agg(F.array(*values).alias("values"))
-        .select(*keys, "day_start", F.posexplode("values").alias("hour", "kwh"))
+        .select("id", "day_start", F.posexplode("values").alias("hour", "kwh"))
         .where(kwh.isNotNull())
-        .select(*keys, (F.col("day_start") + hours(F.col("hour"))).alias("dt"), "kwh")
+        .select("id", (F.col("day_start") + hours(F.col("hour"))).alias("dt"), "kwh")
     )

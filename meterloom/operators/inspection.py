@@ -67,7 +67,7 @@ def _number_in_time_order(readings: DataFrame) -> DataFrame:
     numbers = F.sequence("portion", F.least(F.col("portion") + _COPIES_PER_TASK_ROW - 1, last))
     return (
         placed.withColumn("portion", F.explode(portions))
-        .repartition("portion")
+        .repartition(readings.sparkSession.sparkContext.defaultParallelism, "portion")
         .withColumn("row_no", F.explode(numbers))
     )
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from meterloom.operators.decode import FATAL_REASONS
 from meterloom.operators.settle import LINE_ORDER
 
-# A meter floods the data if it has more than this part of one task's lines, and more than a task ever minds.
-_FLOODING_PART_OF_A_TASK = 0.25
-_NEVER_FLOODING_LINES = 20_000
+_LINES_PER_TASK = 1_000_000
+# A meter is flooded if its lines would fill more than this part of a task, unless they are very few anyway.
+_FLOODED_PART_OF_A_TASK = 0.25
+_MIN_FLOODED_LINES = 20_000
 
 
 def check_meters(checked: DataFrame, order: Sequence[str] = LINE_ORDER, lenient: bool = False) -> DataFrame:
@@ -49,16 +50,19 @@ class PerMeter:
     over all tasks by its own keys. Both ways give the same rows.
     """
 
-    def __init__(self, meters: DataFrame):
+    def __init__(self, meters: DataFrame, min_flooded_lines: int = _MIN_FLOODED_LINES):
         self._processed = meters.where(F.col("status") == "processed")
-        tasks = int(meters.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        lines_per_task = self._processed.agg(F.sum("n_valid") / tasks).scalar()
-        limit = F.greatest(lines_per_task * _FLOODING_PART_OF_A_TASK, F.lit(_NEVER_FLOODING_LINES))
-        # Fewer than four meters per task can exceed the limit.
+        spark = meters.sparkSession
+        lines = self._processed.agg(F.sum("n_valid")).first()[0] or 0
+        # Tasks are sized by lines. Adaptive execution would go by bytes, and a meter's rows compress too well.
+        wanted_tasks = max(spark.sparkContext.defaultParallelism, lines // _LINES_PER_TASK)
+        self._tasks = min(wanted_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        limit = max(lines / self._tasks * _FLOODED_PART_OF_A_TASK, min_flooded_lines)
+        # Fewer than four meters per task can exceed the limit, whatever the size of the data.
         self.flooded = [row.id for row in self._processed.where(F.col("n_valid") > limit).select("id").collect()]
 
     def apply(self, rows: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
         is_flooded = F.col("id").isin(self.flooded)
-        ordinary = rows.where(~is_flooded).repartition("id").join(self._processed.select("id"), "id", "left_semi")
-        result = transform(ordinary)
+        ordinary = rows.where(~is_flooded).join(self._processed.select("id"), "id", "left_semi")
+        result = transform(ordinary.repartition(self._tasks, "id"))
         return result.unionByName(transform(rows.where(is_flooded))) if self.flooded else result

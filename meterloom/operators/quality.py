@@ -87,12 +87,16 @@ def check_corrections(readings: DataFrame) -> DataFrame:
 
 
 def changed_hours(target: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The rows that the sound ``corrections`` add to ``target`` or change in it, with that ``action``."""
+    """The rows that the sound ``corrections`` add to ``target`` or change in it, with that ``action``.
+
+    The target is first narrowed to the corrected hours, so a few corrections do not shuffle all of it.
+    """
     sound = corrections.where(F.col("problem").isNull()).select("id", "dt", F.col("min_kwh").alias("new_kwh"))
+    concerned = target.join(sound, ["id", "dt"], "left_semi")
     same = F.col("kwh").eqNullSafe(F.col("new_kwh")) & F.col("imp").eqNullSafe(0)
     action = F.when(F.col("imp").isNull(), "inserted").otherwise("updated")
     return (
-        sound.join(target.hint("shuffle_hash"), ["id", "dt"], "left")
+        sound.join(concerned, ["id", "dt"], "left")
         .where(~same)
         .select("id", "dt", F.col("new_kwh").alias("kwh"), F.lit(0).alias("imp"), action.alias("action"))
     )

@@ -24,6 +24,8 @@ def join_lookup(
     Spark broadcasts ``lookup`` while its size is under the session's threshold. Beyond that both sides are
     shuffled and adaptive execution splits the partitions of hot keys. It can do so only if both sides are
     shuffled for the join itself, so the partitioning that an aggregate left on ``lookup`` is discarded.
+    Aggregate ``rows`` before this join rather than after it: by default Spark leaves a hot key unsplit when
+    the next step could reuse the join's partitioning.
     """
     return rows.join(lookup.hint("rebalance"), on, how)
 

@@ -24,7 +24,6 @@ from meterloom.functions.clock import month_start
 from meterloom.functions.file_types import to_kwh
 from meterloom.layouts import LAYOUTS
 from meterloom.operators.relational import evaluate_once
-from meterloom.sources.scratch import materialize
 
 # The file types that can overrule others, most trusted first, and those whose rival values are averaged.
 PRIORITY = ("P5D", "F5D", "P1D", "A5D")
@@ -65,7 +64,7 @@ def distinct_entries(readings: DataFrame, order: Sequence[str] = LINE_ORDER) ->
 def settle(entries: DataFrame, slot: Sequence[str] = SLOT) -> DataFrame:
     """One row per slot with its number of entries ``n``, its ``kwh`` and the deciding ``rule``."""
     offers = entries.groupBy(*slot, "file_type", "energy_in").agg(
-        F.count("*").alias("votes"), F.min(_merit("arrival")).alias("merit")
+        F.count("*").alias("votes"), F.min(_merit()).alias("merit")
     )
     tallies = _graded(offers).groupBy(*slot).agg(_tally("energy_in", "merit", "votes").alias("tally"))
     verdicts = evaluate_once(tallies, n=F.col("tally.n").cast("int"), kwh=_value("tally"), rule=_rule("tally"))
@@ -79,7 +78,7 @@ def usable_readings(settled: DataFrame) -> DataFrame:
 
 def settle_values(entries: DataFrame) -> DataFrame:
     """The ``kwh`` of every usable slot. Not naming the rule saves ``settle``'s count of equal values."""
-    offers = _graded(entries).withColumn("merit", _merit("arrival"))
+    offers = _graded(entries).withColumn("merit", _merit())
     tallies = offers.groupBy(*SLOT).agg(_tally("energy_in", "merit").alias("tally"))
     verdicts = evaluate_once(tallies, kwh=_value("tally"), rule=_rule("tally"))
     return usable_readings(verdicts).select("id", "dt", "fl", "kwh")
@@ -100,7 +99,7 @@ def audit_resolution(settled: DataFrame) -> DataFrame:
 
 def total_import_export(entries: DataFrame) -> DataFrame:
     """Settle the energy used and the energy fed back by the same rules, and total both by meter and month."""
-    offers = _graded(entries).withColumn("merit", _merit("arrival"))
+    offers = _graded(entries).withColumn("merit", _merit())
     slots = offers.groupBy(*SLOT).agg(
         _tally("energy_in", "merit").alias("used"), _tally("energy_out", "merit").alias("fed_back")
     )
@@ -114,52 +113,33 @@ def total_import_export(entries: DataFrame) -> DataFrame:
 def find_restatements(readings: DataFrame) -> DataFrame:
     """The slots whose value after all deliveries differs from what their first delivery alone gave.
 
-    Only a slot that gained an entry later can have changed. Those are settled twice in one aggregation: with
-    all their entries, and with the ones that came first.
+    Each entry is settled twice in one aggregation: with all its rivals, and with those that first came at
+    the same moment. A slot's earliest such group is exactly its first delivery. Joining that moment back to
+    the entries instead would bring all of a crowded slot into one task.
     """
-    place = F.struct(*LINE_ORDER)
+    place = F.struct(*LINE_ORDER).alias("arrival")
+    all_deliveries = F.lit(None).cast("timestamp_ntz").alias("received_at")
     entries = readings.groupBy(*ENTRY).agg(
-        F.min(place).alias("arrival"), F.min(F.struct("received_at", place.alias("first_arrival"))).alias("first")
+        F.array(F.min(F.struct("received_at", place)), F.min(F.struct(all_deliveries, place))).alias("views")
     )
-    entries = materialize(entries.select(*ENTRY, "arrival", "first.*"), "entries")
-    revised = (
-        entries.groupBy(*SLOT)
-        .agg(F.min("received_at").alias("first_received_at"), F.max("received_at").alias("last_received_at"))
-        .where(F.col("first_received_at") < F.col("last_received_at"))
-        .drop("last_received_at")
+    settled = settle(entries.select(*ENTRY, F.inline("views")), slot=[*SLOT, "received_at"])
+    is_final = F.col("received_at").isNull()
+    compared = settled.groupBy(*SLOT).agg(
+        F.min("received_at").alias("first_received_at"),
+        F.min_by("kwh", "received_at").alias("first_kwh"),
+        F.min_by("rule", "received_at").alias("first_rule"),
+        F.max(F.when(is_final, F.col("kwh"))).alias("final_kwh"),
+        F.max(F.when(is_final, F.col("rule"))).alias("final_rule"),
     )
-    # Both sides compress so well that Spark would take either for small enough to broadcast.
-    revised = materialize(revised, "revised-slots").hint("shuffle_hash")
-    came_first = F.col("received_at") == F.col("first_received_at")
-    offers = (
-        entries.join(revised, list(SLOT))
-        .groupBy(*SLOT, "first_received_at", "file_type", "energy_in")
-        .agg(
-            F.count("*").alias("votes"),
-            F.min(_merit("arrival")).alias("merit"),
-            F.count_if(came_first).alias("first_votes"),
-            F.min(F.when(came_first, _merit("first_arrival"))).alias("first_merit"),
-        )
-    )
-    tallies = _graded(offers).groupBy(*SLOT, "first_received_at").agg(
-        _tally("energy_in", "first_merit", "first_votes").alias("before"),
-        _tally("energy_in", "merit", "votes").alias("after"),
-    )
-    verdicts = {
-        "first_kwh": _value("before"),
-        "first_rule": _rule("before"),
-        "final_kwh": _value("after"),
-        "final_rule": _rule("after"),
-    }
     first, final = F.col("first_kwh"), F.col("final_kwh")
     changed = (first.isNull() != final.isNull()) | (F.abs(first - final) > _RESTATEMENT_TOLERANCE_KWH)
-    return evaluate_once(tallies, **verdicts).where(changed).select("id", "dt", "fl", "first_received_at", *verdicts)
+    return compared.where(changed).select("id", *compared.drop("id").columns)
 
 
-def _merit(arrival: str) -> Column:
+def _merit() -> Column:
     """What ranks an entry among those of its type, lowest first; null if it cannot be ranked."""
     ranked = F.col("file_type").isin([name for name in PRIORITY if name not in AVERAGED])
-    return F.when(ranked & F.col("dcm").isNotNull(), F.struct("dcm", arrival))
+    return F.when(ranked & F.col("dcm").isNotNull(), F.struct("dcm", "arrival"))
 
 
 def _graded(offers: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def prepare_from_archives(spark: SparkSession, config: JobConfig) -> DataFrame:
 
 def features_from_exchange(spark: SparkSession, config: JobConfig) -> DataFrame:
     """Build the series, the cohort and the feature table from raw exchange files and raw metadata."""
-    run = Run(spark, config, "features_from_exchange")
+    run = Run(spark, config, "features_from_exchange", inputs=["exchange_files", "metadata"])
     series = series_stages(run, config)
     run.steps(cohort=lambda: build_cohort(spark, config))
     features = _store_features(series, read_table(spark, config.path("cohort"), COHORT), config)

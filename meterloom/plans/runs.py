@@ -3,7 +3,7 @@
 import hashlib
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -22,12 +22,17 @@ def new_run_number() -> int:
 
 
 class Run:
-    """One run of a job. It continues the job's last run if that had the same configuration and never finished."""
+    """One run of a job over the named ``inputs``.
 
-    def __init__(self, spark: SparkSession, config: JobConfig, job: str):
+    It continues the job's last run if that never finished, unless the configuration or the size of an input
+    has changed since, as it does when another file is delivered.
+    """
+
+    def __init__(self, spark: SparkSession, config: JobConfig, job: str, inputs: Sequence[str]):
         self.spark = spark
-        settings = hashlib.sha256(repr(config).encode()).hexdigest()[:12]
-        runs = Folder(spark, config.path("runs")) / f"{job}-{settings}"
+        sizes = [Folder(spark, config.path(dataset)).size() for dataset in inputs]
+        identity = hashlib.sha256(repr((config, sizes)).encode()).hexdigest()[:12]
+        runs = Folder(spark, config.path("runs")) / f"{job}-{identity}"
         last = max((int(name) for name in runs.names() if name.isdigit()), default=None)
         resumed = last is not None and not (runs / str(last)).is_complete()
         self.number = last if resumed else new_run_number()

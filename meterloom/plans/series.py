@@ -1,14 +1,12 @@
 """From exchange files to hourly series in one job, either afresh or by updating what is stored."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.config import JobConfig
 from meterloom.operators.decode import check_lines, check_records, rejected_lines, valid_readings
 from meterloom.operators.deliveries import report_files, report_meters
-from meterloom.operators.gaps import collapse_timestamps, fill_grids, outline_grids
+from meterloom.operators.gaps import collapse_timestamps, fill_grids, impute_series, outline_grids
 from meterloom.operators.meters import PerMeter, check_meters, with_grids
 from meterloom.operators.quality import best_row_per_hour, changed_hours, check_corrections
 from meterloom.operators.relational import join_lookup
@@ -27,7 +25,7 @@ from meterloom.sources.batches import BatchTable, KeyedTable
 from meterloom.sources.readers import read_exchange_lines, read_readings, read_series
 from meterloom.sources.record_store import RECORD_ORDER, RecordStore
 from meterloom.sources.scratch import materialize
-from meterloom.sources.writers import cluster_by_meter, write_table
+from meterloom.sources.writers import write_table
 
 FAILED_METERS = Dataset("id string, status string, fault string")
 CORRECTED_SERIES = Dataset("id string, dt timestamp_ntz, kwh double, imp int, action string, merge_no bigint")
@@ -38,7 +36,7 @@ def build_series(spark: SparkSession, config: JobConfig) -> DataFrame:
 
     Appends both audits and writes the reports ``files``, ``meters`` and ``quarantine``.
     """
-    run = Run(spark, config, "build_series")
+    run = Run(spark, config, "build_series", inputs=["exchange_files"])
     series = series_stages(run, config)
     run.finish()
     return series
@@ -50,22 +48,26 @@ def series_stages(run: Run, config: JobConfig) -> DataFrame:
     checked = run.table("checked_lines", check_lines(lines))
     meters = run.table("checked_meters", check_meters(checked, lenient=config.lenient))
     per_meter = PerMeter(meters)
-
     settled = per_meter.apply(valid_readings(checked), lambda readings: settle(distinct_entries(readings)))
     settled = run.table("settled", settled)
-    timestamps = per_meter.apply(usable_readings(settled), partial(collapse_timestamps, lenient=config.lenient))
-    timestamps = run.table("timestamps", timestamps)
-    meters = run.table("meters", with_grids(meters, outline_grids(timestamps)))
 
-    # A meter that fails while decoding never reaches the stages that the audits describe.
-    decoded_meters = meters.where(~F.col("status").isin("bad_line", "no_entries"))
-    series = fill_grids(timestamps, meters).select(*SERIES.columns)
+    def fill(readings: DataFrame) -> DataFrame:
+        return impute_series(readings, config.lenient).sortWithinPartitions("id", "dt")
+
+    def outline(readings: DataFrame) -> DataFrame:
+        return outline_grids(collapse_timestamps(readings, config.lenient))
+
+    def account_for_meters() -> None:
+        outcomes = run.table("outcomes", with_grids(meters, per_meter.apply(usable_readings(settled), outline)))
+        write_report(report_meters(outcomes), config, "meters")
+        # A meter that fails while decoding never reaches the stage that the audit describes.
+        append_imputation_audit(outcomes.where(~F.col("status").isin("bad_line", "no_entries")), config, run.number)
+
     run.steps(
-        series=lambda: write_table(cluster_by_meter(series, "dt"), config.path("series"), SERIES),
+        series=lambda: write_table(per_meter.apply(usable_readings(settled), fill), config.path("series"), SERIES),
+        meters=account_for_meters,
         resolution_audit=lambda: append_resolution_audit(audit_resolution(settled), config, run.number),
-        imputation_audit=lambda: append_imputation_audit(decoded_meters, config, run.number),
-        file_report=lambda: write_report(report_files(checked), config, "files"),
-        meter_report=lambda: write_report(report_meters(meters), config, "meters"),
+        files=lambda: write_report(report_files(checked), config, "files"),
         quarantine=lambda: write_report(rejected_lines(checked), config, "quarantine"),
     )
     return read_series(run.spark, config.path("series"))
@@ -106,7 +108,7 @@ def apply_corrections(spark: SparkSession, config: JobConfig) -> DataFrame:
         table.upsert(published.withColumns({"action": F.lit("unchanged"), "merge_no": F.lit(0)}), batch=0)
 
     merge_no = table.last_batch() + 1
-    corrections = check_corrections(read_readings(spark, config.path("readings")))
+    corrections = materialize(check_corrections(read_readings(spark, config.path("readings"))), "corrections")
     changes = changed_hours(table.current(), corrections).withColumn("merge_no", F.lit(merge_no))
     side_by_side(
         spark,

@@ -67,3 +67,31 @@ SELECT CASE WHEN regexp_full_match(postal_code, '[0-9]{{5}}') THEN postal_code[1
 FROM (SELECT id, dt, postal_code, max(kwh) AS kwh FROM ({SINGLE_CONTRACT_FEATURES})
       WHERE kwh IS NOT NULL GROUP BY ALL)
 GROUP BY 1, 2"""
+
+TARIFF_PERIOD_TOTALS = f"""
+WITH hours AS (
+    SELECT id, dt + INTERVAL 1 HOUR * {summer_flag_sql("dt")} AS clock, max(kwh) AS kwh
+    FROM ({SERIES}) WHERE kwh IS NOT NULL GROUP BY id, dt),
+periods AS (
+    SELECT *, CASE WHEN isodow(clock) > 5 OR hour(clock) < 8 OR strftime(clock, '%d/%m') IN
+                        ('01/01', '06/01', '01/05', '15/08', '12/10', '01/11', '06/12', '08/12', '25/12') THEN 3
+                   WHEN hour(clock) BETWEEN 10 AND 13 OR hour(clock) BETWEEN 18 AND 21 THEN 1 ELSE 2 END AS period
+    FROM hours)
+SELECT id, date_trunc('month', clock)::DATE AS month_start, count(*) AS n_hours,
+       coalesce({_TOTAL} FILTER (period = 1), 0)::DOUBLE AS peak_kwh,
+       coalesce({_TOTAL} FILTER (period = 2), 0)::DOUBLE AS shoulder_kwh,
+       coalesce({_TOTAL} FILTER (period = 3), 0)::DOUBLE AS valley_kwh,
+       if({_TOTAL} > 0, peak_kwh / {_TOTAL}::DOUBLE, NULL) AS peak_share
+FROM periods GROUP BY 1, 2"""
+
+USE_WITHOUT_CONTRACT = f"""
+WITH days AS (
+    SELECT id, dt::DATE AS day, {_TOTAL} AS total
+    FROM (SELECT id, dt, max(kwh) AS kwh FROM ({SERIES}) GROUP BY ALL) GROUP BY ALL),
+uncovered AS (
+    SELECT *, day - row_number() OVER (PARTITION BY id ORDER BY day)::INT AS run FROM days
+    WHERE total >= 0.01 AND NOT EXISTS (
+        FROM ({CONTRACTS}) contract
+        WHERE contract.id = days.id AND day BETWEEN coalesce(start_date, day) AND coalesce(end_date, day)))
+SELECT id, min(day) AS first_date, max(day) AS last_date, count(*) AS n_days, sum(total)::DOUBLE AS total_kwh
+FROM uncovered GROUP BY id, run"""

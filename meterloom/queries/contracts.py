@@ -47,6 +47,12 @@ def coverage_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort_review.survival_curve(cohort_review.coverage_histogram(Tables(spark, tables_dir).contracts()))
 
 
+def household_coverage_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show how many distinct households the cohort would have at each possible minimum coverage."""
+    histogram = cohort_review.household_histogram(Tables(spark, tables_dir).contracts())
+    return cohort_review.survival_curve(histogram, "n_households")
+
+
 def duplicate_contract_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the households that are in the cohort more than once under one activity code and tariff."""
     return cohort_review.duplicate_groups(Tables(spark, tables_dir).cohort())

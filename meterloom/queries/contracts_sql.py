@@ -83,3 +83,10 @@ FROM (SELECT {COVERAGE} AS days_from_ref_to_end FROM ({CONTRACTS}) WHERE {ACTIVE
 DUPLICATE_GROUPS = f"SELECT id, cnae, tarriff, count(*) AS n_rows FROM ({COHORT}) GROUP BY ALL HAVING n_rows > 1"
 
 DUPLICATE_ROWS = f"SELECT cohort.* FROM ({COHORT}) cohort JOIN ({DUPLICATE_GROUPS}) USING (id)"
+
+HOUSEHOLD_SURVIVAL = f"""
+WITH longest AS (
+    SELECT max({COVERAGE}) AS days FROM ({CONTRACTS}) WHERE id IS NOT NULL AND {ACTIVE} AND {RESIDENTIAL} GROUP BY id)
+SELECT days AS days_from_ref_to_end, count(*) AS n_households,
+       (SELECT count(*) FROM longest other WHERE other.days >= longest.days) AS count_at_least_this_many_days
+FROM longest GROUP BY days"""

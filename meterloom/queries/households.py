@@ -49,6 +49,13 @@ def cohort_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort_review.selection_funnel(tables.metadata(), tables.series())
 
 
+def screening_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show how many households the zero-day screening would remove under stricter and looser settings."""
+    tables = Tables(spark, tables_dir)
+    days = screening.daily_totals(cohort.in_study_period(tables.series()))
+    return cohort_review.screening_losses(cohort.keep_cohort(days, tables.cohort()))
+
+
 def cohort_data_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check whether the households chosen for a year of contract really have that much data."""
     tables = Tables(spark, tables_dir)
@@ -58,7 +65,7 @@ def cohort_data_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_zero_reading_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count each household's readings within the study that are practically zero."""
     tables = Tables(spark, tables_dir)
-    return screening.count_near_zero(cohort.gather_readings(tables.series(), tables.cohort()))
+    return cohort.keep_cohort(screening.count_near_zero(cohort.in_study_period(tables.series())), tables.cohort())
 
 
 def top_column_values(spark: SparkSession, tables_dir: str) -> DataFrame:

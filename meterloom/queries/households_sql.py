@@ -84,3 +84,17 @@ WITH merged AS (SELECT * FROM ({SERIES}) WHERE id IN (SELECT id FROM ({COHORT}))
 UNION ALL {_top_five("dt", "strftime(dt, '%Y-%m-%d %H:%M:%S')")}
 UNION ALL {_top_five("kwh", "printf('%.6f', kwh + 0)")}
 UNION ALL {_top_five("imp", "imp::VARCHAR")}"""
+
+SCREENING_LOSSES = f"""
+WITH days AS (
+    SELECT id, dt::DATE AS day, sum(coalesce(kwh, 0)::DECIMAL(18, 6)) AS total FROM ({STUDY_READINGS}) GROUP BY ALL),
+limits AS (SELECT unnest([0.001, 0.01, 0.1, 1.0]) AS below),
+runs AS (
+    SELECT id, below, count(*) AS run_len
+    FROM (SELECT *, day - row_number() OVER (PARTITION BY id, below ORDER BY day)::INT AS run
+          FROM days JOIN limits ON total < below)
+    GROUP BY id, below, run)
+SELECT below::DOUBLE AS zero_day_kwh, zero_run_days, (SELECT count(DISTINCT id) FROM days) AS n_households,
+       count(DISTINCT id) FILTER (run_len >= zero_run_days) AS n_removed
+FROM (SELECT below, unnest([1, 2, 3, 7]) AS zero_run_days FROM limits) LEFT JOIN runs USING (below)
+GROUP BY below, zero_run_days"""

@@ -1,11 +1,14 @@
 """A Spark session with the settings that suit these jobs. Results do not depend on any of them."""
 
-from pyspark import SparkConf
+import os
+
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 RECOMMENDED_SETTINGS = {
+    "spark.app.name": "meterloom",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split a flooded meter's share of a join even where that costs the next step a shuffle.
@@ -21,8 +24,13 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``settings`` take precedence over the recommended ones."""
-    conf = SparkConf().setAppName("meterloom").setAll(list((RECOMMENDED_SETTINGS | (settings or {})).items()))
+    """Start or join a session. ``settings`` and those given to ``spark-submit`` override the recommended ones."""
+    # A SparkConf shows what was given to spark-submit only once the JVM is connected.
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        SparkContext._ensure_initialized()
+    conf = SparkConf().setAll(list((settings or {}).items()))
+    for key, value in RECOMMENDED_SETTINGS.items():
+        conf.setIfMissing(key, value)
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -49,7 +49,13 @@ def write_series_files(series: DataFrame, path: str) -> None:
 
 
 def write_reading_files(readings: DataFrame, path: str) -> None:
-    """Export each meter's settled readings in ``line_no`` order as CSV with the header ``dt,fl,kWh``."""
+    """Export each meter's settled readings in ``line_no`` order as CSV with the header ``dt,fl,kWh``.
+
+    A Parquet location gets one table for all meters instead.
+    """
+    if is_parquet(path):
+        write_table(readings, path, schemas.READINGS)
+        return
     rows = readings.select(
         "id", "line_no", format_slash_time(F.col("dt")).alias("dt"), "fl", F.col("kwh").alias("kWh")
     )
@@ -72,6 +78,8 @@ def _by_meter(df: DataFrame, path: str, order: Sequence[str], columns: Sequence[
     Opening a file costs more than filling it, so the number of tasks is fixed rather than left to shrink
     with the number of bytes.
     """
+    if is_parquet(path):
+        raise ValueError(f"{path} would be read back as Parquet, but this export writes text files")
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     named = df.withColumn("id", _folder_name(F.col("id")))
     in_order = named.repartitionByRange(tasks, "id", *order).sortWithinPartitions("id", *order)

@@ -57,6 +57,7 @@ SQL_BY_QUERY = {
     contracts.select_household_cohort: contracts_sql.COHORT,
     contracts.one_contract_per_meter: contracts_sql.SHORTEST_CONTRACT_PER_METER,
     contracts.coverage_survival: contracts_sql.COVERAGE_SURVIVAL,
+    contracts.household_coverage_survival: contracts_sql.HOUSEHOLD_SURVIVAL,
     contracts.duplicate_contract_groups: contracts_sql.DUPLICATE_GROUPS,
     contracts.duplicate_contract_rows: contracts_sql.DUPLICATE_ROWS,
     households.gather_cohort_readings: households_sql.STUDY_READINGS,
@@ -65,6 +66,7 @@ SQL_BY_QUERY = {
     households.household_features_single_contract: households_sql.SINGLE_CONTRACT_FEATURES,
     households.exchange_to_household_features: households_sql.FEATURES_FROM_EXCHANGE,
     households.cohort_funnel: households_sql.SELECTION_FUNNEL,
+    households.screening_sensitivity: households_sql.SCREENING_LOSSES,
     households.cohort_data_completeness: households_sql.DATA_COMPLETENESS,
     households.near_zero_reading_counts: households_sql.NEAR_ZERO_COUNTS,
     households.top_column_values: households_sql.TOP_COLUMN_VALUES,
@@ -75,6 +77,8 @@ SQL_BY_QUERY = {
     consumption.readings_with_contract_in_force: consumption_sql.READINGS_WITH_CONTRACT,
     consumption.tariff_load_profiles: consumption_sql.TARIFF_PROFILES,
     consumption.monthly_peak_against_power: consumption_sql.MONTHLY_PEAKS,
+    consumption.tariff_period_consumption: consumption_sql.TARIFF_PERIOD_TOTALS,
+    consumption.uncontracted_consumption: consumption_sql.USE_WITHOUT_CONTRACT,
     consumption.household_load_summary: consumption_sql.HOUSEHOLD_SUMMARY,
     consumption.province_hourly_load: consumption_sql.PROVINCE_LOAD,
     streams.stream_split_exchange_files: metering_sql.RECORDS,

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterloom.functions import clock, energy, text
+from meterloom.functions import clock, energy, tariff, text
 from meterloom.functions.file_types import type_from_file_name
 from tests.builders import frame, hour
 
@@ -74,6 +74,24 @@ def test_clock_change_days_have_23_and_25_hours(spark):
     assert results_of(spark, clock.civil_day_hours, "date", expected) == expected
 
 
+def test_tariff_periods_follow_the_civil_clock_weekends_and_holidays(spark):
+    expected = {
+        datetime(2022, 1, 11, 7): "valley",
+        datetime(2022, 1, 11, 9): "shoulder",
+        datetime(2022, 1, 11, 10): "peak",
+        datetime(2022, 1, 11, 23): "shoulder",
+        datetime(2021, 6, 8, 9): "peak",
+        datetime(2021, 6, 8, 23): "valley",
+        datetime(2021, 6, 12, 11): "valley",
+        datetime(2021, 10, 12, 11): "valley",
+    }
+
+    def period(dt):
+        return tariff.tariff_period(clock.civil_time(dt))
+
+    assert results_of(spark, period, "timestamp_ntz", expected) == expected
+
+
 def test_rounding_settles_ties_as_numpy_does(spark):
     rng = random.Random(0)
     means = {(rng.randrange(3000) / 1000 + rng.randrange(3000) / 1000) / 2 for _ in range(5000)}

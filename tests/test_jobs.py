@@ -70,7 +70,8 @@ def test_the_stages_hand_their_files_on_from_the_command_line(spark, config, tmp
         "A5D_blank.0": "failed",
         "notes.txt": "ignored",
     }
-    assert ("faulty", "bad_line", "bad_number") in report(spark, config, "meter_log", "id", "status", "first_fault.reason")
+    meter_log = report(spark, config, "meter_log", "id", "status", "first_fault.reason")
+    assert ("faulty", "bad_line", "bad_number") in meter_log
     assert "the cohort has 2 households" in caplog.messages
 
 
@@ -89,7 +90,8 @@ def test_splitting_again_adds_only_new_and_changed_lines(spark, config, tmp_path
     first = rows(stages.split_files(spark, config))
     assert rows(stages.split_files(spark, config)) == first
     write_files(tmp_path / "exchange", {"P1D_a.0": line("P1D", "shop", 0, 2) + line("P1D", "shop", 1, 3)})
-    assert stages.split_files(spark, config).count() == len(first) + 1
+    write_files(tmp_path / "exchange", {"P5D_b.0": line("P5D", "new", 0, 1)})
+    assert stages.split_files(spark, config).count() == len(first) + 2
     assert rows(RecordStore(spark, config).read_meter("shop"), "line_no") == [(1,), (2,)]
 
 
@@ -136,8 +138,28 @@ def test_a_restart_reuses_finished_stages_and_audits_the_run_once(spark, config)
     assert len(reports.imputation_audits(spark, config).batches()) == 1
 
 
+def test_a_restart_after_another_delivery_starts_afresh(spark, config, tmp_path):
+    with stopped_at(series, "report_files"):
+        series.build_series(spark, config)
+    write_files(tmp_path / "exchange", {"P1D_b.0": line("P1D", "shop", 1, 3)})
+    assert rows(series.build_series(spark, config)) == [*SERIES, ("shop", hour(1), 1, 3.0, 0)]
+
+
+def test_settled_readings_can_be_handed_on_as_parquet_but_text_exports_cannot(spark, tmp_path):
+    write_files(tmp_path / "candidates", {"m.csv": "2021/06/07 00:00;1;1;P5D;300;0;\n"})
+    config = JobConfig(str(tmp_path), {"readings": "readings.parquet", "series_files": "files.parquet"})
+    stages.resolve_candidates(spark, config)
+    assert rows(spark.read.parquet(config.path("readings"))) == [("m", hour(0), 1, 0.3)]
+    with pytest.raises(ValueError, match="text files"):
+        stages.impute_readings(spark, config)
+
+
 def test_late_deliveries_revise_add_and_remove_series_and_survive_a_stop(spark, config, tmp_path):
-    earlier = {"good": line("F5D", "good", 2, 700), "quiet": line("F5D", "quiet", 0, 1), "faulty": line("F5D", "x", 0, 1)}
+    earlier = {
+        "good": line("F5D", "good", 2, 700),
+        "quiet": line("F5D", "quiet", 0, 1),
+        "faulty": line("F5D", "x", 0, 1),
+    }
     write_files(tmp_path / "record_files", {f"{meter}.csv": f"F5D_z.0;F5D;{text}" for meter, text in earlier.items()})
     with stopped_at(KeyedTable, "upsert", call=2):
         series.load_deliveries(spark, config)

@@ -39,7 +39,8 @@ def test_the_forecast_beats_last_week_and_never_sees_the_last_day(spark, sample_
 
     series = spark.createDataFrame(observed, schemas.STUDY_READINGS.ddl).withColumn("imp", F.lit(0))
     day = F.col("dt").cast("date")
-    altered = series.withColumn("kwh", F.when(day == F.max(day).over(Window.partitionBy("id")), 99.0).otherwise(F.col("kwh")))
+    is_last_day = day == F.max(day).over(Window.partitionBy("id"))
+    altered = series.withColumn("kwh", F.when(is_last_day, 99.0).otherwise(F.col("kwh")))
     columns = ["id", "dt", "forecast_kwh"]
     assert_same_rows(hourly.forecast_last_week(altered).select(columns), result.select(columns))
 

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from meterloom import schemas
 from meterloom.operators import cohort, gaps, redelivery, settle
 from meterloom.operators.components import connected_components
-from meterloom.operators.decode import decode_lines
+from meterloom.operators.decode import check_lines, decode_lines, valid_readings
+from meterloom.operators.meters import PerMeter, check_meters
 from meterloom.operators.relational import with_rows_before
-from meterloom.queries import consumption, deliveries, households, metering
+from meterloom.queries import consumption, deliveries, households, metering, metering_sql
 from meterloom.queries.tables import Tables
+from meterloom.sources.scratch import materialize
 from tests.builders import exchange_rows, frame
 from tests.compare import assert_same_rows, executed_plan, rows, run_sql, shuffles
 from tests.stated_results import SQL_BY_QUERY
@@ -38,6 +40,45 @@ def test_gap_filling_scans_the_readings_once_and_joins_nothing(spark, sample_tab
     assert not re.search("Join|Python", plan)
 
 
+def to_series(readings):
+    return gaps.impute_series(settle.settle_values(settle.distinct_entries(readings)))
+
+
+def test_ordinary_meters_are_settled_and_filled_in_one_shuffle(spark, sample_tables):
+    checked = materialize(Tables(spark, sample_tables).checked_lines(), "test")
+    per_meter = PerMeter(materialize(check_meters(checked), "test"))
+    assert per_meter.flooded == []
+    assert shuffles(executed_plan(per_meter.apply(valid_readings(checked), to_series))) == 1
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
+def test_flooded_and_ordinary_meters_get_the_same_series(spark, set_conf, awkward_tables, settings):
+    set_conf(settings | {"spark.sql.shuffle.partitions": "5"})
+    checked = materialize(Tables(spark, awkward_tables).checked_lines(), "test")
+    per_meter = PerMeter(materialize(check_meters(checked), "test"), min_flooded_lines=0)
+    expected = run_sql(awkward_tables, metering_sql.EXCHANGE_SERIES)
+    with_series = set(expected["id"].to_pylist())
+    assert with_series & set(per_meter.flooded)
+    assert with_series - set(per_meter.flooded)
+    assert_same_rows(per_meter.apply(valid_readings(checked), to_series), expected)
+
+
+def test_a_third_of_all_lines_as_rivals_for_one_hour_are_spread_and_all_count(spark):
+    number = F.col("id")
+    meter = F.when(number % 3 == 0, "flood").otherwise((number % 1000).cast("string"))
+    line = F.concat_ws(";", meter, F.lit("2021/01/15 10:00;0"), number, F.lit("0;"))
+    lines = spark.range(90_000).select(F.lit("P5D_a.0").alias("file_name"), number.alias("line_no"), line)
+    checked = check_lines(lines.toDF("file_name", "line_no", "line_text"))
+    per_meter = PerMeter(materialize(check_meters(checked), "test"))
+    assert per_meter.flooded == ["flood"]
+
+    flood = F.col("id") == "flood"
+    placed = per_meter.apply(checked, lambda part: part.select("id", F.spark_partition_id().alias("task")))
+    assert placed.where(flood).select("task").distinct().count() > 1
+    settled = per_meter.apply(valid_readings(checked), lambda part: settle.settle(settle.distinct_entries(part)))
+    assert rows(settled.where(flood), "n", "kwh", "rule") == [(30_000, 44.9985, "p5d_mean")]
+
+
 def test_the_study_period_and_the_needed_columns_reach_the_scan(spark, set_conf, sample_tables):
     set_conf({"spark.sql.maxMetadataStringLength": "1000"})
     tables = Tables(spark, sample_tables)
