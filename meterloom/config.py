@@ -72,6 +72,7 @@ class JobConfig:
         contracts: which of a household's contracts go into the feature table: ``all``, or only the one
             with the ``shortest`` or ``longest`` coverage.
         study: the cohort rules.
+        files_per_batch: how many files a stream takes in at a time; by default all that are waiting.
     """
 
     data_dir: str
@@ -79,6 +80,7 @@ class JobConfig:
     on_error: str = "drop_meter"
     contracts: str = "all"
     study: Study = DEFAULT_STUDY
+    files_per_batch: int | None = None
 
     def __post_init__(self) -> None:
         if unknown := sorted(set(self.locations) - set(DEFAULT_LOCATIONS)):

@@ -3,4 +3,5 @@
 One meter id may be on a third of all rows. So rows are first aggregated on a key that includes the time,
 which combines copies before the shuffle and spreads the meter over all tasks. Windows over a meter come only
 after that, when its share is limited by the calendar and no longer by the size of the input.
+Where a job has counted each meter's lines, ``meters.PerMeter`` saves the ordinary ones most of those shuffles.
 """

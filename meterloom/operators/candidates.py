@@ -17,6 +17,7 @@ from meterloom.functions.text import (
 from meterloom.layouts import FILE_TYPE
 from meterloom.operators.relational import evaluate_once
 from meterloom.operators.settle import SLOT, settle
+from meterloom.session import shuffle_tasks
 
 LINE_WIDTH = 50
 
@@ -93,7 +94,7 @@ def settle_candidate_lines(lines: DataFrame) -> DataFrame:
 
     Lines are spread by their unique key before they are taken apart, so settling needs no further shuffle.
     """
-    entries = parse_candidate_lines(lines.repartition("line_no", "id"))
+    entries = parse_candidate_lines(lines.repartition(shuffle_tasks(lines.sparkSession), "line_no", "id"))
     well_formed = F.col("dt").isNotNull()
     return settle(entries, slot=["line_no", "id", "dt", "fl"]).select(
         "id",

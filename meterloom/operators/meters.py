@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterloom.operators.decode import FATAL_REASONS
 from meterloom.operators.settle import LINE_ORDER
+from meterloom.session import shuffle_tasks
 
 _LINES_PER_TASK = 1_000_000
 # A meter is flooded if its lines would fill more than this part of a task, unless they are very few anyway.
@@ -56,7 +57,7 @@ class PerMeter:
         lines = self._processed.agg(F.sum("n_valid")).first()[0] or 0
         # Tasks are sized by lines. Adaptive execution would go by bytes, and a meter's rows compress too well.
         wanted_tasks = max(spark.sparkContext.defaultParallelism, lines // _LINES_PER_TASK)
-        self._tasks = min(wanted_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self._tasks = min(wanted_tasks, shuffle_tasks(spark))
         limit = max(lines / self._tasks * _FLOODED_PART_OF_A_TASK, min_flooded_lines)
         # Fewer than four meters per task can exceed the limit, whatever the size of the data.
         self.flooded = [row.id for row in self._processed.where(F.col("n_valid") > limit).select("id").collect()]

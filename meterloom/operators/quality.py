@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterloom.functions.clock import hours, hours_between, is_on_the_hour, time_in_hour
 from meterloom.functions.energy import mean_of_present, sole_value
 from meterloom.operators.hours import observed_hours, same_hour_of_week
-from meterloom.operators.relational import merge_spans
+from meterloom.operators.relational import broadcast_if_few, merge_spans
 
 # Two values that differ by no more than this are the same reading.
 TOLERANCE_KWH = 1e-6
@@ -87,16 +87,17 @@ def check_corrections(readings: DataFrame) -> DataFrame:
 
 
 def changed_hours(target: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The rows that the sound ``corrections`` add to ``target`` or change in it, with that ``action``.
+    """The rows that the stored ``corrections`` add to ``target`` or change in it, with that ``action``.
 
     The target is first narrowed to the corrected hours, so a few corrections do not shuffle all of it.
     """
     sound = corrections.where(F.col("problem").isNull()).select("id", "dt", F.col("min_kwh").alias("new_kwh"))
-    concerned = target.join(sound, ["id", "dt"], "left_semi")
+    most_hours = corrections.count()
+    concerned = target.join(broadcast_if_few(sound, most_hours), ["dt", "id"], "left_semi")
     same = F.col("kwh").eqNullSafe(F.col("new_kwh")) & F.col("imp").eqNullSafe(0)
     action = F.when(F.col("imp").isNull(), "inserted").otherwise("updated")
     return (
-        sound.join(concerned, ["id", "dt"], "left")
+        sound.join(broadcast_if_few(concerned, most_hours), ["dt", "id"], "left")
         .where(~same)
         .select("id", "dt", F.col("new_kwh").alias("kwh"), F.lit(0).alias("imp"), action.alias("action"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.file_types import type_from_file_name
 from meterloom.operators.components import connected_components
-from meterloom.operators.relational import join_lookup, with_rows_before
+from meterloom.operators.relational import broadcast_if_few, join_lookup, with_rows_before
 from meterloom.operators.settle import ENTRY
 from meterloom.sources.scratch import materialize
 
@@ -53,10 +53,10 @@ def find_families(readings: DataFrame) -> DataFrame:
         .agg(F.min("file_name").alias("low"), F.max("file_name").alias("highest"))
         .where(F.col("low") < F.col("highest"))
     )
-    # Stored so that Spark sees how few entries are shared, and never picks all copies as the small side.
     shared = materialize(shared, "shared-entries")
     same_entry = [copies[name].eqNullSafe(shared[name]) for name in ENTRY]
-    links = copies.join(shared, same_entry).select(F.col("file_name").alias("high"), "low")
+    linked = copies.join(broadcast_if_few(shared, shared.count()), same_entry)
+    links = linked.select(F.col("file_name").alias("high"), "low")
     roots = connected_components(links.where(F.col("low") < F.col("high"))).toDF("file_name", "root")
 
     files = copies.select("file_name").distinct().join(roots, "file_name", "left")

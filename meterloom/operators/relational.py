@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 250_000
+
 
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later filters will test.
@@ -30,6 +32,15 @@ def join_lookup(
     return rows.join(lookup.hint("rebalance"), on, how)
 
 
+def broadcast_if_few(lookup: DataFrame, counted_rows: int) -> DataFrame:
+    """Have a join broadcast ``lookup`` only if ``counted_rows``, an upper bound on its rows, is small.
+
+    This is for hourly rows. Spark would go by their size in Parquet, which is a fortieth of that in memory.
+    Counting a stored table reads only its footers.
+    """
+    return F.broadcast(lookup) if counted_rows <= MAX_BROADCAST_ROWS else lookup.hint("merge")
+
+
 def nulls_last(*names: str) -> list[Column]:
     """Fields for a struct that sorts by the named columns with nulls last; structs put them first."""
     return [field for name in names for field in (F.isnull(name).alias(f"{name}_is_null"), F.col(name))]

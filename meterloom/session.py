@@ -34,3 +34,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. Naming it keeps Spark from merging those that look small."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,6 +8,7 @@ A change costs as much as its own rows; earlier files are never rewritten.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterloom.operators.relational import broadcast_if_few
 from meterloom.schemas import Dataset
 from meterloom.sources.folder import Folder
 from meterloom.sources.writers import write_parquet
@@ -89,7 +90,7 @@ class KeyedTable:
     def current(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before the given batch.
 
-        Rows are checked against the keys of the later batches only. While those are few enough for Spark to
+        Rows are checked against the keys of the later batches only. While those are few enough to
         broadcast, the bulk of the table is read without a shuffle, and filters on any column reach its scan.
         """
         snapshot, changes = self._needed(before)
@@ -97,7 +98,11 @@ class KeyedTable:
         if snapshot:
             rows = rows.unionByName(self.snapshots.read(snapshot))
         if later := (snapshot + changes)[1:]:
-            latest = self.changes.read(later).groupBy(*self.key).agg(F.max("batch").alias("latest"))
+            changed = self.changes.read(later)
+            latest = changed.groupBy(*self.key).agg(F.max("batch").alias("latest"))
+            # Spark judges the size of a list of meters well enough by itself, but not that of finer keys.
+            if self.key != ["id"]:
+                latest = broadcast_if_few(latest, changed.count())
             rows = rows.join(latest, self.key, "left").where(F.col("batch") == F.coalesce("latest", "batch"))
         return rows.where(~F.col("removed")).select(*self.columns)
 

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from meterloom import schemas
 from meterloom.functions.clock import standard_time_at
 from meterloom.functions.energy import nan_to_null
-from meterloom.functions.text import matches, parse_iso_time, parse_slash_time
-from meterloom.layouts import ACCEPTED_NAME
+from meterloom.functions.text import parse_iso_time, parse_slash_time
 from meterloom.schemas import Dataset
 from meterloom.sources.folder import Folder
 from meterloom.sources.parquet import read_parquet
-from meterloom.sources.text_files import file_name_of, lines_of_blocks, meter_of, read_lines
+from meterloom.sources.text_files import file_name_of, lines_of_blocks, meter_of, read_delivered_lines, read_lines
 
 # RFC 4180 quoting with nothing trimmed, so that text comes back exactly as it was written.
 CSV_OPTIONS = {
@@ -53,30 +52,27 @@ def without_nan(df: DataFrame) -> DataFrame:
 def read_exchange_lines(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
     """The lines of all delivered files, accepted or not.
 
-    A text file arrived when it was last modified. One of zero bytes, which Spark would pass over, counts as
-    a single empty line, so that it is reported as failed. Damage is tolerated only in files that are not
-    accepted, such as a stray ``.gz``; in an accepted file a read error fails the task, which is then retried.
+    A text file of zero bytes, which Spark would pass over, counts as a single empty line, so that it is
+    reported as failed.
     """
     if is_parquet(path):
         return read_parquet(spark, path, schemas.EXCHANGE_LINES.ddl, spread)
-    accepted = matches(F.col("_metadata.file_name"), ACCEPTED_NAME)
-    lines = read_lines(spark, path, accepted).union(read_lines(spark, path, ~accepted, ignoreCorruptFiles="true"))
-    lines = lines.select(file_name_of(F.col("file_path")).alias("file_name"), "line_no", "modified_at", "line_text")
+    lines = read_delivered_lines(lambda: spark.read, path)
     if empty_files := Folder(spark, path).empty_files():
         empty = spark.createDataFrame(empty_files, "file_name string, modified_ms bigint")
-        lines = lines.union(empty.select("file_name", F.lit(1), F.timestamp_millis("modified_ms"), F.lit("")))
-    received_at = standard_time_at(F.col("modified_at")).alias("received_at")
-    return lines.select("file_name", "line_no", received_at, "line_text")
+        received_at = standard_time_at(F.timestamp_millis("modified_ms"))
+        return lines.union(empty.select("file_name", F.lit(1), received_at, F.lit("")))
+    return lines
 
 
-def read_meter_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_meter_lines(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
     """The lines of per-meter record or candidate files, stored as ``<id>.csv`` or ``id=<id>/part-*``."""
     if is_parquet(path):
-        return read_parquet(spark, path, schemas.METER_LINES.ddl, spread=True)
+        return read_parquet(spark, path, schemas.METER_LINES.ddl, spread)
     file_path = F.col("file_path")
     part_no = F.regexp_extract(file_path, r"/part-([0-9]+)[^/]*\z", 1).try_cast("bigint")
     line_no = F.coalesce(part_no, F.lit(0)) * _LINES_PER_PART_FILE + F.col("line_no")
-    lines = read_lines(spark, path, recursiveFileLookup="true", pathGlobFilter="{*.csv,part-*}")
+    lines = read_lines(spark.read, path, recursiveFileLookup="true", pathGlobFilter="{*.csv,part-*}")
     return lines.select(meter_of(file_path).alias("id"), line_no.alias("line_no"), "line_text")
 
 
@@ -104,7 +100,7 @@ def read_series_lines(spark: SparkSession, path: str) -> DataFrame:
     if is_parquet(path):
         return _lines_of_landed_files(read_parquet(spark, path, schemas.SERIES_FILES.ddl, spread=True))
     file_path = F.col("file_path")
-    lines = read_lines(spark, path, recursiveFileLookup="true", pathGlobFilter="*.csv")
+    lines = read_lines(spark.read, path, recursiveFileLookup="true", pathGlobFilter="*.csv")
     return lines.select(
         file_name_of(file_path).alias("file_name"), meter_of(file_path).alias("id"), "line_no", "line_text"
     )

@@ -34,7 +34,7 @@ class RecordStore:
         records = self.table.read([load for load in loads if load != _RECORD_FILES_LOAD]).drop("file_type")
         if _RECORD_FILES_LOAD not in loads:
             return records
-        lines = read_meter_lines(self._record_files.spark, self._record_files.path)
+        lines = read_meter_lines(self._record_files.spark, self._record_files.path, spread=True)
         earlier = lines.withColumnRenamed("line_text", "record").withColumn("batch", F.lit(_RECORD_FILES_LOAD))
         return records.unionByName(earlier, allowMissingColumns=True)
 

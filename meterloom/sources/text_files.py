@@ -1,22 +1,27 @@
 """Read text files as numbered lines, in splits and without a shuffle, however large a file is."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from meterloom.functions.text import id_from_file_name
+from meterloom.functions.clock import standard_time_at
+from meterloom.functions.text import id_from_file_name, matches
+from meterloom.layouts import ACCEPTED_NAME
 
+Reader = DataFrameReader | DataStreamReader
 
-def read_lines(spark: SparkSession, path: str, files: Column | None = None, **options: str) -> DataFrame:
+
+def read_lines(reader: Reader, path: str, files: Column | None = None, **options: str) -> DataFrame:
     """``file_path``, ``modified_at``, ``line_no`` and ``line_text`` of lines that end in LF or CRLF.
 
     ``files`` is a condition on ``_metadata`` that chooses files before they are opened. Each split of a file
     is numbered by itself, on from its byte offset. So ``line_no`` orders a file's lines; it is the true
     number within the first split, and leaves gaps after it.
     """
-    raw = spark.read.options(lineSep="\n", **options).text(path)
+    raw = reader.options(lineSep="\n", **options).text(path)
     split_start = F.col("_metadata.file_block_start")
     return (raw if files is None else raw.where(files)).select(
         "_metadata.file_path",
@@ -28,6 +33,23 @@ def read_lines(spark: SparkSession, path: str, files: Column | None = None, **op
     )
 
 
+def read_delivered_lines(new_reader: Callable[[], Reader], path: str) -> DataFrame:
+    """The lines in a folder of exchange files, accepted or not. A file arrived when it was last modified.
+
+    Damage is tolerated only in files that are not accepted, such as a stray ``.gz``. In an accepted file a
+    read error fails the task, which is then retried, so no line is silently lost.
+    """
+    is_accepted = matches(F.col("_metadata.file_name"), ACCEPTED_NAME)
+    accepted = read_lines(new_reader(), path, is_accepted)
+    others = read_lines(new_reader(), path, ~is_accepted, ignoreCorruptFiles="true")
+    return accepted.unionByName(others).select(
+        file_name_of(F.col("file_path")).alias("file_name"),
+        "line_no",
+        standard_time_at(F.col("modified_at")).alias("received_at"),
+        "line_text",
+    )
+
+
 def lines_of_blocks(blocks: DataFrame) -> DataFrame:
     """Take apart blocks of whole lines, given as ``text`` and the ``first_line_no`` within their file."""
     source = blocks.drop("text", "first_line_no").columns

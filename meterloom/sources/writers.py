@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from meterloom import schemas
 from meterloom.functions.text import format_slash_time
 from meterloom.schemas import Dataset
+from meterloom.session import shuffle_tasks
 from meterloom.sources.folder import Folder
 from meterloom.sources.readers import CSV_OPTIONS, is_parquet, read_table
 
@@ -80,9 +81,8 @@ def _by_meter(df: DataFrame, path: str, order: Sequence[str], columns: Sequence[
     """
     if is_parquet(path):
         raise ValueError(f"{path} would be read back as Parquet, but this export writes text files")
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     named = df.withColumn("id", _folder_name(F.col("id")))
-    in_order = named.repartitionByRange(tasks, "id", *order).sortWithinPartitions("id", *order)
+    in_order = named.repartitionByRange(shuffle_tasks(df.sparkSession), "id", *order).sortWithinPartitions("id", *order)
     as_text = in_order.select(*[F.col(name).cast("string") for name in columns], "id")
     return _replacing(as_text, path).partitionBy("id")
 

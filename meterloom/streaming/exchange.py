@@ -7,6 +7,7 @@ from meterloom.config import JobConfig
 from meterloom.functions.clock import month_start
 from meterloom.operators.decode import check_lines, decode_lines, rejected_lines, split_records, valid_readings
 from meterloom.operators.deliveries import log_files
+from meterloom.operators.relational import broadcast_if_few
 from meterloom.operators.settle import ENTRY, LINE_ORDER, SLOT, distinct_entries, settle
 from meterloom.schemas import ENTRIES, SETTLED, Dataset
 from meterloom.sources.batches import BatchTable, KeyedTable
@@ -61,15 +62,12 @@ def maintain_settled_readings(lines: DataFrame, folder: str) -> DataFrame:
     def revise(batch: DataFrame, number: int) -> None:
         dated = batch.withColumn("month", month_start(F.col("dt"))).select(*PLACED_ENTRIES.columns)
         new = history.write(dated.sortWithinPartitions("month"), number)
-        earlier = _same_months(history.rows(before=number), new)
-        rivals = earlier.join(new.select(*SLOT).distinct().hint("shuffle_hash"), list(SLOT), "left_semi")
+        # Listing the batch's months, one row each, lets the scan of the history skip all others.
+        lines_by_month = dict(new.groupBy("month").count().collect())
+        earlier = history.rows(before=number).where(F.col("month").isin(list(lines_by_month)))
+        slots = broadcast_if_few(new.select(*SLOT).distinct().hint("rebalance"), sum(lines_by_month.values()))
+        rivals = earlier.join(slots, list(SLOT), "left_semi")
         settled.upsert(settle(distinct_entries(new.unionByName(rivals))), number)
 
     drain(decode_lines(lines), folder, revise)
     return settled.current()
-
-
-def _same_months(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Limit the history to the months that a batch touches, listed so that the scan can skip the others."""
-    months = [row.month for row in batch.select("month").distinct().collect()]
-    return history.where(F.col("month").isin(months))

@@ -4,19 +4,26 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from meterloom.schemas import Dataset
+from meterloom.schemas import EXCHANGE_LINES, Dataset
 from meterloom.sources.parquet import read_parquet
-from meterloom.sources.readers import without_nan
+from meterloom.sources.readers import is_parquet, without_nan
 from meterloom.sources.scratch import scratch_folder
+from meterloom.sources.text_files import read_delivered_lines
 
 
 def arrivals(spark: SparkSession, path: str, dataset: Dataset, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder, as a stream."""
-    reader = spark.readStream.schema(dataset.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return without_nan(reader.parquet(path))
+    """The rows of the files that appear in a folder, as a stream. Only exchange files may be text."""
+
+    def new_reader() -> DataStreamReader:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+
+    if is_parquet(path):
+        return without_nan(new_reader().schema(dataset.ddl).parquet(path))
+    if dataset == EXCHANGE_LINES:
+        return read_delivered_lines(new_reader, path)
+    raise ValueError(f"readings and series are streamed from a folder named *.parquet, not from {path}")
 
 
 def replay(spark: SparkSession, path: str, dataset: Dataset, batches: int = 3) -> DataFrame:
@@ -26,7 +33,7 @@ def replay(spark: SparkSession, path: str, dataset: Dataset, batches: int = 3) -
     """
     table = read_parquet(spark, path, dataset.ddl)
     if len(table.inputFiles()) < batches:
-        path = f"{scratch_folder(spark, 'replay')}/rows"
+        path = f"{scratch_folder(spark, 'replay')}/rows.parquet"
         rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         table = read_parquet(spark, path, dataset.ddl)

@@ -1,4 +1,4 @@
-"""The streams as jobs: each takes in the Parquet files that have arrived since its last run, then stops."""
+"""The streams as jobs: each takes in the files that have arrived since its last run, then stops."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,12 +56,12 @@ def _folder(config: JobConfig, name: str) -> str:
 
 
 def _lines(spark: SparkSession, config: JobConfig) -> DataFrame:
-    return arrivals(spark, config.path("exchange_files"), schemas.EXCHANGE_LINES)
+    return arrivals(spark, config.path("exchange_files"), schemas.EXCHANGE_LINES, config.files_per_batch)
 
 
 def _readings(spark: SparkSession, config: JobConfig) -> DataFrame:
-    return arrivals(spark, config.path("readings"), schemas.READINGS)
+    return arrivals(spark, config.path("readings"), schemas.READINGS, config.files_per_batch)
 
 
 def _series(spark: SparkSession, config: JobConfig) -> DataFrame:
-    return arrivals(spark, config.path("series"), schemas.SERIES)
+    return arrivals(spark, config.path("series"), schemas.SERIES, config.files_per_batch)

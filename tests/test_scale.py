@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterloom import schemas
-from meterloom.operators import cohort, gaps, redelivery, settle
+from meterloom.operators import cohort, gaps, redelivery, relational, settle
 from meterloom.operators.components import connected_components
 from meterloom.operators.decode import check_lines, decode_lines, valid_readings
 from meterloom.operators.meters import PerMeter, check_meters
 from meterloom.operators.relational import with_rows_before
-from meterloom.queries import consumption, deliveries, households, metering, metering_sql
+from meterloom.queries import consumption, deliveries, households, metering, metering_sql, published, streams
 from meterloom.queries.tables import Tables
 from meterloom.sources.scratch import materialize
 from tests.builders import exchange_rows, frame
@@ -113,6 +113,20 @@ def test_results_do_not_depend_on_broadcasts_partitions_or_ansi_mode(spark, set_
     assert_same_rows(query(spark, awkward_tables), run_sql(awkward_tables, SQL_BY_QUERY[query]))
 
 
+@pytest.mark.parametrize(
+    "query", [published.upsert_series_corrections, streams.stream_resolve_readings, deliveries.redelivery_families]
+)
+def test_joins_with_too_many_rows_to_broadcast_give_the_same_result(spark, monkeypatch, awkward_tables, query):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(query(spark, awkward_tables), run_sql(awkward_tables, SQL_BY_QUERY[query]))
+
+
+@pytest.mark.parametrize(("extra_rows", "join"), [(0, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_hourly_rows_are_broadcast_by_their_count_and_not_by_their_size_on_disk(spark, extra_rows, join):
+    lookup = relational.broadcast_if_few(spark.range(5), relational.MAX_BROADCAST_ROWS + extra_rows)
+    assert join in executed_plan(spark.range(10).join(lookup, "id"))
+
+
 def test_rows_are_numbered_across_blocks(spark):
     places = sorted(random.Random(0).sample(range(-500, 500), 300))
     df = frame(spark, "file string, place int", [("a", place) for place in places] + [("b", 7)])

@@ -10,7 +10,7 @@ from meterloom.plans.households import build_cohort
 from meterloom.queries import consumption_sql, metering_sql, streams_sql
 from meterloom.sources.batches import BatchTable
 from meterloom.streaming import jobs
-from tests.builders import exchange_line, exchange_rows, hour, write_rows
+from tests.builders import exchange_line, exchange_rows, hour, write_files, write_rows
 from tests.compare import assert_same_rows, rows, run_sql
 from tests.interruptions import stopped_at
 
@@ -72,6 +72,16 @@ def test_a_series_is_removed_while_its_meter_fails_and_comes_back(spark, config,
         assert rows(jobs.follow_series(spark, config), "dt", "kwh") == expected
 
 
+def test_text_files_are_followed_and_a_tie_goes_by_place_rather_than_by_arrival(spark, tmp_path):
+    config = JobConfig(str(tmp_path), files_per_batch=1)
+    write_files(tmp_path / "exchange", {"F5D_b.0": exchange_line("F5D", used=100), "stray.gz": "made up"})
+    assert rows(jobs.follow_settled_readings(spark, config), "n", "kwh", "rule") == [(1, 0.1, "unique")]
+    write_files(tmp_path / "exchange", {"F5D_a.0": "\n".join(exchange_line("F5D", used=wh) for wh in (300, 200))})
+    assert rows(jobs.follow_settled_readings(spark, config), "n", "kwh", "rule") == [(3, 0.3, "f5d_min")]
+    with pytest.raises(ValueError, match="parquet"):
+        jobs.follow_series(spark, config)
+
+
 def test_ignored_files_and_every_invalid_line_are_logged(spark, config, inbox):
     files = {"P5D_a.0": [exchange_line("P5D"), "M1;torn", "M1;torn"], "notes.txt": ["made up for the test"]}
     write_rows(inbox / "1.parquet", schemas.EXCHANGE_LINES, exchange_rows(files))
