@@ -61,9 +61,9 @@ class PerMeter:
         limit = max(lines / self._tasks * _FLOODED_PART_OF_A_TASK, min_flooded_lines)
         # Fewer than four meters per task can exceed the limit, whatever the size of the data.
         self.flooded = [row.id for row in self._processed.where(F.col("n_valid") > limit).select("id").collect()]
+        self._is_flooded = F.col("id").isin(self.flooded)
 
     def apply(self, rows: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        is_flooded = F.col("id").isin(self.flooded)
-        ordinary = rows.where(~is_flooded).join(self._processed.select("id"), "id", "left_semi")
+        ordinary = rows.where(~self._is_flooded).join(self._processed.select("id"), "id", "left_semi")
         result = transform(ordinary.repartition(self._tasks, "id"))
-        return result.unionByName(transform(rows.where(is_flooded))) if self.flooded else result
+        return result.unionByName(transform(rows.where(self._is_flooded))) if self.flooded else result

@@ -1,7 +1,8 @@
 """Settle the rival values that several files report for one meter and hour.
 
-A *slot* is a meter, a standard time and a summer flag. An *entry* is one distinct report for a slot. A sole
-entry stands (rule ``unique``). Otherwise the first type present in ``PRIORITY`` decides:
+A *slot* is a meter, a standard time and a summer flag. An *entry* is one distinct report for a slot, and an
+*offer* is a type and a value, for which one or more entries vote. A sole entry stands (rule ``unique``).
+Otherwise the first type present in ``PRIORITY`` decides:
 
 - one entry of that type gives its value (``<type>_wins``);
 - several entries of an averaged type give their mean, null if any is blank (``<type>_mean``);
@@ -66,7 +67,7 @@ def settle(entries: DataFrame, slot: Sequence[str] = SLOT) -> DataFrame:
     offers = entries.groupBy(*slot, "file_type", "energy_in").agg(
         F.count("*").alias("votes"), F.min(_merit()).alias("merit")
     )
-    tallies = _graded(offers).groupBy(*slot).agg(_tally("energy_in", "merit", "votes").alias("tally"))
+    tallies = _graded(offers).groupBy(*slot).agg(_tally("energy_in", votes="votes").alias("tally"))
     verdicts = evaluate_once(tallies, n=F.col("tally.n").cast("int"), kwh=_value("tally"), rule=_rule("tally"))
     return verdicts.drop("tally")
 
@@ -79,7 +80,7 @@ def usable_readings(settled: DataFrame) -> DataFrame:
 def settle_values(entries: DataFrame) -> DataFrame:
     """The ``kwh`` of every usable slot. Not naming the rule saves ``settle``'s count of equal values."""
     offers = _graded(entries).withColumn("merit", _merit())
-    tallies = offers.groupBy(*SLOT).agg(_tally("energy_in", "merit").alias("tally"))
+    tallies = offers.groupBy(*SLOT).agg(_tally("energy_in").alias("tally"))
     verdicts = evaluate_once(tallies, kwh=_value("tally"), rule=_rule("tally"))
     return usable_readings(verdicts).select("id", "dt", "fl", "kwh")
 
@@ -100,9 +101,7 @@ def audit_resolution(settled: DataFrame) -> DataFrame:
 def total_import_export(entries: DataFrame) -> DataFrame:
     """Settle the energy used and the energy fed back by the same rules, and total both by meter and month."""
     offers = _graded(entries).withColumn("merit", _merit())
-    slots = offers.groupBy(*SLOT).agg(
-        _tally("energy_in", "merit").alias("used"), _tally("energy_out", "merit").alias("fed_back")
-    )
+    slots = offers.groupBy(*SLOT).agg(_tally("energy_in").alias("used"), _tally("energy_out").alias("fed_back"))
     return slots.groupBy("id", month_start(F.col("dt")).alias("month_start")).agg(
         F.count("*").alias("n_slots"),
         F.coalesce(F.sum(_value("used")), F.lit(0.0)).alias("import_kwh"),
@@ -155,7 +154,7 @@ def _graded(offers: DataFrame) -> DataFrame:
     )
 
 
-def _tally(energy: str, merit: str, votes: str = "1") -> Column:
+def _tally(energy: str, votes: str = "1") -> Column:
     """Aggregate: all that the rules need to know about a slot, each row standing for ``votes`` entries.
 
     The ``leader`` is the best row of the best tier. Among rows that cannot be ranked it has the lowest value,
@@ -174,15 +173,15 @@ def _tally(energy: str, merit: str, votes: str = "1") -> Column:
     totals = ", ".join(total(tier, name) if name in AVERAGED else "NULL" for tier, name in enumerate(PRIORITY))
     return F.expr(f"""struct(
         sum({votes}) AS n,
-        min(struct(tier, {merit} IS NULL AS unranked, {merit} AS merit, {energy}_kwh AS kwh, {votes} AS votes))
-            FILTER (WHERE {votes} > 0) AS leader,
-        max({energy}_kwh) FILTER (WHERE {votes} > 0) AS highest,
+        min(struct(tier, merit IS NULL AS unranked, merit, {energy}_kwh AS kwh, {votes} AS votes)) AS leader,
+        max({energy}_kwh) AS highest,
         array({rivals}) AS rivals,
         array({totals}) AS totals
     )""")
 
 
 def _value(tally: str) -> Column:
+    """The settled kWh of the column that holds a ``_tally``. Outside ``PRIORITY`` there is no count of rivals."""
     leader, rivals = f"{tally}.leader", f"get({tally}.rivals, {tally}.leader.tier)"
     return F.expr(f"""CASE
         WHEN {tally}.n = 1 OR {rivals} = 1 OR {leader}.kwh IS NULL THEN {leader}.kwh
@@ -193,6 +192,7 @@ def _value(tally: str) -> Column:
 
 
 def _rule(tally: str) -> Column:
+    """The name of the rule by which ``_value`` decides."""
     leader, rivals = f"{tally}.leader", f"get({tally}.rivals, {tally}.leader.tier)"
     prefix = f"get(array({', '.join(repr(name.lower()) for name in PRIORITY)}), {leader}.tier)"
     return F.expr(f"""CASE

@@ -51,6 +51,10 @@ class Folder:
     def is_complete(self) -> bool:
         return self._holds(_COMPLETE)
 
+    def is_half_written(self) -> bool:
+        """Whether a Spark job is writing here, or was stopped before it had committed all its files."""
+        return self._holds(_IN_PROGRESS) and not self.is_complete()
+
     def mark_complete(self) -> None:
         self._fs.create(self._location.suffix(f"/{_COMPLETE}")).close()
 

@@ -1,7 +1,8 @@
 """Read every input with a declared schema, from its original text files or from Parquet.
 
 A path that ends in ``.parquet`` is a table with the dataset's schema. Any other path holds the text or CSV
-files themselves. Both give the same columns, so no job depends on the form of its input.
+files themselves. Both give the same columns, so no job depends on the form of its input. A folder
+that an earlier job left half-written is refused rather than read in part.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +37,14 @@ def read_table(spark: SparkSession, path: str, dataset: Dataset, spread: bool =
 
     NaN becomes null. Ask for ``spread`` when costly work per row follows; see ``read_parquet``.
     """
+    _refuse_half_written(spark, path)
     if is_parquet(path):
         return without_nan(read_parquet(spark, path, dataset.ddl, spread))
     as_text = ", ".join(f"{column} string" for column in dataset.csv_header)
+    # Allowing for line breaks in values keeps a file from being split, which Spark's own files do not need.
+    multi_line = dataset.has_free_text or Folder(spark, path).is_complete()
     # An empty field is null whatever the marker. With the default marker, quoted empty text would be too.
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=dataset.has_free_text, nullValue="\0")
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=multi_line, nullValue="\0")
     rows = reader.csv(path, schema=as_text)
     return without_nan(rows.select(*[F.col(name).try_cast(kind) for name, kind in dataset.types.items()]))
 
@@ -67,6 +71,7 @@ def read_exchange_lines(spark: SparkSession, path: str, spread: bool = True) ->
 
 def read_meter_lines(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
     """The lines of per-meter record or candidate files, stored as ``<id>.csv`` or ``id=<id>/part-*``."""
+    _refuse_half_written(spark, path)
     if is_parquet(path):
         return read_parquet(spark, path, schemas.METER_LINES.ddl, spread)
     file_path = F.col("file_path")
@@ -80,6 +85,7 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
     """Settled readings, from a table or from per-meter ``dt,fl,kWh`` files. Rows need a valid time."""
     if is_parquet(path):
         return read_table(spark, path, schemas.READINGS)
+    _refuse_half_written(spark, path)
     reader = spark.read.options(**CSV_OPTIONS, recursiveFileLookup="true", pathGlobFilter="*.csv")
     readings = reader.csv(path, schema="dt string, fl int, kWh double").select(
         meter_of(F.col("_metadata.file_path")).alias("id"),
@@ -97,6 +103,7 @@ def read_series(spark: SparkSession, path: str, spread: bool = False) -> DataFra
 
 def read_series_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``id``, ``line_no`` and ``line_text`` of all visible ``.csv`` files of hourly series."""
+    _refuse_half_written(spark, path)
     if is_parquet(path):
         return _lines_of_landed_files(read_parquet(spark, path, schemas.SERIES_FILES.ddl, spread=True))
     file_path = F.col("file_path")
@@ -116,13 +123,18 @@ def read_metadata(spark: SparkSession, path: str) -> DataFrame:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per ``.tar.zst`` archive, with its ``payload`` or, for files of any size, their ``location``."""
     if is_parquet(path):
-        return read_parquet(spark, path, schemas.SERIES_ARCHIVES.ddl)
+        return read_parquet(spark, path, schemas.SERIES_ARCHIVES.ddl, spread=True)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.tar.zst").load(path)
     return files.select(
         F.substring_index("path", "/", -1).alias("archive_name"), F.col("_metadata.file_path").alias("location")
     )
 
 
+def _refuse_half_written(spark: SparkSession, path: str) -> None:
+    if Folder(spark, path).is_half_written():
+        raise OSError(f"{path} is half-written; rerun the job that writes it, or wait until it has finished")
+
+
 def _lines_of_landed_files(files: DataFrame) -> DataFrame:
     name = F.col("file_name")
     chosen = files.where(name.endswith(".csv") & ~name.startswith(".")).select(

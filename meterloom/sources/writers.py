@@ -18,6 +18,9 @@ from meterloom.sources.readers import CSV_OPTIONS, is_parquet, read_table
 # File systems allow 255 bytes in a name, and Spark's own escaping turns each %XX into five.
 _MAX_FOLDER_ID_LENGTH = 150
 
+# Whatever the cluster's defaults, a write replaces all meters and marks its folder as complete.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Store any DataFrame as Parquet and return the stored table."""
@@ -96,4 +99,4 @@ def _folder_name(meter_id: Column) -> Column:
 def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
     if not Folder(df.sparkSession, path).is_replaceable():
         raise FileExistsError(f"{path} holds files that are not the output of an earlier run")
-    return df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return df.write.mode("overwrite").options(**_WRITE_OPTIONS)

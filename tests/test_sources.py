@@ -71,6 +71,11 @@ def test_tables_come_back_exactly_and_a_rerun_replaces_them(spark, tmp_path, nam
     assert rows(writers.write_table(df, f"{tmp_path}/{name}", schemas.FEATURES)) == rows(df)
 
 
+def test_any_id_comes_back_from_a_csv_table(spark, tmp_path):
+    df = frame(spark, schemas.STUDY_READINGS, [(meter, hour(0), None) for meter in [*AWKWARD_IDS, "", "a\nb"]])
+    assert rows(writers.write_table(df, f"{tmp_path}/readings.csv", schemas.STUDY_READINGS)) == rows(df)
+
+
 def test_series_files_have_a_header_are_in_time_order_and_come_back_exactly(spark, tmp_path):
     readings = [(meter, hour(n), 1, n / 7 or None, n % 2) for meter in AWKWARD_IDS for n in range(30)]
     readings += [("large", hour(n), 1, 1.0, 0) for n in range(900)]
@@ -100,6 +105,16 @@ def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "P5D_a.0").read_text() == "precious"
 
 
+@pytest.mark.parametrize(
+    "read", [readers.read_series, readers.read_readings, readers.read_meter_lines, readers.read_series_lines]
+)
+def test_a_half_written_folder_is_not_read(spark, tmp_path, read):
+    write_files(tmp_path, {"part-0.csv": "committed"})
+    write_files(tmp_path / "_temporary", {"part-1.csv": "not committed"})
+    with pytest.raises(OSError, match="half-written"):
+        read(spark, str(tmp_path))
+
+
 def test_a_batch_counts_only_when_complete_and_writing_it_again_replaces_it(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), PAIRS)
     assert rows(table.rows()) == []
