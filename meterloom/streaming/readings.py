@@ -46,12 +46,18 @@ def maintain_daily_totals(readings: DataFrame, folder: str, study: Study = DEFAU
 
 
 def maintain_zero_run_alerts(readings: DataFrame, folder: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Raise, revise or withdraw the zero-run alert of every meter whose daily totals change."""
+    """Raise, revise or withdraw the zero-run alert of every meter that gains or loses a zero day.
+
+    Spark's state store has all daily totals. Only the few days that are or once were zero days are stored
+    beside it, so a batch never reads the others again.
+    """
     days = _days_table(readings, folder)
     alerts = KeyedTable(readings.sparkSession, f"{folder}/alerts", ALERTS, key=["id"])
 
     def review(changed_days: DataFrame, number: int) -> None:
-        meters = _meters_in(days.upsert(changed_days, number))
+        were_zero = days.current(before=number).where("zero_day").select(*days.key, F.lit(True).alias("was_zero"))
+        relevant = changed_days.join(were_zero, days.key, "left").where(F.col("zero_day") | F.col("was_zero"))
+        meters = _meters_in(days.upsert(relevant, number))
         their_days = days.current().join(meters, "id", "left_semi")
         alerts.upsert(zero_run_alerts(their_days, study), number, replacing=meters)
 
