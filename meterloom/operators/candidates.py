@@ -15,7 +15,7 @@ from meterloom.functions.text import (
     parse_slash_time,
 )
 from meterloom.layouts import FILE_TYPE
-from meterloom.operators.relational import evaluate_once
+from meterloom.operators.relational import evaluate_once, join_lookup, with_rows_before
 from meterloom.operators.settle import SLOT, settle
 from meterloom.session import shuffle_tasks
 
@@ -23,33 +23,46 @@ LINE_WIDTH = 50
 
 _HEAD_FIELDS = 3
 _ENTRY_FIELDS = 4
+_ENTRIES_PER_BLOCK = 10_000
+_CANDIDATE = ("id", "dt", "fl", "n", "entry_no", "file_type", "energy_in", "energy_out", "dcm")
 
 
 def number_candidates(entries: DataFrame) -> DataFrame:
     """Give each distinct entry its slot's count ``n`` and its own ``entry_no`` in order of arrival."""
     in_order = Window.partitionBy(*SLOT).orderBy("arrival")
     whole_slot = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return entries.select(
-        "id",
-        "dt",
-        "fl",
-        F.count("*").over(whole_slot).cast("int").alias("n"),
-        F.row_number().over(in_order).alias("entry_no"),
-        "file_type",
-        "energy_in",
-        "energy_out",
-        "dcm",
-    )
+    numbers = {"n": F.count("*").over(whole_slot).cast("int"), "entry_no": F.row_number().over(in_order)}
+    return entries.withColumns(numbers).select(*_CANDIDATE)
 
 
-def format_candidate_lines(candidates: DataFrame, width: int = LINE_WIDTH) -> DataFrame:
+def number_crowded_candidates(entries: DataFrame, block_size: int = _ENTRIES_PER_BLOCK) -> DataFrame:
+    """``number_candidates`` for slots too large to sort in one task: they are numbered in blocks of lines."""
+    block = F.col("arrival").withField("line_no", F.floor(F.col("arrival.line_no") / block_size))
+    numbered = with_rows_before(entries, SLOT, block, ["arrival"])
+    sizes = entries.groupBy(*SLOT).agg(F.count("*").cast("int").alias("n"))
+    entry_no = (F.col("rows_before") + 1).cast("int")
+    return join_lookup(numbered, sizes, on=list(SLOT)).withColumn("entry_no", entry_no).select(*_CANDIDATE)
+
+
+def format_candidate_lines(
+    candidates: DataFrame, width: int = LINE_WIDTH, block_size: int = _ENTRIES_PER_BLOCK
+) -> DataFrame:
     """One ``line_text`` per slot, padded with empty fields to ``width`` and never cut.
 
-    The format puts a slot's distinct entries on one line, so this is the only place that gathers them.
+    Entries are sorted and formatted in blocks. Only the blocks' finished texts meet, to make the line.
     """
+
+    def joined_in_order(place: str, text: Column) -> Column:
+        pieces = F.sort_array(F.collect_list(F.struct(place, text.alias("text"))))
+        return F.array_join(pieces["text"], ";").alias("entries")
+
     numbers = [_plain_number(F.col(name)) for name in ("energy_in", "energy_out", "dcm")]
-    entry = F.struct("entry_no", F.concat_ws(";", "file_type", *numbers).alias("text"))
-    slots = candidates.groupBy(*SLOT, "n").agg(F.sort_array(F.collect_list(entry))["text"].alias("entries"))
+    slots = (
+        candidates.groupBy(*SLOT, "n", F.floor(F.col("entry_no") / block_size).alias("block"))
+        .agg(joined_in_order("entry_no", F.concat_ws(";", "file_type", *numbers)))
+        .groupBy(*SLOT, "n")
+        .agg(joined_in_order("block", F.col("entries")))
+    )
     fields = F.concat_ws(";", format_slash_time(F.col("dt")), "fl", "n", "entries")
     padding = F.repeat(F.lit(";"), width - _HEAD_FIELDS - _ENTRY_FIELDS * F.col("n"))
     return slots.select("id", "dt", "fl", F.concat(fields, padding).alias("line_text"))

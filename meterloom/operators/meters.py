@@ -9,6 +9,8 @@ from meterloom.operators.decode import FATAL_REASONS
 from meterloom.operators.settle import LINE_ORDER
 from meterloom.session import shuffle_tasks
 
+Transform = Callable[[DataFrame], DataFrame]
+
 _LINES_PER_TASK = 1_000_000
 # A meter is flooded if its lines would fill more than this part of a task, unless they are very few anyway.
 _FLOODED_PART_OF_A_TASK = 0.25
@@ -63,7 +65,10 @@ class PerMeter:
         self.flooded = [row.id for row in self._processed.where(F.col("n_valid") > limit).select("id").collect()]
         self._is_flooded = F.col("id").isin(self.flooded)
 
-    def apply(self, rows: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def apply(self, rows: DataFrame, transform: Transform, for_flooded: Transform | None = None) -> DataFrame:
+        """Transform the rows. Give ``for_flooded`` where ``transform`` would not spread a meter by itself."""
         ordinary = rows.where(~self._is_flooded).join(self._processed.select("id"), "id", "left_semi")
         result = transform(ordinary.repartition(self._tasks, "id"))
-        return result.unionByName(transform(rows.where(self._is_flooded))) if self.flooded else result
+        if not self.flooded:
+            return result
+        return result.unionByName((for_flooded or transform)(rows.where(self._is_flooded)))

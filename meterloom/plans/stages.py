@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.config import JobConfig
-from meterloom.operators.candidates import format_candidate_lines, number_candidates, settle_candidate_lines
+from meterloom.operators.candidates import (
+    format_candidate_lines,
+    number_candidates,
+    number_crowded_candidates,
+    settle_candidate_lines,
+)
 from meterloom.operators.decode import check_records, split_records, valid_readings
 from meterloom.operators.deliveries import log_files
 from meterloom.operators.gaps import collapse_timestamps, fill_grids, outline_grids
@@ -56,12 +61,14 @@ def build_candidates(spark: SparkSession, config: JobConfig) -> DataFrame:
     """
     checked = materialize(check_records(RecordStore(spark, config).read()), "checked-records")
     meters = write_report(check_meters(checked, RECORD_ORDER, config.lenient), config, "meter_log")
-
-    def line_up(readings: DataFrame) -> DataFrame:
-        return number_candidates(distinct_entries(readings, RECORD_ORDER))
-
-    candidates = materialize(PerMeter(meters).apply(valid_readings(checked), line_up), "candidates")
-    write_candidate_files(format_candidate_lines(candidates), config.path("candidates"))
+    per_meter = PerMeter(meters)
+    candidates = per_meter.apply(
+        valid_readings(checked),
+        lambda readings: number_candidates(distinct_entries(readings, RECORD_ORDER)),
+        for_flooded=lambda readings: number_crowded_candidates(distinct_entries(readings, RECORD_ORDER)),
+    )
+    candidates = materialize(candidates, "candidates")
+    write_candidate_files(per_meter.apply(candidates, format_candidate_lines), config.path("candidates"))
     return candidates
 
 

@@ -41,10 +41,10 @@ def read_table(spark: SparkSession, path: str, dataset: Dataset, spread: bool =
     if is_parquet(path):
         return without_nan(read_parquet(spark, path, dataset.ddl, spread))
     as_text = ", ".join(f"{column} string" for column in dataset.csv_header)
-    # Allowing for line breaks in values keeps a file from being split, which Spark's own files do not need.
-    multi_line = dataset.has_free_text or Folder(spark, path).is_complete()
+    # Each file that Spark wrote is one task's share already, and so is best read whole.
+    whole_files = Folder(spark, path).is_complete() or (dataset.has_free_text and _must_read_whole(spark, path))
     # An empty field is null whatever the marker. With the default marker, quoted empty text would be too.
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=multi_line, nullValue="\0")
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=whole_files, nullValue="\0")
     rows = reader.csv(path, schema=as_text)
     return without_nan(rows.select(*[F.col(name).try_cast(kind) for name, kind in dataset.types.items()]))
 
@@ -117,7 +117,8 @@ def read_metadata(spark: SparkSession, path: str) -> DataFrame:
     """Raw contract metadata, all as text. CSV columns are chosen by header name, in any order."""
     if is_parquet(path):
         return read_parquet(spark, path, schemas.METADATA.ddl)
-    return spark.read.options(**CSV_OPTIONS, multiLine="true").csv(path).select(*schemas.METADATA.columns)
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=_must_read_whole(spark, path))
+    return reader.csv(path).select(*schemas.METADATA.columns)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -130,6 +131,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _must_read_whole(spark: SparkSession, path: str) -> bool:
+    """Whether CSV files cannot be read in splits, because a quoted value runs on over a line break."""
+    quotes = F.regexp_count("value", F.lit('"'))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def _refuse_half_written(spark: SparkSession, path: str) -> None:
     if Folder(spark, path).is_half_written():
         raise OSError(f"{path} is half-written; rerun the job that writes it, or wait until it has finished")

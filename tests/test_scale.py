@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterloom import schemas
-from meterloom.operators import cohort, gaps, redelivery, relational, settle
+from meterloom.operators import candidates, cohort, gaps, redelivery, relational, settle
 from meterloom.operators.components import connected_components
-from meterloom.operators.decode import check_lines, decode_lines, valid_readings
+from meterloom.operators.decode import check_lines, check_records, decode_lines, valid_readings
 from meterloom.operators.meters import PerMeter, check_meters
 from meterloom.operators.relational import with_rows_before
 from meterloom.queries import consumption, deliveries, households, metering, metering_sql, published, streams
 from meterloom.queries.tables import Tables
+from meterloom.sources.record_store import RECORD_ORDER, RecordStore
 from meterloom.sources.scratch import materialize
 from tests.builders import exchange_rows, frame
 from tests.compare import assert_same_rows, executed_plan, rows, run_sql, shuffles
@@ -134,6 +135,16 @@ def test_rows_are_numbered_across_blocks(spark):
     assert rows(numbered) == [*[("a", place, before) for before, place in enumerate(places)], ("b", 7, 0)]
 
 
+def test_crowded_slots_are_numbered_and_written_the_same_in_blocks(spark, awkward_tables):
+    records = RecordStore(spark, Tables(spark, awkward_tables).job({"record_files": "meter_records"})).read()
+    entries = settle.distinct_entries(valid_readings(check_records(records)), RECORD_ORDER)
+    numbered = candidates.number_candidates(entries)
+    assert not numbered.where(F.col("n") > 2).isEmpty()
+    assert_same_rows(candidates.number_crowded_candidates(entries, block_size=20), numbered)
+    lines = candidates.format_candidate_lines(numbered)
+    assert_same_rows(candidates.format_candidate_lines(numbered, block_size=2), lines)
+
+
 def test_files_longer_than_a_block_are_copies_only_with_the_same_order(spark):
     lines = [f"M;{number % 100}" for number in range(20_000)]
     swapped = [lines[-1], *lines[1:-1], lines[0]]

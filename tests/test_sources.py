@@ -12,7 +12,7 @@ from meterloom.operators.series_files import check_series_lines, valid_series_li
 from meterloom.sources import readers, writers
 from meterloom.sources.batches import BatchTable, KeyedTable
 from meterloom.sources.scratch import CHECKPOINT_SETTING, scratch_folder
-from tests.builders import frame, hour, write_files
+from tests.builders import contract, frame, hour, write_files
 from tests.compare import assert_same_rows, executed_plan, rows, shuffles
 
 AWKWARD_IDS = ["0012", "a1", "A1", " a 1+", "ñ€", 'q,"%41', "x/../y", "#7", "a.b"]
@@ -61,6 +61,15 @@ def test_metadata_columns_are_chosen_by_name_and_stay_text(spark, tmp_path):
     ]
 
 
+def test_large_metadata_without_line_breaks_in_values_is_read_in_splits(spark, set_conf, tmp_path):
+    set_conf({"spark.sql.files.maxPartitionBytes": "1000"})
+    lines = [schemas.METADATA.columns, *[contract(f"{number:03}", tariff='"a, ""b"""') for number in range(100)]]
+    write_files(tmp_path, {"metadata.csv": "\r\n".join(map(",".join, lines))})
+    metadata = readers.read_metadata(spark, f"{tmp_path}/metadata.csv")
+    assert rows(metadata, "cups", "tarifa_atr") == [(f"{number:03}", 'a, "b"') for number in range(100)]
+    assert metadata.select(F.spark_partition_id()).distinct().count() > 1
+
+
 @pytest.mark.parametrize("name", ["features.csv", "features.parquet"])
 def test_tables_come_back_exactly_and_a_rerun_replaces_them(spark, tmp_path, name):
     texts = ["", " ", None, "NA", 'a,"b"\\', "a\nb", "a\r\nb", "a\rb", "#", "ñ"]
