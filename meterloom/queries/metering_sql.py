@@ -162,16 +162,17 @@ SELECT id, dt, fl, count(*) OVER (PARTITION BY id, dt, fl)::INT AS n,
 FROM ({record_entries_sql("SELECT * FROM meter_records", "line_no")})"""
 
 CANDIDATE_ENTRIES = f"""
-SELECT id, line_no, dt, fl, pos, f[4 * pos] AS file_type, TRY_CAST(f[4 * pos + 1] AS DOUBLE) AS energy_in,
-       TRY_CAST(f[4 * pos + 3] AS DOUBLE) AS dcm
+SELECT id, line_no, dt, fl, pos, entry[1] AS file_type, TRY_CAST(entry[2] AS DOUBLE) AS energy_in,
+       TRY_CAST(entry[4] AS DOUBLE) AS dcm
 FROM (
-    SELECT id, line_no, f, try_strptime(f[1], '%Y/%m/%d %H:%M') AS dt, f[2]::INT AS fl,
-           unnest(generate_series(1, f[3]::INT)) AS pos
+    SELECT id, line_no, try_strptime(f[1], '%Y/%m/%d %H:%M') AS dt, f[2]::INT AS fl,
+           unnest(generate_series(1, f[3]::INT)) AS pos,
+           unnest([[f[4 * i], f[4 * i + 1], f[4 * i + 2], f[4 * i + 3]] FOR i IN range(1, f[3]::INT + 1)]) AS entry
     FROM (SELECT *, string_split(line_text, ';') AS f FROM candidate_lines)
     WHERE regexp_matches(line_text, '^{SLASH_TIME};{INTEGER};{INTEGER};') AND line_text NOT LIKE '0000%'
       AND 3 + 4 * TRY_CAST(f[3] AS BIGINT) <= len(f))
 WHERE dt IS NOT NULL
-QUALIFY bool_and(regexp_full_match(array_to_string(f[4 * pos:4 * pos + 3], ';'), '{TYPES}(;({NUMBER})?)*'))
+QUALIFY bool_and(regexp_full_match(array_to_string(entry, ';'), '{TYPES}(;({NUMBER})?)*'))
     OVER (PARTITION BY id, line_no)"""
 
 SETTLED_CANDIDATES = settled_sql(CANDIDATE_ENTRIES, slot="id, line_no, dt, fl")
