@@ -26,6 +26,7 @@ JOBS = {
         series.build_series,
         series.quarantine_lines,
         series.load_deliveries,
+        series.export_series,
         series.apply_corrections,
         published.load_archives,
         published.merge_series_files,

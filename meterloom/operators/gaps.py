@@ -25,11 +25,14 @@ from meterloom.schemas import SERIES
 def collapse_timestamps(readings: DataFrame, lenient: bool = False) -> DataFrame:
     """One row per meter and ``dt``, with its ``n_rows``, its ``kind`` and its value ``kwh``, if it has one.
 
-    The kind is ``conflict`` for several distinct values, ``blank_and_value`` for one value beside a blank,
-    and otherwise ``equal``. With ``lenient`` a blank beside a value is ignored.
+    The kind is ``unreadable`` for a null ``dt``, ``conflict`` for several distinct values, ``blank_and_value``
+    for one value beside a blank, and otherwise ``equal``. With ``lenient``, unreadable rows and a blank beside
+    a value are ignored.
     """
-    kind = F.when(F.min("kwh") != F.max("kwh"), "conflict")
-    if not lenient:
+    kind = F.when(F.col("dt").isNull(), "unreadable").when(F.min("kwh") != F.max("kwh"), "conflict")
+    if lenient:
+        readings = readings.where(F.col("dt").isNotNull())
+    else:
         kind = kind.when(F.count("kwh").between(1, F.count("*") - 1), "blank_and_value")
     return readings.groupBy("id", "dt").agg(
         F.count("*").alias("n_rows"),
@@ -41,9 +44,9 @@ def collapse_timestamps(readings: DataFrame, lenient: bool = False) -> DataFrame
 def outline_grids(timestamps: DataFrame) -> DataFrame:
     """Describe each meter's grid from the rows of ``collapse_timestamps``, conflicting ones left out.
 
-    ``status`` is ``processed``, or says why the meter gets no series: ``no_readings`` or ``blank_and_value``.
-    The grid starts at ``first_dt`` and has ``samples`` hours, of which ``n_observed`` have a value; their
-    rounded mean is ``mean_kwh``. ``rep`` counts the readings that share their timestamp with another.
+    ``status`` is ``processed``, or says why the meter gets no series: ``bad_line``, ``no_readings`` or
+    ``blank_and_value``. The grid starts at ``first_dt`` and has ``samples`` hours, of which ``n_observed`` have
+    a value; their rounded mean is ``mean_kwh``. ``rep`` counts the readings that share their timestamp.
     """
     kept_dt = F.when(F.col("kind") != "conflict", F.col("dt"))
     # Which readings lie on the grid depends on the first one. Totalling each offset within the hour by itself
@@ -55,9 +58,11 @@ def outline_grids(timestamps: DataFrame) -> DataFrame:
         exact_sum(F.col("kwh")).alias("total_kwh"),
         F.sum(F.when(F.col("n_rows") > 1, F.col("n_rows")).otherwise(0)).alias("rep"),
         F.bool_or(F.col("kind") == "blank_and_value").alias("ambiguous"),
+        F.bool_or(F.col("kind") == "unreadable").alias("unreadable"),
     )
     status = (
-        F.when(F.min("first_dt").isNull(), "no_readings")
+        F.when(F.bool_or("unreadable"), "bad_line")
+        .when(F.min("first_dt").isNull(), "no_readings")
         .when(F.bool_or("ambiguous"), "blank_and_value")
         .otherwise("processed")
     )

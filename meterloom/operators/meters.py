@@ -49,26 +49,30 @@ class PerMeter:
     """Applies transformations that never mix meters to the ``processed`` ones in a stored ``check_meters``.
 
     An ordinary meter's rows are shuffled once, and every aggregate and window on them then runs in place.
-    The ``flooded`` meters skip that shuffle. For them each aggregate combines copies and spreads the rest
-    over all tasks by its own keys. Both ways give the same rows.
+    The ``flooded`` meters skip that shuffle, also those that have failed and are only to be dropped. For the
+    others each aggregate combines copies and spreads the rest over all tasks by its own keys. Both ways give
+    the same rows.
     """
 
     def __init__(self, meters: DataFrame, min_flooded_lines: int = _MIN_FLOODED_LINES):
-        self._processed = meters.where(F.col("status") == "processed")
         spark = meters.sparkSession
-        lines = self._processed.agg(F.sum("n_valid")).first()[0] or 0
+        lines = meters.agg(F.sum("n_valid")).first()[0] or 0
         # Tasks are sized by lines. Adaptive execution would go by bytes, and a meter's rows compress too well.
         wanted_tasks = max(spark.sparkContext.defaultParallelism, lines // _LINES_PER_TASK)
         self._tasks = min(wanted_tasks, shuffle_tasks(spark))
+
+        # Fewer than four meters per task can exceed this limit, whatever the size of the data.
         limit = max(lines / self._tasks * _FLOODED_PART_OF_A_TASK, min_flooded_lines)
-        # Fewer than four meters per task can exceed the limit, whatever the size of the data.
-        self.flooded = [row.id for row in self._processed.where(F.col("n_valid") > limit).select("id").collect()]
-        self._is_flooded = F.col("id").isin(self.flooded)
+        statuses = dict(meters.where(F.col("n_valid") > limit).select("id", "status").collect())
+        self.flooded = list(statuses)
+        self._flooded_to_process = [meter for meter, status in statuses.items() if status == "processed"]
+        self._processed = meters.where(F.col("status") == "processed").select("id")
 
     def apply(self, rows: DataFrame, transform: Transform, for_flooded: Transform | None = None) -> DataFrame:
         """Transform the rows. Give ``for_flooded`` where ``transform`` would not spread a meter by itself."""
-        ordinary = rows.where(~self._is_flooded).join(self._processed.select("id"), "id", "left_semi")
+        ordinary = rows.where(~F.col("id").isin(self.flooded)).join(self._processed, "id", "left_semi")
         result = transform(ordinary.repartition(self._tasks, "id"))
-        if not self.flooded:
+        if not self._flooded_to_process:
             return result
-        return result.unionByName((for_flooded or transform)(rows.where(self._is_flooded)))
+        flooded = rows.where(F.col("id").isin(self._flooded_to_process))
+        return result.unionByName((for_flooded or transform)(flooded))

@@ -77,10 +77,15 @@ def best_row_per_hour(series: DataFrame) -> DataFrame:
 
 
 def check_corrections(readings: DataFrame) -> DataFrame:
-    """One row per meter and time that has a value. ``problem`` is ``off_hour``, ``conflict`` or null."""
-    problem = F.when(~is_on_the_hour(F.col("dt")), "off_hour").when(F.min("kwh") != F.max("kwh"), "conflict")
+    """One row per meter and time with a value. ``problem`` is ``unreadable``, ``off_hour``, ``conflict`` or null."""
+    dt = F.col("dt")
+    problem = (
+        F.when(dt.isNull(), "unreadable")
+        .when(~is_on_the_hour(dt), "off_hour")
+        .when(F.min("kwh") != F.max("kwh"), "conflict")
+    )
     return (
-        readings.where(F.col("kwh").isNotNull())
+        readings.where(F.col("kwh").isNotNull() | dt.isNull())
         .groupBy("id", "dt")
         .agg(F.min("kwh").alias("min_kwh"), F.max("kwh").alias("max_kwh"), problem.alias("problem"))
     )

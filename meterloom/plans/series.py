@@ -25,7 +25,7 @@ from meterloom.sources.batches import BatchTable, KeyedTable
 from meterloom.sources.readers import read_exchange_lines, read_readings, read_series
 from meterloom.sources.record_store import RECORD_ORDER, RecordStore
 from meterloom.sources.scratch import materialize
-from meterloom.sources.writers import write_table
+from meterloom.sources.writers import cluster_by_meter, write_table
 
 FAILED_METERS = Dataset("id string, status string, fault string")
 CORRECTED_SERIES = Dataset("id string, dt timestamp_ntz, kwh double, imp int, action string, merge_no bigint")
@@ -96,6 +96,11 @@ def load_deliveries(spark: SparkSession, config: JobConfig) -> DataFrame:
     return series_store(spark, config).current()
 
 
+def export_series(spark: SparkSession, config: JobConfig) -> DataFrame:
+    """Write the series that ``load_deliveries`` maintains to the series table, which the other jobs read."""
+    return write_table(cluster_by_meter(series_store(spark, config).current(), "dt"), config.path("series"), SERIES)
+
+
 def apply_corrections(spark: SparkSession, config: JobConfig) -> DataFrame:
     """Merge settled readings into the corrected series, which starts as one row per hour of the series.
 

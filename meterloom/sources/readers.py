@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterloom import schemas
 from meterloom.functions.clock import standard_time_at
 from meterloom.functions.energy import nan_to_null
-from meterloom.functions.text import parse_iso_time, parse_slash_time
+from meterloom.functions.text import is_bad_number, parse_iso_time, parse_slash_time
 from meterloom.schemas import Dataset
 from meterloom.sources.folder import Folder
 from meterloom.sources.parquet import read_parquet
@@ -82,18 +82,21 @@ def read_meter_lines(spark: SparkSession, path: str, spread: bool = False) -> Da
 
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Settled readings, from a table or from per-meter ``dt,fl,kWh`` files. Rows need a valid time."""
+    """Settled readings, from a table or from per-meter ``dt,fl,kWh`` files.
+
+    A line whose time or value cannot be read gives a null ``dt``, so that the jobs can report it.
+    """
     if is_parquet(path):
         return read_table(spark, path, schemas.READINGS)
     _refuse_half_written(spark, path)
     reader = spark.read.options(**CSV_OPTIONS, recursiveFileLookup="true", pathGlobFilter="*.csv")
-    readings = reader.csv(path, schema="dt string, fl int, kWh double").select(
+    dt, kwh = F.col("dt"), F.col("kWh").try_cast("double")
+    return reader.csv(path, schema="dt string, fl int, kWh string").select(
         meter_of(F.col("_metadata.file_path")).alias("id"),
-        F.coalesce(parse_slash_time(F.col("dt")), parse_iso_time(F.col("dt"))).alias("dt"),
+        F.when(~is_bad_number(F.col("kWh"), kwh), F.coalesce(parse_slash_time(dt), parse_iso_time(dt))).alias("dt"),
         "fl",
-        nan_to_null(F.col("kWh")).alias("kwh"),
+        nan_to_null(kwh).alias("kwh"),
     )
-    return readings.where(F.col("dt").isNotNull())
 
 
 def read_series(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:

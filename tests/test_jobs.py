@@ -127,6 +127,17 @@ def test_a_failed_meter_is_audited_without_a_run_time(spark, tmp_path):
     assert rows(audits) == [("clash.csv", -1, True)] * 2 + [("fine.csv", 0, False)] * 2
 
 
+def test_an_unreadable_reading_fails_its_meter_unless_the_job_is_lenient(spark, tmp_path):
+    sound = "dt,fl,kWh\n2021/06/07 00:00,1,0.3\n"
+    files = {"fine.csv": sound, "time.csv": f"{sound}2021/06/07 24:00,1,1\n", "value.csv": f"{sound}{hour(1)},1,ERR\n"}
+    write_files(tmp_path / "readings", files)
+    config = JobConfig(str(tmp_path))
+    assert rows(stages.impute_readings(spark, config), "id") == [("fine",)]
+    assert report(spark, config, "unfilled_meters") == [("time", "bad_line"), ("value", "bad_line")]
+    lenient = stages.impute_readings(spark, replace(config, on_error="drop_row"))
+    assert rows(lenient, "id", "kwh") == [("fine", 0.3), ("time", 0.3), ("value", 0.3)]
+
+
 def test_a_restart_reuses_finished_stages_and_audits_the_run_once(spark, config):
     with stopped_at(households, "household_features"):
         households.features_from_exchange(spark, config)
@@ -176,6 +187,7 @@ def test_late_deliveries_revise_add_and_remove_series_and_survive_a_stop(spark,
     ]
     for _ in range(2):
         assert rows(series.load_deliveries(spark, config)) == expected
+    assert rows(series.export_series(spark, config)) == expected
     assert report(spark, config, "failed_meters", "id", "fault") == [("faulty", "bad_number")]
     assert stored_first.items() < data_files(config.path("series_store")).items()
 

@@ -64,12 +64,25 @@ def test_flooded_and_ordinary_meters_get_the_same_series(spark, set_conf, awkwar
     assert_same_rows(per_meter.apply(valid_readings(checked), to_series), expected)
 
 
-def test_a_third_of_all_lines_as_rivals_for_one_hour_are_spread_and_all_count(spark):
+def flooded_lines(spark, first_value="0"):
+    """Checked lines of which every third, from the first on, is another rival for one hour of one meter."""
     number = F.col("id")
     meter = F.when(number % 3 == 0, "flood").otherwise((number % 1000).cast("string"))
-    line = F.concat_ws(";", meter, F.lit("2021/01/15 10:00;0"), number, F.lit("0;"))
-    lines = spark.range(90_000).select(F.lit("P5D_a.0").alias("file_name"), number.alias("line_no"), line)
-    checked = check_lines(lines.toDF("file_name", "line_no", "line_text"))
+    value = F.when(number == 0, first_value).otherwise(number.cast("string"))
+    line = F.concat_ws(";", meter, F.lit("2021/01/15 10:00;0"), value, F.lit("0;"))
+    lines = spark.range(90_000, numPartitions=4).select(F.lit("P5D_a.0"), number, line)
+    return check_lines(lines.toDF("file_name", "line_no", "line_text"))
+
+
+def test_a_flooded_meter_that_has_failed_is_dropped_before_the_shuffle(spark):
+    checked = flooded_lines(spark, first_value="ERR")
+    per_meter = PerMeter(materialize(check_meters(checked), "test"))
+    assert per_meter.flooded == ["flood"]
+    assert per_meter.apply(valid_readings(checked), lambda part: part).count() == 60_000
+
+
+def test_a_third_of_all_lines_as_rivals_for_one_hour_are_spread_and_all_count(spark):
+    checked = flooded_lines(spark)
     per_meter = PerMeter(materialize(check_meters(checked), "test"))
     assert per_meter.flooded == ["flood"]
 
