@@ -24,12 +24,13 @@ def join_lookup(
     """Join many rows per key to a table with few rows per key, without assuming that it is small.
 
     Spark broadcasts ``lookup`` while its size is under the session's threshold. Beyond that both sides are
-    shuffled and adaptive execution splits the partitions of hot keys. It can do so only if both sides are
-    shuffled for the join itself, so the partitioning that an aggregate left on ``lookup`` is discarded.
-    Aggregate ``rows`` before this join rather than after it: by default Spark leaves a hot key unsplit when
-    the next step could reuse the join's partitioning.
+    shuffled, and adaptive execution splits the partitions of hot keys, but only if the join shares its
+    partitioning with no other step. So the partitioning that an aggregate left on ``lookup`` is discarded, and
+    the keys come out as new expressions, on which a later aggregate or window must shuffle for itself.
     """
-    return rows.join(lookup.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    joined = rows.join(lookup.hint("rebalance"), keys, how)
+    return joined.withColumns({key: F.when(F.isnotnull(key), F.col(key)) for key in keys})
 
 
 def broadcast_if_few(lookup: DataFrame, counted_rows: int) -> DataFrame:

@@ -105,10 +105,12 @@ def test_a_hot_meter_is_split_when_the_cohort_is_too_large_to_broadcast(spark, s
     set_conf(NO_BROADCASTS)
     set_conf({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k"})
     set_conf({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.shuffle.partitions": "32"})
+    set_conf({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
     meter = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).cast("string")
     readings = spark.range(60_000, numPartitions=8).select(meter.alias("id"), F.rand(0).alias("kwh"))
     kept = cohort.keep_cohort(readings, spark.range(1000).select(F.col("id").cast("string")))
     assert "skew=true" in executed_plan(kept)
+    assert "skew=true" in executed_plan(kept.groupBy("id").agg(F.sum("kwh")))
     assert kept.count() == 60_000
 
 
