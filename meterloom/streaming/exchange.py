@@ -36,7 +36,9 @@ def maintain_records(lines: DataFrame, folder: str) -> DataFrame:
 def maintain_entries(lines: DataFrame, folder: str) -> DataFrame:
     """Append each entry the first time it arrives, however late its copies come, and quarantine invalid lines.
 
-    Spark's state store remembers the entries. They are its keys, so a flooded meter spreads evenly.
+    Spark's state store remembers the entries. They are its keys, so a flooded meter spreads evenly. They go
+    through an aggregate, which combines copies before the shuffle; ``dropDuplicates`` would send every copy of
+    an entry to the same task.
     """
     entries = BatchTable(lines.sparkSession, f"{folder}/entries", ENTRIES)
     quarantine = BatchTable(lines.sparkSession, f"{folder}/quarantine", QUARANTINE)
@@ -47,9 +49,16 @@ def maintain_entries(lines: DataFrame, folder: str) -> DataFrame:
             quarantine.write(rejected_lines(batch), number)
 
     # An invalid line is keyed by its place, so it passes through and the text is parsed only once.
-    place = F.when(F.col("reason").isNotNull(), F.concat_ws(":", *LINE_ORDER))
-    checked = check_lines(lines).where(F.col("file_type").isNotNull()).withColumn("place", place)
-    drain(checked.dropDuplicates([*ENTRY, "place"]), folder, append)
+    place = [F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in LINE_ORDER]
+    # In a stream the current time is the batch's start, which Spark keeps when it repeats a batch after a stop.
+    seen = (
+        check_lines(lines)
+        .where(F.col("file_type").isNotNull())
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*ENTRY, *place, "reason", "line_text")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    )
+    drain(seen.where("is_new"), folder, append, mode="update")
     return entries.rows()
 
 

@@ -1,5 +1,6 @@
 """Streams over the awkward tables, whose rows arrive in random order, with a crash on the way."""
 
+from dataclasses import replace
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -72,6 +73,20 @@ def test_a_series_is_removed_while_its_meter_fails_and_comes_back(spark, config,
         assert rows(jobs.follow_series(spark, config), "dt", "kwh") == expected
 
 
+def test_an_entry_is_passed_on_once_although_its_first_batch_is_repeated(spark, config, inbox):
+    def deliver(number, *energies):
+        lines = {f"P5D_{number}.0": [exchange_line("P5D", used=energy) for energy in energies]}
+        write_rows(inbox / f"{number}.parquet", schemas.EXCHANGE_LINES, exchange_rows(lines))
+
+    deliver(1, "250", "250.0")
+    with stopped_at(BatchTable, "write", after=True):
+        jobs.follow_entries(spark, config)
+    deliver(2, "250", "300")
+    deliver(3, "300", "250")
+    entries = jobs.follow_entries(spark, replace(config, files_per_batch=1))
+    assert rows(entries, "energy_in") == [(250.0,), (300.0,)]
+
+
 def test_text_files_are_followed_and_a_tie_goes_by_place_rather_than_by_arrival(spark, tmp_path):
     config = JobConfig(str(tmp_path), files_per_batch=1)
     write_files(tmp_path / "exchange", {"F5D_b.0": exchange_line("F5D", used=100), "stray.gz": "made up"})
