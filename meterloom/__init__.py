@@ -1,6 +1,13 @@
 """Smart-meter electricity data on Apache Spark, from raw exchange files to household features."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from meterloom.config import JobConfig, Study
 from meterloom.session import build_session
 
+# Tasks carry the library's code with them, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["JobConfig", "Study", "build_session"]

@@ -33,13 +33,13 @@ def join_lookup(
     return joined.withColumns({key: F.when(F.isnotnull(key), F.col(key)) for key in keys})
 
 
-def broadcast_if_few(lookup: DataFrame, counted_rows: int) -> DataFrame:
+def broadcast_if_few(lookup: DataFrame, counted_rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Have a join broadcast ``lookup`` only if ``counted_rows``, an upper bound on its rows, is small.
 
-    This is for hourly rows. Spark would go by their size in Parquet, which is a fortieth of that in memory.
-    Counting a stored table reads only its footers.
+    Spark would go by the size in Parquet, which for hourly rows is a fortieth of that in memory. Counting a
+    stored table reads only its footers.
     """
-    return F.broadcast(lookup) if counted_rows <= MAX_BROADCAST_ROWS else lookup.hint("merge")
+    return F.broadcast(lookup) if counted_rows <= max_rows else lookup.hint("merge")
 
 
 def nulls_last(*names: str) -> list[Column]:

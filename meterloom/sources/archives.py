@@ -5,20 +5,16 @@ only decompresses: it hands on the members' text in small blocks, which any numb
 No member name is ever used as a path and no link is followed, so a hostile archive can do no harm.
 """
 
-import sys
 import tarfile
 from collections.abc import Iterator
 from itertools import islice
 from typing import IO
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-# Tasks carry this module's code with them, so executors need no copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from meterloom.sources.task_files import open_file
 
 UNREADABLE_MEMBER_NO = 0
 
@@ -112,10 +108,7 @@ def _members(archive: dict) -> Iterator[tuple[int, tarfile.TarInfo, tarfile.TarF
 
 
 def _open(archive: dict) -> pa.NativeFile:
-    if "payload" in archive:
-        return pa.BufferReader(archive["payload"])
-    file_system, path = fs.FileSystem.from_uri(archive["location"].replace("s3a://", "s3://", 1))
-    return file_system.open_input_stream(path, compression=None)
+    return pa.BufferReader(archive["payload"]) if "payload" in archive else open_file(archive["location"])
 
 
 def _describe(member: tarfile.TarInfo) -> dict:

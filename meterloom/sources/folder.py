@@ -24,6 +24,10 @@ class Folder:
     def absolute_path(self) -> str:
         return self._fs.makeQualified(self._location).toString()
 
+    def uri(self) -> str:
+        """The absolute path with its special characters escaped, as tasks need it to open files."""
+        return self._fs.makeQualified(self._location).toUri().toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 
@@ -71,6 +75,12 @@ class Folder:
         self._fs.mkdirs(self._location)
         self._made_here = True
 
+    def start_output(self) -> None:
+        """Get ready for files that tasks write themselves. The folder must be missing or empty."""
+        if self.names():
+            raise FileExistsError(f"{self.path} is not empty")
+        self._fs.mkdirs(self._location)
+
     def discard_at_exit(self) -> None:
         """Have the folder removed when the application ends. Only a folder that ``create`` made is."""
         if self._made_here:
