@@ -7,7 +7,9 @@ every task also collapses the chains among its own edges, which saves passes and
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,30 +36,32 @@ def _collapse_within_tasks(edges: DataFrame, nodes_per_task: int) -> DataFrame:
     """Point each node at the lowest one that its task's edges connect it to."""
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent = {}
-
-        def root(node):
-            while node in parent:
-                parent[node] = parent.get(parent[node], parent[node])
-                node = parent[node]
-            return node
-
-        def hand_over(schema: pa.Schema) -> pa.RecordBatch:
-            stars = pa.record_batch([list(parent), [root(node) for node in parent]], schema=schema)
-            parent.clear()
-            return stars
-
+        held = []
         for batch in batches:
-            for ends in zip(batch["high"].to_pylist(), batch["low"].to_pylist(), strict=True):
-                low, high = sorted(map(root, ends))
-                if low != high:
-                    parent[high] = low
-                if len(parent) >= nodes_per_task:
-                    yield hand_over(batch.schema)
-        if parent:
-            yield hand_over(batch.schema)
-
-    return edges.mapInArrow(collapse, edges.schema)
+            for start in range(0, len(batch), nodes_per_task):
+                held.append(batch.slice(start, nodes_per_task))
+                if sum(map(len, held)) >= nodes_per_task:
+                    yield _stars(pa.concat_batches(held))
+                    held = []
+        if held:
+            yield _stars(pa.concat_batches(held))
+
+    return edges.select("high", "low").mapInArrow(collapse, edges.select("high", "low").schema)
+
+
+def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Hook the roots of all edges' ends together and flatten the trees, until no edge joins two of them."""
+    nodes = pc.unique(pa.concat_arrays(edges.columns)).sort()
+    ends = np.stack([pc.index_in(column, nodes).to_numpy() for column in edges.columns])
+    root = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, higher_up := root[root]):
+            root = higher_up
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    linked = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.record_batch([nodes.take(linked), nodes.take(root[linked])], schema=edges.schema)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
