@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from meterloom.config import DEFAULT_STUDY, Study
 from meterloom.functions.clock import HOURS_PER_DAY, is_weekend
-from meterloom.functions.energy import exact_sum
+from meterloom.functions.energy import MILLIONTHS, exact_sum, to_millionths
 from meterloom.operators.hours import observed_hours
 from meterloom.operators.load import NIGHT_HOURS
 
-MIN_HOURS_PER_DAY = 20
+MIN_HOURS_TO_BE_STUCK = 20
 MIN_DAYS_OF_A_KIND = 3
 
 # The least day-to-day spread assumed for each trait, so that a few similar days do not make a meter touchy.
@@ -18,14 +18,17 @@ _MIN_SPREAD = {"level": 0.25, "peak": 0.5, "night": 0.06}
 # Turns a median absolute deviation into a standard deviation, for normally distributed values.
 _MAD_TO_DEVIATION = 1.4826
 _SMALLEST_KWH = 0.001
+_NORMS = ("like_days", "all_days", "all_hours")
 
 
 def anomalous_days(series: DataFrame, threshold: float = 4.0, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """One row per unusual day, with its ``kind``, its ``score``, and the actual and the expected total.
+    """One row per unusual day, with its ``kind``, its ``score``, its ``n_hours`` and its actual and expected total.
 
-    Normal is the median of the meter's weekdays or weekends, and ``score`` is the day's largest departure
-    from it in robust standard deviations. Zero days are left to the zero-day rule and do not shape the norm.
-    The kinds, of which the first that applies is given:
+    Every day is checked, however few hours it has, against what is normal at those same clock hours. The ``norm``
+    says what that is the median of: the meter's ``like_days`` (weekdays or weekends) or, where those are too few,
+    ``all_days`` or even ``all_hours``. ``score`` is the day's largest departure in robust standard deviations,
+    which are wider for a partial day or a poor norm. Zero days are left to the zero-day rule and do not shape the
+    norm. The kinds, of which the first that applies is given:
 
     - ``negative``: energy ran backwards, which suggests tampering or wrong wiring;
     - ``stuck``: every hour has the same value, although the meter normally varies;
@@ -34,25 +37,26 @@ def anomalous_days(series: DataFrame, threshold: float = 4.0, study: Study = DEF
     - ``spike``: the day is ordinary but for an extreme hour;
     - ``shifted``: use moved into or out of the night, as with a wrong clock.
     """
-    days = _describe_days(series).where(F.col("gross_kwh") >= study.zero_day_kwh)
+    days = _describe_days(_hours_with_norms(series, study))
 
     # These windows hold one row per day of a meter.
-    meter, like_days = Window.partitionBy("id"), Window.partitionBy("id", is_weekend(F.col("reading_date")))
-    has_norm = F.count("*").over(like_days) >= MIN_DAYS_OF_A_KIND
-    departures = days.withColumn("usual_range", F.median("range_kwh").over(meter)).withColumns(
-        {
-            "expected_kwh": F.median(F.col("kwh_day") / F.col("n_hours")).over(like_days) * F.col("n_hours"),
-            **{trait: F.when(has_norm, F.col(trait) - F.median(trait).over(like_days)) for trait in _MIN_SPREAD},
-        }
-    )
+    meter = Window.partitionBy("id")
+    has_history = F.count("*").over(meter) >= MIN_DAYS_OF_A_KIND
+
+    def typical(value: Column) -> Column:
+        return F.when(has_history, F.median(value).over(meter)).otherwise(0.0)
 
     def in_deviations(trait: str) -> Column:
-        spread = F.median(F.abs(trait)).over(meter) * _MAD_TO_DEVIATION
-        return F.col(trait) / F.greatest(spread, F.lit(_MIN_SPREAD[trait]))
+        spread = F.greatest(typical(F.abs(trait)) * _MAD_TO_DEVIATION, F.lit(_MIN_SPREAD[trait]))
+        doubt = F.sqrt(F.greatest(HOURS_PER_DAY / F.col("n_hours"), F.lit(1.0))) * (1 + F.col("norm_no"))
+        return F.col(trait) / spread / doubt
 
+    departures = days.withColumn("usual_range", F.median("range_kwh").over(meter))
+    departures = departures.withColumns({trait: F.col(trait) - typical(F.col(trait)) for trait in _MIN_SPREAD})
+    is_flat = (F.col("range_kwh") == 0) & (F.col("n_hours") >= MIN_HOURS_TO_BE_STUCK)
     kind = (
         F.when(F.col("lowest_kwh") < 0, "negative")
-        .when((F.col("range_kwh") == 0) & (F.col("usual_range") > 0), "stuck")
+        .when(is_flat & (F.col("usual_range") > 0), "stuck")
         .when(F.col("level") < -threshold, "low_use")
         .when(F.col("level") > threshold, "high_use")
         .when(F.col("peak") > threshold, "spike")
@@ -60,27 +64,44 @@ def anomalous_days(series: DataFrame, threshold: float = 4.0, study: Study = DEF
     )
     score = F.greatest(*[F.abs(trait) for trait in _MIN_SPREAD])
     scored = departures.withColumns({trait: in_deviations(trait) for trait in _MIN_SPREAD})
-    flagged = scored.select("id", "reading_date", kind.alias("kind"), score.alias("score"), "kwh_day", "expected_kwh")
-    return flagged.where(F.col("kind").isNotNull())
+    norm = F.get(F.lit(list(_NORMS)), "norm_no").alias("norm")
+    flagged = scored.withColumns({"kind": kind, "score": score}).where(F.col("kind").isNotNull())
+    return flagged.select("id", "reading_date", "kind", "score", "kwh_day", "expected_kwh", "n_hours", norm)
+
+
+def _hours_with_norms(series: DataFrame, study: Study) -> DataFrame:
+    """The observed hours outside zero days, each with its ``usual_kwh`` by the best of the ``_NORMS`` it has.
+
+    Repeats are gone by now, so the calendar bounds a meter, and one shuffle by meter serves all that follows.
+    """
+    hours = observed_hours(series).repartition("id").withColumn("reading_date", F.col("dt").cast("date"))
+    day = Window.partitionBy("id", "reading_date")
+    kwh_day = F.sum(to_millionths(F.col("kwh"))).over(day) / MILLIONTHS
+    in_use = (kwh_day >= study.zero_day_kwh) | (F.min("kwh").over(day) < 0)
+    like_days = Window.partitionBy("id", F.hour("dt"), is_weekend(F.col("dt")))
+    windows = like_days, Window.partitionBy("id", F.hour("dt")), Window.partitionBy("id")
+    norm_no = sum((F.count("*").over(window) < MIN_DAYS_OF_A_KIND).cast("int") for window in windows[:-1])
+    usual = F.get(F.array(*[F.median("kwh").over(window) for window in windows]), norm_no)
+    return hours.withColumn("in_use", in_use).where("in_use").withColumns({"norm_no": norm_no, "usual_kwh": usual})
 
 
-def _describe_days(series: DataFrame) -> DataFrame:
-    """The traits of each well-observed day. Level and night are taken so that one spike barely moves them."""
-    size = F.abs("kwh") + _SMALLEST_KWH
+def _describe_days(hours: DataFrame) -> DataFrame:
+    """How each day's traits differ from those of its usual values. One spike barely moves level and night."""
     at_night = F.hour("dt").between(*NIGHT_HOURS)
     night_part = (NIGHT_HOURS[1] - NIGHT_HOURS[0] + 1) / HOURS_PER_DAY
-    return (
-        observed_hours(series)
-        .groupBy("id", F.col("dt").cast("date").alias("reading_date"))
-        .agg(
-            F.count("*").alias("n_hours"),
-            exact_sum(F.col("kwh")).alias("kwh_day"),
-            exact_sum(F.abs("kwh")).alias("gross_kwh"),
-            F.min("kwh").alias("lowest_kwh"),
-            (F.max("kwh") - F.min("kwh")).alias("range_kwh"),
-            F.avg(F.log(size)).alias("level"),
-            F.log(F.max(size)).alias("peak"),
-            (F.avg(F.when(at_night, F.sqrt(size))) / F.avg(F.sqrt(size)) * night_part).alias("night"),
-        )
-        .where(F.col("n_hours") >= MIN_HOURS_PER_DAY)
+
+    def traits(column: str) -> dict[str, Column]:
+        size = F.abs(column) + _SMALLEST_KWH
+        night = F.avg(F.when(at_night, F.sqrt(size))) / F.avg(F.sqrt(size)) * night_part
+        return {"level": F.avg(F.log(size)), "peak": F.log(F.max(size)), "night": night}
+
+    actual, usual = traits("kwh"), traits("usual_kwh")
+    return hours.groupBy("id", "reading_date").agg(
+        F.count("*").alias("n_hours"),
+        F.max("norm_no").alias("norm_no"),
+        exact_sum(F.col("kwh")).alias("kwh_day"),
+        exact_sum(F.col("usual_kwh")).alias("expected_kwh"),
+        F.min("kwh").alias("lowest_kwh"),
+        (F.max("kwh") - F.min("kwh")).alias("range_kwh"),
+        *[(actual[trait] - usual[trait]).alias(trait) for trait in _MIN_SPREAD],
     )

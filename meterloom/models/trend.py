@@ -82,4 +82,6 @@ def _conjugate_gradients(
         step = size / (direction @ effect)
         solution, residual = solution + step * direction, residual - step * effect
         direction = residual / scale + residual @ (residual / scale) / size * direction
+    if not np.isfinite(residual).all():
+        raise ArithmeticError("the trend cannot be fitted, because the daily totals are not all finite")
     return solution
