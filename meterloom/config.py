@@ -18,6 +18,10 @@ DEFAULT_LOCATIONS = {
     "series": "series.parquet",
     "series_store": "series_store",
     "corrected_series": "corrected_series",
+    "valid_series": "valid_series.parquet",
+    "quarantined_series": "quarantined_series.parquet",
+    "extracted_series": "extracted_series.parquet",
+    "release": "release",
     "archives": "archives",
     "archive_store": "archive_store",
     "metadata": "metadata.csv",
@@ -31,6 +35,7 @@ DEFAULT_LOCATIONS = {
     "streams": "streams",
 }
 
+BYTES_PER_BATCH = 4 << 30
 ERROR_POLICIES = ("drop_meter", "drop_row")
 CONTRACT_CHOICES = ("all", "shortest", "longest")
 
@@ -72,7 +77,8 @@ class JobConfig:
         contracts: which of a household's contracts go into the feature table: ``all``, or only the one
             with the ``shortest`` or ``longest`` coverage.
         study: the cohort rules.
-        files_per_batch: how many files a stream takes in at a time; by default all that are waiting.
+        bytes_per_batch: how much a stream takes in at a time.
+        files_per_batch: if set, it bounds a stream's batches instead.
     """
 
     data_dir: str
@@ -81,6 +87,7 @@ class JobConfig:
     contracts: str = "all"
     study: Study = DEFAULT_STUDY
     files_per_batch: int | None = None
+    bytes_per_batch: int = BYTES_PER_BATCH
 
     def __post_init__(self) -> None:
         if unknown := sorted(set(self.locations) - set(DEFAULT_LOCATIONS)):

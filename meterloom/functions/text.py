@@ -28,6 +28,18 @@ def parse_number(text: Column) -> Column:
     return F.when(matches(text, NUMBER), text.try_cast("double") + 0.0)
 
 
+def format_number(value: Column) -> Column:
+    """Text from which ``parse_number`` gets back exactly this double; null if there is none."""
+    text = value.cast("string")
+    digits = F.translate(F.substring_index(text, "E", 1), "-.", "")
+    zeros = F.repeat(F.lit("0"), F.substring_index(text, "E-", -1).try_cast("int") - 1)
+    return (
+        F.when(text.contains("E-"), F.concat(F.when(value < 0, "-0.").otherwise("0."), zeros, digits))
+        .when(F.abs(value) < 1e7, text)
+        .when(F.abs(value) < 1e9, text.try_cast("decimal(22,13)").cast("string"))
+    )
+
+
 def is_bad_number(text: Column, value: Column) -> Column:
     """Whether ``text``, which parsed to ``value``, is neither empty, absent nor a number."""
     return value.isNull() & text.isNotNull() & (text != "")

@@ -17,6 +17,7 @@ from meterloom.functions.text import (
 from meterloom.layouts import FILE_TYPE
 from meterloom.operators.relational import evaluate_once, join_lookup, with_rows_before
 from meterloom.operators.settle import SLOT, settle
+from meterloom.schemas import CANDIDATES
 from meterloom.session import shuffle_tasks
 
 LINE_WIDTH = 50
@@ -24,7 +25,6 @@ LINE_WIDTH = 50
 _HEAD_FIELDS = 3
 _ENTRY_FIELDS = 4
 _ENTRIES_PER_BLOCK = 10_000
-_CANDIDATE = ("id", "dt", "fl", "n", "entry_no", "file_type", "energy_in", "energy_out", "dcm")
 
 
 def number_candidates(entries: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def number_candidates(entries: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*SLOT).orderBy("arrival")
     whole_slot = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbers = {"n": F.count("*").over(whole_slot).cast("int"), "entry_no": F.row_number().over(in_order)}
-    return entries.withColumns(numbers).select(*_CANDIDATE)
+    return entries.withColumns(numbers).select(*CANDIDATES.columns)
 
 
 def number_crowded_candidates(entries: DataFrame, block_size: int = _ENTRIES_PER_BLOCK) -> DataFrame:
@@ -41,7 +41,7 @@ def number_crowded_candidates(entries: DataFrame, block_size: int = _ENTRIES_PER
     numbered = with_rows_before(entries, SLOT, block, ["arrival"])
     sizes = entries.groupBy(*SLOT).agg(F.count("*").cast("int").alias("n"))
     entry_no = (F.col("rows_before") + 1).cast("int")
-    return join_lookup(numbered, sizes, on=list(SLOT)).withColumn("entry_no", entry_no).select(*_CANDIDATE)
+    return join_lookup(numbered, sizes, on=list(SLOT)).withColumn("entry_no", entry_no).select(*CANDIDATES.columns)
 
 
 def format_candidate_lines(
@@ -120,6 +120,12 @@ def settle_candidate_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def settle_candidates(candidates: DataFrame) -> DataFrame:
+    """What ``settle_candidate_lines`` gives, from a table with one row per entry. It has no ``line_no``."""
+    settled = settle(candidates.withColumnRenamed("entry_no", "arrival"))
+    return settled.select("id", F.lit(None).cast("bigint").alias("line_no"), "dt", "fl", "n", "kwh", "rule")
+
+
 def _plain_number(value: Column) -> Column:
     """A number without exponent or trailing zeros, as ``parse_number`` reads it; empty text for null."""
     return F.coalesce(F.call_function("format_number", value, F.lit("0." + "#" * 30)), F.lit(""))

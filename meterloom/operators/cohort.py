@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterloom.config import DEFAULT_STUDY, Study
 from meterloom.functions.clock import midnight
 from meterloom.operators.contracts import PROFILE, TERMS
-from meterloom.operators.relational import join_lookup
+from meterloom.operators.relational import MAX_BROADCAST_KEYS, join_lookup
 from meterloom.schemas import COHORT, STUDY_READINGS
 
 COVERAGE = "days_from_ref_to_end"
@@ -74,6 +74,18 @@ def keep_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
     return join_lookup(rows, household_ids(cohort), "left_semi")
 
 
+def narrow_to_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Drop the rows of other meters ahead of an aggregate, if the hashes of the cohort's ids can be broadcast.
+
+    A larger cohort would cost a shuffle of all rows, more than the aggregate does. So this only saves work, and an
+    exact join must follow.
+    """
+    hashes = cohort.select(F.xxhash64("id").alias("id_hash"))
+    if hashes.count() > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64("id") == F.col("id_hash"), "left_semi")
+
+
 def in_study_period(readings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """``id``, ``dt`` and ``kwh`` of the readings within the study. A contract's own dates play no role."""
     period = F.col("dt").between(midnight(F.lit(study.start)), midnight(F.lit(study.last_reading)))

@@ -13,6 +13,7 @@ from meterloom.operators.cohort import (
     in_study_period,
     is_active,
     is_residential,
+    narrow_to_cohort,
     study_start,
 )
 from meterloom.operators.contracts import PROFILE, TERMS, clean_metadata
@@ -141,7 +142,8 @@ def data_completeness(cohort: DataFrame, series: DataFrame, study: Study = DEFAU
     first, last = F.coalesce("start_date", study_start(study)), F.date_sub("end_date", 1)
     spans = merge_spans(cohort.where(F.col("id").isNotNull()), ["id"], first, last, step=F.lit(1))
     days = (
-        series.where(F.col("kwh").isNotNull() & (F.col("dt") >= midnight(study_start(study))))
+        narrow_to_cohort(series, cohort)
+        .where(F.col("kwh").isNotNull() & (F.col("dt") >= midnight(study_start(study))))
         .groupBy("id", "dt")
         .agg(F.bool_or(F.col("imp") == 0).alias("is_measured"))
         .groupBy(F.col("id").alias("meter"), F.col("dt").cast("date").alias("day"))

@@ -37,6 +37,12 @@ def report_files(checked: DataFrame) -> DataFrame:
     )
 
 
+def with_unreadable_files(report: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """Add to a report on files those that could not be read, with their ``reason`` and without counts."""
+    status = F.when(type_from_file_name(F.col("file_name")).isNull(), "ignored").otherwise("failed")
+    return report.unionByName(unreadable.withColumn("status", status), allowMissingColumns=True)
+
+
 def report_meters(meters: DataFrame) -> DataFrame:
     """The columns of ``with_grids`` that say whether a meter gets a series and, if not, what stopped it."""
     return meters.select(

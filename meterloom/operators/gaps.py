@@ -130,6 +130,11 @@ def fill_grids(timestamps: DataFrame, grids: DataFrame) -> DataFrame:
     )
 
 
+def fill_timestamps(timestamps: DataFrame) -> DataFrame:
+    """The hourly series of the rows of ``collapse_timestamps``, sorted within each partition for storing."""
+    return fill_grids(timestamps, outline_grids(timestamps)).select(*SERIES.columns).sortWithinPartitions("id", "dt")
+
+
 def explain_series(readings: DataFrame, lenient: bool = False) -> DataFrame:
     """The rows of ``fill_grids`` straight from readings, which are scanned and shuffled only once."""
     timestamps = collapse_timestamps(readings, lenient)

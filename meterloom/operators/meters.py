@@ -1,13 +1,15 @@
 """Decide from its lines what becomes of each meter: whether it is processed, and whether it needs many tasks."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.operators.decode import FATAL_REASONS
+from meterloom.operators.decode import FATAL_REASONS, decode_lines, line_meter
 from meterloom.operators.settle import LINE_ORDER
-from meterloom.session import shuffle_tasks
+from meterloom.sources.scratch import cached, materialize
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -45,6 +47,27 @@ def with_grids(meters: DataFrame, grids: DataFrame) -> DataFrame:
     return joined.withColumn("status", status).drop("grid_status")
 
 
+class MeterParts(NamedTuple):
+    """The rows of ordinary meters, partitioned by ``id``, and those of flooded meters, if there are any."""
+
+    ordinary: DataFrame
+    flooded: DataFrame | None
+
+    def map(self, transform: Transform, for_flooded: Transform | None = None) -> "MeterParts":
+        """Transform both. Give ``for_flooded`` where ``transform`` would not spread a meter by itself."""
+        flooded = None if self.flooded is None else (for_flooded or transform)(self.flooded)
+        return MeterParts(transform(self.ordinary), flooded)
+
+    def union(self) -> DataFrame:
+        return self.ordinary if self.flooded is None else self.ordinary.unionByName(self.flooded)
+
+    @contextmanager
+    def cached(self) -> Iterator["MeterParts"]:
+        """Keep both for several uses. Unlike a stored table, a cached one remembers its partitioning."""
+        with ExitStack() as stack:
+            yield self.map(lambda part: stack.enter_context(cached(part)))
+
+
 class PerMeter:
     """Applies transformations that never mix meters to the ``processed`` ones in a stored ``check_meters``.
 
@@ -58,21 +81,33 @@ class PerMeter:
         spark = meters.sparkSession
         lines = meters.agg(F.sum("n_valid")).first()[0] or 0
         # Tasks are sized by lines. Adaptive execution would go by bytes, and a meter's rows compress too well.
-        wanted_tasks = max(spark.sparkContext.defaultParallelism, lines // _LINES_PER_TASK)
-        self._tasks = min(wanted_tasks, shuffle_tasks(spark))
+        self._tasks = max(spark.sparkContext.defaultParallelism, lines // _LINES_PER_TASK)
 
         # Fewer than four meters per task can exceed this limit, whatever the size of the data.
         limit = max(lines / self._tasks * _FLOODED_PART_OF_A_TASK, min_flooded_lines)
         statuses = dict(meters.where(F.col("n_valid") > limit).select("id", "status").collect())
         self.flooded = list(statuses)
         self._flooded_to_process = [meter for meter, status in statuses.items() if status == "processed"]
-        self._processed = meters.where(F.col("status") == "processed").select("id")
-
-    def apply(self, rows: DataFrame, transform: Transform, for_flooded: Transform | None = None) -> DataFrame:
-        """Transform the rows. Give ``for_flooded`` where ``transform`` would not spread a meter by itself."""
-        ordinary = rows.where(~F.col("id").isin(self.flooded)).join(self._processed, "id", "left_semi")
-        result = transform(ordinary.repartition(self._tasks, "id"))
-        if not self._flooded_to_process:
-            return result
-        flooded = rows.where(F.col("id").isin(self._flooded_to_process))
-        return result.unionByName((for_flooded or transform)(flooded))
+        self._failed = meters.where(F.col("status") != "processed").select("id")
+
+    @classmethod
+    def of_all(cls, rows: DataFrame) -> "PerMeter":
+        """For all meters in ``rows``, of which only the ids are read here."""
+        counts = materialize(rows.groupBy("id").agg(F.count("id").alias("n_valid")), "meter-sizes")
+        return cls(counts.withColumn("status", F.lit("processed")))
+
+    def split(self, rows: DataFrame, prepare: Transform = lambda rows: rows) -> MeterParts:
+        """Part the rows that have an id. ``prepare`` works row by row, between the parting and the shuffle."""
+        meter = F.col("id")
+        ordinary = rows.where(meter.isNotNull() & ~meter.isin(self.flooded)).join(self._failed, "id", "left_anti")
+        flooded = prepare(rows.where(meter.isin(self._flooded_to_process))) if self._flooded_to_process else None
+        return MeterParts(prepare(ordinary).repartition(self._tasks, "id"), flooded)
+
+    def apply(self, rows: DataFrame, transform: Transform) -> DataFrame:
+        return self.split(rows).map(transform).union()
+
+
+def decode_per_meter(lines: DataFrame, transform: Transform) -> DataFrame:
+    """Transform the valid readings of exchange lines as ``PerMeter`` does. Each line is decoded only once."""
+    named = lines.withColumn("id", line_meter(F.col("line_text")))
+    return PerMeter.of_all(named).split(named, decode_lines).map(transform).union()

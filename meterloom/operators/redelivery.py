@@ -67,6 +67,13 @@ def find_families(readings: DataFrame) -> DataFrame:
     )
 
 
+def with_echoes(files: DataFrame, readings: DataFrame) -> DataFrame:
+    """The distinct ``file_name`` of the given files and of all others in their families."""
+    families = materialize(find_families(readings), "families")
+    concerned = families.join(files, "file_name", "left_semi").select("family").distinct()
+    return join_lookup(families, concerned, "left_semi", on="family").select("file_name").union(files).distinct()
+
+
 def _ordered_digests(lines: DataFrame) -> DataFrame:
     numbered = with_rows_before(lines, ["file_name"], F.floor(F.col("line_no") / _LINES_PER_BLOCK), ["line_no"])
     hashed = numbered.select("file_name", F.sha2(F.concat_ws(";", "rows_before", "line_text"), 256).alias("hash"))

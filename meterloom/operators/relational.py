@@ -1,11 +1,22 @@
 """General building blocks that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 250_000
+# Rows of a few numbers each, which make about 100 MB as a hash table.
+MAX_BROADCAST_KEYS = 2_000_000
+MAX_LISTED_VALUES = 20_000
+
+
+def as_table(spark: SparkSession, values: DataFrame | Sequence[str], column: str) -> DataFrame:
+    """The distinct non-null texts of a list, or of a table's ``column``, as a table with that one column."""
+    if not isinstance(values, DataFrame):
+        values = spark.createDataFrame(pa.table({column: pa.array(values, pa.string())}))
+    return values.select(column).dropna().distinct()
 
 
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -24,21 +35,30 @@ def join_lookup(
     """Join many rows per key to a table with few rows per key, without assuming that it is small.
 
     Spark broadcasts ``lookup`` while its size is under the session's threshold. Beyond that both sides are
-    shuffled, and adaptive execution splits the partitions of hot keys, but only if the join shares its
-    partitioning with no other step. So the partitioning that an aggregate left on ``lookup`` is discarded, and
-    the keys come out as new expressions, on which a later aggregate or window must shuffle for itself.
+    shuffled, and adaptive execution splits the partitions of hot keys. The partitioning that an aggregate left
+    on ``lookup`` would prevent that, and is discarded.
+    """
+    return rows.join(lookup.hint("rebalance"), on, how)
+
+
+def roughly_among(values: DataFrame) -> Callable[[Column], Column]:
+    """A test that all of a one-column table's values pass, for Spark to skip files by before it opens them.
+
+    It lists their hashes while they are few and otherwise lets everything pass, so an exact join must follow.
     """
-    keys = [on] if isinstance(on, str) else on
-    joined = rows.join(lookup.hint("rebalance"), keys, how)
-    return joined.withColumns({key: F.when(F.isnotnull(key), F.col(key)) for key in keys})
+    hashes = values.select(F.xxhash64(*values.columns)).distinct().limit(MAX_LISTED_VALUES + 1).collect()
+    if len(hashes) > MAX_LISTED_VALUES:
+        return lambda value: F.lit(True)
+    return lambda value: F.xxhash64(value).isin([row[0] for row in hashes])
 
 
-def broadcast_if_few(lookup: DataFrame, counted_rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_few(lookup: DataFrame, counted_rows: int, only_numbers: bool = False) -> DataFrame:
     """Have a join broadcast ``lookup`` only if ``counted_rows``, an upper bound on its rows, is small.
 
     Spark would go by the size in Parquet, which for hourly rows is a fortieth of that in memory. Counting a
     stored table reads only its footers.
     """
+    max_rows = MAX_BROADCAST_KEYS if only_numbers else MAX_BROADCAST_ROWS
     return F.broadcast(lookup) if counted_rows <= max_rows else lookup.hint("merge")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterloom.config import DEFAULT_STUDY, Study
 from meterloom.functions.energy import exact_sum
-from meterloom.operators.cohort import attach_terms, in_study_period, keep_cohort, one_per_meter
+from meterloom.operators.cohort import attach_terms, in_study_period, keep_cohort, narrow_to_cohort, one_per_meter
 from meterloom.operators.relational import join_lookup, merge_spans
 
 NEAR_ZERO_KWH = 0.001
@@ -50,7 +50,7 @@ def screen_cohort(cohort: DataFrame, readings: DataFrame, study: Study = DEFAULT
 
     Screening the cohort rather than the readings leaves the large table with a single join.
     """
-    alerts = zero_run_alerts(daily_totals(in_study_period(readings, study), study), study)
+    alerts = zero_run_alerts(daily_totals(narrow_to_cohort(in_study_period(readings, study), cohort), study), study)
     return join_lookup(cohort, alerts.select("id"), "left_anti")
 
 

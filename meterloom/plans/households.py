@@ -28,7 +28,7 @@ def build_cohort(spark: SparkSession, config: JobConfig) -> DataFrame:
 
 def gather_cohort(spark: SparkSession, config: JobConfig) -> DataFrame:
     """Store the stored cohort's rows of the series table: those of all dates, and those of the study."""
-    series = read_series(spark, config.path("series"), spread=True)
+    series = read_series(spark, config.path("series"))
     return _store_readings(series, read_table(spark, config.path("cohort"), COHORT), config)
 
 
@@ -60,7 +60,7 @@ def features_from_exchange(spark: SparkSession, config: JobConfig) -> DataFrame:
 
 
 def _stored_readings_and_cohort(spark: SparkSession, config: JobConfig) -> tuple[DataFrame, DataFrame]:
-    readings = read_table(spark, config.path("study_readings"), STUDY_READINGS, spread=True)
+    readings = read_table(spark, config.path("study_readings"), STUDY_READINGS)
     return readings, read_table(spark, config.path("cohort"), COHORT)
 
 

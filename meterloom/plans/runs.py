@@ -8,9 +8,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterloom.config import JobConfig
 from meterloom.sources.folder import Folder
+from meterloom.sources.readers import list_versions
 from meterloom.sources.writers import write_parquet
 
 log = logging.getLogger(__name__)
@@ -24,31 +26,33 @@ def new_run_number() -> int:
 class Run:
     """One run of a job over the named ``inputs``.
 
-    It continues the job's last run if that never finished, unless the configuration or the size of an input
-    has changed since, as it does when another file is delivered.
+    It continues the job's last run if that never finished, unless the configuration has changed since, or the
+    name, length or modification time of any input file.
     """
 
     def __init__(self, spark: SparkSession, config: JobConfig, job: str, inputs: Sequence[str]):
         self.spark = spark
-        sizes = [Folder(spark, config.path(dataset)).size() for dataset in inputs]
-        identity = hashlib.sha256(repr((config, sizes)).encode()).hexdigest()[:12]
+        versions = [list_versions(spark, config.path(dataset)) for dataset in inputs]
+        digests = [files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0] for files in versions]
+        identity = hashlib.sha256(repr((config, digests)).encode()).hexdigest()[:12]
         runs = Folder(spark, config.path("runs")) / f"{job}-{identity}"
         last = max((int(name) for name in runs.names() if name.isdigit()), default=None)
         resumed = last is not None and not (runs / str(last)).is_complete()
         self.number = last if resumed else new_run_number()
         self._folder = runs / str(self.number)
-        self._tables = self._folder / "tables"
+        # Each attempt writes its tables to a folder of its own, and frees only that.
+        self._earlier_tables = [self._folder / name for name in self._folder.names() if name.startswith("tables-")]
+        self._tables = self._folder / f"tables-{new_run_number()}"
+        self._tables.create()
         if resumed:
             log.info("continuing the unfinished run in %s", self._folder.path)
-        else:
-            self._tables.create()
 
     def table(self, name: str, df: DataFrame) -> DataFrame:
         """Store an intermediate table, unless this run already has, and return the stored table."""
-        folder = self._tables / name
-        if folder.is_complete():
-            return self.spark.read.schema(df.schema).parquet(folder.path)
-        return write_parquet(df, folder.path)
+        for tables in self._earlier_tables:
+            if (tables / name).is_complete():
+                return self.spark.read.schema(df.schema).parquet((tables / name).path)
+        return write_parquet(df, (self._tables / name).path)
 
     def steps(self, **actions: Callable[[], object]) -> None:
         """Do those of some independent actions that this run has not done yet, side by side."""
@@ -65,6 +69,8 @@ class Run:
         """Make the next start a new run. The intermediate tables are no longer needed."""
         self._folder.mark_complete()
         self._tables.discard_at_exit()
+        for tables in self._earlier_tables:
+            log.info("%s was left by a stopped attempt, and is no longer needed", tables.path)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -1,15 +1,19 @@
 """From exchange files to hourly series in one job, either afresh or by updating what is stored."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.config import JobConfig
 from meterloom.operators.decode import check_lines, check_records, rejected_lines, valid_readings
-from meterloom.operators.deliveries import report_files, report_meters
-from meterloom.operators.gaps import collapse_timestamps, fill_grids, impute_series, outline_grids
+from meterloom.operators.deliveries import report_files, report_meters, with_unreadable_files
+from meterloom.operators.gaps import collapse_timestamps, fill_timestamps, outline_grids
+from meterloom.operators.lineage import trace_lines
 from meterloom.operators.meters import PerMeter, check_meters, with_grids
 from meterloom.operators.quality import best_row_per_hour, changed_hours, check_corrections
-from meterloom.operators.relational import join_lookup
+from meterloom.operators.redelivery import with_echoes
+from meterloom.operators.relational import as_table, join_lookup
 from meterloom.operators.settle import (
     audit_resolution,
     distinct_entries,
@@ -22,9 +26,10 @@ from meterloom.plans.runs import Run, side_by_side
 from meterloom.plans.stages import split_files
 from meterloom.schemas import SERIES, Dataset
 from meterloom.sources.batches import BatchTable, KeyedTable
-from meterloom.sources.readers import read_exchange_lines, read_readings, read_series
+from meterloom.sources.readers import read_deliveries, read_readings, read_series
 from meterloom.sources.record_store import RECORD_ORDER, RecordStore
 from meterloom.sources.scratch import materialize
+from meterloom.sources.text_files import Lines
 from meterloom.sources.writers import cluster_by_meter, write_table
 
 FAILED_METERS = Dataset("id string, status string, fault string")
@@ -43,40 +48,49 @@ def build_series(spark: SparkSession, config: JobConfig) -> DataFrame:
 
 
 def series_stages(run: Run, config: JobConfig) -> DataFrame:
-    """The stages of ``build_series``, as part of any run. The text is parsed once, for all outputs."""
-    lines = read_exchange_lines(run.spark, config.path("exchange_files"))
-    checked = run.table("checked_lines", check_lines(lines))
-    meters = run.table("checked_meters", check_meters(checked, lenient=config.lenient))
-    per_meter = PerMeter(meters)
-    settled = per_meter.apply(valid_readings(checked), lambda readings: settle(distinct_entries(readings)))
-    settled = run.table("settled", settled)
-
-    def fill(readings: DataFrame) -> DataFrame:
-        return impute_series(readings, config.lenient).sortWithinPartitions("id", "dt")
+    """The stages of ``build_series``, as part of any run.
 
-    def outline(readings: DataFrame) -> DataFrame:
-        return outline_grids(collapse_timestamps(readings, config.lenient))
+    For all outputs together, the text is parsed once and an ordinary meter's rows are shuffled once.
+    """
+    delivered = read_deliveries(run.spark, config.path("exchange_files"))
+    checked = run.table("checked_lines", check_lines(delivered.lines))
+    meters = run.table("checked_meters", check_meters(checked, lenient=config.lenient))
+    settled = PerMeter(meters).split(valid_readings(checked)).map(lambda part: settle(distinct_entries(part)))
+    timestamps = settled.map(lambda part: collapse_timestamps(usable_readings(part), config.lenient))
+    files = with_unreadable_files(report_files(checked), delivered.unreadable_files())
 
     def account_for_meters() -> None:
-        outcomes = run.table("outcomes", with_grids(meters, per_meter.apply(usable_readings(settled), outline)))
+        outcomes = run.table("outcomes", with_grids(meters, timestamps.map(outline_grids).union()))
         write_report(report_meters(outcomes), config, "meters")
         # A meter that fails while decoding never reaches the stage that the audit describes.
         append_imputation_audit(outcomes.where(~F.col("status").isin("bad_line", "no_entries")), config, run.number)
 
-    run.steps(
-        series=lambda: write_table(per_meter.apply(usable_readings(settled), fill), config.path("series"), SERIES),
-        meters=account_for_meters,
-        resolution_audit=lambda: append_resolution_audit(audit_resolution(settled), config, run.number),
-        files=lambda: write_report(report_files(checked), config, "files"),
-        quarantine=lambda: write_report(rejected_lines(checked), config, "quarantine"),
-    )
+    with settled.cached():
+        run.steps(
+            series=lambda: write_table(timestamps.map(fill_timestamps).union(), config.path("series"), SERIES),
+            meters=account_for_meters,
+            resolution_audit=lambda: append_resolution_audit(settled.map(audit_resolution).union(), config, run.number),
+            files=lambda: write_report(files, config, "files"),
+            quarantine=lambda: write_report(rejected_lines(checked), config, "quarantine"),
+        )
     return read_series(run.spark, config.path("series"))
 
 
 def quarantine_lines(spark: SparkSession, config: JobConfig) -> DataFrame:
-    """Write the report ``quarantine`` alone: every exchange line that cannot be decoded, and why."""
-    checked = check_lines(read_exchange_lines(spark, config.path("exchange_files")))
-    return write_report(rejected_lines(checked), config, "quarantine")
+    """Write the report ``quarantine``: every exchange line that cannot be decoded, and why.
+
+    The report ``unreadable_files`` lists the files that were left out.
+    """
+    return write_report(rejected_lines(check_lines(_read_and_report(spark, config).lines)), config, "quarantine")
+
+
+def trace_deliveries(spark: SparkSession, config: JobConfig) -> DataFrame:
+    """Write the report ``line_fates``: whether each delivered line reached the series, or where it was lost.
+
+    The report ``unreadable_files`` lists the files that were left out.
+    """
+    checked = check_lines(_read_and_report(spark, config).lines)
+    return write_report(trace_lines(checked, config.lenient), config, "line_fates")
 
 
 def series_store(spark: SparkSession, config: JobConfig) -> KeyedTable:
@@ -96,6 +110,23 @@ def load_deliveries(spark: SparkSession, config: JobConfig) -> DataFrame:
     return series_store(spark, config).current()
 
 
+def withdraw_files(spark: SparkSession, config: JobConfig, files: DataFrame | Sequence[str]) -> DataFrame:
+    """Take faulty files, and all that repeat their readings, out of the record store and the series.
+
+    ``files`` is a list of names or a table with a ``file_name``; one that the store never held withdraws nothing.
+    No later load brings a withdrawn file back. Meters left without a series are listed in the report
+    ``failed_meters``. Returns the whole series table, with ``rebuilt`` true for the meters that the files touched.
+    """
+    store = RecordStore(spark, config)
+    records = store.ever_held()
+    faulty = as_table(spark, files, "file_name").join(records.select("file_name").distinct(), "file_name", "left_semi")
+    withdrawn = materialize(with_echoes(faulty, valid_readings(check_records(records))), "withdrawn-files")
+    store.withdraw(withdrawn)
+    _catch_up(spark, config)
+    touched = store.meters_in_files(withdrawn).withColumn("rebuilt", F.lit(True))
+    return join_lookup(series_store(spark, config).current(), touched, "left").fillna(False, "rebuilt")
+
+
 def export_series(spark: SparkSession, config: JobConfig) -> DataFrame:
     """Write the series that ``load_deliveries`` maintains to the series table, which the other jobs read."""
     return write_table(cluster_by_meter(series_store(spark, config).current(), "dt"), config.path("series"), SERIES)
@@ -109,7 +140,7 @@ def apply_corrections(spark: SparkSession, config: JobConfig) -> DataFrame:
     """
     table = KeyedTable(spark, config.path("corrected_series"), CORRECTED_SERIES, key=["dt", "id"])
     if table.last_batch() is None:
-        published = best_row_per_hour(read_series(spark, config.path("series"), spread=True))
+        published = best_row_per_hour(read_series(spark, config.path("series")))
         table.upsert(published.withColumns({"action": F.lit("unchanged"), "merge_no": F.lit(0)}), batch=0)
 
     merge_no = table.last_batch() + 1
@@ -124,6 +155,12 @@ def apply_corrections(spark: SparkSession, config: JobConfig) -> DataFrame:
     return table.current().select("id", "dt", "kwh", "imp", action.alias("action"))
 
 
+def _read_and_report(spark: SparkSession, config: JobConfig) -> Lines:
+    delivered = read_deliveries(spark, config.path("exchange_files"))
+    write_report(delivered.unreadable_files(), config, "unreadable_files")
+    return delivered
+
+
 def _catch_up(spark: SparkSession, config: JobConfig) -> None:
     """Rebuild, from all their records, the meters in the loads that the series table does not reflect yet."""
     store, table = RecordStore(spark, config), series_store(spark, config)
@@ -131,19 +168,17 @@ def _catch_up(spark: SparkSession, config: JobConfig) -> None:
     pending = [load for load in loads if reflected is None or load > reflected]
     if not pending:
         return
-    records = store.read(pending)
-    if earlier := loads[: -len(pending)]:
-        concerned = materialize(records.select("id").distinct(), "concerned-meters")
-        records = records.unionByName(join_lookup(store.read(earlier), concerned, "left_semi"))
+    concerned = materialize(store.meters_changed_by(pending), "concerned-meters")
+    records = store.read(pending).unionByName(store.read(loads[: -len(pending)], concerned))
 
     def collapse(readings: DataFrame) -> DataFrame:
         return collapse_timestamps(settle_values(distinct_entries(readings, RECORD_ORDER)), config.lenient)
 
     checked = materialize(check_records(records), "checked-records")
     meters = materialize(check_meters(checked, RECORD_ORDER, config.lenient), "checked-meters")
-    timestamps = materialize(PerMeter(meters).apply(valid_readings(checked), collapse), "timestamps")
-    meters = materialize(with_grids(meters, outline_grids(timestamps)), "meters")
-
-    failed = meters.where(F.col("status") != "processed").withColumn("fault", F.col("first_fault.reason"))
-    BatchTable(spark, report_path(config, "failed_meters"), FAILED_METERS).write(failed, pending[-1])
-    table.upsert(fill_grids(timestamps, meters), pending[-1], replacing=failed)
+    with PerMeter(meters).split(valid_readings(checked)).map(collapse).cached() as timestamps:
+        outcomes = concerned.join(with_grids(meters, timestamps.map(outline_grids).union()), "id", "left")
+        failed = outcomes.fillna("no_records", "status").where(F.col("status") != "processed")
+        failure_log = BatchTable(spark, report_path(config, "failed_meters"), FAILED_METERS)
+        failed = failure_log.write(failed.withColumn("fault", F.col("first_fault.reason")), pending[-1])
+        table.upsert(timestamps.map(fill_timestamps).union(), pending[-1], replacing=failed)

@@ -1,6 +1,7 @@
 """The four metering stages as separate jobs, each leaving per-meter files that people can inspect.
 
-Run in order they give the same series as ``plans.series.build_series``, which skips those files.
+Run in order they give the same series as ``plans.series.build_series``, which skips those files. A stage whose
+output location ends in ``.parquet`` hands on one table instead, which suits millions of meters better.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,39 +13,65 @@ from meterloom.operators.candidates import (
     number_candidates,
     number_crowded_candidates,
     settle_candidate_lines,
+    settle_candidates,
 )
 from meterloom.operators.decode import check_records, split_records, valid_readings
-from meterloom.operators.deliveries import log_files
-from meterloom.operators.gaps import collapse_timestamps, fill_grids, outline_grids
-from meterloom.operators.meters import PerMeter, check_meters
+from meterloom.operators.deliveries import log_files, with_unreadable_files
+from meterloom.operators.gaps import collapse_timestamps, fill_timestamps, outline_grids
+from meterloom.operators.meters import MeterParts, PerMeter, check_meters
+from meterloom.operators.relational import MAX_LISTED_VALUES, roughly_among
 from meterloom.operators.settle import UNSETTLED_RULES, audit_resolution, distinct_entries, usable_readings
-from meterloom.plans.reports import append_imputation_audit, append_resolution_audit, write_report
+from meterloom.plans.reports import append_imputation_audit, append_resolution_audit, report_path, write_report
 from meterloom.plans.runs import new_run_number, side_by_side
-from meterloom.schemas import SERIES
-from meterloom.sources.readers import read_exchange_lines, read_meter_lines, read_readings
+from meterloom.schemas import CANDIDATES, READINGS, SERIES, Dataset
+from meterloom.sources.batches import BatchTable
+from meterloom.sources.readers import (
+    holds,
+    is_parquet,
+    list_versions,
+    read_deliveries,
+    read_meter_lines,
+    read_readings,
+    read_table,
+)
 from meterloom.sources.record_store import RECORD_ORDER, RecordStore
 from meterloom.sources.scratch import materialize
+from meterloom.sources.text_files import file_name_of
 from meterloom.sources.writers import (
+    cluster_by_meter,
+    spread_in_order,
     write_candidate_files,
     write_reading_files,
     write_record_files,
     write_series_files,
+    write_table,
 )
 
+FILE_LOG = Dataset("file_name string, status string, n_lines bigint, reason string")
+
 
-def split_files(spark: SparkSession, config: JobConfig) -> DataFrame:
-    """Add the lines of accepted exchange files to the record store, and return all its loaded records.
+def split_files(spark: SparkSession, config: JobConfig, files_per_load: int = MAX_LISTED_VALUES) -> DataFrame:
+    """Add the lines of new and changed exchange files to the record store, and return all its loaded records.
 
-    The report ``file_log`` lists every file as processed, failed or ignored.
+    A file with the name, length and modification time of a loaded one is not opened. The report ``file_log`` grows
+    by each other file, as processed, failed or ignored. One that cannot be read is tried again next time.
     """
-    lines = read_exchange_lines(spark, config.path("exchange_files"), spread=False)
-    store = RecordStore(spark, config)
-    side_by_side(
-        spark,
-        lambda: store.append(split_records(lines)),
-        lambda: write_report(log_files(lines), config, "file_log"),
-    )
-    return store.table.rows()
+    path, store = config.path("exchange_files"), RecordStore(spark, config)
+    file_log = BatchTable(spark, report_path(config, "file_log"), FILE_LOG)
+
+    def load(versions: DataFrame) -> None:
+        is_waiting, number = roughly_among(versions.select("source")), store.next_load()
+        delivered = read_deliveries(spark, path, lambda file_path: is_waiting(file_name_of(file_path)))
+        unreadable = delivered.unreadable_files()
+        store.append(split_records(delivered.lines))
+        file_log.write(with_unreadable_files(log_files(delivered.lines), unreadable), number)
+        store.sources.write(versions.join(unreadable, F.col("source") == F.col("file_name"), "left_anti"), number)
+
+    waiting = materialize(list_versions(spark, path).subtract(store.sources.rows()), "waiting-files")
+    while last := waiting.orderBy("source").limit(files_per_load).agg(F.max("source")).first()[0]:
+        load(waiting.where(F.col("source") <= last))
+        waiting = waiting.where(F.col("source") > last)
+    return store.loaded_records()
 
 
 def export_records(spark: SparkSession, config: JobConfig) -> DataFrame:
@@ -61,15 +88,13 @@ def build_candidates(spark: SparkSession, config: JobConfig) -> DataFrame:
     """
     checked = materialize(check_records(RecordStore(spark, config).read()), "checked-records")
     meters = write_report(check_meters(checked, RECORD_ORDER, config.lenient), config, "meter_log")
-    per_meter = PerMeter(meters)
-    candidates = per_meter.apply(
-        valid_readings(checked),
-        lambda readings: number_candidates(distinct_entries(readings, RECORD_ORDER)),
-        for_flooded=lambda readings: number_crowded_candidates(distinct_entries(readings, RECORD_ORDER)),
-    )
-    candidates = materialize(candidates, "candidates")
-    write_candidate_files(per_meter.apply(candidates, format_candidate_lines), config.path("candidates"))
-    return candidates
+    entries = PerMeter(meters).split(valid_readings(checked)).map(lambda part: distinct_entries(part, RECORD_ORDER))
+    candidates, path = entries.map(number_candidates, number_crowded_candidates), config.path("candidates")
+    if is_parquet(path):
+        return write_table(candidates.union().sortWithinPartitions("id", "dt"), path, CANDIDATES)
+    with candidates.cached() as candidates:
+        write_candidate_files(_for_export(candidates.map(format_candidate_lines), "dt", "fl"), path, in_place=True)
+        return materialize(candidates.union(), "candidates")
 
 
 def resolve_candidates(spark: SparkSession, config: JobConfig) -> DataFrame:
@@ -77,13 +102,19 @@ def resolve_candidates(spark: SparkSession, config: JobConfig) -> DataFrame:
 
     The report ``unsettled_lines`` lists the lines that are malformed or could not be settled.
     """
-    lines = read_meter_lines(spark, config.path("candidates"))
-    settled = materialize(settle_candidate_lines(lines), "settled-lines")
+    settled, path = materialize(_settle_stored_candidates(spark, config), "settled-lines"), config.path("readings")
     readings = usable_readings(settled).drop("n")
-    unsettled = settled.where(F.col("rule").isin(*UNSETTLED_RULES)).select("id", "line_no", "rule")
+    unsettled = settled.where(F.col("rule").isin(*UNSETTLED_RULES)).select("id", "line_no", "dt", "fl", "rule")
+
+    def write_readings() -> None:
+        if is_parquet(path):
+            write_table(cluster_by_meter(readings, "dt"), path, READINGS)
+        else:
+            write_reading_files(readings, path)
+
     side_by_side(
         spark,
-        lambda: write_reading_files(readings, config.path("readings")),
+        write_readings,
         lambda: write_report(unsettled, config, "unsettled_lines"),
         lambda: append_resolution_audit(audit_resolution(settled), config, new_run_number()),
     )
@@ -95,26 +126,44 @@ def impute_readings(spark: SparkSession, config: JobConfig) -> DataFrame:
 
     The report ``unfilled_meters`` lists the meters that get no series, and why.
     """
-    timestamps = collapse_timestamps(read_readings(spark, config.path("readings")), config.lenient)
-    grids = materialize(outline_grids(timestamps), "grids")
-    series = materialize(fill_grids(timestamps, grids).select(*SERIES.columns), "series")
-    failed = grids.where(F.col("status") != "processed").select("id", "status")
-    side_by_side(
-        spark,
-        lambda: write_series_files(series, config.path("series_files")),
-        lambda: write_report(failed, config, "unfilled_meters"),
-        lambda: append_imputation_audit(grids, config, new_run_number()),
-    )
-    return series
+    readings, path = read_readings(spark, config.path("readings")), config.path("series_files")
+    timestamps = PerMeter.of_all(readings).split(readings).map(lambda part: collapse_timestamps(part, config.lenient))
+
+    def write_series() -> DataFrame:
+        if is_parquet(path):
+            return write_table(timestamps.map(fill_timestamps).union(), path, SERIES)
+        with timestamps.map(fill_timestamps).cached() as series:
+            write_series_files(_for_export(series, "dt"), path, in_place=True)
+            return materialize(series.union(), "series")
+
+    def account_for_meters() -> None:
+        grids = materialize(timestamps.map(outline_grids).union(), "grids")
+        write_report(grids.where(F.col("status") != "processed").select("id", "status"), config, "unfilled_meters")
+        append_imputation_audit(grids, config, new_run_number())
+
+    with timestamps.cached():
+        return side_by_side(spark, write_series, account_for_meters)[0]
 
 
 def audit_candidates(spark: SparkSession, config: JobConfig) -> DataFrame:
     """Append the resolution audit without writing any readings. Returns this run's rows."""
-    settled = settle_candidate_lines(read_meter_lines(spark, config.path("candidates")))
-    return append_resolution_audit(audit_resolution(settled), config, new_run_number())
+    return append_resolution_audit(audit_resolution(_settle_stored_candidates(spark, config)), config, new_run_number())
 
 
 def audit_readings(spark: SparkSession, config: JobConfig) -> DataFrame:
     """Append the imputation audit without building any series. Returns this run's rows."""
     timestamps = collapse_timestamps(read_readings(spark, config.path("readings")), config.lenient)
     return append_imputation_audit(outline_grids(timestamps), config, new_run_number())
+
+
+def _settle_stored_candidates(spark: SparkSession, config: JobConfig) -> DataFrame:
+    path = config.path("candidates")
+    if not holds(spark, path, CANDIDATES):
+        return settle_candidate_lines(read_meter_lines(spark, path))
+    candidates = read_table(spark, path, CANDIDATES)
+    return PerMeter.of_all(candidates).apply(candidates, settle_candidates)
+
+
+def _for_export(parts: MeterParts, *order: str) -> DataFrame:
+    """Ordinary meters are written from where they are. Only flooded ones are shuffled, to be cut in order."""
+    return parts.map(lambda ordinary: ordinary, lambda flooded: spread_in_order(flooded, *order)).union()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.operators import deliveries, redelivery, settle, sketches
 from meterloom.operators.decode import split_records
+from meterloom.operators.meters import decode_per_meter
 from meterloom.queries.tables import Tables
 
 
@@ -34,7 +35,7 @@ def delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def restated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the settled readings that later deliveries changed, with the value before and after."""
-    return settle.find_restatements(Tables(spark, tables_dir).decoded_lines())
+    return decode_per_meter(Tables(spark, tables_dir).exchange_lines(), settle.find_restatements)
 
 
 def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from meterloom.queries.metering_sql import (
     ACCEPTED_LINES,
     CHECKED_LINES,
+    EXCHANGE_SERIES,
     FATAL,
     QUARANTINED_LINES,
     RECORDS,
@@ -87,3 +88,35 @@ WITH RECURSIVE sharers AS (
 links AS (SELECT DISTINCT a, b FROM sharers, unnest(files) AS one(a), unnest(files) AS other(b)),
 reach AS (SELECT a, b FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a)
 SELECT a AS file_name, min(b) AS family, count(*) AS n_files FROM reach GROUP BY a"""
+
+LINE_FATES = f"""
+WITH series AS MATERIALIZED ({EXCHANGE_SERIES}),
+readings AS (SELECT *, count(DISTINCT kwh) OVER (PARTITION BY id, dt) AS n_values FROM ({SETTLED_READINGS})),
+valid AS (
+    SELECT file_name, line_no, id, dt, fl, file_type,
+           row_number() OVER (PARTITION BY id, dt, fl, file_type, energy_in, energy_out, dcm
+                              ORDER BY file_name, line_no) AS copy_no,
+           row_number() OVER (PARTITION BY id, dt, fl, file_type ORDER BY dcm NULLS LAST, file_name, line_no) AS rank
+    FROM ({VALID_LINES}))
+SELECT file_name, line_no, id, dt,
+       CASE WHEN file_name NOT IN (SELECT file_name FROM ({ACCEPTED_LINES})) THEN 'ignored'
+            WHEN id IS NULL THEN 'invalid'
+            WHEN id NOT IN (SELECT id FROM series) THEN 'meter_failed'
+            WHEN copy_no > 1 THEN 'repeat'
+            WHEN readings.kwh IS NULL THEN 'no_value'
+            WHEN rule NOT IN ('unique', 'equal_in') AND upper(rule[:3]) <> file_type
+                OR file_type IN ('F5D', 'P1D') AND rank > 1 THEN 'outranked'
+            WHEN n_values > 1 THEN 'conflict'
+            WHEN imp IS NULL THEN 'off_grid' ELSE 'used' END AS fate
+FROM exchange_lines LEFT JOIN valid USING (file_name, line_no) LEFT JOIN readings USING (id, dt, fl)
+LEFT JOIN series USING (id, dt)"""
+
+SERIES_AFTER_WITHDRAWAL = f"""
+WITH faulty AS MATERIALIZED (SELECT file_name FROM ({QUARANTINED_LINES}) WHERE {FATAL}),
+families AS MATERIALIZED ({REDELIVERY_FAMILIES}),
+withdrawn AS MATERIALIZED (
+    FROM faulty UNION SELECT file_name FROM families
+    WHERE family IN (SELECT family FROM families JOIN faulty USING (file_name))),
+touched AS MATERIALIZED (SELECT id FROM ({RECORDS}) WHERE original_file IN (FROM withdrawn)),
+remaining AS MATERIALIZED (FROM exchange_lines ANTI JOIN withdrawn USING (file_name))
+SELECT *, id IN (FROM touched) AS rebuilt FROM ({EXCHANGE_SERIES.replace("exchange_lines", "remaining")})"""

@@ -1,9 +1,13 @@
 """From exchange files to hourly series: the stages, the whole job, and their audits."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.operators import gaps, settle
+from meterloom.operators.decode import FATAL_REASONS
+from meterloom.operators.meters import decode_per_meter
 from meterloom.plans import series, stages
 from meterloom.queries.tables import Tables
 from meterloom.schemas import SETTLED
@@ -67,8 +71,8 @@ def quarantine_exchange_lines(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def resolve_exchange_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Settle all rival readings straight from the exchange files, showing the deciding rule."""
-    entries = settle.distinct_entries(Tables(spark, tables_dir).decoded_lines())
-    return settle.settle(entries).select(*SETTLED.columns)
+    lines = Tables(spark, tables_dir).exchange_lines()
+    return decode_per_meter(lines, lambda readings: settle.settle(settle.distinct_entries(readings)))[SETTLED.columns]
 
 
 def monthly_import_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,3 +95,17 @@ def rebuild_series_after_deliveries(spark: SparkSession, tables_dir: str) -> Dat
     """Add the exchange files to the existing records, and bring the affected meters' series up to date."""
     config = Tables(spark, tables_dir).job({"record_files": "meter_records", "exchange_files": "exchange_lines"})
     return series.load_deliveries(spark, config)
+
+
+def trace_exchange_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account for every delivered line: whether its value reached the hourly series, or where it was lost."""
+    return series.trace_deliveries(spark, Tables(spark, tables_dir).job({"exchange_files": "exchange_lines"}))
+
+
+def withdraw_exchange_files(spark: SparkSession, tables_dir: str, files: Sequence[str] | None = None) -> DataFrame:
+    """Load all files, then withdraw some with their echoes: by default those with a bad flag, time or number."""
+    tables = Tables(spark, tables_dir)
+    config = tables.job({"exchange_files": "exchange_lines"})
+    series.load_deliveries(spark, config)
+    faulty = tables.checked_lines().where(F.col("reason").isin(*FATAL_REASONS)) if files is None else files
+    return series.withdraw_files(spark, config, faulty)

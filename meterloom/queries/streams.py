@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom import schemas
+from meterloom.config import JobConfig
 from meterloom.queries.tables import Tables
+from meterloom.sources.record_store import RecordStore
 from meterloom.sources.scratch import materialize, scratch_folder
 from meterloom.streaming import exchange, readings
 from meterloom.streaming.feed import replay
@@ -11,7 +13,8 @@ from meterloom.streaming.feed import replay
 
 def stream_split_exchange_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the record store up to date as exchange files arrive."""
-    return exchange.maintain_records(_lines(spark, tables_dir), scratch_folder(spark, "stream"))
+    folder = scratch_folder(spark, "stream")
+    return exchange.maintain_records(_lines(spark, tables_dir), RecordStore(spark, JobConfig(folder)), folder)
 
 
 def stream_distinct_entries(spark: SparkSession, tables_dir: str) -> DataFrame:

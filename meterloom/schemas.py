@@ -25,11 +25,6 @@ class Dataset:
     def csv_header(self) -> dict[str, str]:
         return self.csv_names or {column: column for column in self.columns}
 
-    @property
-    def has_free_text(self) -> bool:
-        """Whether a value may hold a line break, which keeps a CSV file from being read in splits."""
-        return any(kind == "string" for column, kind in self.types.items() if column != "id")
-
 
 _TERMS = "start_date date, end_date date, cnae string, postal_code string, p1_kw double, tarriff string"
 
@@ -48,6 +43,10 @@ RECORDS = Dataset("id string, original_file string, line_no bigint, file_type st
 ENTRIES = Dataset(
     "id string, dt timestamp_ntz, fl int, file_type string, energy_in double, energy_out double, dcm double"
 )
+CANDIDATES = Dataset(
+    "id string, dt timestamp_ntz, fl int, n int, entry_no int,"
+    " file_type string, energy_in double, energy_out double, dcm double"
+)
 SETTLED = Dataset("id string, dt timestamp_ntz, fl int, n int, kwh double, rule string")
 READINGS = Dataset("id string, dt timestamp_ntz, fl int, kwh double")
 SERIES = Dataset(

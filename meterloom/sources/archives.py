@@ -8,13 +8,12 @@ No member name is ever used as a path and no link is followed, so a hostile arch
 import tarfile
 from collections.abc import Iterator
 from itertools import islice
-from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from meterloom.sources.task_files import open_file
+from meterloom.sources.task_files import cut_at_line_ends, open_file
 
 UNREADABLE_MEMBER_NO = 0
 
@@ -88,7 +87,7 @@ def _contents(archive: dict, with_text: bool, block_bytes: int) -> Iterator[dict
             place = {"archive_name": archive["archive_name"], "member_no": number}
             yield place | _describe(member)
             if with_text and member.isreg() and member.name.rstrip("/").endswith(".csv"):
-                for block in _cut_at_line_ends(tar.extractfile(member), block_bytes):
+                for block in cut_at_line_ends(tar.extractfile(member), block_bytes):
                     yield place | block
     except tarfile.TarError:
         yield {"archive_name": archive["archive_name"], "member_no": UNREADABLE_MEMBER_NO}
@@ -119,10 +118,3 @@ def _describe(member: tarfile.TarInfo) -> dict:
         # The root folder's name arrives empty, because tarfile takes its only slash for a trailing one.
         "is_absolute": member.name.startswith("/") or (member.isdir() and not member.name),
     }
-
-
-def _cut_at_line_ends(content: IO[bytes], block_bytes: int) -> Iterator[dict]:
-    line_no = 1
-    while block := content.read(block_bytes) + content.readline():
-        yield {"first_line_no": line_no, "text": block.decode("utf-8", errors="replace")}
-        line_no += block.count(b"\n")

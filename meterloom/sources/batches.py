@@ -5,20 +5,24 @@ complete. Writing a number again replaces that batch, so a job that stopped anyw
 A change costs as much as its own rows; earlier files are never rewritten.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.operators.relational import broadcast_if_few
+from meterloom.operators.relational import broadcast_if_few, join_lookup
 from meterloom.schemas import Dataset
 from meterloom.sources.folder import Folder
 from meterloom.sources.writers import write_parquet
 
 _PREFIX = "batch="
+# Stored tables depend on this number.
+_METER_BUCKETS = 32
 
 
 class BatchTable:
     """A table that only grows."""
 
+    _FOLDER_COLUMNS = "batch bigint"
+
     def __init__(self, spark: SparkSession, path: str, dataset: Dataset):
         self.folder = Folder(spark, path)
         self.dataset = dataset
@@ -34,12 +38,11 @@ class BatchTable:
 
     def write(self, df: DataFrame, batch: int) -> DataFrame:
         """Store one batch and return its stored rows."""
-        typed = df.select(*[F.col(name).cast(kind) for name, kind in self.dataset.types.items()])
-        return write_parquet(typed, self._path(batch))
+        return write_parquet(self._typed(df), self._path(batch))
 
     def read(self, batches: list[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their ``batch`` number."""
-        spark, schema = self.folder.spark, Dataset(f"{self.dataset.ddl}, batch bigint")
+        spark, schema = self.folder.spark, Dataset(f"{self.dataset.ddl}, {self._FOLDER_COLUMNS}")
         paths = [self._path(batch) for batch in (self.batches() if batches is None else batches)]
         if not paths:
             nothing = [F.lit(None).cast(kind).alias(name) for name, kind in schema.types.items()]
@@ -48,12 +51,36 @@ class BatchTable:
 
     def rows(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before the given batch."""
-        return self.read(self.batches(before)).drop("batch")
+        return self.read(self.batches(before)).select(*self.dataset.columns)
+
+    def _typed(self, df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(name).cast(kind) for name, kind in self.dataset.types.items()])
 
     def _path(self, batch: int) -> str:
         return f"{self.folder.path}/{_PREFIX}{batch}"
 
 
+class MeterHistory(BatchTable):
+    """A growing table in folders by a hash of ``id``, so that some meters can be read without the others."""
+
+    _FOLDER_COLUMNS = "batch bigint, bucket int"
+
+    def write(self, df: DataFrame, batch: int) -> DataFrame:
+        """Store one batch and return its stored rows. Adaptive execution cuts a large bucket into several files."""
+        rows = self._typed(df).withColumn("bucket", bucket_of(F.col("id")))
+        in_order = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.dataset.columns)
+        return write_parquet(in_order, self._path(batch), folders_by="bucket").drop("bucket")
+
+    def of_meters(self, meters: DataFrame, batches: list[int]) -> DataFrame:
+        """What ``read`` gives for the ids in ``meters``, from their buckets alone."""
+        buckets = [row[0] for row in meters.select(bucket_of(F.col("id"))).distinct().collect()]
+        return join_lookup(self.read(batches).where(F.col("bucket").isin(buckets)), meters, "left_semi")
+
+
+def bucket_of(meter_id: Column) -> Column:
+    return F.pmod(F.xxhash64(meter_id), F.lit(_METER_BUCKETS)).cast("int")
+
+
 class KeyedTable:
     """A table in which a batch replaces all earlier rows of the keys that it names.
 

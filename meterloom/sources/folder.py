@@ -42,15 +42,10 @@ class Folder:
         markers = self._fs.globStatus(self._location.suffix(f"/*/{_COMPLETE}")) or []
         return sorted(marker.getPath().getParent().getName() for marker in markers)
 
-    def empty_files(self) -> list[tuple[str, int]]:
-        """The name and the modification time, in milliseconds, of each visible file of zero bytes."""
-        empty = [entry for entry in self._fs.listStatus(self._location) if not entry.getLen() and entry.isFile()]
-        files = [(entry.getPath().getName(), entry.getModificationTime()) for entry in empty]
-        return [(name, modified) for name, modified in files if not name.startswith((".", "_"))]
-
-    def size(self) -> int:
-        """The bytes in all files at or below the path."""
-        return self._fs.getContentSummary(self._location).getLength()
+    def matching(self, pattern: str) -> list[str]:
+        """The URIs of what matches a glob pattern inside the folder. It is meant for rare names."""
+        entries = self._fs.globStatus(self._location.suffix(f"/{pattern}")) or []
+        return [entry.getPath().toUri().toString() for entry in entries]
 
     def is_complete(self) -> bool:
         return self._holds(_COMPLETE)

@@ -12,10 +12,12 @@ from meterloom import schemas
 from meterloom.functions.clock import standard_time_at
 from meterloom.functions.energy import nan_to_null
 from meterloom.functions.text import is_bad_number, parse_iso_time, parse_slash_time
+from meterloom.operators.relational import join_lookup, roughly_among
 from meterloom.schemas import Dataset
 from meterloom.sources.folder import Folder
-from meterloom.sources.parquet import read_parquet
-from meterloom.sources.text_files import file_name_of, lines_of_blocks, meter_of, read_delivered_lines, read_lines
+from meterloom.sources.meter_files import list_loose_files, meter_of, read_meter_files, short_name
+from meterloom.sources.task_files import list_empty_files, list_files
+from meterloom.sources.text_files import FileChoice, Lines, all_files, file_name_of, lines_of_blocks, read_lines
 
 # RFC 4180 quoting with nothing trimmed, so that text comes back exactly as it was written.
 CSV_OPTIONS = {
@@ -32,19 +34,23 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_table(spark: SparkSession, path: str, dataset: Dataset, spread: bool = False) -> DataFrame:
-    """Read a Parquet table, or CSV files with a header and the columns in the dataset's order.
+def read_parquet(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+    return spark.read.schema(dataset.ddl).parquet(path)
 
-    NaN becomes null. Ask for ``spread`` when costly work per row follows; see ``read_parquet``.
-    """
+
+def holds(spark: SparkSession, path: str, dataset: Dataset) -> bool:
+    """Whether a location that may take several forms is a Parquet table of this dataset."""
+    return is_parquet(path) and set(dataset.columns) <= set(spark.read.parquet(path).columns)
+
+
+def read_table(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+    """Read a Parquet table, or CSV files with a header and the columns in the dataset's order. NaN becomes null."""
     _refuse_half_written(spark, path)
     if is_parquet(path):
-        return without_nan(read_parquet(spark, path, dataset.ddl, spread))
+        return without_nan(read_parquet(spark, path, dataset))
     as_text = ", ".join(f"{column} string" for column in dataset.csv_header)
-    # Each file that Spark wrote is one task's share already, and so is best read whole.
-    whole_files = Folder(spark, path).is_complete() or (dataset.has_free_text and _must_read_whole(spark, path))
     # An empty field is null whatever the marker. With the default marker, quoted empty text would be too.
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=whole_files, nullValue="\0")
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=_must_read_whole(spark, path), nullValue="\0")
     rows = reader.csv(path, schema=as_text)
     return without_nan(rows.select(*[F.col(name).try_cast(kind) for name, kind in dataset.types.items()]))
 
@@ -53,32 +59,47 @@ def without_nan(df: DataFrame) -> DataFrame:
     return df.withColumns({name: nan_to_null(F.col(name)) for name, kind in df.dtypes if kind == "double"})
 
 
-def read_exchange_lines(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
-    """The lines of all delivered files, accepted or not.
+def read_deliveries(spark: SparkSession, path: str, files: FileChoice = all_files) -> Lines:
+    """The lines of all delivered files, accepted or not, or of those stored in the chosen ``files``.
 
-    A text file of zero bytes, which Spark would pass over, counts as a single empty line, so that it is
-    reported as failed.
+    A text file arrived when it was last modified. One of zero bytes counts as a single empty line, so that it is
+    reported as failed, and one that cannot be read is left out whole and named.
     """
     if is_parquet(path):
-        return read_parquet(spark, path, schemas.EXCHANGE_LINES.ddl, spread)
-    lines = read_delivered_lines(lambda: spark.read, path)
-    if empty_files := Folder(spark, path).empty_files():
-        empty = spark.createDataFrame(empty_files, "file_name string, modified_ms bigint")
-        received_at = standard_time_at(F.timestamp_millis("modified_ms"))
-        return lines.union(empty.select("file_name", F.lit(1), received_at, F.lit("")))
-    return lines
+        table = read_parquet(spark, path, schemas.EXCHANGE_LINES)
+        return Lines(table.where(files(F.col("_metadata.file_path"))), {})
+    lines, unreadable = read_lines(spark, path, files, skip_unreadable=True)
+    empty = list_empty_files(spark, path).where(files(F.col("location")))
+    empty = empty.select(F.col("location").alias("file_path"), F.lit(1).alias("line_no"), F.lit("").alias("line_text"))
+    return Lines(as_exchange_lines(lines.unionByName(empty, allowMissingColumns=True)), unreadable)
+
+
+def read_exchange_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of ``read_deliveries``. Unreadable files are only logged as warnings."""
+    return read_deliveries(spark, path).lines
 
 
-def read_meter_lines(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
-    """The lines of per-meter record or candidate files, stored as ``<id>.csv`` or ``id=<id>/part-*``."""
+def as_exchange_lines(lines: DataFrame) -> DataFrame:
+    file_name, received_at = file_name_of(F.col("file_path")), standard_time_at(F.col("modified_at"))
+    return lines.select(file_name.alias("file_name"), "line_no", received_at.alias("received_at"), "line_text")
+
+
+def list_versions(spark: SparkSession, path: str) -> DataFrame:
+    """The ``source`` name, ``n_bytes`` and ``modified_at`` of each file of an input, none of which is opened."""
+    empty = list_empty_files(spark, path).withColumn("n_bytes", F.lit(0))
+    files = list_files(spark, path).unionByName(empty, allowMissingColumns=True)
+    modified_at = F.coalesce(F.unix_millis("modified_at"), F.lit(0)).alias("modified_at")
+    return files.select(file_name_of(F.col("location")).alias("source"), "n_bytes", modified_at)
+
+
+def read_meter_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of per-meter record or candidate files."""
     _refuse_half_written(spark, path)
     if is_parquet(path):
-        return read_parquet(spark, path, schemas.METER_LINES.ddl, spread)
-    file_path = F.col("file_path")
-    part_no = F.regexp_extract(file_path, r"/part-([0-9]+)[^/]*\z", 1).try_cast("bigint")
+        return read_parquet(spark, path, schemas.METER_LINES)
+    part_no = F.regexp_extract("file_path", r"/id=[^/]+/part-([0-9]+)[^/]*\z", 1).try_cast("bigint")
     line_no = F.coalesce(part_no, F.lit(0)) * _LINES_PER_PART_FILE + F.col("line_no")
-    lines = read_lines(spark.read, path, recursiveFileLookup="true", pathGlobFilter="{*.csv,part-*}")
-    return lines.select(meter_of(file_path).alias("id"), line_no.alias("line_no"), "line_text")
+    return read_meter_files(spark, path).lines.select("id", line_no.alias("line_no"), "line_text")
 
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
@@ -89,37 +110,52 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
     if is_parquet(path):
         return read_table(spark, path, schemas.READINGS)
     _refuse_half_written(spark, path)
-    reader = spark.read.options(**CSV_OPTIONS, recursiveFileLookup="true", pathGlobFilter="*.csv")
+    lines = read_meter_files(spark, path).lines.where((F.col("line_no") > 1) & (F.trim("line_text") != ""))
+    fields = F.from_csv("line_text", "dt string, fl int, kWh string", CSV_OPTIONS)
     dt, kwh = F.col("dt"), F.col("kWh").try_cast("double")
-    return reader.csv(path, schema="dt string, fl int, kWh string").select(
-        meter_of(F.col("_metadata.file_path")).alias("id"),
+    return lines.select("id", F.inline(F.array(fields))).select(
+        "id",
         F.when(~is_bad_number(F.col("kWh"), kwh), F.coalesce(parse_slash_time(dt), parse_iso_time(dt))).alias("dt"),
         "fl",
         nan_to_null(kwh).alias("kwh"),
     )
 
 
-def read_series(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
+def read_series(spark: SparkSession, path: str) -> DataFrame:
     """The hourly series of many meters, merged into one table."""
-    return read_table(spark, path, schemas.SERIES, spread)
+    return read_table(spark, path, schemas.SERIES)
 
 
-def read_series_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``id``, ``line_no`` and ``line_text`` of all visible ``.csv`` files of hourly series."""
-    _refuse_half_written(spark, path)
+def read_series_lines(spark: SparkSession, path: str, meters: DataFrame | None = None) -> DataFrame:
+    """``file_name``, ``id``, ``line_no`` and ``line_text`` of the ``.csv`` files of hourly series.
+
+    With ``meters``, a table with an ``id`` column, no other meter's file is opened.
+    """
+    if meters is None:
+        return _read_series_files(spark, path, all_files).lines
+    is_listed = roughly_among(meters.select(F.explode(F.array("id", short_name(F.col("id")))).alias("id")))
+    lines = _read_series_files(spark, path, lambda file_path: is_listed(meter_of(file_path))).lines
+    return join_lookup(lines, meters.select("id"), "left_semi")
+
+
+def read_named_series_files(spark: SparkSession, path: str, names: DataFrame) -> Lines:
+    """The lines of the series files that have a ``file_name`` in ``names``, without those that cannot be read."""
+    is_named = roughly_among(names)
+    lines, unreadable = _read_series_files(spark, path, lambda file_path: is_named(file_name_of(file_path)), True)
+    return Lines(join_lookup(lines, names, "left_semi", on="file_name"), unreadable)
+
+
+def list_series_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of every file of hourly series, also if it is empty."""
     if is_parquet(path):
-        return _lines_of_landed_files(read_parquet(spark, path, schemas.SERIES_FILES.ddl, spread=True))
-    file_path = F.col("file_path")
-    lines = read_lines(spark.read, path, recursiveFileLookup="true", pathGlobFilter="*.csv")
-    return lines.select(
-        file_name_of(file_path).alias("file_name"), meter_of(file_path).alias("id"), "line_no", "line_text"
-    )
+        return read_parquet(spark, path, schemas.SERIES_FILES).select("file_name")
+    return list_loose_files(spark, path)
 
 
 def read_metadata(spark: SparkSession, path: str) -> DataFrame:
     """Raw contract metadata, all as text. CSV columns are chosen by header name, in any order."""
     if is_parquet(path):
-        return read_parquet(spark, path, schemas.METADATA.ddl)
+        return read_parquet(spark, path, schemas.METADATA)
     reader = spark.read.options(**CSV_OPTIONS, multiLine=_must_read_whole(spark, path))
     return reader.csv(path).select(*schemas.METADATA.columns)
 
@@ -127,7 +163,7 @@ def read_metadata(spark: SparkSession, path: str) -> DataFrame:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per ``.tar.zst`` archive, with its ``payload`` or, for files of any size, their ``location``."""
     if is_parquet(path):
-        return read_parquet(spark, path, schemas.SERIES_ARCHIVES.ddl, spread=True)
+        return read_parquet(spark, path, schemas.SERIES_ARCHIVES)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.tar.zst").load(path)
     return files.select(
         F.substring_index("path", "/", -1).alias("archive_name"), F.col("_metadata.file_path").alias("location")
@@ -136,8 +172,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 def _must_read_whole(spark: SparkSession, path: str) -> bool:
     """Whether CSV files cannot be read in splits, because a quoted value runs on over a line break."""
-    quotes = F.regexp_count("value", F.lit('"'))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(F.col("value").contains('"') & (quotes % 2 == 1)).count() > 0
 
 
 def _refuse_half_written(spark: SparkSession, path: str) -> None:
@@ -145,9 +181,20 @@ def _refuse_half_written(spark: SparkSession, path: str) -> None:
         raise OSError(f"{path} is half-written; rerun the job that writes it, or wait until it has finished")
 
 
+def _read_series_files(spark: SparkSession, path: str, files: FileChoice, skip_unreadable: bool = False) -> Lines:
+    _refuse_half_written(spark, path)
+    if holds(spark, path, schemas.SERIES):
+        raise ValueError(f"{path} is a series table already, not a table of files")
+    if is_parquet(path):
+        return Lines(_lines_of_landed_files(read_parquet(spark, path, schemas.SERIES_FILES)), {})
+    lines, unreadable = read_meter_files(spark, path, files, skip_unreadable)
+    file_name = file_name_of(F.col("file_path")).alias("file_name")
+    return Lines(lines.select(file_name, "id", "line_no", "line_text"), unreadable)
+
+
 def _lines_of_landed_files(files: DataFrame) -> DataFrame:
     name = F.col("file_name")
-    chosen = files.where(name.endswith(".csv") & ~name.startswith(".")).select(
+    chosen = files.where(name.endswith(".csv") & ~name.startswith(".") & (F.col("csv_text") != "")).select(
         "file_name",
         F.substring_index(name, ".", 1).alias("id"),
         F.lit(1).cast("bigint").alias("first_line_no"),

@@ -1,80 +1,127 @@
 """The store of every record that was ever delivered, from which any meter's series can be rebuilt."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.config import JobConfig
 from meterloom.operators.relational import join_lookup
-from meterloom.schemas import RECORDS
-from meterloom.sources.batches import BatchTable
+from meterloom.schemas import RECORDS, Dataset
+from meterloom.sources.batches import BatchTable, MeterHistory, bucket_of
 from meterloom.sources.folder import Folder
 from meterloom.sources.readers import read_meter_lines
 from meterloom.sources.scratch import materialize
-from meterloom.sources.writers import cluster_by_meter
 
 # The order of arrival of stored records, which settles ties between equally good entries.
 RECORD_ORDER = ("batch", "original_file", "line_no")
 
 _RECORD_FILES_LOAD = 0
+_SOURCES = Dataset("source string, n_bytes bigint, modified_at bigint")
 
 
 class RecordStore:
-    """Records in numbered loads. Per-meter record files from before the store count as load 0, in place."""
+    """Records in numbered loads, each of which adds records or withdraws files. One job may write at a time.
+
+    Per-meter record files from before the store count as load 0, in place. A manifest says which loads hold each
+    delivered file, and ``sources`` which versions of the input's files have been read, so that a load costs as much
+    as was delivered, however large the store is.
+    """
 
     def __init__(self, spark: SparkSession, config: JobConfig):
-        self.table = BatchTable(spark, config.path("record_store"), RECORDS)
+        path = config.path("record_store")
+        self.table = MeterHistory(spark, path, RECORDS)
+        self.sources = BatchTable(spark, f"{path}/_manifest/sources", _SOURCES)
+        self._files = BatchTable(spark, f"{path}/_manifest/files", Dataset("original_file string"))
+        self._withdrawn = BatchTable(spark, f"{path}/_manifest/withdrawn", Dataset("file_name string"))
         self._record_files = Folder(spark, config.path("record_files"))
 
     def loads(self) -> list[int]:
-        return [_RECORD_FILES_LOAD] * self._record_files.exists() + self.table.batches()
+        numbered = sorted(self.table.batches() + self._withdrawn.batches())
+        return [_RECORD_FILES_LOAD] * self._record_files.exists() + numbered
 
-    def read(self, loads: list[int] | None = None) -> DataFrame:
-        """``id``, ``record`` and the ``RECORD_ORDER`` columns of the given loads, or of all."""
-        loads = self.loads() if loads is None else loads
-        records = self.table.read([load for load in loads if load != _RECORD_FILES_LOAD]).drop("file_type")
-        if _RECORD_FILES_LOAD not in loads:
-            return records
-        lines = read_meter_lines(self._record_files.spark, self._record_files.path, spread=True)
-        earlier = lines.withColumnRenamed("line_text", "record").withColumn("batch", F.lit(_RECORD_FILES_LOAD))
-        return records.unionByName(earlier, allowMissingColumns=True)
+    def next_load(self) -> int:
+        return max(self.loads(), default=_RECORD_FILES_LOAD) + 1
+
+    def read(self, loads: list[int] | None = None, meters: DataFrame | None = None) -> DataFrame:
+        """``id``, ``record`` and the ``RECORD_ORDER`` columns of the given loads and meters, or of all."""
+        return self._without_withdrawn(self._stored(loads, meters)).drop("bucket")
 
     def read_meter(self, meter_id: str) -> DataFrame:
-        """One meter's records. Loads are clustered by meter, so the scan skips nearly all others."""
-        return self.read().where(F.col("id") == meter_id)
+        """One meter's records. The scan opens only its bucket, in which the files are sorted by meter."""
+        is_own = (F.col("id") == meter_id) & (F.col("bucket") == bucket_of(F.lit(meter_id)))
+        return self._without_withdrawn(self._stored().where(is_own)).drop("bucket")
+
+    def loaded_records(self) -> DataFrame:
+        """The records that came from exchange files and were not withdrawn."""
+        return self._without_withdrawn(self.table.rows())
+
+    def ever_held(self) -> DataFrame:
+        """All records with their ``file_name``, withdrawn or not."""
+        return self._stored().withColumn("file_name", _file_of_record())
+
+    def meters_in_files(self, files: DataFrame) -> DataFrame:
+        return join_lookup(self.ever_held(), files, "left_semi", on="file_name").select("id").distinct()
+
+    def meters_changed_by(self, loads: list[int]) -> DataFrame:
+        meters = self.read(loads).select("id")
+        if withdrawals := sorted(set(loads) & set(self._withdrawn.batches())):
+            meters = meters.union(self.meters_in_files(self._withdrawn.read(withdrawals).select("file_name")))
+        return meters.distinct()
 
     def append(self, records: DataFrame) -> None:
         """Add the records that the store does not hold yet as a new load, so a rerun doubles nothing.
 
         A file that comes again under its old name adds exactly the lines that are new or changed.
         """
-        if self.table.batches():
-            records = _not_among(records, self.table.rows())
-        self.write_load(records, self.table.next_batch())
+        self._complete_manifest()
+        self.table.write(self._not_yet_stored(self._without_withdrawn(records)), self.next_load())
+        self._complete_manifest()
 
-    def write_load(self, records: DataFrame, load: int) -> None:
-        self.table.write(cluster_by_meter(records, "original_file", "line_no"), load)
+    def withdraw(self, files: DataFrame) -> None:
+        """Take the records with these values of ``file_name`` out of every later read and load, in one step."""
+        if not (new := files.subtract(self._withdrawn.rows())).isEmpty():
+            self._withdrawn.write(new, self.next_load())
 
+    def _stored(self, loads: list[int] | None = None, meters: DataFrame | None = None) -> DataFrame:
+        loads = self.loads() if loads is None else loads
+        batches = sorted(set(loads) & set(self.table.batches()))
+        records = self.table.read(batches) if meters is None else self.table.of_meters(meters, batches)
+        if _RECORD_FILES_LOAD not in loads:
+            return records.drop("file_type")
+        lines = read_meter_lines(self._record_files.spark, self._record_files.path)
+        lines = lines if meters is None else join_lookup(lines, meters, "left_semi")
+        earlier = lines.withColumns({"batch": F.lit(_RECORD_FILES_LOAD), "bucket": bucket_of(F.col("id"))})
+        earlier = earlier.withColumnRenamed("line_text", "record")
+        return records.drop("file_type").unionByName(earlier, allowMissingColumns=True)
+
+    def _without_withdrawn(self, records: DataFrame) -> DataFrame:
+        if not self._withdrawn.batches():
+            return records
+        return records.join(self._withdrawn.rows(), _file_of_record() == F.col("file_name"), "left_anti")
 
-def _not_among(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """The records that are not stored yet.
+    def _complete_manifest(self) -> None:
+        """List the files of the newest load, and of any whose job stopped before it could."""
+        for load in sorted(set(self.table.batches()) - set(self._files.batches())):
+            self._files.write(self.table.read([load]).select("original_file").distinct(), load)
+
+    def _not_yet_stored(self, records: DataFrame) -> DataFrame:
+        """Only files that the manifest knows are compared line by line, and only with the loads that hold them."""
+        if not self._files.batches():
+            return records
+        delivered = records.select("original_file").distinct()
+        known = materialize(self._files.read().join(delivered, "original_file", "left_semi"), "known-files")
+        loads = [row.batch for row in known.select("batch").distinct().collect()]
+        if not loads:
+            return records
+
+        def by_file(rows: DataFrame, how: str) -> DataFrame:
+            return join_lookup(rows, known.select("original_file"), how, on="original_file")
+
+        # Records compress so well that Spark would take far too many for small enough to broadcast.
+        stored = by_file(self.table.read(loads), "left_semi").hint("merge")
+        changed = by_file(records, "left_semi").join(stored, ["line_no", "original_file", "record"], "left_anti")
+        return by_file(records, "left_anti").unionByName(changed)
 
-    Most files are either wholly new or unchanged, which their signatures show without shuffling a line.
-    Only the few that changed are compared line by line.
-    """
 
-    def signatures(rows: DataFrame, name: str) -> DataFrame:
-        signature = F.array(F.count("*"), F.bit_xor(F.xxhash64("line_no", "record")))
-        return rows.groupBy("original_file").agg(signature.alias(name))
-
-    def in_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-        return join_lookup(rows, files, "left_semi", on="original_file")
-
-    compared = signatures(records, "now").join(signatures(stored, "before"), "original_file", "left")
-    differing = materialize(compared.where(~F.col("now").eqNullSafe(F.col("before"))), "differing-files")
-    new = in_files(records, differing.where(F.col("before").isNull()))
-    changed = differing.where(F.col("before").isNotNull())
-    if changed.isEmpty():
-        return new
-    # Records compress so well that Spark would take far too many for small enough to broadcast.
-    known = in_files(stored, changed).hint("merge")
-    return new.unionByName(in_files(records, changed).join(known, ["line_no", "original_file", "record"], "left_anti"))
+def _file_of_record() -> Column:
+    """A record from before the store names its file only in its text."""
+    return F.coalesce("original_file", F.substring_index("record", ";", 1))

@@ -1,9 +1,10 @@
-"""Files on shared storage that tasks open themselves, because Spark has no reader or writer for their format."""
+"""List files on shared storage, and let tasks open those for which Spark has no reader or writer."""
 
 import string
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import IO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -24,12 +25,31 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     )
 
 
+def list_empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``location`` of the folder's visible files of zero bytes, which Spark lists but never scans."""
+    files, java = spark.read.format("binaryFile").load(folder), spark._jvm
+    # The listing stays inside the JVM; handing it to Python would cost a round trip per file.
+    names = java.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(names, java.org.apache.spark.sql.Encoders.STRING()).toDF()
+    scanned = files.select(F.col("_metadata.file_path").alias("value"))
+    location = F.regexp_replace("value", "^([^/]*:)///", "$1/").alias("location")
+    return DataFrame(listed, spark).select(location).subtract(scanned.select(location))
+
+
 def open_file(location: str) -> pa.NativeFile:
     """Open the file at a URI for reading at any position."""
     file_system, path = _resolve(location)
     return file_system.open_input_file(path)
 
 
+def cut_at_line_ends(content: IO[bytes], block_bytes: int) -> Iterator[dict]:
+    """Read a stream as blocks of whole lines: their ``text`` and their ``first_line_no``."""
+    line_no = 1
+    while block := content.read(block_bytes) + content.readline():
+        yield {"first_line_no": line_no, "text": block.decode("utf-8", errors="replace")}
+        line_no += block.count(b"\n")
+
+
 @contextmanager
 def new_file(location: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only once it is complete, so a task can be lost or repeated at any time."""

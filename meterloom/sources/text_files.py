@@ -1,53 +1,111 @@
 """Read text files as numbered lines, in splits and without a shuffle, however large a file is."""
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, DataFrameReader
+import logging
+import re
+from collections.abc import Callable
+from typing import NamedTuple
+
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from meterloom.functions.clock import standard_time_at
-from meterloom.functions.text import id_from_file_name, matches
-from meterloom.layouts import ACCEPTED_NAME
+from meterloom.operators.relational import broadcast_if_few
+from meterloom.sources.scratch import materialize
 
-Reader = DataFrameReader | DataStreamReader
+# A condition on a file's URI. Spark applies it to the listing, so the other files are never opened.
+FileChoice = Callable[[Column], Column]
 
+# More than this many are taken for an outage of the storage rather than for faults of the files.
+_MAX_UNREADABLE_FILES = 1000
+_BYTE_ORDER_MARK_BYTES = 3
+_LEAST_TASKS_SETTING = "spark.sql.files.minPartitionNum"
 
-def read_lines(reader: Reader, path: str, files: Column | None = None, **options: str) -> DataFrame:
-    """``file_path``, ``modified_at``, ``line_no`` and ``line_text`` of lines that end in LF or CRLF.
+log = logging.getLogger(__name__)
 
-    ``files`` is a condition on ``_metadata`` that chooses files before they are opened. Each split of a file
-    is numbered by itself, on from its byte offset. So ``line_no`` orders a file's lines; it is the true
-    number within the first split, and leaves gaps after it.
-    """
-    raw = reader.options(lineSep="\n", **options).text(path)
-    split_start = F.col("_metadata.file_block_start")
-    return (raw if files is None else raw.where(files)).select(
+
+class Lines(NamedTuple):
+    """The lines of the files that could be read, and for the URI of each other one the reason."""
+
+    lines: DataFrame
+    unreadable: dict[str, str]
+
+    def unreadable_files(self) -> DataFrame:
+        """Their ``file_name`` and ``reason``."""
+        columns = [pa.array(list(texts), pa.string()) for texts in (self.unreadable, self.unreadable.values())]
+        files = self.lines.sparkSession.createDataFrame(pa.table(columns, ["file_path", "reason"]))
+        return files.select(file_name_of(F.col("file_path")).alias("file_name"), "reason")
+
+
+def all_files(file_path: Column) -> Column:
+    return F.lit(True)
+
+
+def scan_lines(reader: DataFrameReader | DataStreamReader, path: str, **options: str) -> DataFrame:
+    """The ``line_text`` of lines that end in LF or CRLF, with their file and the start of their split."""
+    value = F.col("value")
+    return reader.options(lineSep="\n", **options).text(path).select(
         "_metadata.file_path",
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        (split_start + _count_along(F.xxhash64("_metadata.file_path", split_start))).alias("line_no"),
-        F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1))
-        .otherwise(F.col("value"))
-        .alias("line_text"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        (F.octet_length(value) + 1).alias("line_bytes"),
+        F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line_text"),
     )
 
 
-def read_delivered_lines(new_reader: Callable[[], Reader], path: str) -> DataFrame:
-    """The lines in a folder of exchange files, accepted or not. A file arrived when it was last modified.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add to the rows of ``scan_lines`` their ``line_no`` from 1, which depends on their file alone.
 
-    Damage is tolerated only in files that are not accepted, such as a stray ``.gz``. In an accepted file a
-    read error fails the task, which is then retried, so no line is silently lost.
+    A first pass counts the lines of each split. A line's number is then its place in its split plus the lines of
+    the file's earlier splits.
     """
-    is_accepted = matches(F.col("_metadata.file_name"), ACCEPTED_NAME)
-    accepted = read_lines(new_reader(), path, is_accepted)
-    others = read_lines(new_reader(), path, ~is_accepted, ignoreCorruptFiles="true")
-    return accepted.unionByName(others).select(
-        file_name_of(F.col("file_path")).alias("file_name"),
-        "line_no",
-        standard_time_at(F.col("modified_at")).alias("received_at"),
-        "line_text",
-    )
+    # Both passes must cut the files alike, and by default that follows the number of cores at the time.
+    spark = lines.sparkSession
+    if spark.conf.get(_LEAST_TASKS_SETTING, None) is None:
+        spark.conf.set(_LEAST_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+
+    # The counter also keeps Spark from moving a later filter below it.
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    split = F.xxhash64("file_path", "split_start").alias("split")
+    counts = placed.groupBy("file_path", "split_start").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("n")
+    splits = materialize(counts.select(split, "first", "n", before.alias("before")), "line-counts")
+
+    in_split = F.col("place") - F.col("first") + 1
+    changed = F.raise_error("the text files, or the settings that split them, changed while they were being read")
+    line_no = F.when(in_split.between(1, F.col("n")), F.col("before") + in_split).otherwise(changed)
+    lookup = broadcast_if_few(splits, splits.count(), only_numbers=True)
+    numbered = placed.select("*", split).join(lookup, "split", "left")
+    return numbered.select("file_path", "modified_at", line_no.alias("line_no"), "line_text")
+
+
+def read_lines(
+    spark: SparkSession, path: str, files: FileChoice = all_files, skip_unreadable: bool = False, **options: str
+) -> Lines:
+    """``file_path``, ``modified_at``, ``line_no`` and ``line_text`` of the chosen files.
+
+    A read error fails its task, which Spark retries. If that does not help, the job fails or, with
+    ``skip_unreadable``, the whole file is left out. No file is ever read in part.
+    """
+    file_path, unreadable = F.col("file_path"), {}
+    lines = scan_lines(spark.read, path, ignoreCorruptFiles="false", **options).where(files(file_path))
+    while True:
+        try:
+            return Lines(number_lines(lines.where(~file_path.isin(list(unreadable)))), unreadable)
+        except (Py4JJavaError, PySparkException) as error:
+            if not (skip_unreadable and _read_failure(error)):
+                raise
+            suspects = [uri for uri in _files_read_in_part(spark, path, files, options) if uri not in unreadable]
+            if len(unreadable) + len(suspects) > _MAX_UNREADABLE_FILES:
+                raise
+            found = {uri: reason for uri in suspects if (reason := _try_to_read(lines.where(file_path == uri)))}
+            if not found:
+                raise
+            for uri, reason in found.items():
+                log.warning("leaving out %s: %s", uri, reason)
+            unreadable |= found
 
 
 def lines_of_blocks(blocks: DataFrame) -> DataFrame:
@@ -59,31 +117,35 @@ def lines_of_blocks(blocks: DataFrame) -> DataFrame:
 
 
 def file_name_of(file_path: Column) -> Column:
-    return _unescape(F.substring_index(file_path, "/", -1))
+    return unescape(F.substring_index(file_path, "/", -1))
 
 
-def meter_of(file_path: Column) -> Column:
-    """The meter of a file named ``<id>.*``, or of any file in a folder ``id=<id>``."""
-    # In a folder's name the id is escaped three times: by the export, by Spark's writer and in the path.
-    escaped = F.regexp_extract(file_path, r"/id=([^/]+)/[^/]+\z", 1)
-    in_folder = F.url_decode(_unescape(_unescape(escaped)))
-    return F.when(escaped != "", in_folder).otherwise(id_from_file_name(file_name_of(file_path)))
+def unescape(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _count_along(split: Column) -> Column:
-    """Count from 1 while ``split`` stays the same. A window would shuffle all the text to do that."""
+def _files_read_in_part(spark: SparkSession, path: str, files: FileChoice, options: dict[str, str]) -> list[str]:
+    """Find all damaged files in one pass, as those whose readable lines fall short of their length."""
+    readable = scan_lines(spark.read, path, ignoreCorruptFiles="true", **options).select("file_path", "line_bytes")
+    listed = spark.read.format("binaryFile").options(**options).load(path)
+    balances = readable.union(listed.select("_metadata.file_path", -F.col("length"))).where(files(F.col("file_path")))
+    is_short = (F.sum("line_bytes") < -_BYTE_ORDER_MARK_BYTES) | (F.count("*") == 1)
+    short = balances.groupBy("file_path").agg(is_short.alias("is_short")).where("is_short")
+    return [row.file_path for row in short.limit(_MAX_UNREADABLE_FILES + 1).collect()]
 
-    @F.pandas_udf("bigint")
-    def count_along(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        last_split, last_number = None, 0
-        for splits in batches:
-            numbers = splits.groupby(splits).cumcount() + 1 + last_number * (splits == last_split)
-            last_split, last_number = splits.iloc[-1], numbers.iloc[-1]
-            yield numbers
 
-    # Keeps Spark from moving a later filter below the count.
-    return count_along.asNondeterministic()(split)
+def _try_to_read(lines: DataFrame) -> str | None:
+    try:
+        lines.count()
+    except (Py4JJavaError, PySparkException) as error:
+        if reason := _read_failure(error):
+            return reason
+        raise
+    return None
 
 
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _read_failure(error: Exception) -> str | None:
+    """The root cause, if the error is that of a file that could not be read."""
+    if "FAILED_READ_FILE" not in str(error):
+        return None
+    return [str(error), *re.findall(r"Caused by: (.*)", str(error))][-1]

@@ -5,7 +5,7 @@ Spark shows a write's files only once all its tasks have finished, so a stopped
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from meterloom import schemas
@@ -13,18 +13,16 @@ from meterloom.functions.text import format_slash_time
 from meterloom.schemas import Dataset
 from meterloom.session import shuffle_tasks
 from meterloom.sources.folder import Folder
+from meterloom.sources.meter_files import folder_name, store_long_ids
 from meterloom.sources.readers import CSV_OPTIONS, is_parquet, read_table
 
-# File systems allow 255 bytes in a name, and Spark's own escaping turns each %XX into five.
-_MAX_FOLDER_ID_LENGTH = 150
-
 # Whatever the cluster's defaults, a write replaces all meters and marks its folder as complete.
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def write_parquet(df: DataFrame, path: str) -> DataFrame:
+def write_parquet(df: DataFrame, path: str, folders_by: str | None = None) -> DataFrame:
     """Store any DataFrame as Parquet and return the stored table."""
-    _replacing(df, path).parquet(path)
+    _replacing(df, path).parquet(path, partitionBy=folders_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -45,55 +43,53 @@ def cluster_by_meter(df: DataFrame, *order: str) -> DataFrame:
     return df.hint("rebalance", "id").sortWithinPartitions("id", *order)
 
 
-def write_series_files(series: DataFrame, path: str) -> None:
-    """Export each meter's series in time order as CSV with the header ``index,fl,kWh,imp``."""
-    header = schemas.SERIES.csv_header
-    rows = series.select(*[F.col(name).alias(title) for name, title in header.items()])
-    _by_meter(rows, path, order=["index"], columns=rows.drop("id").columns).options(**CSV_OPTIONS).csv(path)
+def spread_in_order(df: DataFrame, *order: str) -> DataFrame:
+    """Partition rows for a per-meter export, so that a large meter runs on, in ``order``, over several tasks.
+
+    Opening a file costs more than filling it, so the number of tasks is fixed rather than left to shrink
+    with the number of bytes.
+    """
+    return df.repartitionByRange(shuffle_tasks(df.sparkSession), "id", *order)
 
 
-def write_reading_files(readings: DataFrame, path: str) -> None:
-    """Export each meter's settled readings in ``line_no`` order as CSV with the header ``dt,fl,kWh``.
+def write_series_files(series: DataFrame, path: str, in_place: bool = False) -> None:
+    """Export each meter's series in time order as CSV with the header ``index,fl,kWh,imp``.
 
-    A Parquet location gets one table for all meters instead.
+    ``in_place`` says that each meter is in one partition already, or was spread by ``spread_in_order``.
     """
-    if is_parquet(path):
-        write_table(readings, path, schemas.READINGS)
-        return
+    rows = series.select(*[F.col(name).alias(title) for name, title in schemas.SERIES.csv_header.items()])
+    _write_by_meter(rows, path, ["index"], rows.drop("id").columns, in_place)
+
+
+def write_reading_files(readings: DataFrame, path: str) -> None:
+    """Export each meter's settled readings in ``line_no`` order as CSV with the header ``dt,fl,kWh``."""
     rows = readings.select(
         "id", "line_no", format_slash_time(F.col("dt")).alias("dt"), "fl", F.col("kwh").alias("kWh")
     )
-    _by_meter(rows, path, order=["line_no"], columns=["dt", "fl", "kWh"]).options(**CSV_OPTIONS).csv(path)
+    _write_by_meter(rows, path, ["line_no", "dt", "fl"], ["dt", "fl", "kWh"])
 
 
-def write_candidate_files(lines: DataFrame, path: str) -> None:
+def write_candidate_files(lines: DataFrame, path: str, in_place: bool = False) -> None:
     """Export each meter's candidate lines in time order as headerless text."""
-    _by_meter(lines, path, order=["dt", "fl"], columns=["line_text"]).text(path)
+    _write_by_meter(lines, path, ["dt", "fl"], ["line_text"], in_place)
 
 
 def write_record_files(records: DataFrame, path: str, order: Sequence[str]) -> None:
     """Export each meter's records in the given order as headerless text."""
-    _by_meter(records, path, order, columns=["record"]).text(path)
+    _write_by_meter(records, path, order, ["record"])
 
 
-def _by_meter(df: DataFrame, path: str, order: Sequence[str], columns: Sequence[str]) -> DataFrameWriter:
-    """A writer of one folder ``id=<id>`` per meter. A large meter runs on, in order, over several parts.
-
-    Opening a file costs more than filling it, so the number of tasks is fixed rather than left to shrink
-    with the number of bytes.
-    """
+def _write_by_meter(
+    df: DataFrame, path: str, order: Sequence[str], columns: Sequence[str], in_place: bool = False
+) -> None:
+    """Write one folder ``id=<id>`` per meter: a single column as plain text, and several as CSV."""
     if is_parquet(path):
         raise ValueError(f"{path} would be read back as Parquet, but this export writes text files")
-    named = df.withColumn("id", _folder_name(F.col("id")))
-    in_order = named.repartitionByRange(shuffle_tasks(df.sparkSession), "id", *order).sortWithinPartitions("id", *order)
-    as_text = in_order.select(*[F.col(name).cast("string") for name in columns], "id")
-    return _replacing(as_text, path).partitionBy("id")
-
-
-def _folder_name(meter_id: Column) -> Column:
-    """Ids come from dirty lines, and none may fail the export: it is URL-encoded, or hashed if too long."""
-    encoded = F.url_encode(meter_id)
-    return F.when(F.length(encoded) <= _MAX_FOLDER_ID_LENGTH, encoded).otherwise(F.sha2(meter_id, 256))
+    named = (df if in_place else spread_in_order(df, *order)).withColumn("id", folder_name(F.col("id")))
+    as_text = named.sortWithinPartitions("id", *order).select(*[F.col(name).cast("string") for name in columns], "id")
+    writer = _replacing(as_text, path).partitionBy("id").options(**CSV_OPTIONS)
+    writer.save(path, format="csv" if len(columns) > 1 else "text")
+    store_long_ids(df, path)
 
 
 def _replacing(df: DataFrame, path: str) -> DataFrameWriter:

@@ -3,34 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.config import JobConfig
 from meterloom.functions.clock import month_start
 from meterloom.operators.decode import check_lines, decode_lines, rejected_lines, split_records, valid_readings
 from meterloom.operators.deliveries import log_files
 from meterloom.operators.relational import broadcast_if_few
-from meterloom.operators.settle import ENTRY, LINE_ORDER, SLOT, distinct_entries, settle
+from meterloom.operators.settle import ENTRY, SLOT, distinct_entries, settle
 from meterloom.schemas import ENTRIES, SETTLED, Dataset
 from meterloom.sources.batches import BatchTable, KeyedTable
 from meterloom.sources.record_store import RecordStore
-from meterloom.sources.scratch import cached
-from meterloom.streaming.feed import drain
+from meterloom.streaming.feed import drain, with_line_numbers
 
 IGNORED_FILES = Dataset("file_name string, n_lines bigint")
 QUARANTINE = Dataset("file_name string, line_no bigint, id string, reason string, line_text string")
 PLACED_ENTRIES = Dataset(f"{ENTRIES.ddl}, file_name string, line_no bigint, month date")
 
 
-def maintain_records(lines: DataFrame, folder: str) -> DataFrame:
-    """Append arriving records to a record store that batch jobs can read, and log the ignored files."""
-    store = RecordStore(lines.sparkSession, JobConfig(folder))
+def maintain_records(lines: DataFrame, store: RecordStore, folder: str) -> DataFrame:
+    """Append arriving records to a store, and log the ignored files.
+
+    The store numbers its loads itself and takes no record twice, so batch loads may alternate with the stream.
+    """
     ignored = BatchTable(lines.sparkSession, f"{folder}/ignored_files", IGNORED_FILES)
 
     def append(batch: DataFrame, number: int) -> None:
+        store.append(split_records(with_line_numbers(batch)))
         ignored.write(log_files(batch).where(F.col("status") == "ignored"), number)
-        store.write_load(split_records(batch), number + 1)
 
     drain(lines, folder, append)
-    return store.table.rows()
+    return store.loaded_records()
 
 
 def maintain_entries(lines: DataFrame, folder: str) -> DataFrame:
@@ -38,27 +38,24 @@ def maintain_entries(lines: DataFrame, folder: str) -> DataFrame:
 
     Spark's state store remembers the entries. They are its keys, so a flooded meter spreads evenly. They go
     through an aggregate, which combines copies before the shuffle; ``dropDuplicates`` would send every copy of
-    an entry to the same task.
+    an entry to the same task. Invalid lines take a second stream, which has no state.
     """
     entries = BatchTable(lines.sparkSession, f"{folder}/entries", ENTRIES)
     quarantine = BatchTable(lines.sparkSession, f"{folder}/quarantine", QUARANTINE)
 
-    def append(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            entries.write(valid_readings(batch), number)
-            quarantine.write(rejected_lines(batch), number)
+    def set_aside(batch: DataFrame, number: int) -> None:
+        quarantine.write(rejected_lines(check_lines(with_line_numbers(batch))), number)
 
-    # An invalid line is keyed by its place, so it passes through and the text is parsed only once.
-    place = [F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in LINE_ORDER]
     # In a stream the current time is the batch's start, which Spark keeps when it repeats a batch after a stop.
+    # It serves only to tell batches apart, so the clock need not run forwards.
     seen = (
-        check_lines(lines)
-        .where(F.col("file_type").isNotNull())
+        decode_lines(lines)
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*ENTRY, *place, "reason", "line_text")
+        .groupBy(*ENTRY)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    drain(seen.where("is_new"), folder, append, mode="update")
+    drain(seen.where("is_new"), folder, entries.write, mode="update")
+    drain(lines, f"{folder}/invalid_lines", set_aside)
     return entries.rows()
 
 
@@ -69,8 +66,8 @@ def maintain_settled_readings(lines: DataFrame, folder: str) -> DataFrame:
     settled = KeyedTable(spark, f"{folder}/settled", SETTLED, key=list(SLOT))
 
     def revise(batch: DataFrame, number: int) -> None:
-        dated = batch.withColumn("month", month_start(F.col("dt"))).select(*PLACED_ENTRIES.columns)
-        new = history.write(dated.sortWithinPartitions("month"), number)
+        dated = decode_lines(with_line_numbers(batch)).withColumn("month", month_start(F.col("dt")))
+        new = history.write(dated.select(*PLACED_ENTRIES.columns).sortWithinPartitions("month"), number)
         # Listing the batch's months, one row each, lets the scan of the history skip all others.
         lines_by_month = dict(new.groupBy("month").count().collect())
         earlier = history.rows(before=number).where(F.col("month").isin(list(lines_by_month)))
@@ -78,5 +75,5 @@ def maintain_settled_readings(lines: DataFrame, folder: str) -> DataFrame:
         rivals = earlier.join(slots, list(SLOT), "left_semi")
         settled.upsert(settle(distinct_entries(new.unionByName(rivals))), number)
 
-    drain(decode_lines(lines), folder, revise)
+    drain(lines, folder, revise)
     return settled.current()

@@ -4,40 +4,72 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from meterloom.config import BYTES_PER_BATCH
+from meterloom.functions.text import matches
+from meterloom.layouts import ACCEPTED_NAME
 from meterloom.schemas import EXCHANGE_LINES, Dataset
-from meterloom.sources.parquet import read_parquet
-from meterloom.sources.readers import is_parquet, without_nan
+from meterloom.sources.readers import as_exchange_lines, is_parquet, read_parquet, without_nan
 from meterloom.sources.scratch import scratch_folder
-from meterloom.sources.text_files import read_delivered_lines
+from meterloom.sources.task_files import list_files
+from meterloom.sources.text_files import file_name_of, number_lines, scan_lines
 
+# No batch of a backfill is more than this part of its table, so that a stop never costs all the work.
+_LARGEST_PART = 0.4
 
-def arrivals(spark: SparkSession, path: str, dataset: Dataset, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the files that appear in a folder, as a stream. Only exchange files may be text."""
+
+def arrivals(
+    spark: SparkSession,
+    path: str,
+    dataset: Dataset,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """The rows of the files that appear in a folder, as a stream.
+
+    Only exchange files may be text. Their lines get numbers batch by batch, from ``with_line_numbers``. Damage is
+    tolerated only in files that are not accepted, such as a stray ``.gz``.
+    """
 
     def new_reader() -> DataStreamReader:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+        if files_per_batch:
+            return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
 
     if is_parquet(path):
         return without_nan(new_reader().schema(dataset.ddl).parquet(path))
-    if dataset == EXCHANGE_LINES:
-        return read_delivered_lines(new_reader, path)
-    raise ValueError(f"readings and series are streamed from a folder named *.parquet, not from {path}")
+    if dataset != EXCHANGE_LINES:
+        raise ValueError(f"readings and series are streamed from a folder named *.parquet, not from {path}")
+    file_name = file_name_of(F.col("file_path"))
+    accepted = scan_lines(new_reader(), path).where(matches(file_name, ACCEPTED_NAME))
+    others = scan_lines(new_reader(), path, ignoreCorruptFiles="true").where(~matches(file_name, ACCEPTED_NAME))
+    return accepted.union(others).withColumn("file_name", file_name)
+
 
+def with_line_numbers(batch: DataFrame) -> DataFrame:
+    """One unchanged micro-batch of exchange lines, with all the columns of a landed table."""
+    return batch if "line_no" in batch.columns else as_exchange_lines(number_lines(batch))
 
-def replay(spark: SparkSession, path: str, dataset: Dataset, batches: int = 3) -> DataFrame:
-    """An existing table as a stream of about ``batches`` micro-batches, to backfill a streaming job.
 
-    The table's own files are streamed if it has enough. Otherwise it is first copied into smaller ones.
+def replay(spark: SparkSession, path: str, dataset: Dataset, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """An existing table as a stream of several batches of at most ``bytes_per_batch``, to backfill a streaming job.
+
+    A stream takes whole files, so a table with files larger than a batch is first copied into smaller ones.
     """
-    table = read_parquet(spark, path, dataset.ddl)
-    if len(table.inputFiles()) < batches:
-        path = f"{scratch_folder(spark, 'replay')}/rows.parquet"
-        rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        table = read_parquet(spark, path, dataset.ddl)
-    return arrivals(spark, path, dataset, files_per_batch=math.ceil(len(table.inputFiles()) / batches))
+
+    def measure(folder: str) -> tuple[int, int, int]:
+        total, largest = list_files(spark, folder).agg(F.sum("n_bytes"), F.max("n_bytes")).fillna(1).first()
+        return total, largest, min(bytes_per_batch, math.ceil(total * _LARGEST_PART))
+
+    table_bytes, file_bytes, batch_bytes = measure(path)
+    if file_bytes > batch_bytes:
+        table, path = read_parquet(spark, path, dataset), f"{scratch_folder(spark, 'replay')}/rows.parquet"
+        rows_per_file = table.count() * batch_bytes / table_bytes / spark.sparkContext.defaultParallelism
+        table.write.option("maxRecordsPerFile", math.ceil(rows_per_file)).parquet(path)
+        batch_bytes = measure(path)[2]
+    return arrivals(spark, path, dataset, batch_bytes)
 
 
 def drain(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], object], mode: str = "append") -> None:

@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from meterloom import schemas
 from meterloom.config import JobConfig
 from meterloom.sources.readers import read_table
+from meterloom.sources.record_store import RecordStore
 from meterloom.streaming import exchange, readings
 from meterloom.streaming.feed import arrivals
 
 
 def follow_records(spark: SparkSession, config: JobConfig) -> DataFrame:
-    """Append newly arrived exchange lines to a record store."""
-    return exchange.maintain_records(_lines(spark, config), _folder(config, "records"))
+    """Append newly arrived exchange lines to the record store that the batch jobs use."""
+    return exchange.maintain_records(_lines(spark, config), RecordStore(spark, config), _folder(config, "records"))
 
 
 def follow_entries(spark: SparkSession, config: JobConfig) -> DataFrame:
@@ -56,12 +57,16 @@ def _folder(config: JobConfig, name: str) -> str:
 
 
 def _lines(spark: SparkSession, config: JobConfig) -> DataFrame:
-    return arrivals(spark, config.path("exchange_files"), schemas.EXCHANGE_LINES, config.files_per_batch)
+    return _arrivals(spark, config, "exchange_files", schemas.EXCHANGE_LINES)
 
 
 def _readings(spark: SparkSession, config: JobConfig) -> DataFrame:
-    return arrivals(spark, config.path("readings"), schemas.READINGS, config.files_per_batch)
+    return _arrivals(spark, config, "readings", schemas.READINGS)
 
 
 def _series(spark: SparkSession, config: JobConfig) -> DataFrame:
-    return arrivals(spark, config.path("series"), schemas.SERIES, config.files_per_batch)
+    return _arrivals(spark, config, "series", schemas.SERIES)
+
+
+def _arrivals(spark: SparkSession, config: JobConfig, name: str, dataset: schemas.Dataset) -> DataFrame:
+    return arrivals(spark, config.path(name), dataset, config.bytes_per_batch, config.files_per_batch)

@@ -7,10 +7,9 @@ from meterloom.config import DEFAULT_STUDY, Study
 from meterloom.operators.cohort import attach_terms, in_study_period
 from meterloom.operators.gaps import impute_series
 from meterloom.operators.quality import gaps_between, reported_stretches
-from meterloom.operators.relational import join_lookup
 from meterloom.operators.screening import daily_totals, zero_run_alerts
 from meterloom.schemas import FEATURES, SERIES, STUDY_READINGS, Dataset
-from meterloom.sources.batches import BatchTable, KeyedTable
+from meterloom.sources.batches import BatchTable, KeyedTable, MeterHistory
 from meterloom.streaming.feed import drain
 
 DAYS = Dataset("id string, reading_date date, n_readings bigint, kwh_day double, zero_day boolean")
@@ -25,14 +24,14 @@ def maintain_series(readings: DataFrame, folder: str, lenient: bool = False) ->
     One late reading can move a meter's grid or change its mean, so the whole series is the unit of change.
     """
     spark = readings.sparkSession
-    history = BatchTable(spark, f"{folder}/readings", STUDY_READINGS)
+    history = MeterHistory(spark, f"{folder}/readings", STUDY_READINGS)
     series = KeyedTable(spark, f"{folder}/series", SERIES, key=["id"])
 
     def rebuild(batch: DataFrame, number: int) -> None:
         new = history.write(batch, number)
         meters = _meters_in(new)
-        known = new.unionByName(join_lookup(history.rows(before=number), meters, "left_semi"))
-        series.upsert(impute_series(known, lenient), number, replacing=meters)
+        earlier = history.of_meters(meters, history.batches(before=number)).select(*new.columns)
+        series.upsert(impute_series(new.union(earlier), lenient), number, replacing=meters)
 
     drain(readings, folder, rebuild)
     return series.current()

@@ -2,6 +2,7 @@
 
 import io
 import tarfile
+import zlib
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -50,6 +51,14 @@ def write_files(folder, contents):
     return str(folder)
 
 
+def make_unreadable(path, at_byte=0):
+    """Put checksums beside a file, as Hadoop's local file system keeps them, that fail at the given byte."""
+    data = bytearray(path.read_bytes())
+    data[at_byte] ^= 1
+    sums = b"".join(zlib.crc32(data[start : start + 512]).to_bytes(4) for start in range(0, len(data), 512))
+    path.with_name(f".{path.name}.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + sums)
+
+
 def exchange_line(file_type, meter="M1", time="2021/01/15 10:00", flag=0, used=250, fed_back=0, dcm=1):
     """A line in the layout of its type. Seconds are added to a time that has none, where the type needs them."""
     if file_type == "P5D":

@@ -1,6 +1,7 @@
 """Compare Spark results with expected tables, ignoring row order, and look at their plans."""
 
 import re
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
@@ -52,6 +53,23 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"- Exchange ", plan))
 
 
+def exchanges_under(node) -> Iterator[int]:
+    """The ids of the shuffles that a physical plan has run, also inside cached tables."""
+    kind = node.getClass().getSimpleName()
+    if kind == "ShuffleExchangeExec":
+        yield node.shuffleId()
+    if kind == "AdaptiveSparkPlanExec":
+        below = [node.executedPlan()]
+    elif kind == "InMemoryTableScanExec":
+        below = [node.relation().cachedPlan()]
+    elif kind.endswith("QueryStageExec"):
+        below = [node.plan()]
+    else:
+        below = [node.children().apply(number) for number in range(node.children().size())]
+    for child in below:
+        yield from exchanges_under(child)
+
+
 def _in_order(table: pa.Table) -> pd.DataFrame:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pandas()

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from meterloom import schemas
@@ -15,25 +16,33 @@ from meterloom.sources.scratch import CHECKPOINT_SETTING, scratch_folder
 from tests.builders import contract, frame, hour, write_files
 from tests.compare import assert_same_rows, executed_plan, rows, shuffles
 
-AWKWARD_IDS = ["0012", "a1", "A1", " a 1+", "ñ€", 'q,"%41', "x/../y", "#7", "a.b"]
+AWKWARD_IDS = ["0012", "a1", "A1", " a 1+", "ñ€", 'q,"%41', "x/../y", "#7", "a.b", "~", "x" * 300, "€" * 40]
 PAIRS = schemas.Dataset("id string, value int")
 
 
-def test_a_text_file_keeps_its_line_order_across_splits(spark, set_conf, tmp_path):
-    set_conf({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+@pytest.mark.parametrize("split_bytes", ["1000", "3333"])
+def test_lines_get_their_true_numbers_however_a_file_is_split(spark, set_conf, tmp_path, split_bytes):
+    set_conf({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"})
     long_file = [f"M;{number}" if number % 7 else "" for number in range(1, 2000)]
     folder = write_files(tmp_path, {"P5D_long.0": "\n".join(long_file), "F1_a b+%.0": "one\r\n\r\nthree\r\n"})
     lines = rows(readers.read_exchange_lines(spark, folder), "file_name", "line_no", "line_text")
     assert lines[:3] == [("F1_a b+%.0", 1, "one"), ("F1_a b+%.0", 2, ""), ("F1_a b+%.0", 3, "three")]
-    assert [text for _, _, text in lines[3:]] == long_file
-    assert len({line[:2] for line in lines}) == len(lines)
+    assert [line[1:] for line in lines[3:]] == list(enumerate(long_file, start=1))
+
+
+def test_lines_are_refused_rather_than_misnumbered_if_the_splits_change_after_the_count(spark, set_conf, tmp_path):
+    lines = readers.read_exchange_lines(spark, write_files(tmp_path, {"P5D_a.0": "line\n" * 1000}))
+    set_conf({"spark.sql.files.maxPartitionBytes": "1000"})
+    with pytest.raises(SparkRuntimeException, match="changed while they were being read"):
+        lines.collect()
 
 
 def test_text_lines_are_not_shuffled_and_keep_their_numbers_under_a_filter(spark, tmp_path):
     folder = write_files(tmp_path, {"P5D_a.0": "x\ny\nx\n", "P5D_b.0": "y\nx\n"})
     lines = readers.read_exchange_lines(spark, folder).where(F.col("line_text") == "x")
     assert rows(lines, "file_name", "line_no") == [("P5D_a.0", 1), ("P5D_a.0", 3), ("P5D_b.0", 2)]
-    assert shuffles(executed_plan(lines)) == 0
+    plan = executed_plan(lines)
+    assert shuffles(plan) == 0 and "Python" not in plan
 
 
 def test_an_empty_file_is_seen_and_a_damaged_stray_file_stops_nothing(spark, tmp_path):
@@ -80,6 +89,14 @@ def test_tables_come_back_exactly_and_a_rerun_replaces_them(spark, tmp_path, nam
     assert rows(writers.write_table(df, f"{tmp_path}/{name}", schemas.FEATURES)) == rows(df)
 
 
+def test_a_written_csv_table_without_line_breaks_is_read_in_splits(spark, set_conf, tmp_path):
+    set_conf({"spark.sql.files.maxPartitionBytes": "1000"})
+    df = frame(spark, schemas.STUDY_READINGS, [('a,"b"', hour(n), 1.0) for n in range(200)]).coalesce(1)
+    stored = writers.write_table(df, f"{tmp_path}/readings.csv", schemas.STUDY_READINGS)
+    assert rows(stored) == rows(df)
+    assert stored.select(F.spark_partition_id()).distinct().count() > 5
+
+
 def test_any_id_comes_back_from_a_csv_table(spark, tmp_path):
     df = frame(spark, schemas.STUDY_READINGS, [(meter, hour(0), None) for meter in [*AWKWARD_IDS, "", "a\nb"]])
     assert rows(writers.write_table(df, f"{tmp_path}/readings.csv", schemas.STUDY_READINGS)) == rows(df)
