@@ -3,6 +3,8 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
+from inspect import signature
 
 from pyspark.sql import DataFrame
 
@@ -26,10 +28,15 @@ JOBS = {
         series.build_series,
         series.quarantine_lines,
         series.load_deliveries,
+        series.withdraw_files,
+        series.trace_deliveries,
         series.export_series,
         series.apply_corrections,
         published.load_archives,
         published.merge_series_files,
+        published.extract_meters,
+        published.validate_series,
+        published.publish_archives,
         households.build_cohort,
         households.gather_cohort,
         households.screen_households,
@@ -50,6 +57,9 @@ JOBS = {
     )
 }
 
+# The options that are handed to the jobs and queries which have a parameter of that name.
+_PARAMETERS = ("meter_id", "meters", "files", "seed")
+
 log = logging.getLogger(__name__)
 
 
@@ -64,29 +74,53 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run_jobs(options: argparse.Namespace) -> DataFrame:
     config = JobConfig.from_json(options.config)
+    jobs = _with_parameters([JOBS[name] for name in options.jobs], options)
     spark = build_session()
-    for name in options.jobs:
-        result = JOBS[name](spark, config)
+    for name, job in zip(options.jobs, jobs, strict=True):
+        result = job(spark, config)
         log.info("finished %s", name)
     return result
 
 
 def _run_query(options: argparse.Namespace) -> DataFrame:
-    result = QUERIES[options.name](build_session(), options.tables)
+    (query,) = _with_parameters([QUERIES[options.name]], options)
+    result = query(build_session(), options.tables)
     if not options.result:
         result.show()
     return result
 
 
+def _with_parameters(functions: list[Callable], options: argparse.Namespace) -> list[Callable]:
+    """Give each function the options that it takes. One that is missing, or that none takes, ends the program."""
+    given = {name: value for name in _PARAMETERS if (value := getattr(options, name)) is not None}
+    parameters = [signature(function).parameters for function in functions]
+    for name in _PARAMETERS:
+        takers, option = [own[name] for own in parameters if name in own], f"--{name.replace('_', '-')}"
+        if name in given and not takers:
+            _parser().error(f"{option} does not apply here")
+        if name not in given and any(taker.default is taker.empty for taker in takers):
+            _parser().error(f"{option} is required here")
+    return [
+        partial(function, **{name: value for name, value in given.items() if name in own})
+        for function, own in zip(functions, parameters, strict=True)
+    ]
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="meterloom", description="Smart-meter electricity data on Spark.")
+    about = "Smart-meter electricity data on Spark. @FILE stands for the lines of a file, such as a list of ids."
+    parser = argparse.ArgumentParser(prog="meterloom", description=about, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, purpose: str, choices: dict[str, Callable]) -> argparse.ArgumentParser:
         listing = "\n".join(f"  {key}\n      {function.__doc__.splitlines()[0]}" for key, function in choices.items())
-        return commands.add_parser(
+        options = commands.add_parser(
             name, help=purpose, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter
         )
+        options.add_argument("--meter-id", metavar="ID", help="the meter to look up")
+        options.add_argument("--meters", nargs="+", metavar="ID", help="the meters to merge or extract")
+        options.add_argument("--files", nargs="+", metavar="NAME", help="the exchange files to withdraw")
+        options.add_argument("--seed", type=int, help="decides which meter is sampled")
+        return options
 
     run = command("run", "run jobs in the order given", JOBS)
     run.add_argument("jobs", nargs="+", choices=JOBS, metavar="JOB", help="any of the jobs listed below")

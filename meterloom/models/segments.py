@@ -30,7 +30,8 @@ def load_shapes(series: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_hours"), F.array(*means).alias("means"))
         .withColumn("daily_kwh", F.aggregate("means", F.lit(0.0), lambda total, mean: total + mean))
         .where(F.col("daily_kwh") > MIN_DAILY_KWH)
-        .select("id", "n_hours", F.transform("means", lambda mean: mean / F.col("daily_kwh")).alias("shape"))
+        .withColumn("shape", F.transform("means", lambda mean: mean / F.col("daily_kwh")))
+        .drop("means")
     )
 
 

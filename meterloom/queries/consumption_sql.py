@@ -95,3 +95,15 @@ uncovered AS (
         WHERE contract.id = days.id AND day BETWEEN coalesce(start_date, day) AND coalesce(end_date, day)))
 SELECT id, min(day) AS first_date, max(day) AS last_date, count(*) AS n_days, sum(total)::DOUBLE AS total_kwh
 FROM uncovered GROUP BY id, run"""
+
+COINCIDENT_PEAKS = f"""
+WITH hours AS (
+    SELECT id, dt, date_trunc('month', dt)::DATE AS month_start, max(kwh) AS kwh FROM ({SERIES})
+    WHERE kwh IS NOT NULL GROUP BY ALL),
+peaks AS (
+    SELECT month_start, dt AS peak_dt, {_TOTAL}::DOUBLE AS peak_load_kwh FROM hours GROUP BY month_start, dt
+    QUALIFY row_number() OVER (PARTITION BY month_start ORDER BY peak_load_kwh DESC, dt) = 1)
+SELECT id, month_start, peak_dt, peak_load_kwh, max(kwh) FILTER (dt = peak_dt) AS kwh_at_peak,
+       if(peak_load_kwh > 0, kwh_at_peak / peak_load_kwh, NULL) AS peak_share,
+       if(max(kwh) > 0, kwh_at_peak / max(kwh), NULL) AS coincidence
+FROM hours JOIN peaks USING (month_start) GROUP BY id, month_start, peak_dt, peak_load_kwh"""

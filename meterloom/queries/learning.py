@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterloom.models import anomalies, segments, trend
+from meterloom.models import anomalies, peers, segments, trend
 from meterloom.plans import learning
 from meterloom.queries.tables import Tables
 
@@ -17,6 +17,11 @@ def cluster_load_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learning.segment_meters(spark, Tables(spark, tables_dir).job({"series": "meter_series"}))
 
 
+def match_peer_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find each meter's ten closest peers by the shape of its average day, and compare its use with theirs."""
+    return peers.nearest_peers(Tables(spark, tables_dir).series())
+
+
 def forecast_day_ahead(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn to forecast hourly consumption one day ahead, and test that on every meter's last week."""
     return learning.backtest_forecast(spark, Tables(spark, tables_dir).job({"series": "meter_series"}))

@@ -1,7 +1,7 @@
 """The queries on published series in DuckDB SQL."""
 
-from meterloom.queries.contracts_sql import CONTRACTS
-from meterloom.queries.metering_sql import INTEGER, NUMBER, READINGS
+from meterloom.queries.contracts_sql import COHORT, CONTRACTS
+from meterloom.queries.metering_sql import INTEGER, NUMBER, READINGS, series_sql, summer_flag_sql
 
 SERIES = "SELECT id, dt, fl, if(isnan(kwh), NULL, kwh) AS kwh, imp FROM meter_series"
 
@@ -66,3 +66,36 @@ WITH RECURSIVE kept AS (
 SELECT id, max(n) AS n_observed, max(n) - min(n) AS n_removed, max(pass) AS n_rounds,
        arg_max(mean, pass) AS mean_kwh, arg_max(top, pass) AS max_kwh
 FROM (SELECT id, pass, count(*) AS n, avg(kwh) AS mean, max(kwh) AS top FROM kept GROUP BY ALL) GROUP BY id"""
+
+LISTED_METERS = rf"""
+WITH listed AS (
+    SELECT DISTINCT id, csv_text FROM ({COHORT}) LEFT JOIN series_files ON file_name = id || '.csv'
+    WHERE id IS NOT NULL),
+lines AS (
+    SELECT id, line, TRY_CAST(split_part(line, ',', 1) AS TIMESTAMP) AS dt,
+           TRY_CAST(split_part(line, ',', 3) AS DECIMAL(18, 6)) AS kwh,
+           regexp_full_match(line, '{_ISO_TIME},{INTEGER},({NUMBER})?,{INTEGER}') AND coalesce(year(dt), 0) > 0 AS ok
+    FROM (SELECT id, unnest(regexp_split_to_array(csv_text, '\r?\n')[2:]) AS line FROM listed))
+SELECT id, CASE WHEN csv_text IS NULL THEN 'no_file' WHEN csv_text = '' THEN 'empty_file'
+                WHEN bool_or(ok) THEN 'loaded' ELSE 'no_readings' END AS status,
+       count(*) FILTER (ok) AS n_rows, count(*) FILTER (NOT ok AND line <> '') AS n_invalid,
+       min(dt) FILTER (ok) AS first_dt, max(dt) FILTER (ok) AS last_dt, (sum(kwh) FILTER (ok))::DOUBLE AS total_kwh
+FROM listed LEFT JOIN lines USING (id) GROUP BY id, csv_text"""
+
+SERIES_CHECKS = f"""
+WITH placed AS (
+    SELECT *, count(*) OVER (PARTITION BY id, dt) AS copies,
+           (epoch_us(dt) - epoch_us(min(dt) OVER (PARTITION BY id))) % 3600000000 = 0 AS on_grid
+    FROM ({SERIES})),
+checks AS (
+    SELECT id, count(*) AS n_rows, count(*) FILTER (copies > 1) AS n_repeated,
+           (epoch_us(max(dt)) - epoch_us(min(dt))) // 3600000000 + 1 - count(DISTINCT dt) FILTER (on_grid) AS n_missing,
+           n_rows - count(*) FILTER (on_grid AND isfinite(kwh) AND imp IN (0, 1) AND fl = {summer_flag_sql("dt")})
+               AS n_invalid,
+           n_repeated + n_missing + n_invalid = 0 AS passed
+    FROM placed GROUP BY id),
+refilled AS ({series_sql("SELECT id, dt, if(imp = 0, kwh, NULL) AS kwh FROM placed NATURAL JOIN checks WHERE passed")})
+SELECT * FROM checks LEFT JOIN (
+    SELECT id, count(*) FILTER (placed.imp = 1 AND (abs(placed.kwh - refilled.kwh) <= 0.000001) IS NOT TRUE)
+               AS n_unexplained
+    FROM placed JOIN refilled USING (id, dt) GROUP BY id) USING (id)"""

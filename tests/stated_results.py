@@ -33,6 +33,8 @@ SQL_BY_QUERY = {
     metering.exchange_to_hourly_series: metering_sql.EXCHANGE_SERIES,
     metering.exchange_series_dropping_bad_rows: metering_sql.LENIENT_EXCHANGE_SERIES,
     metering.rebuild_series_after_deliveries: metering_sql.REBUILT_SERIES,
+    metering.trace_exchange_lines: deliveries_sql.LINE_FATES,
+    metering.withdraw_exchange_files: deliveries_sql.SERIES_AFTER_WITHDRAWAL,
     deliveries.exchange_file_report: deliveries_sql.FILE_REPORT,
     deliveries.meter_failure_report: deliveries_sql.METER_REPORT,
     deliveries.summer_flag_mismatches: deliveries_sql.SUMMER_FLAG_MISMATCHES,
@@ -42,6 +44,8 @@ SQL_BY_QUERY = {
     deliveries.resent_files: deliveries_sql.RESENT_FILES,
     deliveries.redelivery_families: deliveries_sql.REDELIVERY_FAMILIES,
     published.merge_meter_files: published_sql.MERGED_METER_FILES,
+    published.extract_listed_meters: published_sql.LISTED_METERS,
+    published.validate_published_series: published_sql.SERIES_CHECKS,
     published.upsert_series_corrections: published_sql.CORRECTED_SERIES,
     published.reconcile_readings_with_series: published_sql.RECONCILIATION,
     published.estimated_hour_runs: published_sql.UNMEASURED_RUNS,
@@ -81,6 +85,7 @@ SQL_BY_QUERY = {
     consumption.uncontracted_consumption: consumption_sql.USE_WITHOUT_CONTRACT,
     consumption.household_load_summary: consumption_sql.HOUSEHOLD_SUMMARY,
     consumption.province_hourly_load: consumption_sql.PROVINCE_LOAD,
+    consumption.coincident_peak_demand: consumption_sql.COINCIDENT_PEAKS,
     streams.stream_split_exchange_files: metering_sql.RECORDS,
     streams.stream_distinct_entries: streams_sql.DISTINCT_ENTRIES,
     streams.stream_resolve_readings: metering_sql.SETTLED_READINGS,

@@ -11,7 +11,7 @@ from meterloom import JobConfig, cli, schemas
 from meterloom.plans import households, published, reports, series, stages
 from meterloom.sources.batches import BatchTable, KeyedTable
 from meterloom.sources.record_store import RecordStore
-from tests.builders import contract, exchange_line, hour, tar_bytes, write_files, write_rows, zstd
+from tests.builders import contract, exchange_line, hour, make_unreadable, tar_bytes, write_files, write_rows, zstd
 from tests.compare import rows
 from tests.interruptions import stopped_at
 
@@ -156,13 +156,27 @@ def test_a_restart_after_another_delivery_starts_afresh(spark, config, tmp_path)
     assert rows(series.build_series(spark, config)) == [*SERIES, ("shop", hour(1), 1, 3.0, 0)]
 
 
-def test_settled_readings_can_be_handed_on_as_parquet_but_text_exports_cannot(spark, tmp_path):
-    write_files(tmp_path / "candidates", {"m.csv": "2021/06/07 00:00;1;1;P5D;300;0;\n"})
-    config = JobConfig(str(tmp_path), {"readings": "readings.parquet", "series_files": "files.parquet"})
-    stages.resolve_candidates(spark, config)
-    assert rows(spark.read.parquet(config.path("readings"))) == [("m", hour(0), 1, 0.3)]
-    with pytest.raises(ValueError, match="text files"):
-        stages.impute_readings(spark, config)
+def test_a_restart_after_a_correction_of_equal_length_uses_it(spark, config, tmp_path):
+    with stopped_at(series, "report_meters"):
+        series.build_series(spark, config)
+    write_files(tmp_path / "exchange", {"P1D_a.0": line("P1D", "shop", 0, 9)})
+    assert rows(series.build_series(spark, config))[-1] == ("shop", hour(0), 1, 9.0, 0)
+
+
+@pytest.mark.parametrize("as_parquet", [False, True])
+def test_a_long_id_survives_all_stages_in_either_form(spark, tmp_path, as_parquet):
+    long_id = "x" * 300
+    write_files(tmp_path / "exchange", {"F5D_a.0": line("F5D", long_id, 0, 250) + line("F5D", long_id, 0, 300)})
+    tables = {"candidates": "candidates.parquet", "readings": "readings.parquet", "series_files": "series.parquet"}
+    config = JobConfig(str(tmp_path), tables if as_parquet else {})
+    for job in (stages.split_files, stages.build_candidates, stages.resolve_candidates, stages.impute_readings):
+        job(spark, config)
+    if as_parquet:
+        with pytest.raises(ValueError, match="series table already"):
+            published.merge_series_files(spark, config)
+    else:
+        published.merge_series_files(spark, config, [long_id])
+    assert rows(spark.read.parquet(config.path("series"))) == [(long_id, hour(0), 1, 0.25, 0)]
 
 
 def test_late_deliveries_revise_add_and_remove_series_and_survive_a_stop(spark, config, tmp_path):
@@ -228,10 +242,14 @@ def test_archives_load_once_and_unreadable_ones_are_tried_again(spark, config, t
     assert not list(tmp_path.rglob("faulty.csv"))
 
 
-@pytest.mark.parametrize(("meters", "merged"), [(None, "aab"), (["a", "absent"], "aa"), ([], "")])
+@pytest.mark.parametrize(("meters", "merged"), [(None, "_b a a b"), (["a", "absent"], "a a"), ([], "")])
 def test_merging_takes_all_files_or_those_of_the_listed_meters(spark, tmp_path, meters, merged):
     files = {"a.csv": series_csv(0), "a.v2.csv": series_csv(0), "b.csv": series_csv(0), "c.csv": "", "d.CSV": "x"}
-    write_files(tmp_path / "series_files", files)
+    write_files(tmp_path / "series_files", files | {"_b.csv": series_csv(0), ".e.csv": series_csv(0)})
+    write_files(tmp_path / "series_files/old", {"a.csv": series_csv(1)})
+    if meters is not None:
+        make_unreadable(tmp_path / "series_files/b.csv")
     config = JobConfig(str(tmp_path), {"series": "merged.csv"})
-    assert rows(published.merge_series_files(spark, config, meters)) == [(m, hour(0), 1, 0.5, 0) for m in merged]
+    expected = [(meter, hour(0), 1, 0.5, 0) for meter in merged.split()]
+    assert rows(published.merge_series_files(spark, config, meters)) == expected
     assert spark.read.csv(config.path("series"), header=True).columns == ["index", "fl", "kWh", "imp", "id"]

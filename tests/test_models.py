@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from meterloom import schemas
-from meterloom.models import anomalies, hourly, segments
+from meterloom.models import anomalies, hourly, peers, segments
 from meterloom.models.trend import panel_trend
 from meterloom.queries import contracts_sql, learning, published_sql
 from meterloom.queries.tables import Tables
@@ -148,3 +148,42 @@ def test_planted_faults_are_flagged_and_ordinary_days_are_not(spark):
     assert rows(flagged, "id", "reading_date", "kind") == [
         ("faulty", MONDAY.date() + timedelta(days=day), kind) for day, (kind, _) in faults.items() if kind
     ]
+
+
+def test_partial_days_and_new_meters_are_checked_against_the_hours_they_have(spark):
+    usual_day = [0.05] * 8 + [0.3] * 8 + [0.6] * 8
+    days = {("known", day): usual_day for day in range(14)}
+    days["known", 14] = [-5.0, 500.0, *usual_day[2:19]]
+    days["known", 15] = usual_day[:6]
+    days["known", 16] = [*usual_day[:11], 500.0]
+    days["new and fine", 0] = usual_day
+    days["new and faulty", 0] = [500.0, *usual_day[1:]]
+    readings = [(m, hour(24 * day + n), 1, kwh, 0) for (m, day), own in days.items() for n, kwh in enumerate(own)]
+    flagged = anomalies.anomalous_days(frame(spark, schemas.SERIES, readings))
+    assert rows(flagged, "id", "n_hours", "kind", "norm") == [
+        ("known", 12, "spike", "like_days"),
+        ("known", 19, "negative", "like_days"),
+        ("new and faulty", 24, "spike", "all_hours"),
+    ]
+
+
+def test_a_trend_of_infinite_totals_is_an_error(spark):
+    readings = [("m", hour(number), 1, np.inf if number == 5 else 1.0, 0) for number in range(48)]
+    with pytest.raises(ArithmeticError):
+        panel_trend(frame(spark, schemas.SERIES, readings))
+
+
+def test_peers_are_nearly_all_the_true_ones_also_where_a_third_of_the_meters_are_alike(spark):
+    means = np.random.default_rng(0).lognormal(0, 0.5, (900, 24))
+    means[:300] = means[0]
+    readings = [(f"{meter:03}", hour(n), 1, kwh, 0) for meter, day in enumerate(means) for n, kwh in enumerate(day)]
+    found = peers.nearest_peers(frame(spark, schemas.SERIES, readings), meters_per_cell=12).toPandas()
+    found = found.sort_values(["id", "place"])
+    own, peer = found["id"].astype(int), found["peer_id"].astype(int)
+
+    shapes = means / means.sum(axis=1, keepdims=True)
+    distances = np.linalg.norm(shapes[:, None] - shapes, axis=2) + np.diag([np.inf] * 900)
+    assert found["place"].tolist() == list(range(1, 11)) * 900 and not found.duplicated(["id", "peer_id"]).any()
+    assert found["distance"].values == pytest.approx(distances[own, peer])
+    assert found["use_ratio"].values == pytest.approx(means.sum(axis=1)[own] / means.sum(axis=1)[peer])
+    assert (found["distance"] <= np.sort(distances)[own, 9] + 1e-9).mean() > 0.95

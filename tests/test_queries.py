@@ -19,8 +19,10 @@ QUERIES_WITHOUT_SQL = [
     learning.detect_anomalous_days,
     learning.forecast_day_ahead,
     learning.learned_gap_filling,
+    learning.match_peer_meters,
     learning.panel_adjusted_daily_load,
     published.archive_member_report,
+    published.publish_series_archives,
     published.unpack_series_archives,
 ]
 

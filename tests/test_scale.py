@@ -7,17 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterloom import schemas
-from meterloom.operators import candidates, cohort, gaps, redelivery, relational, settle
+from meterloom.operators import candidates, cohort, gaps, redelivery, relational, screening, settle
 from meterloom.operators.components import connected_components
 from meterloom.operators.decode import check_lines, check_records, decode_lines, valid_readings
 from meterloom.operators.meters import PerMeter, check_meters
 from meterloom.operators.relational import with_rows_before
+from meterloom.plans import series
 from meterloom.queries import consumption, deliveries, households, metering, metering_sql, published, streams
 from meterloom.queries.tables import Tables
 from meterloom.sources.record_store import RECORD_ORDER, RecordStore
 from meterloom.sources.scratch import materialize
 from tests.builders import exchange_rows, frame
-from tests.compare import assert_same_rows, executed_plan, rows, run_sql, shuffles
+from tests.compare import assert_same_rows, exchanges_under, executed_plan, rows, run_sql, shuffles
 from tests.stated_results import SQL_BY_QUERY
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -45,11 +46,29 @@ def to_series(readings):
     return gaps.impute_series(settle.settle_values(settle.distinct_entries(readings)))
 
 
-def test_ordinary_meters_are_settled_and_filled_in_one_shuffle(spark, sample_tables):
-    checked = materialize(Tables(spark, sample_tables).checked_lines(), "test")
-    per_meter = PerMeter(materialize(check_meters(checked), "test"))
-    assert per_meter.flooded == []
-    assert shuffles(executed_plan(per_meter.apply(valid_readings(checked), to_series))) == 1
+def test_the_series_job_shuffles_ordinary_meters_once_for_all_its_outputs(spark, monkeypatch, sample_tables):
+    exchanges = {}
+
+    def watch(name, argument):
+        original = getattr(series, name)
+
+        def look_at_plan(*arguments):
+            arguments[argument].toArrow()
+            plan = arguments[argument]._jdf.queryExecution().executedPlan().executedPlan()
+            exchanges[name] = set(exchanges_under(plan))
+            return original(*arguments)
+
+        monkeypatch.setattr(series, name, look_at_plan)
+
+    for name, argument in [("write_table", 0), ("with_grids", 1), ("append_resolution_audit", 0)]:
+        watch(name, argument)
+    metering.exchange_to_hourly_series(spark, sample_tables)
+    assert len(exchanges) == 3
+    assert len(set.union(*exchanges.values())) == 1
+
+
+def test_exchange_lines_of_ordinary_meters_are_settled_in_one_shuffle(spark, sample_tables):
+    assert shuffles(executed_plan(metering.resolve_exchange_readings(spark, sample_tables))) == 1
 
 
 @pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
@@ -101,6 +120,19 @@ def test_the_study_period_and_the_needed_columns_reach_the_scan(spark, set_conf,
     assert "ReadSchema: struct<id:string,dt:timestamp_ntz,kwh:double>" in plan
 
 
+def test_a_filter_on_one_meter_passes_through_the_cohort_join(spark, set_conf, sample_tables):
+    set_conf({"spark.sql.maxMetadataStringLength": "1000"})
+    households = frame(spark, "id string", [("abc",)])
+    readings = cohort.gather_readings(Tables(spark, sample_tables).series(), households).where("id = 'abc'")
+    assert "EqualTo(id,abc)" in readings._jdf.queryExecution().executedPlan().toString()
+
+
+def test_other_meters_are_dropped_before_days_are_totalled(spark, sample_tables):
+    tables = Tables(spark, sample_tables)
+    plan = executed_plan(screening.screen_cohort(tables.cohort(), tables.series()))
+    assert re.search(r"partial_sum.*\n(.*Project.*\n)*.*BroadcastHashJoin .*LeftSemi", plan)
+
+
 def test_a_hot_meter_is_split_when_the_cohort_is_too_large_to_broadcast(spark, set_conf):
     set_conf(NO_BROADCASTS)
     set_conf({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k"})
@@ -110,6 +142,7 @@ def test_a_hot_meter_is_split_when_the_cohort_is_too_large_to_broadcast(spark, s
     readings = spark.range(60_000, numPartitions=8).select(meter.alias("id"), F.rand(0).alias("kwh"))
     kept = cohort.keep_cohort(readings, spark.range(1000).select(F.col("id").cast("string")))
     assert "skew=true" in executed_plan(kept)
+    set_conf({"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"})
     assert "skew=true" in executed_plan(kept.groupBy("id").agg(F.sum("kwh")))
     assert kept.count() == 60_000
 
@@ -130,10 +163,17 @@ def test_results_do_not_depend_on_broadcasts_partitions_or_ansi_mode(spark, set_
 
 
 @pytest.mark.parametrize(
-    "query", [published.upsert_series_corrections, streams.stream_resolve_readings, deliveries.redelivery_families]
+    "query",
+    [
+        published.upsert_series_corrections,
+        streams.stream_resolve_readings,
+        deliveries.redelivery_families,
+        consumption.household_load_summary,
+    ],
 )
 def test_joins_with_too_many_rows_to_broadcast_give_the_same_result(spark, monkeypatch, awkward_tables, query):
     monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(cohort, "MAX_BROADCAST_KEYS", 0)
     assert_same_rows(query(spark, awkward_tables), run_sql(awkward_tables, SQL_BY_QUERY[query]))
 
 
