@@ -278,7 +278,7 @@ _WORDINGS = (
     ("by-permission", "permission", "(?:reprinted|reproduced|republished) (?:with|by) (?:kind )?permission"),
     ("non-commercial", "commercial noncommercial", f"for (?:personal (?:and )?)?{_NC} (?:use|purposes) only"),
     ("research-only", "research academic", "for (?:research|academic) (?:use|purposes) only"),
-    ("no-text-mining", "mining", "(?:reserved including (?:those|rights) for|may not be used for) text and data mining"),
+    ("no-text-mining", "mining", "(?:reserved including (?:those|rights)|may not be used) for text and data mining"),
     ("no-ai-training", "train training", "not be used (?:to train|for training) (?:ai|artificial intelligence)"),
 )
 

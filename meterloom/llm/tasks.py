@@ -18,9 +18,6 @@ from meterloom.sources.scratch import scratch_folder
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
-# Rows of a few numbers each, which make about 100 MB as a hash table.
-MAX_BROADCAST_KEYS = 2_000_000
-
 # The arrays derived from this much text stay in the processor's caches.
 _SLICE_BYTES = 1 << 20
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -59,7 +56,7 @@ def store(df: DataFrame, label: str) -> DataFrame:
 
 def as_lookup(stored_keys: DataFrame) -> DataFrame:
     """Have a join broadcast a stored table of narrow rows if a count shows it small, and otherwise merge it."""
-    return broadcast_if_few(stored_keys, stored_keys.count(), MAX_BROADCAST_KEYS)
+    return broadcast_if_few(stored_keys, stored_keys.count(), only_numbers=True)
 
 
 def arrow_schema(ddl: str) -> pa.Schema:

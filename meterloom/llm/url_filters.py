@@ -137,11 +137,19 @@ def _prior_strength(children: DataFrame, parent: str, reputation: Reputation) ->
     scatter = F.sum(weight * rate * rate) - total * mean * mean
     by_chance, at_most = (mean * (1 - mean) * (F.sum(x) - F.sum(x * weight) / total) for x in (per_label, weight))
     families = children.where(F.col("n") > 0).groupBy(parent)
-    moments = families.agg((scatter - by_chance).alias("excess"), (at_most - by_chance).alias("room"))
-    excess, room = moments.agg(F.sum("excess"), F.sum("room")).first()
+    moments = families.agg(
+        (scatter - by_chance).alias("excess"),
+        (at_most - by_chance).alias("room"),
+        F.try_divide(2 * by_chance * by_chance, F.count("*") - 1).alias("variance"),
+    )
+    excess, room, variance = moments.agg(F.sum("excess"), F.sum("room"), F.sum("variance")).first()
     if room is None or room < 1:
         return assumed
-    return min(max(room / excess - 1, least), greatest) if excess > 0 else greatest
+    # Few labels can look less scattered than chance. The excess is then taken at its mean over the positive values
+    # that they allow, lest siblings be held to be exactly alike.
+    z = max(excess / variance**0.5, -5.0)
+    excess = variance**0.5 * (z + NormalDist().pdf(z) / NormalDist().cdf(z))
+    return min(max(room / excess - 1, least), greatest)
 
 
 def _discount(strength: float) -> Column:

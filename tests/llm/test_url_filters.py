@@ -42,12 +42,13 @@ def test_hosts_with_few_labels_inherit_a_reputation_and_those_with_many_keep_the
     # All hosts here are made up.
     outcomes = [row for d in range(12) for h in range(3) for row in labelled(f"h{h}.fine{d}.co.uk", 1 + h, 20)]
     outcomes += [row for h in range(14) for row in labelled(f"h{h}.junk.co.uk", 19, 1)]
-    outcomes += labelled("unlucky.fine0.co.uk", 1, 0) + labelled("honest.junk.co.uk", 2, 60)
+    outcomes += labelled("unlucky.fine0.co.uk", 3, 0) + labelled("young.junk.co.uk", 3, 0)
+    outcomes += labelled("honest.junk.co.uk", 2, 60)
     outcomes += labelled("huge.fine1.co.uk", 2000, 20) + [(None, True), ("http://honest.junk.co.uk/", None)]
     verdicts = {
         "http://h0.junk.co.uk/": "block",
         "http://user@H0.junk.co.uk.:8080/": "block",
-        "http://unseen.junk.co.uk/": "block",
+        "http://young.junk.co.uk/": "block",
         "http://honest.junk.co.uk/": "allow",
         "http://unlucky.fine0.co.uk/": "allow",
         "http://huge.fine1.co.uk/": "block",
@@ -55,7 +56,11 @@ def test_hosts_with_few_labels_inherit_a_reputation_and_those_with_many_keep_the
         "http://unseen.co.uk/": "allow",
         "http://192.0.2.1/": "allow",
     }
-    assert rows(judge(spark, verdicts, outcomes, ()), "page_id", "verdict") == list(enumerate(verdicts.values()))
+    judged = judge(spark, [*verdicts, "http://unseen.junk.co.uk/"], outcomes, ())
+    *known, unseen = rows(judged, "page_id", "verdict", "bad_rate")
+    assert [verdict for _, verdict, _ in known] == list(verdicts.values())
+    # One in sixteen of its siblings is honest, so it is probably bad, but not with a probability of 95 percent.
+    assert unseen[1] == "allow" and unseen[2] > 0.8
 
 
 def test_shrunk_rates_are_nearer_the_truth_than_raw_ones(spark):
