@@ -18,9 +18,6 @@ import xxhash
 from meterloom.llm.tasks import Columns
 from meterloom.llm.words import Words, folding, list_array, list_rows, mix, offsets_of, ranges, run_hashes
 
-# The band of a tile whose pairs are not met in any other tile.
-ANY_BAND = -1
-
 _LOWER_CASE_WORDS = folding(rb"[\x20\x09-\x0D]", lower_case=True)
 _LEFT_ROWS_AT_A_TIME = 256
 
@@ -44,7 +41,7 @@ class MinHash:
     miss_probability: float = 1e-6
     rows_per_band: int = 5
     hashes_per_batch: int = 32
-    block_documents: int = 128
+    block_documents: int = 256
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.miss_probability < 1):
@@ -98,11 +95,11 @@ class MinHash:
         """Compare the two sides of each tile, and return the rows that are in a surviving pair.
 
         Rows come sorted by ``tile`` and ``is_right``. A left row lists its ``partners``. Pairs inside one
-        ``component`` are passed over, and so are those that are met the other way round or in an earlier band.
+        ``component`` are passed over, and so are those that are met the other way round or share no band.
         """
-        tile, band, doc_id, component, is_right, only_right = (
+        tile, doc_id, component, is_right, only_right = (
             tiles[name].to_numpy(zero_copy_only=False)
-            for name in ("tile", "band", "doc_id", "component", "is_right", "only_right")
+            for name in ("tile", "doc_id", "component", "is_right", "only_right")
         )
         signatures = np.frombuffer(b"".join(tiles["signature"].to_pylist()), "<u2").reshape(len(tiles), -1)
         lefts, rights = np.flatnonzero(~is_right), np.flatnonzero(is_right)
@@ -115,7 +112,7 @@ class MinHash:
             wanted = (component[left] != component[right]) & (only_right[right] | (doc_id[left] < doc_id[right]))
             left, right = pairs = self.surviving_pairs(signatures, pairs[:, wanted])
             shared = (signatures[left] == signatures[right]).reshape(-1, self.bands, self.rows_per_band).all(axis=2)
-            survivors.append(pairs[:, (band[left] == ANY_BAND) | (band[left] == shared.argmax(axis=1))])
+            survivors.append(pairs[:, shared.any(axis=1)])
 
         left, right = pairs = np.concatenate(survivors, axis=1)
         rows = np.unique(pairs)

@@ -5,17 +5,19 @@ the corpus, so its pairs are never listed. They are met in tiles, each a bounded
 one of right documents, which hand on only the links that connect something new:
 
 1. Documents with equal shingle sets are replaced by one of them.
-2. Each document meets one pivot, the lowest id of most of its buckets. That connects a group of near copies of
-   any size with one comparison per member.
-3. In the buckets that still hold several components, those outside the largest meet all other members, so no
-   candidate is lost. Where they are many, an exact bound first removes those that can have no link.
+2. Each bucket's pivot is its most central member, that with the most candidates. The buckets of one pivot, which
+   mostly repeat each other, become its neighbourhood.
+3. Each document meets the pivot with which it shares most bands. That connects a group of near copies of any size
+   with one comparison per member.
+4. In the neighbourhoods that still hold several components, those outside the largest meet all other members, so
+   no candidate is lost. Where they are many, an exact bound first removes those that can have no link.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.llm.documents import id_and_text, text_key, without
-from meterloom.llm.minhash import ANY_BAND, MinHash
+from meterloom.llm.minhash import MinHash
 from meterloom.llm.tasks import as_lookup, map_groups, map_texts, store
 from meterloom.operators.components import connected_components
 from meterloom.operators.relational import join_lookup
@@ -24,6 +26,8 @@ DEFAULT_MINHASH = MinHash()
 
 # In a tile, a long document takes one more place for every so many shingles.
 _SHINGLES_PER_PLACE = 8192
+# A single pivot is cheap to repeat, so its tiles can be small enough to spread evenly.
+_PLACES_PER_PIVOT = 32
 _SKETCH = "doc_id bigint, text_key bigint, n_shingles bigint, set_key binary, signature binary"
 
 
@@ -47,14 +51,14 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH) -
     copies = linkable.select("set_key", F.col("doc_id").alias("high"))
     copies = copies.join(originals.select("set_key", F.col("doc_id").alias("low")), "set_key")
 
-    members = store(_shared_buckets(originals, minhash), "bucket-members")
+    members = store(_neighbourhoods(store(_shared_buckets(originals, minhash), "buckets")), "neighbourhoods")
     candidate_ids = as_lookup(store(members.select("doc_id").distinct(), "candidate-ids"))
     candidate_texts = texts.join(candidate_ids, "doc_id", "semi").distinct()
     candidates = store(map_texts(candidate_texts, minhash.sketch, f"{_SKETCH}, shingles array<bigint>"), "candidates")
 
-    stars = connected_components(_confirm(_pivot_tiles(members, minhash), candidates, minhash))
+    stars = connected_components(_confirm(_pivot_tiles(members), candidates, minhash))
     undecided = _undecided_members(members, stars, candidates, minhash)
-    further_links = _confirm(_bucket_tiles(undecided), candidates, minhash)
+    further_links = _confirm(_remaining_tiles(undecided), candidates, minhash)
     links = copies.where(F.col("high") > F.col("low")).drop("set_key").unionByName(stars).unionByName(further_links)
 
     lowest = connected_components(links).withColumnRenamed("high", "doc_id")
@@ -77,67 +81,67 @@ def _one_per_set(sketches: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(sketches: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members of all buckets that have several, with the bucket's lowest id as ``pivot``."""
+    """The members of all buckets that have several, with the ``places`` that they and their bucket need in tiles."""
     band, band_bytes = F.col("band"), 2 * minhash.rows_per_band
     bands = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(minhash.bands - 1))))
     members = bands.select(
         F.xxhash64(band, F.substring("signature", band * band_bytes + 1, band_bytes)).alias("bucket"),
-        "band",
         "doc_id",
         (F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE) + 1).alias("places"),
     )
-    buckets = members.groupBy("bucket").agg(
-        F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"), F.sum("places").alias("bucket_places")
-    )
-    return join_lookup(members, buckets.where(F.col("pivot") < F.col("last")).drop("last"), on="bucket")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("n_members"), F.sum("places").alias("bucket_places"))
+    return members.join(as_lookup(store(buckets.where(F.col("n_members") > 1), "bucket-sizes")), "bucket")
+
 
+def _neighbourhoods(members: DataFrame) -> DataFrame:
+    """Each ``pivot`` with the distinct members of its buckets, itself included, and the bands that they share."""
+    # A document is in one bucket per band.
+    ranked = members.withColumn("n_candidates", F.sum(F.col("n_members") - 1).over(Window.partitionBy("doc_id")))
+    pivots = ranked.groupBy("bucket").agg(F.max(F.struct("n_candidates", "doc_id"))["doc_id"].alias("pivot"))
+    meetings = join_lookup(members, pivots, on="bucket").groupBy("pivot", "doc_id", "places")
+    return meetings.agg(F.count("*").alias("n_bands"), F.max("bucket_places").alias("bucket_places"))
 
-def _pivot_tiles(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """Tiles of a pivot on the right and, on the left, a block of the documents that meet it most often."""
-    meetings = members.where(F.col("doc_id") != F.col("pivot")).groupBy("doc_id", "pivot")
-    meetings = meetings.agg(F.count("*").alias("n_bands"), F.max("bucket_places").alias("places"))
-    chosen = meetings.groupBy("doc_id").agg(F.max(F.struct("n_bands", "pivot", "places")).alias("best"))
-    tile = F.xxhash64("best.pivot", _block_of_document(F.ceil(F.col("best.places") / minhash.block_documents)))
+
+def _pivot_tiles(members: DataFrame) -> DataFrame:
+    """Tiles of a pivot on the right and, on the left, a block of the documents that share most bands with it."""
+    others = members.where(F.col("doc_id") != F.col("pivot"))
+    chosen = others.groupBy("doc_id").agg(F.max(F.struct("n_bands", "bucket_places", "pivot")).alias("best"))
+    tile = F.xxhash64("best.pivot", _block_of_document(F.ceil(F.col("best.bucket_places") / _PLACES_PER_PIVOT)))
     sides = chosen.select(tile.alias("tile"), F.posexplode(F.array("doc_id", "best.pivot")).alias("side", "doc_id"))
     is_pivot = F.col("side") == 1
     return sides.distinct().select(
-        "tile",
-        F.lit(ANY_BAND).alias("band"),
-        "doc_id",
-        F.col("doc_id").alias("component"),
-        is_pivot.alias("is_right"),
-        is_pivot.alias("only_right"),
+        "tile", "doc_id", F.col("doc_id").alias("component"), is_pivot.alias("is_right"), is_pivot.alias("only_right")
     )
 
 
 def _undecided_members(members: DataFrame, stars: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members that may still have a link to another component in their bucket."""
+    """The members that may still have a link to another component in their neighbourhood."""
     labelled = members.join(stars.withColumnRenamed("high", "doc_id"), "doc_id", "left")
-    mixed = _mixed_buckets(labelled.withColumn("component", F.coalesce("low", "doc_id")), minhash)
+    mixed = _mixed_neighbourhoods(labelled.withColumn("component", F.coalesce("low", "doc_id")), minhash)
     is_crowded = F.col("left_blocks") > 1
     if mixed.where(is_crowded).isEmpty():
         return mixed
     hopeful = _within_reach(mixed.where(is_crowded), candidates, minhash)
-    return mixed.where(~is_crowded).unionByName(_mixed_buckets(hopeful, minhash))
+    return mixed.where(~is_crowded).unionByName(_mixed_neighbourhoods(hopeful, minhash))
 
 
-def _mixed_buckets(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members of buckets with several components, with the ``main`` one and the blocks that each side needs."""
-    members = store(members.select("bucket", "band", "doc_id", "places", "component"), "labelled-members")
-    components = members.groupBy("bucket", "component").agg(F.sum("places").alias("places"))
-    buckets = components.groupBy("bucket").agg(
+def _mixed_neighbourhoods(members: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members of those with several components, with the ``main`` one and the blocks that each side needs."""
+    members = store(members.select("pivot", "doc_id", "places", "component"), "labelled-members")
+    components = members.groupBy("pivot", "component").agg(F.sum("places").alias("places"))
+    shapes = components.groupBy("pivot").agg(
         F.max(F.struct("places", "component"))["component"].alias("main"),
         F.ceil((F.sum("places") - F.max("places")) / minhash.block_documents).alias("left_blocks"),
         F.ceil(F.sum("places") / minhash.block_documents).alias("right_blocks"),
     )
-    return store(join_lookup(members, buckets.where(F.col("left_blocks") > 0), on="bucket"), "mixed-buckets")
+    return store(join_lookup(members, shapes.where(F.col("left_blocks") > 0), on="pivot"), "mixed-neighbourhoods")
 
 
 def _within_reach(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
     """Drop the members that are too much their own to have a link, such as those that only share boilerplate.
 
     A shingle that no other component has is private. It adds to the union of any remaining pair and never to its
-    intersection, which bounds a document's similarity with all members of a bucket at once.
+    intersection, which bounds a document's similarity with a whole neighbourhood at once.
     """
     documents = members.select("doc_id", "component").distinct().join(candidates, "doc_id")
     shingles = documents.select("doc_id", "text_key", "n_shingles", "component", F.explode("shingles").alias("shingle"))
@@ -148,22 +152,21 @@ def _within_reach(members: DataFrame, candidates: DataFrame, minhash: MinHash) -
         F.max("count").alias("n_shared"), F.min(F.col("n_shingles") - F.col("count")).alias("n_private")
     )
     members = store(members.join(counts, "doc_id"), "private-shingles")
-    least = members.groupBy("bucket").agg(F.min("n_private").alias("least_private"))
+    least = members.groupBy("pivot").agg(F.min("n_private").alias("least_private"))
     smallest_union = F.col("n_shared") + F.col("n_private") + F.col("least_private")
     threshold = minhash.exact_threshold
     can_link = F.col("n_shared") * threshold.denominator >= smallest_union * threshold.numerator
-    return join_lookup(members, least, on="bucket").where(can_link)
+    return join_lookup(members, least, on="pivot").where(can_link)
 
 
-def _bucket_tiles(members: DataFrame) -> DataFrame:
-    """Tiles that set every member outside a bucket's main component against all its members."""
+def _remaining_tiles(members: DataFrame) -> DataFrame:
+    """Tiles that set every member outside a neighbourhood's main component against all its members."""
     is_main = F.col("component") == F.col("main")
 
     def side(rows: DataFrame, own_blocks: str, other_blocks: str, is_right: bool) -> DataFrame:
         own, other = _block_of_document(F.col(own_blocks)), F.col("other")
         return rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col(other_blocks) - 1))).select(
-            F.xxhash64("bucket", *((other, own) if is_right else (own, other))).alias("tile"),
-            "band",
+            F.xxhash64("pivot", *((other, own) if is_right else (own, other))).alias("tile"),
             "doc_id",
             "component",
             F.lit(is_right).alias("is_right"),
