@@ -18,7 +18,7 @@ from meterloom.llm.words import binary_array, flat_bytes, offsets_of, ranges
 
 DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _CHUNKS_PER_CALL = 512
 
 # The kinds of byte that decide where a text can be cut. All white space beyond ASCII starts with C2 or E1 to E3.
@@ -49,7 +49,7 @@ class Encoder:
     several times faster.
     """
 
-    def __init__(self, definition: str, max_chunks: int = 1_000_000):
+    def __init__(self, definition: str, max_chunks: int = 500_000):
         self._definition, self._max_chunks = definition, max_chunks
         self._tokenizer = None
 
@@ -62,6 +62,7 @@ class Encoder:
                 yield from (np.array(self._ids_of(text), np.uint32) for text in texts[rows].to_pylist())
             else:
                 yield from self._encode_by_chunks(texts[rows])
+            pa.default_memory_pool().release_unused()
 
     def _load(self) -> None:
         # Spark runs one task per core already.
