@@ -25,11 +25,14 @@ def connected_components(edges: DataFrame, nodes_per_task: int = _NODES_PER_TASK
     Returns one such row for every linked node except those lowest ones. A task remembers about
     ``nodes_per_task`` nodes at a time; the result does not depend on that.
     """
+    edges = materialize(edges.distinct(), "edges")
+    # The fuller a task is, the more of its edges meet, and the fewer passes are needed.
+    tasks = edges.count() // nodes_per_task + 1
     while True:
-        edges = materialize(_collapse_within_tasks(edges.distinct(), nodes_per_task), "edges")
+        edges = materialize(_collapse_within_tasks(edges.coalesce(tasks), nodes_per_task), "edges")
         if _is_star_forest(edges):
             return edges
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(_large_star(edges)).distinct()
 
 
 def _collapse_within_tasks(edges: DataFrame, nodes_per_task: int) -> DataFrame:

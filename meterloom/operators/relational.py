@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 250_000
-# Rows of a few numbers each, which make about 100 MB as a hash table.
-MAX_BROADCAST_KEYS = 2_000_000
+# Rows of a few numbers each, which make about 80 MB as a hash table.
+MAX_BROADCAST_KEYS = 1_000_000
 MAX_LISTED_VALUES = 20_000
 
 
