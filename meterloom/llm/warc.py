@@ -117,7 +117,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Give each page whose payload occurs more than once the ``original`` that stands for it."""
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload")
-    rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), payload)
+    url = F.make_valid_utf8(F.col("url").cast("string")).alias("url")
+    rows = pages.select(F.col("page_id").cast("bigint"), url, payload)
     # SHA-1 is the digest that WARC readers expect, but two payloads with the same one can be made on purpose.
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     groups = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")

@@ -92,3 +92,25 @@ def test_stages_pass_on_the_columns_of_odd_and_empty_tables(spark, sample_tables
     kept = rows(docs, "doc_id")
     assert len(set(kept)) == len(kept) and bool(kept) == bool(n_copies)
     assert rows(corpus_pipeline.packing(spark, docs, sample_tables).where("start = 0"), "doc_id") == kept
+
+
+# The second text is made up to be invalid UTF-8.
+@pytest.mark.parametrize("text", ["NULL", "repeat(string(x'61FF20C3'), 60)"])
+def test_every_query_copes_with_a_single_row_of_nulls_or_broken_text(spark, tmp_path, text):
+    numbers = [f"bigint(NULL) AS {name}" for name in ("doc_id", "page_id", "item_id", "quality", "toxic")]
+    row = spark.range(1).selectExpr(*numbers, "'en' AS lang", *[f"string({text}) {c}" for c in ("text", "url", "html")])
+    for name in ("documents", "pages", "benchmark", "labels"):
+        row.write.parquet(str(tmp_path / f"{name}.parquet"))
+    for query in (
+        queries.near_duplicates,
+        queries.benchmark_contamination,
+        queries.packed_pieces,
+        queries.license_labels,
+        queries.archived_pages,
+        queries.url_verdicts,
+        queries.predicted_languages,
+        queries.repeated_passages,
+        queries.exact_duplicates,
+    ):
+        result = query(spark, str(tmp_path))
+        assert {found[0] for found in result.collect()} == {None}
