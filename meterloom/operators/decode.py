@@ -62,7 +62,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 def check_records(records: DataFrame) -> DataFrame:
     """Decode stored records (``file;type;line``) like ``check_lines``. The store's ``id`` names the meter."""
-    fields = records.withColumn("_fields", _split(F.col("record"))).drop("record")
+    # A file's name may itself hold a semicolon, so it is skipped by its length wherever the store knows it.
+    after_name = F.substr("record", F.coalesce(F.length("original_file"), F.lit(0)) + 1)
+    fields = records.withColumn("_fields", _split(after_name)).drop("record")
     return _decode(fields.withColumn("file_type", F.get("_fields", 1)), offset=2)
 
 

@@ -225,7 +225,7 @@ LENIENT_EXCHANGE_SERIES = series_sql(
 
 OLD_AND_NEW_RECORDS = f"""
 SELECT id, 0 AS is_new, '' AS original_file, line_no, line_text FROM meter_records
-UNION ALL SELECT id, 1, original_file, line_no, record FROM ({RECORDS})"""
+UNION ALL SELECT id, 1, original_file, line_no, record[length(original_file) + 1:] FROM ({RECORDS})"""
 
 REBUILT_SERIES = series_sql(
     usable_sql(settled_sql(record_entries_sql(OLD_AND_NEW_RECORDS, "is_new, original_file, line_no")))
