@@ -85,8 +85,9 @@ class KeyedTable:
     """A table in which a batch replaces all earlier rows of the keys that it names.
 
     A key may stand for one row, such as a meter's day, or for many, such as a meter's whole series. Reading
-    keeps each key's latest batch. Every ``compact_after`` batches the result is saved as a snapshot, from
-    which later reads start; folders older than the latest snapshot may then be expired.
+    keeps each key's latest batch. Once there are ``compact_after`` batches with a quarter as many rows as the last
+    snapshot, the result is saved as a new one, from which later reads start. Rewriting thus costs a fixed multiple
+    of the changes. Folders older than the latest snapshot may be expired.
     """
 
     def __init__(self, spark: SparkSession, path: str, dataset: Dataset, key: list[str], compact_after: int = 16):
@@ -110,7 +111,7 @@ class KeyedTable:
             removals = replacing.select(*self.key, F.lit(True).alias("removed"))
             change = change.unionByName(removals, allowMissingColumns=True)
         stored = self.changes.write(change, batch)
-        if len(self._needed(before=None)[1]) >= self.compact_after:
+        if self._is_worth_compacting():
             self.snapshots.write(self.current().withColumn("removed", F.lit(False)), batch)
         return stored.where(~F.col("removed")).drop("removed")
 
@@ -133,6 +134,12 @@ class KeyedTable:
             rows = rows.join(latest, self.key, "left").where(F.col("batch") == F.coalesce("latest", "batch"))
         return rows.where(~F.col("removed")).select(*self.columns)
 
+    def _is_worth_compacting(self) -> bool:
+        snapshot, changes = self._needed(before=None)
+        if len(changes) < self.compact_after:
+            return False
+        return 4 * self.changes.read(changes).count() >= self.snapshots.read(snapshot).count()
+
     def _needed(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the changes after it."""
         snapshot = self.snapshots.batches(before)[-1:]
