@@ -63,8 +63,11 @@ def split_files(spark: SparkSession, config: JobConfig, files_per_load: int = MA
         is_waiting, number = roughly_among(versions.select("source")), store.next_load()
         delivered = read_deliveries(spark, path, lambda file_path: is_waiting(file_name_of(file_path)))
         unreadable = delivered.unreadable_files()
-        store.append(split_records(delivered.lines))
-        file_log.write(with_unreadable_files(log_files(delivered.lines), unreadable), number)
+        side_by_side(
+            spark,
+            lambda: store.append(split_records(delivered.lines)),
+            lambda: file_log.write(with_unreadable_files(log_files(delivered.lines), unreadable), number),
+        )
         store.sources.write(versions.join(unreadable, F.col("source") == F.col("file_name"), "left_anti"), number)
 
     waiting = materialize(list_versions(spark, path).subtract(store.sources.rows()), "waiting-files")

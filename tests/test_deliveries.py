@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterloom import JobConfig
 from meterloom.plans import reports, series, stages
-from meterloom.sources.batches import BatchTable, KeyedTable, bucket_of
+from meterloom.sources.batches import KeyedTable, MeterHistory, bucket_of
 from meterloom.sources.record_store import RecordStore
 from meterloom.streaming.jobs import follow_entries, follow_records
 from tests.builders import exchange_line, hour, make_unreadable, write_files
@@ -46,7 +46,7 @@ def test_a_growing_folder_is_stored_once_however_its_files_are_split(spark, set_
 
 def test_a_load_that_stops_before_its_manifest_doubles_nothing(spark, config, deliver):
     deliver({"P5D_a.0": lines(("m", 0, 100))})
-    with stopped_at(BatchTable, "write"):
+    with stopped_at(MeterHistory, "write", after=True):
         stages.split_files(spark, config)
     assert stages.split_files(spark, config).count() == 1
 
