@@ -90,7 +90,7 @@ def _shared_buckets(sketches: DataFrame, minhash: MinHash) -> DataFrame:
         (F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE) + 1).alias("places"),
     )
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n_members"), F.sum("places").alias("bucket_places"))
-    return members.join(as_lookup(store(buckets.where(F.col("n_members") > 1), "bucket-sizes")), "bucket")
+    return join_lookup(members, buckets.where(F.col("n_members") > 1), on="bucket")
 
 
 def _neighbourhoods(members: DataFrame) -> DataFrame:
