@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import month_start
-from meterloom.operators.decode import check_lines, decode_lines, rejected_lines, split_records, valid_readings
+from meterloom.operators.decode import check_lines, decode_lines, rejected_lines, split_records
 from meterloom.operators.deliveries import log_files
 from meterloom.operators.relational import broadcast_if_few
 from meterloom.operators.settle import ENTRY, SLOT, distinct_entries, settle
