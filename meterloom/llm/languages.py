@@ -70,8 +70,9 @@ def fit_languages(labelled: DataFrame, training: Training = DEFAULT_TRAINING) ->
 
     languages, sample = sorted(sizes), _sample_examples(rows, sizes, training)
     labels = map(languages.index, sample["lang"].to_pylist())
-    bags = (list_rows(sample[name].combine_chunks()) for name in ("buckets", "counts"))
+    bags = ([row for chunk in sample[name].chunks for row in list_rows(chunk)] for name in ("buckets", "counts"))
     examples, fitted, held_back = list(map(Example, labels, *bags)), [], []
+    examples = [examples[row] for row in np.lexsort([sample["part"], sample["draw"]])]
     n_seen = [0] * len(languages)
     for example in examples:
         document = n_seen[example.label] // (1 + len(_EXCERPT_WORDS))
@@ -116,7 +117,7 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
 
 
 def _sample_examples(rows: DataFrame, sizes: dict[str, int], training: Training) -> pa.Table:
-    """The examples from each language's texts with the lowest hashes, in the order of those hashes."""
+    """The examples from each language's texts with the lowest hashes, which are their ``draw``."""
     quota = max(training.max_documents // len(sizes), 1)
     # Only about twice the quota takes part in the shuffle that finds them.
     chances = F.create_map(*[F.lit(x) for lang, size in sizes.items() for x in (lang, (2 * quota + 20) / size)])
@@ -124,8 +125,7 @@ def _sample_examples(rows: DataFrame, sizes: dict[str, int], training: Training)
     drawn = drawn.where(F.col("draw") < chances[F.col("lang")] * _DRAWS).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     chosen = drawn.withColumn("place", place).where(F.col("place") <= quota)
-    examples = map_texts(chosen, lambda texts: _examples(texts, training.buckets), _EXAMPLES).toArrow()
-    return examples.sort_by([("draw", "ascending"), ("part", "ascending")])
+    return map_texts(chosen, lambda texts: _examples(texts, training.buckets), _EXAMPLES).toArrow()
 
 
 def _examples(texts: pa.RecordBatch, n_buckets: int) -> Columns:
