@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterloom.llm.documents import text_of
 from meterloom.llm.language_model import Example, LanguageModel, Subwords, calibrate, descend, noise_examples
-from meterloom.llm.tasks import Columns, Shared, arrow_schema, map_texts, text_slices
+from meterloom.llm.tasks import Columns, Shared, arrow_schema, map_texts, prefer_small_batches, text_slices
 from meterloom.llm.words import list_rows
 
 # Beside each whole text, the model learns from excerpts of up to this many words, to know how unsure short ones are.
@@ -105,6 +105,7 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
+    prefer_small_batches(docs.sparkSession)
     shared, schema = Shared(docs.sparkSession, model), arrow_schema(_PREDICTION)
 
     @F.arrow_udf(_PREDICTION)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.llm.documents import id_and_text
-from meterloom.llm.tasks import arrow_schema
+from meterloom.llm.tasks import arrow_schema, prefer_small_batches
 from meterloom.llm.tokenizing import Encoder, share_encoder
 
 TOKEN_BYTES = 4
@@ -106,6 +106,7 @@ def pack_documents(
     its id is null or repeated. Which pieces share a sequence depends on the partitions and their order, which
     is stable for a table that is read from files.
     """
+    prefer_small_batches(docs.sparkSession)
     encoder, schema = share_encoder(docs.sparkSession, tokenizer_file), arrow_schema(_SEQUENCES)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,6 +20,8 @@ Columns = Mapping[str, pa.Array | np.ndarray | list]
 
 # The arrays derived from this much text stay in the processor's caches.
 _SLICE_BYTES = 1 << 20
+_BATCH_BYTES = 4 * _SLICE_BYTES
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -63,6 +65,16 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python a few megabytes at a time, unless its user has chosen a size.
+
+    Spark's default is 64 MB. A task holds several copies of a batch outside the heap, where nothing can spill,
+    although the operators work on just a slice of it at a time.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     """Cut rows into runs with about ``slice_bytes`` of text. No text is ever cut."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -73,6 +85,7 @@ def text_slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[sl
 
 def map_texts(df: DataFrame, function: Callable[[pa.RecordBatch], Columns], ddl: str) -> DataFrame:
     """Apply ``function`` to a few rows at a time, sized by their ``text``, and keep the columns in ``ddl``."""
+    prefer_small_batches(df.sparkSession)
     schema = arrow_schema(ddl)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

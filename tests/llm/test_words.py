@@ -3,7 +3,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meterloom.llm.tasks import map_groups, text_slices
+from meterloom.llm.tasks import map_groups, prefer_small_batches, text_slices
 from meterloom.llm.words import Words, folding
 from tests.compare import rows
 from tests.llm.corpora import words_of
@@ -38,3 +38,18 @@ def test_groups_stay_whole_across_batches(spark, set_conf):
         return dict(zip(("key", "n"), np.unique(batch["key"], return_counts=True), strict=True))
 
     assert rows(map_groups(table, "key", count, "key bigint, n bigint")) == list(enumerate(sizes))
+
+
+def test_batches_are_small_unless_the_user_has_chosen_a_size(spark, set_conf):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    texts = spark.range(0, 20, 1, 1).selectExpr("repeat(chr(97 + id), 1048576) AS text")
+
+    def most_rows_in_a_batch():
+        prefer_small_batches(spark)
+        sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [len(b)]}) for b in batches), "n bigint")
+        return max(row.n for row in sizes.collect())
+
+    set_conf({setting: "32m"})
+    assert most_rows_in_a_batch() == 20
+    spark.conf.unset(setting)
+    assert most_rows_in_a_batch() == 4
