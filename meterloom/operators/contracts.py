@@ -1,10 +1,10 @@
 """Clean supply contracts, follow them through time, and find the one in force for a reading."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.text import empty_to_null, na_to_null, parse_mixed_date, parse_number
-from meterloom.operators.relational import join_lookup, merge_spans, nulls_last, with_rows_before
+from meterloom.operators.relational import join_lookup, merge_spans, nulls_last
 
 # What describes a supply, apart from its dates. The spelling of "tarriff" is that of the published tables.
 PROFILE = ("cnae", "postal_code", "p1_kw", "tarriff")
@@ -58,25 +58,37 @@ def coverage_spans(contracts: DataFrame) -> DataFrame:
 
 
 def profile_changes(contracts: DataFrame) -> DataFrame:
-    """One row per contract whose profile differs from that of its meter's previous contract."""
-    dated = contracts.where(F.col("id").isNotNull() & F.col("start_date").isNotNull())
-    order = [F.col(name).asc_nulls_last() for name in TERMS]
-    numbered = with_rows_before(dated, ["id"], F.struct("start_date", *nulls_last("end_date")), order)
-    previous = numbered.select(
+    """One row per contract whose profile differs from that of its meter's previous contract.
+
+    Contracts with the same dates are put in order by themselves. Only the last of them passes through a window
+    over the whole meter, to become the predecessor of the next dates' first contract.
+    """
+    dated = contracts.where(F.col("id").isNotNull() & F.col("start_date").isNotNull()).select(
         "id",
-        (F.col("rows_before") + 1).alias("rows_before"),
-        *[F.col(name).alias(f"old_{name}") for name in PROFILE],
+        F.struct("start_date", *nulls_last("end_date")).alias("dates"),
+        F.struct(*nulls_last(*PROFILE)).alias("new"),
     )
-    differing = [F.when(~F.col(name).eqNullSafe(F.col(f"old_{name}")), name) for name in PROFILE]
-    changes = numbered.join(previous, ["id", "rows_before"]).select(
+    by_profile, by_dates = Window.partitionBy("id", "dates").orderBy("new"), Window.partitionBy("id").orderBy("dates")
+    placed = dated.withColumns({"place": F.row_number().over(by_profile), "old": F.lag("new").over(by_profile)})
+    last_ones = placed.withColumn("is_last", F.lead("id").over(by_profile).isNull()).where("is_last")
+    earlier = last_ones.select(
         "id",
-        (F.col("rows_before") + 1).cast("int").alias("contract_no"),
-        "start_date",
+        "dates",
+        (F.sum("place").over(by_dates) - F.col("place")).alias("n_earlier"),
+        F.lag("new").over(by_dates).alias("last_earlier"),
+    )
+    paired = placed.join(earlier, ["id", "dates"]).withColumn("old", F.coalesce("old", "last_earlier"))
+
+    differing = [F.when(~F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")), name) for name in PROFILE]
+    changes = paired.where(F.col("old").isNotNull()).select(
+        "id",
+        (F.col("n_earlier") + F.col("place")).cast("int").alias("contract_no"),
+        "dates.start_date",
         F.concat_ws(",", *differing).alias("changed"),
-        "old_p1_kw",
-        "p1_kw",
-        "old_tarriff",
-        "tarriff",
+        F.col("old.p1_kw").alias("old_p1_kw"),
+        "new.p1_kw",
+        F.col("old.tarriff").alias("old_tarriff"),
+        "new.tarriff",
     )
     return changes.where(F.col("changed") != "")
 

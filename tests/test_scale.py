@@ -13,7 +13,7 @@ from meterloom.operators.decode import check_lines, check_records, decode_lines,
 from meterloom.operators.meters import PerMeter, check_meters
 from meterloom.operators.relational import with_rows_before
 from meterloom.plans import series
-from meterloom.queries import consumption, deliveries, households, metering, metering_sql, published, streams
+from meterloom.queries import consumption, contracts, deliveries, households, metering, metering_sql, published, streams
 from meterloom.queries.tables import Tables
 from meterloom.sources.record_store import RECORD_ORDER, RecordStore
 from meterloom.sources.scratch import materialize
@@ -183,6 +183,11 @@ def test_hourly_rows_are_broadcast_by_their_count_and_not_by_their_size_on_disk(
     assert join in executed_plan(spark.range(10).join(lookup, "id"))
 
 
+def test_profile_changes_take_three_shuffles_and_one_join(spark, sample_tables):
+    plan = executed_plan(contracts.contract_profile_changes(spark, sample_tables))
+    assert (shuffles(plan), plan.count("Join ")) == (3, 1)
+
+
 def test_rows_are_numbered_across_blocks(spark):
     places = sorted(random.Random(0).sample(range(-500, 500), 300))
     df = frame(spark, "file string, place int", [("a", place) for place in places] + [("b", 7)])
