@@ -142,22 +142,23 @@ def _weighted_items(benchmark: DataFrame, simhash: SimHash) -> tuple[DataFrame,
 def _windows(texts: DataFrame, vocabulary: DataFrame, simhash: SimHash) -> DataFrame:
     """The windows that hold enough weighted ``shingles`` to reach the threshold with some item of their ``size``.
 
-    A window's ``length`` is below its size where the document ends first.
+    A window's ``length`` is below its size where the document ends first. No row looks further ahead than the
+    longest item, so memory stays bounded also for a document that holds the whole benchmark.
     """
     shingles = _shingles(texts.select("*", text_key(texts)), simhash).withColumnRenamed("size", "doc_size")
     known = shingles.join(as_lookup(vocabulary.select("shingle")), "shingle", "semi")
-    weighted = store(known, "weighted-shingles").join(vocabulary, "shingle")
-    in_order = F.sort_array(F.collect_set(F.struct("position", "shingle", "sizes")))
-    documents = weighted.groupBy("doc_id", "text_key", "doc_size").agg(in_order.alias("weighted"))
+    weighted = store(known, "weighted-shingles").distinct().join(vocabulary, "shingle")
+    longest_item = vocabulary.agg(F.max(F.array_max("sizes"))).first()[0] or 1
+    in_reach = Window.partitionBy("doc_id", "text_key").orderBy("position").rangeBetween(0, longest_item - 1)
+    ahead = F.sort_array(F.collect_list(F.struct("position", "shingle")).over(in_reach))
 
-    start, length = F.col("first.position"), F.col("length")
-    opened = documents.select("*", F.posexplode("weighted").alias("rank", "first"))
-    opened = opened.withColumn("size", F.explode("first.sizes"))
+    start, length = F.col("position"), F.col("length")
+    opened = weighted.withColumn("ahead", ahead).withColumn("size", F.explode("sizes"))
     opened = opened.withColumn("length", F.least("size", F.col("doc_size") - start))
     needed = F.greatest(F.floor(length * simhash.threshold), F.lit(1)).cast("int")
-    dense = opened.where(F.get("weighted", F.col("rank") + needed - 1)["position"] < start + length)
+    dense = opened.where(F.get("ahead", needed - 1)["position"] < start + length)
 
-    inside = F.filter(F.slice("weighted", F.col("rank") + 1, length), lambda one: one["position"] < start + length)
+    inside = F.filter(F.slice("ahead", 1, length), lambda one: one["position"] < start + length)
     windows = dense.select(
         "doc_id",
         "text_key",

@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
@@ -71,6 +72,13 @@ def test_odd_rows_have_their_stated_results(spark):
     assert rows(kept, "doc_id") == [(doc_id,) for doc_id in [*range(9), 21, 22]]
 
 
+def test_a_document_that_holds_the_whole_benchmark_matches_every_item(spark):
+    items = [prose(i, 20 + i % 40) for i in range(500)]
+    starts = accumulate((len(item.split()) for item in items[:-1]), initial=0)
+    found = find_contamination(documents(spark, [(1, "\n".join(items))]), benchmark(spark, list(enumerate(items))))
+    assert rows(found, "item_id", "first_word", "similarity") == [(i, start, 1.0) for i, start in enumerate(starts)]
+
+
 @pytest.mark.parametrize(("table", "items"), [([], [(1, prose(1, 20))]), ([(1, prose(1, 20))], [])])
 def test_empty_tables_match_nothing(spark, table, items):
     assert find_contamination(documents(spark, table), benchmark(spark, items)).isEmpty()
