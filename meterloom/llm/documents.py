@@ -22,5 +22,14 @@ def text_key(docs: DataFrame) -> Column:
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``dropped`` does not name by ``doc_id`` and ``text_key``."""
-    keys = as_lookup(store(dropped.select("doc_id", "text_key").distinct(), "dropped-documents"))
-    return docs.join(keys, docs["doc_id"].eqNullSafe(keys["doc_id"]) & (text_key(docs) == keys["text_key"]), "anti")
+    return _filter_by_keys(docs, dropped, "anti")
+
+
+def among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, that ``wanted`` names by ``doc_id`` and ``text_key``."""
+    return _filter_by_keys(docs, wanted, "semi")
+
+
+def _filter_by_keys(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
+    keys = as_lookup(store(named.select("doc_id", "text_key").distinct(), "document-keys"))
+    return docs.join(keys, docs["doc_id"].eqNullSafe(keys["doc_id"]) & (text_key(docs) == keys["text_key"]), how)

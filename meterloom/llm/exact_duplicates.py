@@ -9,7 +9,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.llm.documents import id_and_text, text_key, text_of, without
+from meterloom.llm.documents import among, id_and_text, text_key, text_of, without
 from meterloom.llm.tasks import store
 from meterloom.operators.relational import join_lookup
 from meterloom.session import shuffle_tasks
@@ -81,12 +81,14 @@ class DigestIndex:
 def drop_exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Add ``docs`` to the index and return, with all their columns, the rows that stay.
 
-    Of rows that share both id and text, any one stays.
+    Of rows that share both id and text, any one stays. Only such rows are ever shuffled to choose it.
     """
     verdicts = index.add(docs).where(~F.col("kept") | (F.col("group_size") > 1))
     contested = store(verdicts.groupBy("doc_id", "text_key", "kept").count(), "contested-documents")
-    kept = without(docs, contested.where(~F.col("kept")))
-    if contested.where(F.col("kept") & (F.col("count") > 1)).isEmpty():
-        return kept
-    one_of_each = kept.groupBy(kept["doc_id"], F.sha2(text_of(kept), 256)).agg(F.first(F.struct("*")).alias("row"))
-    return one_of_each.select("row.*")
+    single = without(docs, contested.where(~F.col("kept") | (F.col("count") > 1)))
+    repeated = contested.where(F.col("kept") & (F.col("count") > 1))
+    if repeated.isEmpty():
+        return single
+    rows = among(docs, repeated)
+    one_of_each = rows.groupBy(rows["doc_id"], F.sha2(text_of(rows), 256)).agg(F.first(F.struct("*")).alias("row"))
+    return single.union(one_of_each.select("row.*"))

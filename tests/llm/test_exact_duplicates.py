@@ -61,3 +61,12 @@ def test_one_row_per_text_is_left(spark, tmp_path, table, expected):
     docs = documents(spark, table)
     kept = drop_exact_duplicates(docs, DigestIndex(spark, str(tmp_path)))
     assert (kept.columns, rows(kept, "doc_id", "text")) == (docs.columns, expected)
+
+
+def test_a_repeated_row_does_not_make_the_other_texts_shuffle(spark, tmp_path):
+    table = [(number, f"text {number}") for number in range(50)]
+    kept = drop_exact_duplicates(documents(spark, [*table, table[7]]), DigestIndex(spark, str(tmp_path)))
+    assert rows(kept, "doc_id", "text") == table
+    plan = executed_plan(kept)
+    assert shuffles(plan) == 1
+    assert plan.index("LeftAnti") < plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
