@@ -4,10 +4,11 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.operators.decode import FATAL_REASONS, decode_lines, line_meter
+from meterloom.operators.relational import broadcast_if_few, join_lookup
 from meterloom.operators.settle import LINE_ORDER
 from meterloom.sources.scratch import cached, materialize
 
@@ -58,6 +59,28 @@ class MeterParts(NamedTuple):
         flooded = None if self.flooded is None else (for_flooded or transform)(self.flooded)
         return MeterParts(transform(self.ordinary), flooded)
 
+    def with_group_values(self, groups: dict[tuple[str, ...], dict[str, Column]]) -> "MeterParts":
+        """Add to every row the named aggregates over each of its groups. Keys include ``id``, and nulls are equal.
+
+        Ordinary meters use windows, which share one sort if each key is a prefix of the one before. A flooded
+        meter's group may be too large for a task, so there the aggregates are joined back.
+        """
+
+        def in_windows(rows: DataFrame) -> DataFrame:
+            for keys, values in groups.items():
+                rows = rows.withColumns({name: value.over(Window.partitionBy(*keys)) for name, value in values.items()})
+            return rows
+
+        def by_joins(rows: DataFrame) -> DataFrame:
+            joined = rows
+            for keys, values in groups.items():
+                group = F.struct(*keys).alias("_group")
+                totals = rows.groupBy(group).agg(*[value.alias(name) for name, value in values.items()])
+                joined = join_lookup(joined.select("*", group), totals.hint("merge"), on="_group").drop("_group")
+            return joined
+
+        return self.map(in_windows, by_joins)
+
     def union(self) -> DataFrame:
         return self.ordinary if self.flooded is None else self.ordinary.unionByName(self.flooded)
 
@@ -79,7 +102,8 @@ class PerMeter:
 
     def __init__(self, meters: DataFrame, min_flooded_lines: int = _MIN_FLOODED_LINES):
         spark = meters.sparkSession
-        lines = meters.agg(F.sum("n_valid")).first()[0] or 0
+        has_failed = F.col("status") != "processed"
+        lines, n_failed = meters.agg(F.coalesce(F.sum("n_valid"), F.lit(0)), F.count_if(has_failed)).first()
         # Tasks are sized by lines. Adaptive execution would go by bytes, and a meter's rows compress too well.
         self._tasks = max(spark.sparkContext.defaultParallelism, lines // _LINES_PER_TASK)
 
@@ -88,7 +112,7 @@ class PerMeter:
         statuses = dict(meters.where(F.col("n_valid") > limit).select("id", "status").collect())
         self.flooded = list(statuses)
         self._flooded_to_process = [meter for meter, status in statuses.items() if status == "processed"]
-        self._failed = meters.where(F.col("status") != "processed").select("id")
+        self._failed = broadcast_if_few(meters.where(has_failed).select("id"), n_failed)
 
     @classmethod
     def of_all(cls, rows: DataFrame) -> "PerMeter":
