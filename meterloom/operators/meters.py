@@ -122,8 +122,12 @@ class PerMeter:
 
     def split(self, rows: DataFrame, prepare: Transform = lambda rows: rows) -> MeterParts:
         """Part the rows that have an id. ``prepare`` works row by row, between the parting and the shuffle."""
+        return self.split_all(rows.where(F.col("id").isNotNull()), prepare)
+
+    def split_all(self, rows: DataFrame, prepare: Transform = lambda rows: rows) -> MeterParts:
+        """Like ``split``, but the rows without an id stay, as one more ordinary meter."""
         meter = F.col("id")
-        ordinary = rows.where(meter.isNotNull() & ~meter.isin(self.flooded)).join(self._failed, "id", "left_anti")
+        ordinary = rows.where(meter.isNull() | ~meter.isin(self.flooded)).join(self._failed, "id", "left_anti")
         flooded = prepare(rows.where(meter.isin(self._flooded_to_process))) if self._flooded_to_process else None
         return MeterParts(prepare(ordinary).repartition(self._tasks, "id"), flooded)
 
@@ -131,6 +135,11 @@ class PerMeter:
         return self.split(rows).map(transform).union()
 
 
+def apply_per_meter(rows: DataFrame, transform: Transform) -> DataFrame:
+    """Transform all rows as ``PerMeter`` does, in tasks of a bounded number of rows. Their ids are read twice."""
+    return PerMeter.of_all(rows).split_all(rows).map(transform).union()
+
+
 def decode_per_meter(lines: DataFrame, transform: Transform) -> DataFrame:
     """Transform the valid readings of exchange lines as ``PerMeter`` does. Each line is decoded only once."""
     named = lines.withColumn("id", line_meter(F.col("line_text")))

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import month_start
-from meterloom.operators.decode import check_lines, decode_lines, rejected_lines, split_records
+from meterloom.functions.clock import midnight, month_start
+from meterloom.operators.decode import check_lines, decode_lines, rejected_lines, split_records, valid_readings
 from meterloom.operators.deliveries import log_files
-from meterloom.operators.relational import broadcast_if_few
+from meterloom.operators.meters import apply_per_meter
+from meterloom.operators.relational import MAX_BROADCAST_KEYS, broadcast_if_few
 from meterloom.operators.settle import ENTRY, SLOT, distinct_entries, settle
 from meterloom.schemas import ENTRIES, SETTLED, Dataset
 from meterloom.sources.batches import BatchTable, KeyedTable
 from meterloom.sources.record_store import RecordStore
+from meterloom.sources.scratch import materialize
 from meterloom.streaming.feed import drain, with_line_numbers
 
 IGNORED_FILES = Dataset("file_name string, n_lines bigint")
@@ -36,26 +38,22 @@ def maintain_records(lines: DataFrame, store: RecordStore, folder: str) -> DataF
 def maintain_entries(lines: DataFrame, folder: str) -> DataFrame:
     """Append each entry the first time it arrives, however late its copies come, and quarantine invalid lines.
 
-    Spark's state store remembers the entries. They are its keys, so a flooded meter spreads evenly. They go
-    through an aggregate, which combines copies before the shuffle; ``dropDuplicates`` would send every copy of
-    an entry to the same task. Invalid lines take a second stream, which has no state.
+    The stored table itself remembers the entries, so nothing stays in memory between batches. A batch is compared
+    only with those before it, and thus passes on the same entries if it is repeated after a stop.
     """
     entries = BatchTable(lines.sparkSession, f"{folder}/entries", ENTRIES)
     quarantine = BatchTable(lines.sparkSession, f"{folder}/quarantine", QUARANTINE)
 
-    def set_aside(batch: DataFrame, number: int) -> None:
-        quarantine.write(rejected_lines(check_lines(with_line_numbers(batch))), number)
-
-    # In a stream the current time is the batch's start, which Spark keeps when it repeats a batch after a stop.
-    # It serves only to tell batches apart, so the clock need not run forwards.
-    seen = (
-        decode_lines(lines)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*ENTRY)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    drain(seen.where("is_new"), folder, entries.write, mode="update")
-    drain(lines, f"{folder}/invalid_lines", set_aside)
+    def unseen(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*ENTRY).agg(F.bool_and("is_new").alias("is_new")).where("is_new")
+
+    def pass_on(batch: DataFrame, number: int) -> None:
+        checked = materialize(check_lines(with_line_numbers(batch)).drop("received_at"), "checked-lines")
+        rows = _with_earlier(valid_readings(checked).select(*ENTRIES.columns), entries.rows(before=number))
+        entries.write(apply_per_meter(rows, unseen), number)
+        quarantine.write(rejected_lines(checked), number)
+
+    drain(lines, folder, pass_on)
     return entries.rows()
 
 
@@ -77,3 +75,16 @@ def maintain_settled_readings(lines: DataFrame, folder: str) -> DataFrame:
 
     drain(lines, folder, revise)
     return settled.current()
+
+
+def _with_earlier(new: DataFrame, history: DataFrame) -> DataFrame:
+    """The stored rows of a batch, marked ``is_new``, and at least those earlier ones that share a meter and month."""
+    dt, month = F.col("dt"), F.col("month")
+    meter_month = F.xxhash64("id", month_start(dt))
+    touched = materialize(new.select(meter_month.alias("hash"), month_start(dt).alias("month")).distinct(), "months")
+    n_touched, *days = touched.agg(F.count("*"), F.unix_date(F.min(month)), F.unix_date(F.max(month))).first()
+    first, last = (F.date_from_unix_date(F.lit(day).cast("int")) for day in days)
+    earlier = history.where((dt >= midnight(first)) & (dt < midnight(F.add_months(last, 1))))
+    if n_touched <= MAX_BROADCAST_KEYS:
+        earlier = earlier.join(F.broadcast(touched.select("hash")), meter_month == F.col("hash"), "left_semi")
+    return new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
