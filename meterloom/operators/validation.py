@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.clock import hours_between, summer_flag, time_in_hour
 from meterloom.operators.gaps import impute_series
+from meterloom.operators.meters import apply_per_meter
 from meterloom.operators.quality import TOLERANCE_KWH
 
 
@@ -13,6 +14,15 @@ def check_series(series: DataFrame) -> DataFrame:
 
     A row is invalid off the meter's hourly grid, without a finite value, or with a wrong ``imp`` or summer flag.
     """
+    return apply_per_meter(series, _check_meters)
+
+
+def count_unexplained(passed: DataFrame) -> DataFrame:
+    """For meters that passed and have estimates: how many of those filling their gaps again does not reproduce."""
+    return apply_per_meter(passed, _count_unexplained)
+
+
+def _check_meters(series: DataFrame) -> DataFrame:
     dt, n_rows = F.col("dt"), F.col("n_rows")
     is_sound = (F.abs("kwh") < float("inf")) & F.col("imp").isin(0, 1) & (F.col("fl") == summer_flag(dt))
     times = series.groupBy("id", "dt").agg(F.count("*").alias("n_rows"), F.count_if(is_sound).alias("n_sound"))
@@ -35,12 +45,7 @@ def check_series(series: DataFrame) -> DataFrame:
     return meters.withColumn("passed", F.col("n_repeated") + F.col("n_missing") + F.col("n_invalid") == 0)
 
 
-def count_unexplained(passed: DataFrame) -> DataFrame:
-    """For meters that passed and have estimates: how many of those filling their gaps again does not reproduce.
-
-    Such a meter has one row per hour, so it can be shuffled whole, once.
-    """
-    rows = passed.repartition("id")
+def _count_unexplained(rows: DataFrame) -> DataFrame:
     refilled = impute_series(rows.withColumn("kwh", F.when(F.col("imp") == 0, F.col("kwh"))))
     published = rows.where(F.col("imp") == 1).select("id", "dt", F.col("kwh").alias("published"))
     estimates = published.join(refilled.where(F.col("imp") == 1).hint("merge"), ["id", "dt"])

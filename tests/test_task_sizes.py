@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterloom.operators import lineage, meters, relational
-from meterloom.queries import metering, streams
+from meterloom.queries import metering, published, streams
 from meterloom.queries.tables import Tables
 from tests.compare import assert_same_rows, executed_plan, run_sql, shuffles
 from tests.stated_results import SQL_BY_QUERY
@@ -66,3 +66,7 @@ def test_lines_of_flooded_and_ordinary_meters_get_the_same_fates(assert_sized_by
 
 def test_entries_are_told_from_earlier_ones_in_tasks_sized_by_rows(assert_sized_by_rows):
     assert_sized_by_rows(streams.stream_distinct_entries, "exchange_lines", filled_tasks=32)
+
+
+def test_series_are_validated_in_tasks_sized_by_rows(assert_sized_by_rows):
+    assert_sized_by_rows(published.validate_published_series, "meter_series")
