@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from meterloom.functions.clock import hours, hours_between, is_on_the_hour, time_in_hour
 from meterloom.functions.energy import mean_of_present, sole_value
 from meterloom.operators.hours import observed_hours, same_hour_of_week
-from meterloom.operators.relational import broadcast_if_few, merge_spans
+from meterloom.operators.meters import apply_per_meter
+from meterloom.operators.relational import are_few, merge_spans
 
 # Two values that differ by no more than this are the same reading.
 TOLERANCE_KWH = 1e-6
@@ -73,7 +74,8 @@ def reconcile(readings: DataFrame, series: DataFrame) -> DataFrame:
 def best_row_per_hour(series: DataFrame) -> DataFrame:
     """One row per meter and hour: among repeats the lowest ``imp``, then the highest value, null last."""
     preferred = F.struct("imp", F.col("kwh").isNull().alias("blank"), (-F.col("kwh")).alias("higher"), "kwh")
-    return series.groupBy("dt", "id").agg(F.min(preferred).alias("best")).select("id", "dt", "best.kwh", "best.imp")
+    best = apply_per_meter(series, lambda rows: rows.groupBy("id", "dt").agg(F.min(preferred).alias("best")))
+    return best.select("id", "dt", "best.kwh", "best.imp")
 
 
 def check_corrections(readings: DataFrame) -> DataFrame:
@@ -84,27 +86,33 @@ def check_corrections(readings: DataFrame) -> DataFrame:
         .when(~is_on_the_hour(dt), "off_hour")
         .when(F.min("kwh") != F.max("kwh"), "conflict")
     )
-    return (
-        readings.where(F.col("kwh").isNotNull() | dt.isNull())
-        .groupBy("id", "dt")
-        .agg(F.min("kwh").alias("min_kwh"), F.max("kwh").alias("max_kwh"), problem.alias("problem"))
-    )
+    checks = F.min("kwh").alias("min_kwh"), F.max("kwh").alias("max_kwh"), problem.alias("problem")
+    offered = readings.where(F.col("kwh").isNotNull() | dt.isNull())
+    return apply_per_meter(offered, lambda rows: rows.groupBy("id", "dt").agg(*checks))
 
 
 def changed_hours(target: DataFrame, corrections: DataFrame) -> DataFrame:
     """The rows that the stored ``corrections`` add to ``target`` or change in it, with that ``action``.
 
-    The target is first narrowed to the corrected hours, so a few corrections do not shuffle all of it.
+    Both have one row per meter and time. A few corrections are broadcast, so the target is not shuffled. Many are
+    lined up with it meter by meter, which keeps a meter's rows together, where they compress well.
     """
     sound = corrections.where(F.col("problem").isNull()).select("id", "dt", F.col("min_kwh").alias("new_kwh"))
-    most_hours = corrections.count()
-    concerned = target.join(broadcast_if_few(sound, most_hours), ["dt", "id"], "left_semi")
+
+    def line_up(rows: DataFrame) -> DataFrame:
+        both_sides = rows.groupBy("id", "dt").agg(*[F.max(name).alias(name) for name in ("new_kwh", "kwh", "imp")])
+        return both_sides.where(F.col("new_kwh").isNotNull())
+
+    if are_few(corrections.count()):
+        concerned = target.join(F.broadcast(sound), ["dt", "id"], "left_semi")
+        compared = sound.join(F.broadcast(concerned), ["dt", "id"], "left")
+    else:
+        stored = target.where(F.col("id").isNotNull()).select("id", "dt", "kwh", "imp")
+        compared = apply_per_meter(sound.unionByName(stored, allowMissingColumns=True), line_up)
     same = F.col("kwh").eqNullSafe(F.col("new_kwh")) & F.col("imp").eqNullSafe(0)
     action = F.when(F.col("imp").isNull(), "inserted").otherwise("updated")
-    return (
-        sound.join(broadcast_if_few(concerned, most_hours), ["dt", "id"], "left")
-        .where(~same)
-        .select("id", "dt", F.col("new_kwh").alias("kwh"), F.lit(0).alias("imp"), action.alias("action"))
+    return compared.where(~same).select(
+        "id", "dt", F.col("new_kwh").alias("kwh"), F.lit(0).alias("imp"), action.alias("action")
     )
 
 

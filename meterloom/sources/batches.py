@@ -5,10 +5,11 @@ complete. Writing a number again replaces that batch, so a job that stopped anyw
 A change costs as much as its own rows; earlier files are never rewritten.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterloom.operators.relational import broadcast_if_few, join_lookup
+from meterloom.operators.meters import apply_per_meter
+from meterloom.operators.relational import are_few, broadcast_if_few, join_lookup
 from meterloom.schemas import Dataset
 from meterloom.sources.folder import Folder
 from meterloom.sources.writers import write_parquet
@@ -120,20 +121,32 @@ class KeyedTable:
 
         Rows are checked against the keys of the later batches only. While those are few enough to
         broadcast, the bulk of the table is read without a shuffle, and filters on any column reach its scan.
+        Beyond that, keys within meters are compared after one shuffle by meter.
         """
         snapshot, changes = self._needed(before)
         rows = self.changes.read(changes)
         if snapshot:
             rows = rows.unionByName(self.snapshots.read(snapshot))
         if later := (snapshot + changes)[1:]:
-            changed = self.changes.read(later)
-            latest = changed.groupBy(*self.key).agg(F.max("batch").alias("latest"))
-            # Spark judges the size of a list of meters well enough by itself, but not that of finer keys.
-            if self.key != ["id"]:
-                latest = broadcast_if_few(latest, changed.count())
-            rows = rows.join(latest, self.key, "left").where(F.col("batch") == F.coalesce("latest", "batch"))
+            rows = self._without_replaced(rows, self.changes.read(later))
         return rows.where(~F.col("removed")).select(*self.columns)
 
+    def _without_replaced(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        is_current = F.col("batch") == F.coalesce("latest", "batch")
+        latest = changed.groupBy(*self.key).agg(F.max("batch").alias("latest"))
+        # Spark judges the size of a list of meters well enough by itself, but not that of finer keys.
+        if self.key != ["id"]:
+            n_changed = changed.count()
+            if "id" in self.key and not are_few(n_changed):
+                return apply_per_meter(rows, self._with_latest_batch).where(is_current)
+            latest = broadcast_if_few(latest, n_changed)
+        return rows.join(latest, self.key, "left").where(is_current)
+
+    def _with_latest_batch(self, rows: DataFrame) -> DataFrame:
+        """As in a join, a key that holds a null equals no other."""
+        has_null = F.array_contains(F.array(*map(F.isnull, self.key)), True)
+        return rows.withColumn("latest", F.when(~has_null, F.max("batch").over(Window.partitionBy(*self.key))))
+
     def _is_worth_compacting(self) -> bool:
         snapshot, changes = self._needed(before=None)
         if len(changes) < self.compact_after:

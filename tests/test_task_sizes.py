@@ -70,3 +70,7 @@ def test_entries_are_told_from_earlier_ones_in_tasks_sized_by_rows(assert_sized_
 
 def test_series_are_validated_in_tasks_sized_by_rows(assert_sized_by_rows):
     assert_sized_by_rows(published.validate_published_series, "meter_series")
+
+
+def test_many_corrections_are_merged_in_tasks_sized_by_rows(assert_sized_by_rows):
+    assert_sized_by_rows(published.upsert_series_corrections, "meter_series")
