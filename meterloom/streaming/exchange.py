@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from meterloom.functions.clock import midnight, month_start
 from meterloom.operators.decode import check_lines, decode_lines, rejected_lines, split_records, valid_readings
 from meterloom.operators.deliveries import log_files
-from meterloom.operators.meters import apply_per_meter
-from meterloom.operators.relational import MAX_BROADCAST_KEYS, broadcast_if_few
-from meterloom.operators.settle import ENTRY, SLOT, distinct_entries, settle
+from meterloom.operators.meters import PerMeter, apply_per_meter
+from meterloom.operators.relational import MAX_BROADCAST_KEYS
+from meterloom.operators.settle import ENTRY, LINE_ORDER, SLOT, distinct_entries, settle
 from meterloom.schemas import ENTRIES, SETTLED, Dataset
 from meterloom.sources.batches import BatchTable, KeyedTable
 from meterloom.sources.record_store import RecordStore
@@ -58,20 +58,27 @@ def maintain_entries(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def maintain_settled_readings(lines: DataFrame, folder: str) -> DataFrame:
-    """Settle again, over all entries so far, every slot that an arriving line reports on, and upsert it."""
+    """Settle again, over all entries so far, every slot that an arriving line can change, and upsert it.
+
+    A line can change its slot only if, by file name and line number, it is the first copy of its entry.
+    """
     spark = lines.sparkSession
     history = BatchTable(spark, f"{folder}/entries", PLACED_ENTRIES)
     settled = KeyedTable(spark, f"{folder}/settled", SETTLED, key=list(SLOT))
 
+    def settle_revised(entries: DataFrame) -> DataFrame:
+        revised = entries.where("is_revised").withColumn("arrival", F.col("arrival").dropFields("is_new"))
+        return settle(revised).sortWithinPartitions("id", "dt")
+
     def revise(batch: DataFrame, number: int) -> None:
         dated = decode_lines(with_line_numbers(batch)).withColumn("month", month_start(F.col("dt")))
-        new = history.write(dated.select(*PLACED_ENTRIES.columns).sortWithinPartitions("month"), number)
+        new = history.write(dated, number)
         # Listing the batch's months, one row each, lets the scan of the history skip all others.
-        lines_by_month = dict(new.groupBy("month").count().collect())
-        earlier = history.rows(before=number).where(F.col("month").isin(list(lines_by_month)))
-        slots = broadcast_if_few(new.select(*SLOT).distinct().hint("rebalance"), sum(lines_by_month.values()))
-        rivals = earlier.join(slots, list(SLOT), "left_semi")
-        settled.upsert(settle(distinct_entries(new.unionByName(rivals))), number)
+        months = [row.month for row in new.select("month").distinct().collect()]
+        rows = _with_earlier(new, history.rows(before=number).where(F.col("month").isin(months)))
+        entries = PerMeter.of_all(rows).split(rows).map(lambda part: distinct_entries(part, (*LINE_ORDER, "is_new")))
+        marked = entries.with_group_values({SLOT: {"is_revised": F.max("arrival.is_new")}})
+        settled.upsert(marked.map(settle_revised).union(), number)
 
     drain(lines, folder, revise)
     return settled.current()

@@ -74,3 +74,7 @@ def test_series_are_validated_in_tasks_sized_by_rows(assert_sized_by_rows):
 
 def test_many_corrections_are_merged_in_tasks_sized_by_rows(assert_sized_by_rows):
     assert_sized_by_rows(published.upsert_series_corrections, "meter_series")
+
+
+def test_settled_readings_are_revised_in_tasks_sized_by_rows(assert_sized_by_rows):
+    assert_sized_by_rows(streams.stream_resolve_readings, "exchange_lines")
