@@ -16,6 +16,7 @@ from pyspark.sql.window import WindowSpec
 from meterloom.functions.clock import is_weekend, weeks
 from meterloom.functions.energy import mean_of_present, sole_value
 from meterloom.operators.hours import observed_hours, same_hour_of_week
+from meterloom.operators.meters import apply_per_meter
 from meterloom.sources.scratch import materialize
 
 TEST_DAYS = 7
@@ -32,13 +33,16 @@ def forecast_last_week(series: DataFrame, test_days: int = TEST_DAYS) -> DataFra
     """
     in_order = same_hour_of_week().orderBy("dt")
     a_week_ago = F.lag("dt").over(in_order) == F.col("dt") - weeks(1)
-    hours = (
-        observed_hours(series)
-        .withColumn("is_test", _day() > F.max(_day()).over(Window.partitionBy("id")) - test_days)
-        .withColumn("weekly_kwh", F.when(a_week_ago, F.lag("kwh").over(in_order)))
-    )
-    examples = _with_context(hours, sides=[_EARLIER]).where(F.col("weekly_kwh").isNotNull())
-    examples = materialize(examples, "forecast-examples")
+
+    def describe(rows: DataFrame) -> DataFrame:
+        hours = (
+            observed_hours(rows)
+            .withColumn("is_test", _day() > F.max(_day()).over(Window.partitionBy("id")) - test_days)
+            .withColumn("weekly_kwh", F.when(a_week_ago, F.lag("kwh").over(in_order)))
+        )
+        return _with_context(hours, sides=[_EARLIER]).where(F.col("weekly_kwh").isNotNull())
+
+    examples = materialize(apply_per_meter(series, describe), "forecast-examples")
     forecast = _learn(examples.where(~F.col("is_test")))
     return examples.where("is_test").select(
         "id",

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterloom.operators import lineage, meters, relational
-from meterloom.queries import metering, published, streams
+from meterloom.queries import learning, metering, published, streams
 from meterloom.queries.tables import Tables
 from tests.compare import assert_same_rows, executed_plan, run_sql, shuffles
 from tests.stated_results import SQL_BY_QUERY
@@ -78,3 +78,7 @@ def test_many_corrections_are_merged_in_tasks_sized_by_rows(assert_sized_by_rows
 
 def test_settled_readings_are_revised_in_tasks_sized_by_rows(assert_sized_by_rows):
     assert_sized_by_rows(streams.stream_resolve_readings, "exchange_lines")
+
+
+def test_forecast_examples_are_built_in_tasks_sized_by_rows(assert_sized_by_rows):
+    assert_sized_by_rows(learning.forecast_day_ahead, "meter_series")
