@@ -8,6 +8,7 @@ from meterloom.functions.clock import HOURS_PER_DAY, is_weekend
 from meterloom.functions.energy import MILLIONTHS, exact_sum, to_millionths
 from meterloom.operators.hours import observed_hours
 from meterloom.operators.load import NIGHT_HOURS
+from meterloom.operators.meters import apply_per_meter
 
 MIN_HOURS_TO_BE_STUCK = 20
 MIN_DAYS_OF_A_KIND = 3
@@ -37,6 +38,10 @@ def anomalous_days(series: DataFrame, threshold: float = 4.0, study: Study = DEF
     - ``spike``: the day is ordinary but for an extreme hour;
     - ``shifted``: use moved into or out of the night, as with a wrong clock.
     """
+    return apply_per_meter(series, lambda rows: _flag_days(rows, threshold, study))
+
+
+def _flag_days(series: DataFrame, threshold: float, study: Study) -> DataFrame:
     days = _describe_days(_hours_with_norms(series, study))
 
     # These windows hold one row per day of a meter.
@@ -72,9 +77,9 @@ def anomalous_days(series: DataFrame, threshold: float = 4.0, study: Study = DEF
 def _hours_with_norms(series: DataFrame, study: Study) -> DataFrame:
     """The observed hours outside zero days, each with its ``usual_kwh`` by the best of the ``_NORMS`` it has.
 
-    Repeats are gone by now, so the calendar bounds a meter, and one shuffle by meter serves all that follows.
+    Repeats are gone by now, so the calendar bounds a meter's windows.
     """
-    hours = observed_hours(series).repartition("id").withColumn("reading_date", F.col("dt").cast("date"))
+    hours = observed_hours(series).withColumn("reading_date", F.col("dt").cast("date"))
     day = Window.partitionBy("id", "reading_date")
     kwh_day = F.sum(to_millionths(F.col("kwh"))).over(day) / MILLIONTHS
     in_use = (kwh_day >= study.zero_day_kwh) | (F.min("kwh").over(day) < 0)

@@ -82,3 +82,7 @@ def test_settled_readings_are_revised_in_tasks_sized_by_rows(assert_sized_by_row
 
 def test_forecast_examples_are_built_in_tasks_sized_by_rows(assert_sized_by_rows):
     assert_sized_by_rows(learning.forecast_day_ahead, "meter_series")
+
+
+def test_anomalies_are_found_in_tasks_sized_by_rows(assert_sized_by_rows):
+    assert_sized_by_rows(learning.detect_anomalous_days, "meter_series")
