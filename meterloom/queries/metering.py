@@ -77,7 +77,8 @@ def resolve_exchange_readings(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def monthly_import_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total the settled energy used and fed back by meter and month."""
-    return settle.total_import_export(settle.distinct_entries(Tables(spark, tables_dir).decoded_lines()))
+    lines = Tables(spark, tables_dir).exchange_lines()
+    return decode_per_meter(lines, lambda readings: settle.total_import_export(settle.distinct_entries(readings)))
 
 
 def exchange_to_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,3 +86,7 @@ def test_forecast_examples_are_built_in_tasks_sized_by_rows(assert_sized_by_rows
 
 def test_anomalies_are_found_in_tasks_sized_by_rows(assert_sized_by_rows):
     assert_sized_by_rows(learning.detect_anomalous_days, "meter_series")
+
+
+def test_import_and_export_are_totalled_in_one_shuffle(spark, sample_tables):
+    assert shuffles(executed_plan(metering.monthly_import_export(spark, sample_tables))) == 1
