@@ -124,12 +124,17 @@ class PerMeter:
         """Part the rows that have an id. ``prepare`` works row by row, between the parting and the shuffle."""
         return self.split_all(rows.where(F.col("id").isNotNull()), prepare)
 
-    def split_all(self, rows: DataFrame, prepare: Transform = lambda rows: rows) -> MeterParts:
-        """Like ``split``, but the rows without an id stay, as one more ordinary meter."""
+    def split_all(
+        self, rows: DataFrame, prepare: Transform = lambda rows: rows, by: Sequence[str] = ("id",)
+    ) -> MeterParts:
+        """Like ``split``, but the rows without an id stay, as one more ordinary meter.
+
+        A join runs in place only if the rows were shuffled ``by`` all its keys.
+        """
         meter = F.col("id")
         ordinary = rows.where(meter.isNull() | ~meter.isin(self.flooded)).join(self._failed, "id", "left_anti")
         flooded = prepare(rows.where(meter.isin(self._flooded_to_process))) if self._flooded_to_process else None
-        return MeterParts(prepare(ordinary).repartition(self._tasks, "id"), flooded)
+        return MeterParts(prepare(ordinary).repartition(self._tasks, *by), flooded)
 
     def apply(self, rows: DataFrame, transform: Transform) -> DataFrame:
         return self.split(rows).map(transform).union()
