@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.file_types import type_from_file_name
 from meterloom.operators.components import connected_components
-from meterloom.operators.relational import broadcast_if_few, join_lookup, with_rows_before
+from meterloom.operators.meters import PerMeter
+from meterloom.operators.relational import join_lookup, with_rows_before
 from meterloom.operators.settle import ENTRY
 from meterloom.sources.scratch import materialize
 
@@ -48,14 +49,7 @@ def find_families(readings: DataFrame) -> DataFrame:
     Each file is linked only to the lowest file with the same entry, so an entry in k files makes k - 1 links.
     """
     copies = materialize(readings.select(*ENTRY, "file_name"), "entry-copies")
-    shared = (
-        copies.groupBy(*ENTRY)
-        .agg(F.min("file_name").alias("low"), F.max("file_name").alias("highest"))
-        .where(F.col("low") < F.col("highest"))
-    )
-    shared = materialize(shared, "shared-entries")
-    same_entry = [copies[name].eqNullSafe(shared[name]) for name in ENTRY]
-    linked = copies.join(broadcast_if_few(shared, shared.count()), same_entry)
+    linked = PerMeter.of_all(copies).split_all(copies).with_group_values({ENTRY: {"low": F.min("file_name")}}).union()
     links = linked.select(F.col("file_name").alias("high"), "low")
     roots = connected_components(links.where(F.col("low") < F.col("high"))).toDF("file_name", "root")
 

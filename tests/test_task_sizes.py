@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterloom.operators import lineage, meters, relational
-from meterloom.queries import consumption, learning, metering, published, streams
+from meterloom.queries import consumption, deliveries, learning, metering, published, streams
 from meterloom.queries.tables import Tables
 from tests.compare import assert_same_rows, executed_plan, run_sql, shuffles
 from tests.stated_results import SQL_BY_QUERY
@@ -94,3 +94,7 @@ def test_import_and_export_are_totalled_in_one_shuffle(spark, sample_tables):
 
 def test_readings_meet_their_tariffs_in_tasks_sized_by_rows(assert_sized_by_rows):
     assert_sized_by_rows(consumption.tariff_load_profiles, "meter_series")
+
+
+def test_files_are_linked_in_tasks_sized_by_rows(assert_sized_by_rows):
+    assert_sized_by_rows(deliveries.redelivery_families, "exchange_lines")
