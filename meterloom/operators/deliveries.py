@@ -10,7 +10,7 @@ from meterloom.functions.file_types import type_from_file_name
 from meterloom.layouts import LAYOUTS
 from meterloom.operators.decode import line_meter, valid_readings
 from meterloom.operators.gaps import collapse_timestamps, outline_grids
-from meterloom.operators.meters import PerMeter, check_meters, with_grids
+from meterloom.operators.meters import MeterParts, PerMeter, apply_per_meter, check_meters, with_grids
 from meterloom.operators.quality import TOLERANCE_KWH
 from meterloom.operators.settle import SLOT, distinct_entries, settle_values
 from meterloom.sources.scratch import materialize
@@ -73,7 +73,7 @@ def flag_mismatches(readings: DataFrame) -> DataFrame:
     return wrong.select("file_name", "line_no", "id", "dt", "fl", expected.alias("expected_fl"))
 
 
-def compare_sources(readings: DataFrame) -> DataFrame:
+def compare_sources(readings: DataFrame | MeterParts) -> DataFrame:
     """For each two file types: the slots they share, and how often and how far their values differ there.
 
     The widest difference between two sets of values lies between their extremes. So a slot is reduced to
@@ -81,13 +81,10 @@ def compare_sources(readings: DataFrame) -> DataFrame:
     """
     types = sorted(LAYOUTS)
     kwh_of = {name: F.when(F.col("file_type") == name, F.col("kwh")) for name in types}
-    extremes = (
-        readings.where(F.col("kwh").isNotNull())
-        .groupBy(*SLOT)
-        .agg(
-            *[F.min(kwh).alias(f"low_{name}") for name, kwh in kwh_of.items()],
-            *[F.max(kwh).alias(f"high_{name}") for name, kwh in kwh_of.items()],
-        )
+    lows = [F.min(kwh).alias(f"low_{name}") for name, kwh in kwh_of.items()]
+    highs = [F.max(kwh).alias(f"high_{name}") for name, kwh in kwh_of.items()]
+    extremes = apply_per_meter(
+        readings, lambda rows: rows.where(F.col("kwh").isNotNull()).groupBy(*SLOT).agg(*lows, *highs)
     )
     type_pairs = list(combinations(types, 2))
     differences = [F.expr(f"greatest(high_{a} - low_{b}, high_{b} - low_{a})") for a, b in type_pairs]

@@ -140,12 +140,21 @@ class PerMeter:
         return self.split(rows).map(transform).union()
 
 
-def apply_per_meter(rows: DataFrame, transform: Transform) -> DataFrame:
-    """Transform all rows as ``PerMeter`` does, in tasks of a bounded number of rows. Their ids are read twice."""
-    return PerMeter.of_all(rows).split_all(rows).map(transform).union()
+def apply_per_meter(rows: DataFrame | MeterParts, transform: Transform) -> DataFrame:
+    """Transform all rows as ``PerMeter`` does, in tasks of a bounded number of rows.
 
+    Unless they are parted already, their ids are read once more, to count them.
+    """
+    parts = rows if isinstance(rows, MeterParts) else PerMeter.of_all(rows).split_all(rows)
+    return parts.map(transform).union()
 
-def decode_per_meter(lines: DataFrame, transform: Transform) -> DataFrame:
-    """Transform the valid readings of exchange lines as ``PerMeter`` does. Each line is decoded only once."""
+
+def decode_in_parts(lines: DataFrame) -> MeterParts:
+    """The valid readings of exchange lines, parted as ``PerMeter`` does. Each line is decoded only once."""
     named = lines.withColumn("id", line_meter(F.col("line_text")))
-    return PerMeter.of_all(named).split(named, decode_lines).map(transform).union()
+    return PerMeter.of_all(named).split(named, decode_lines)
+
+
+def decode_per_meter(lines: DataFrame, transform: Transform) -> DataFrame:
+    """Transform the valid readings of exchange lines as ``PerMeter`` does."""
+    return apply_per_meter(decode_in_parts(lines), transform)

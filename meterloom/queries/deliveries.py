@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.operators import deliveries, redelivery, settle, sketches
 from meterloom.operators.decode import split_records
-from meterloom.operators.meters import decode_per_meter
+from meterloom.operators.meters import decode_in_parts, decode_per_meter
 from meterloom.queries.tables import Tables
 
 
@@ -25,7 +25,7 @@ def summer_flag_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure how often and how far each two file types disagree about the same meter and hour."""
-    return deliveries.compare_sources(Tables(spark, tables_dir).decoded_lines())
+    return deliveries.compare_sources(decode_in_parts(Tables(spark, tables_dir).exchange_lines()))
 
 
 def delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:

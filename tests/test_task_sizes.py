@@ -98,3 +98,7 @@ def test_readings_meet_their_tariffs_in_tasks_sized_by_rows(assert_sized_by_rows
 
 def test_files_are_linked_in_tasks_sized_by_rows(assert_sized_by_rows):
     assert_sized_by_rows(deliveries.redelivery_families, "exchange_lines")
+
+
+def test_sources_are_compared_in_tasks_sized_by_rows(assert_sized_by_rows):
+    assert_sized_by_rows(deliveries.source_disagreement, "exchange_lines")
