@@ -54,6 +54,10 @@ def reconcile(readings: DataFrame, series: DataFrame) -> DataFrame:
         series.where(F.col("imp") == 0).select("id", "dt", F.col("kwh").alias("published")),
         allowMissingColumns=True,
     )
+    return apply_per_meter(sides, _compare_sides)
+
+
+def _compare_sides(sides: DataFrame) -> DataFrame:
     settled, published = F.col("settled"), F.col("published")
     difference = F.abs(settled - published)
     return (

@@ -102,3 +102,7 @@ def test_files_are_linked_in_tasks_sized_by_rows(assert_sized_by_rows):
 
 def test_sources_are_compared_in_tasks_sized_by_rows(assert_sized_by_rows):
     assert_sized_by_rows(deliveries.source_disagreement, "exchange_lines")
+
+
+def test_readings_are_reconciled_in_tasks_sized_by_rows(assert_sized_by_rows):
+    assert_sized_by_rows(published.reconcile_readings_with_series, "meter_series")
