@@ -7,6 +7,7 @@ from meterloom.operators import cohort, cohort_review, inspection, screening
 from meterloom.plans import households
 from meterloom.queries.tables import Tables
 from meterloom.schemas import COHORT_READINGS
+from meterloom.sources.scratch import materialize
 
 
 def gather_cohort_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +53,8 @@ def cohort_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def screening_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show how many households the zero-day screening would remove under stricter and looser settings."""
     tables = Tables(spark, tables_dir)
-    days = screening.daily_totals(cohort.in_study_period(tables.series()))
+    # Unless the days are stored, Spark may move the cohort's join ahead of them, and sort every hour for it.
+    days = materialize(screening.daily_totals(cohort.in_study_period(tables.series())), "daily-totals")
     return cohort_review.screening_losses(cohort.keep_cohort(days, tables.cohort()))
 
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterloom.operators import lineage, meters, relational
-from meterloom.queries import consumption, deliveries, learning, metering, published, streams
+from meterloom.queries import consumption, deliveries, households, learning, metering, published, streams
 from meterloom.queries.tables import Tables
 from tests.compare import assert_same_rows, executed_plan, run_sql, shuffles
 from tests.stated_results import SQL_BY_QUERY
@@ -106,3 +106,9 @@ def test_sources_are_compared_in_tasks_sized_by_rows(assert_sized_by_rows):
 
 def test_readings_are_reconciled_in_tasks_sized_by_rows(assert_sized_by_rows):
     assert_sized_by_rows(published.reconcile_readings_with_series, "meter_series")
+
+
+def test_screening_limits_are_tried_on_days_and_no_hour_is_joined_to_the_cohort(spark, sample_tables):
+    plan = executed_plan(households.screening_sensitivity(spark, sample_tables))
+    assert "LeftSemi" in plan
+    assert "dt#" not in plan[plan.index("LeftSemi") :]
