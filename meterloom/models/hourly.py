@@ -65,16 +65,20 @@ def fill_gaps(series: DataFrame, hidden_days: Sequence[int] = HIDDEN_DAYS_OF_MON
         F.expr(f"{neighbour}(kwh) IGNORE NULLS").over(same_hour_of_week().orderBy("dt"))
         for neighbour in ("lag", "lead")
     )
-    hours = (
-        series.groupBy("id", "dt")
-        .agg(actual.alias("actual_kwh"), F.when(~is_hidden, actual).alias("kwh"))
-        .withColumn("meter_mean", F.avg("kwh").over(Window.partitionBy("id")))
-        .where(F.col("meter_mean").isNotNull())
-        .withColumns({"earlier": earlier, "later": later})
-        .withColumn("weekly_kwh", F.coalesce(mean_of_present(F.col("earlier"), F.col("later")), "meter_mean"))
-        .drop("earlier", "later", "meter_mean")
-    )
-    examples = materialize(_with_context(hours, sides=[_EARLIER, _LATER]), "filling-examples")
+
+    def describe(rows: DataFrame) -> DataFrame:
+        hours = (
+            rows.groupBy("id", "dt")
+            .agg(actual.alias("actual_kwh"), F.when(~is_hidden, actual).alias("kwh"))
+            .withColumn("meter_mean", F.avg("kwh").over(Window.partitionBy("id")))
+            .where(F.col("meter_mean").isNotNull())
+            .withColumns({"earlier": earlier, "later": later})
+            .withColumn("weekly_kwh", F.coalesce(mean_of_present(F.col("earlier"), F.col("later")), "meter_mean"))
+            .drop("earlier", "later", "meter_mean")
+        )
+        return _with_context(hours, sides=[_EARLIER, _LATER])
+
+    examples = materialize(apply_per_meter(series, describe), "filling-examples")
     estimate = _learn(examples.where(F.col("kwh").isNotNull()))
     gaps = examples.where(F.col("kwh").isNull())
     return gaps.select("id", "dt", "actual_kwh", "weekly_kwh", estimate.alias("filled_kwh"))

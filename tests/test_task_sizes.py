@@ -112,3 +112,7 @@ def test_screening_limits_are_tried_on_days_and_no_hour_is_joined_to_the_cohort(
     plan = executed_plan(households.screening_sensitivity(spark, sample_tables))
     assert "LeftSemi" in plan
     assert "dt#" not in plan[plan.index("LeftSemi") :]
+
+
+def test_filling_examples_are_built_in_tasks_sized_by_rows(assert_sized_by_rows):
+    assert_sized_by_rows(learning.learned_gap_filling, "meter_series")
