@@ -105,15 +105,14 @@ def compare_sources(readings: DataFrame | MeterParts) -> DataFrame:
     )
 
 
-def measure_lag(readings: DataFrame) -> DataFrame:
+def measure_lag(readings: DataFrame | MeterParts) -> DataFrame:
     """By file type and month: the days until a reading first arrived. Percentiles are exact, from a histogram."""
-    histogram = (
-        readings.where(F.col("kwh").isNotNull())
-        .groupBy("file_type", "id", "dt")
-        .agg(F.datediff(F.min("received_at").cast("date"), F.col("dt").cast("date")).alias("days"))
-        .groupBy("file_type", month_start(F.col("dt")).alias("month_start"), "days")
-        .agg(F.count("*").alias("n"))
+    days = F.datediff(F.min("received_at").cast("date"), F.col("dt").cast("date")).alias("days")
+    lags = apply_per_meter(
+        readings, lambda rows: rows.where(F.col("kwh").isNotNull()).groupBy("file_type", "id", "dt").agg(days)
     )
+    month = month_start(F.col("dt")).alias("month_start")
+    histogram = lags.groupBy("file_type", month, "days").agg(F.count("*").alias("n"))
     group = Window.partitionBy("file_type", "month_start")
     cumulative = histogram.withColumns(
         {"so_far": F.sum("n").over(group.orderBy("days")), "total": F.sum("n").over(group)}

@@ -30,7 +30,7 @@ def source_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show how late readings first arrive, to decide when a month is safe to publish."""
-    return deliveries.measure_lag(Tables(spark, tables_dir).decoded_lines())
+    return deliveries.measure_lag(decode_in_parts(Tables(spark, tables_dir).exchange_lines()))
 
 
 def restated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -116,3 +116,7 @@ def test_screening_limits_are_tried_on_days_and_no_hour_is_joined_to_the_cohort(
 
 def test_filling_examples_are_built_in_tasks_sized_by_rows(assert_sized_by_rows):
     assert_sized_by_rows(learning.learned_gap_filling, "meter_series")
+
+
+def test_lag_is_measured_in_tasks_sized_by_rows(assert_sized_by_rows):
+    assert_sized_by_rows(deliveries.delivery_lag, "exchange_lines")
