@@ -105,10 +105,10 @@ class PerMeter:
         has_failed = F.col("status") != "processed"
         lines, n_failed = meters.agg(F.coalesce(F.sum("n_valid"), F.lit(0)), F.count_if(has_failed)).first()
         # Tasks are sized by lines. Adaptive execution would go by bytes, and a meter's rows compress too well.
-        self._tasks = max(spark.sparkContext.defaultParallelism, lines // _LINES_PER_TASK)
+        self.tasks = max(spark.sparkContext.defaultParallelism, lines // _LINES_PER_TASK)
 
         # Fewer than four meters per task can exceed this limit, whatever the size of the data.
-        limit = max(lines / self._tasks * _FLOODED_PART_OF_A_TASK, min_flooded_lines)
+        limit = max(lines / self.tasks * _FLOODED_PART_OF_A_TASK, min_flooded_lines)
         statuses = dict(meters.where(F.col("n_valid") > limit).select("id", "status").collect())
         self.flooded = list(statuses)
         self._flooded_to_process = [meter for meter, status in statuses.items() if status == "processed"]
@@ -134,7 +134,7 @@ class PerMeter:
         meter = F.col("id")
         ordinary = rows.where(meter.isNull() | ~meter.isin(self.flooded)).join(self._failed, "id", "left_anti")
         flooded = prepare(rows.where(meter.isin(self._flooded_to_process))) if self._flooded_to_process else None
-        return MeterParts(prepare(ordinary).repartition(self._tasks, *by), flooded)
+        return MeterParts(prepare(ordinary).repartition(self.tasks, *by), flooded)
 
     def apply(self, rows: DataFrame, transform: Transform) -> DataFrame:
         return self.split(rows).map(transform).union()

@@ -5,10 +5,12 @@ complete. Writing a number again replaces that batch, so a job that stopped anyw
 A change costs as much as its own rows; earlier files are never rewritten.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterloom.operators.meters import apply_per_meter
+from meterloom.operators.meters import PerMeter, apply_per_meter
 from meterloom.operators.relational import are_few, broadcast_if_few, join_lookup
 from meterloom.schemas import Dataset
 from meterloom.sources.folder import Folder
@@ -17,6 +19,8 @@ from meterloom.sources.writers import write_parquet
 _PREFIX = "batch="
 # Stored tables depend on this number.
 _METER_BUCKETS = 32
+# A stored record is about this many times as wide as a decoded line, by which tasks are sized.
+_RECORD_WIDTH = 2
 
 
 class BatchTable:
@@ -66,10 +70,17 @@ class MeterHistory(BatchTable):
 
     _FOLDER_COLUMNS = "batch bigint, bucket int"
 
-    def write(self, df: DataFrame, batch: int) -> DataFrame:
-        """Store one batch and return its stored rows. Adaptive execution cuts a large bucket into several files."""
-        rows = self._typed(df).withColumn("bucket", bucket_of(F.col("id")))
-        in_order = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.dataset.columns)
+    def write(self, df: DataFrame, batch: int, source: DataFrame | None = None) -> DataFrame:
+        """Store one batch and return its stored rows.
+
+        A task sorts a bounded number of rows of one bucket, and its share of any flooded meter. If the rows were
+        chosen from a ``source``, that is counted in their place, which is cheaper.
+        """
+        sizes, columns = PerMeter.of_all(df if source is None else source), self.dataset.columns
+        tasks = math.ceil(sizes.tasks * _RECORD_WIDTH / _METER_BUCKETS) * _METER_BUCKETS
+        key = F.when(F.col("id").isin(sizes.flooded), F.xxhash64(*columns)).otherwise(F.xxhash64("id"))
+        rows = self._typed(df).repartitionById(tasks, F.pmod(key, F.lit(tasks)).cast("int"))
+        in_order = rows.withColumn("bucket", bucket_of(F.col("id"))).sortWithinPartitions("bucket", *columns)
         return write_parquet(in_order, self._path(batch), folders_by="bucket").drop("bucket")
 
     def of_meters(self, meters: DataFrame, batches: list[int]) -> DataFrame:

@@ -73,7 +73,7 @@ class RecordStore:
         A file that comes again under its old name adds exactly the lines that are new or changed.
         """
         self._complete_manifest()
-        self.table.write(self._not_yet_stored(self._without_withdrawn(records)), self.next_load())
+        self.table.write(self._not_yet_stored(self._without_withdrawn(records)), self.next_load(), source=records)
         self._complete_manifest()
 
     def withdraw(self, files: DataFrame) -> None:

@@ -6,10 +6,13 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
+from meterloom import schemas
 from meterloom.operators import lineage, meters, relational
 from meterloom.queries import consumption, deliveries, households, learning, metering, published, streams
 from meterloom.queries.tables import Tables
-from tests.compare import assert_same_rows, executed_plan, run_sql, shuffles
+from meterloom.sources.batches import MeterHistory
+from tests.builders import frame, hour
+from tests.compare import assert_same_rows, executed_plan, rows, run_sql, shuffles
 from tests.stated_results import SQL_BY_QUERY
 
 # Well above the session's shuffle partitions, so that only a count of rows can lead to so many.
@@ -120,3 +123,11 @@ def test_filling_examples_are_built_in_tasks_sized_by_rows(assert_sized_by_rows)
 
 def test_lag_is_measured_in_tasks_sized_by_rows(assert_sized_by_rows):
     assert_sized_by_rows(deliveries.delivery_lag, "exchange_lines")
+
+
+def test_a_bucket_of_many_rows_is_sorted_and_written_in_bounded_pieces(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(meters, "_LINES_PER_TASK", 100)
+    readings = sorted((f"M{number}", hour(0), 1.0) for number in range(4_000))
+    history = MeterHistory(spark, str(tmp_path), schemas.STUDY_READINGS)
+    assert rows(history.write(frame(spark, schemas.STUDY_READINGS, readings), 1)) == readings
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) <= 100
