@@ -131,3 +131,7 @@ def test_a_bucket_of_many_rows_is_sorted_and_written_in_bounded_pieces(spark, mo
     history = MeterHistory(spark, str(tmp_path), schemas.STUDY_READINGS)
     assert rows(history.write(frame(spark, schemas.STUDY_READINGS, readings), 1)) == readings
     assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) <= 100
+
+
+def test_monthly_peaks_are_found_in_tasks_sized_by_rows(assert_sized_by_rows):
+    assert_sized_by_rows(consumption.monthly_peak_against_power, "meter_series")
