@@ -96,7 +96,8 @@ def test_import_and_export_are_totalled_in_one_shuffle(spark, sample_tables):
 
 
 def test_readings_meet_their_tariffs_in_tasks_sized_by_rows(assert_sized_by_rows):
-    assert_sized_by_rows(consumption.tariff_load_profiles, "meter_series")
+    # Only the measured rows, about half of the table, reach the join.
+    assert_sized_by_rows(consumption.tariff_load_profiles, "meter_series", filled_tasks=48)
 
 
 def test_files_are_linked_in_tasks_sized_by_rows(assert_sized_by_rows):
