@@ -74,9 +74,11 @@ class MeterParts(NamedTuple):
         def by_joins(rows: DataFrame) -> DataFrame:
             joined = rows
             for keys, values in groups.items():
-                group = F.struct(*keys).alias("_group")
-                totals = rows.groupBy(group).agg(*[value.alias(name) for name, value in values.items()])
-                joined = join_lookup(joined.select("*", group), totals.hint("merge"), on="_group").drop("_group")
+                # Spark sorts by a leading number much faster than by a struct.
+                group = {"_group_hash": F.xxhash64(*keys), "_group": F.struct(*keys)}
+                aggregates = [value.alias(name) for name, value in values.items()]
+                totals = rows.withColumns(group).groupBy(*group).agg(*aggregates)
+                joined = join_lookup(joined.withColumns(group), totals.hint("merge"), on=list(group)).drop(*group)
             return joined
 
         return self.map(in_windows, by_joins)

@@ -7,7 +7,7 @@ from meterloom.functions.file_types import type_from_file_name
 from meterloom.operators.components import connected_components
 from meterloom.operators.meters import PerMeter
 from meterloom.operators.relational import join_lookup, with_rows_before
-from meterloom.operators.settle import ENTRY
+from meterloom.operators.settle import ENTRY, SLOT
 from meterloom.sources.scratch import materialize
 
 _LINES_PER_BLOCK = 16_384
@@ -48,8 +48,24 @@ def find_families(readings: DataFrame) -> DataFrame:
 
     Each file is linked only to the lowest file with the same entry, so an entry in k files makes k - 1 links.
     """
-    copies = materialize(readings.select(*ENTRY, "file_name"), "entry-copies")
-    linked = PerMeter.of_all(copies).split_all(copies).with_group_values({ENTRY: {"low": F.min("file_name")}}).union()
+    return _families(materialize(readings.select(*ENTRY, "file_name"), "entry-copies"))
+
+
+def with_echoes(files: DataFrame, readings: DataFrame) -> DataFrame:
+    """The distinct ``file_name`` of the given files and of all others in their families.
+
+    Both tables are read several times, so they should be stored ones.
+    """
+    families = materialize(_families(readings), "families")
+    concerned = families.join(files, "file_name", "left_semi").select("family").distinct()
+    return join_lookup(families, concerned, "left_semi", on="family").select("file_name").union(files).distinct()
+
+
+def _families(readings: DataFrame) -> DataFrame:
+    copies = readings.select(*ENTRY, "file_name")
+    # The hash only speeds up the sort.
+    hashed = PerMeter.of_all(copies).split_all(copies).map(lambda part: part.withColumn("slot_hash", F.xxhash64(*SLOT)))
+    linked = hashed.with_group_values({("slot_hash", *ENTRY): {"low": F.min("file_name")}}).union()
     links = linked.select(F.col("file_name").alias("high"), "low")
     roots = connected_components(links.where(F.col("low") < F.col("high"))).toDF("file_name", "root")
 
@@ -61,13 +77,6 @@ def find_families(readings: DataFrame) -> DataFrame:
     )
 
 
-def with_echoes(files: DataFrame, readings: DataFrame) -> DataFrame:
-    """The distinct ``file_name`` of the given files and of all others in their families."""
-    families = materialize(find_families(readings), "families")
-    concerned = families.join(files, "file_name", "left_semi").select("family").distinct()
-    return join_lookup(families, concerned, "left_semi", on="family").select("file_name").union(files).distinct()
-
-
 def _ordered_digests(lines: DataFrame) -> DataFrame:
     numbered = with_rows_before(lines, ["file_name"], F.floor(F.col("line_no") / _LINES_PER_BLOCK), ["line_no"])
     hashed = numbered.select("file_name", F.sha2(F.concat_ws(";", "rows_before", "line_text"), 256).alias("hash"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.config import JobConfig
-from meterloom.operators.decode import check_lines, check_records, rejected_lines, valid_readings
+from meterloom.operators.decode import check_lines, rejected_lines, valid_readings
 from meterloom.operators.deliveries import report_files, report_meters, with_unreadable_files
 from meterloom.operators.gaps import collapse_timestamps, fill_timestamps, outline_grids
 from meterloom.operators.lineage import trace_lines
@@ -118,9 +118,9 @@ def withdraw_files(spark: SparkSession, config: JobConfig, files: DataFrame | Se
     ``failed_meters``. Returns the whole series table, with ``rebuilt`` true for the meters that the files touched.
     """
     store = RecordStore(spark, config)
-    records = store.ever_held()
-    faulty = as_table(spark, files, "file_name").join(records.select("file_name").distinct(), "file_name", "left_semi")
-    withdrawn = materialize(with_echoes(faulty, valid_readings(check_records(records))), "withdrawn-files")
+    held = store.ever_held().select("file_name").distinct()
+    faulty = materialize(as_table(spark, files, "file_name").join(held, "file_name", "left_semi"), "faulty-files")
+    withdrawn = materialize(with_echoes(faulty, valid_readings(store.ever_checked())), "withdrawn-files")
     store.withdraw(withdrawn)
     _catch_up(spark, config)
     touched = store.meters_in_files(withdrawn).withColumn("rebuilt", F.lit(True))
@@ -164,18 +164,21 @@ def _read_and_report(spark: SparkSession, config: JobConfig) -> Lines:
 def _catch_up(spark: SparkSession, config: JobConfig) -> None:
     """Rebuild, from all their records, the meters in the loads that the series table does not reflect yet."""
     store, table = RecordStore(spark, config), series_store(spark, config)
-    loads, reflected = store.loads(), table.last_batch()
-    pending = [load for load in loads if reflected is None or load > reflected]
+    reflected = table.last_batch()
+    pending = [load for load in store.loads() if reflected is None or load > reflected]
     if not pending:
         return
     concerned = materialize(store.meters_changed_by(pending), "concerned-meters")
-    records = store.read(pending).unionByName(store.read(loads[: -len(pending)], concerned))
 
     def collapse(readings: DataFrame) -> DataFrame:
         return collapse_timestamps(settle_values(distinct_entries(readings, RECORD_ORDER)), config.lenient)
 
-    checked = materialize(check_records(records), "checked-records")
-    meters = materialize(check_meters(checked, RECORD_ORDER, config.lenient), "checked-meters")
+    checked = store.checked(concerned)
+    # Other meters' records are dropped along with those of failed meters, which saves joining all records twice.
+    meters = check_meters(checked, RECORD_ORDER, config.lenient)
+    meters = meters.join(concerned.withColumn("concerned", F.lit(True)), "id", "left")
+    status = F.when(F.col("concerned"), F.col("status")).otherwise("unchanged")
+    meters = materialize(meters.withColumn("status", status).drop("concerned"), "checked-meters")
     with PerMeter(meters).split(valid_readings(checked)).map(collapse).cached() as timestamps:
         outcomes = concerned.join(with_grids(meters, timestamps.map(outline_grids).union()), "id", "left")
         failed = outcomes.fillna("no_records", "status").where(F.col("status") != "processed")

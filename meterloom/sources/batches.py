@@ -85,14 +85,18 @@ class MeterHistory(BatchTable):
 
     def of_meters(self, meters: DataFrame, batches: list[int]) -> DataFrame:
         """What ``read`` gives for the ids in ``meters``, from their buckets alone."""
-        buckets = [row[0] for row in meters.select(bucket_of(F.col("id"))).distinct().collect()]
-        return join_lookup(self.read(batches).where(F.col("bucket").isin(buckets)), meters, "left_semi")
+        return join_lookup(self.read(batches).where(in_buckets_of(meters)), meters, "left_semi")
 
 
 def bucket_of(meter_id: Column) -> Column:
     return F.pmod(F.xxhash64(meter_id), F.lit(_METER_BUCKETS)).cast("int")
 
 
+def in_buckets_of(meters: DataFrame) -> Column:
+    """Whether a row's ``bucket`` is that of any id in ``meters``."""
+    return F.col("bucket").isin([row[0] for row in meters.select(bucket_of(F.col("id"))).distinct().collect()])
+
+
 class KeyedTable:
     """A table in which a batch replaces all earlier rows of the keys that it names.
 

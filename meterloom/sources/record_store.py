@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.config import JobConfig
-from meterloom.operators.relational import join_lookup
-from meterloom.schemas import RECORDS, Dataset
-from meterloom.sources.batches import BatchTable, MeterHistory, bucket_of
+from meterloom.operators.decode import check_records
+from meterloom.operators.relational import are_few, broadcast_if_few, join_lookup
+from meterloom.schemas import ENTRIES, RECORDS, Dataset
+from meterloom.sources.batches import BatchTable, MeterHistory, bucket_of, in_buckets_of
 from meterloom.sources.folder import Folder
 from meterloom.sources.readers import read_meter_lines
 from meterloom.sources.scratch import materialize
@@ -16,6 +17,7 @@ RECORD_ORDER = ("batch", "original_file", "line_no")
 
 _RECORD_FILES_LOAD = 0
 _SOURCES = Dataset("source string, n_bytes bigint, modified_at bigint")
+_CHECKED = Dataset(f"{ENTRIES.ddl}, reason string, original_file string, line_no bigint, bucket int")
 
 
 class RecordStore:
@@ -23,7 +25,7 @@ class RecordStore:
 
     Per-meter record files from before the store count as load 0, in place. A manifest says which loads hold each
     delivered file, and ``sources`` which versions of the input's files have been read, so that a load costs as much
-    as was delivered, however large the store is.
+    as was delivered, however large the store is. A load never changes, so it is decoded once, when first needed.
     """
 
     def __init__(self, spark: SparkSession, config: JobConfig):
@@ -32,6 +34,7 @@ class RecordStore:
         self.sources = BatchTable(spark, f"{path}/_manifest/sources", _SOURCES)
         self._files = BatchTable(spark, f"{path}/_manifest/files", Dataset("original_file string"))
         self._withdrawn = BatchTable(spark, f"{path}/_manifest/withdrawn", Dataset("file_name string"))
+        self._checked = BatchTable(spark, f"{path}/_checked/records", _CHECKED)
         self._record_files = Folder(spark, config.path("record_files"))
 
     def loads(self) -> list[int]:
@@ -45,6 +48,22 @@ class RecordStore:
         """``id``, ``record`` and the ``RECORD_ORDER`` columns of the given loads and meters, or of all."""
         return self._without_withdrawn(self._stored(loads, meters)).drop("bucket")
 
+    def checked(self, meters: DataFrame) -> DataFrame:
+        """``check_records`` of the given meters' records. If those meters are many, others' records come too."""
+        return self._without_withdrawn(self.ever_checked(meters), F.col("file_name"))
+
+    def ever_checked(self, meters: DataFrame | None = None) -> DataFrame:
+        """Like ``checked``, of all meters by default, and withdrawn or not. Each record has its ``file_name``."""
+        for load in sorted(set(self.table.batches()) - set(self._checked.batches())):
+            self._checked.write(check_records(self._stored([load])), load)
+        checked = self._checked.read(self.table.batches()).withColumn("file_name", F.col("original_file"))
+        if meters is not None and are_few(meters.count()):
+            checked = checked.where(in_buckets_of(meters)).join(F.broadcast(meters), "id", "left_semi")
+        if self._record_files.exists():
+            earlier = self._stored([_RECORD_FILES_LOAD], meters).withColumn("file_name", _file_of_record())
+            checked = checked.unionByName(materialize(check_records(earlier), "checked-records"))
+        return checked.drop("bucket")
+
     def read_meter(self, meter_id: str) -> DataFrame:
         """One meter's records. The scan opens only its bucket, in which the files are sorted by meter."""
         is_own = (F.col("id") == meter_id) & (F.col("bucket") == bucket_of(F.lit(meter_id)))
@@ -55,11 +74,14 @@ class RecordStore:
         return self._without_withdrawn(self.table.rows())
 
     def ever_held(self) -> DataFrame:
-        """All records with their ``file_name``, withdrawn or not."""
-        return self._stored().withColumn("file_name", _file_of_record())
+        """The ``id`` and ``file_name`` of all records, withdrawn or not. No loaded record's text is read."""
+        loaded = self.table.rows().select("id", F.col("original_file").alias("file_name"))
+        if not self._record_files.exists():
+            return loaded
+        return loaded.union(self._stored([_RECORD_FILES_LOAD]).select("id", _file_of_record()))
 
     def meters_in_files(self, files: DataFrame) -> DataFrame:
-        return join_lookup(self.ever_held(), files, "left_semi", on="file_name").select("id").distinct()
+        return join_lookup(self.ever_held().distinct(), files, "left_semi", on="file_name").select("id").distinct()
 
     def meters_changed_by(self, loads: list[int]) -> DataFrame:
         meters = self.read(loads).select("id")
@@ -93,10 +115,12 @@ class RecordStore:
         earlier = earlier.withColumnRenamed("line_text", "record")
         return records.drop("file_type").unionByName(earlier, allowMissingColumns=True)
 
-    def _without_withdrawn(self, records: DataFrame) -> DataFrame:
+    def _without_withdrawn(self, records: DataFrame, file_name: Column | None = None) -> DataFrame:
         if not self._withdrawn.batches():
             return records
-        return records.join(self._withdrawn.rows(), _file_of_record() == F.col("file_name"), "left_anti")
+        withdrawn = self._withdrawn.rows().toDF("withdrawn_file")
+        is_withdrawn = (_file_of_record() if file_name is None else file_name) == F.col("withdrawn_file")
+        return records.join(broadcast_if_few(withdrawn, withdrawn.count()), is_withdrawn, "left_anti")
 
     def _complete_manifest(self) -> None:
         """List the files of the newest load, and of any whose job stopped before it could."""

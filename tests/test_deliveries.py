@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterloom import JobConfig
+from meterloom.operators import decode, relational
 from meterloom.plans import reports, series, stages
 from meterloom.sources.batches import KeyedTable, MeterHistory, bucket_of
 from meterloom.sources.record_store import RecordStore
@@ -109,6 +110,19 @@ def test_a_withdrawal_takes_the_echoes_along_survives_a_stop_and_lasts(spark, co
     assert rows(stages.split_files(spark, config), "id") == [("mended",), ("new",), ("quiet",)]
 
 
+@pytest.mark.parametrize("few_meters", [0, relational.MAX_BROADCAST_ROWS])
+def test_a_withdrawal_decodes_no_record_again_and_spares_other_meters(spark, monkeypatch, config, deliver, few_meters):
+    deliver({"P5D_faulty.0": lines(("mended", 1, "ERR")), "P5D_sound.0": lines(("mended", 0, 300), ("quiet", 0, 400))})
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", few_meters)
+    series.load_deliveries(spark, config)
+
+    monkeypatch.setattr(decode, "_decode", lambda *_, **__: pytest.fail("records were decoded again"))
+    remaining = series.withdraw_files(spark, config, ["P5D_faulty.0"])
+    assert rows(remaining, "id", "kwh", "rebuilt") == [("mended", 0.3, True), ("quiet", 0.4, False)]
+    changes = rows(series.series_store(spark, config).changes.read(), "batch", "id", "removed")
+    assert changes == [(1, "mended", True), (1, "quiet", False), (2, "mended", False)]
+
+
 def test_every_line_gets_the_first_fate_that_applies(spark, config, deliver):
     def line(time, flag=0, used=250, dcm=1, meter="m"):
         return exchange_line("F5D", meter, f"2021/01/15 {time}", flag, used, 0, dcm)
