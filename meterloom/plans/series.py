@@ -104,9 +104,10 @@ def load_deliveries(spark: SparkSession, config: JobConfig) -> DataFrame:
     A meter that now fails loses its series and is listed in the report ``failed_meters``. The rows of all
     other meters are not touched. Returns the whole series table.
     """
-    _catch_up(spark, config)
+    store = RecordStore(spark, config)
+    _catch_up(spark, config, store)
     split_files(spark, config)
-    _catch_up(spark, config)
+    _catch_up(spark, config, store)
     return series_store(spark, config).current()
 
 
@@ -122,7 +123,7 @@ def withdraw_files(spark: SparkSession, config: JobConfig, files: DataFrame | Se
     faulty = materialize(as_table(spark, files, "file_name").join(held, "file_name", "left_semi"), "faulty-files")
     withdrawn = materialize(with_echoes(faulty, valid_readings(store.ever_checked())), "withdrawn-files")
     store.withdraw(withdrawn)
-    _catch_up(spark, config)
+    _catch_up(spark, config, store)
     touched = store.meters_in_files(withdrawn).withColumn("rebuilt", F.lit(True))
     return join_lookup(series_store(spark, config).current(), touched, "left").fillna(False, "rebuilt")
 
@@ -161,9 +162,9 @@ def _read_and_report(spark: SparkSession, config: JobConfig) -> Lines:
     return delivered
 
 
-def _catch_up(spark: SparkSession, config: JobConfig) -> None:
+def _catch_up(spark: SparkSession, config: JobConfig, store: RecordStore) -> None:
     """Rebuild, from all their records, the meters in the loads that the series table does not reflect yet."""
-    store, table = RecordStore(spark, config), series_store(spark, config)
+    table = series_store(spark, config)
     reflected = table.last_batch()
     pending = [load for load in store.loads() if reflected is None or load > reflected]
     if not pending:
@@ -173,7 +174,7 @@ def _catch_up(spark: SparkSession, config: JobConfig) -> None:
     def collapse(readings: DataFrame) -> DataFrame:
         return collapse_timestamps(settle_values(distinct_entries(readings, RECORD_ORDER)), config.lenient)
 
-    checked = store.checked(concerned)
+    checked = store.checked(None if reflected is None else concerned)
     # Other meters' records are dropped along with those of failed meters, which saves joining all records twice.
     meters = check_meters(checked, RECORD_ORDER, config.lenient)
     meters = meters.join(concerned.withColumn("concerned", F.lit(True)), "id", "left")

@@ -36,6 +36,7 @@ class RecordStore:
         self._withdrawn = BatchTable(spark, f"{path}/_manifest/withdrawn", Dataset("file_name string"))
         self._checked = BatchTable(spark, f"{path}/_checked/records", _CHECKED)
         self._record_files = Folder(spark, config.path("record_files"))
+        self._all_record_files_checked: DataFrame | None = None
 
     def loads(self) -> list[int]:
         numbered = sorted(self.table.batches() + self._withdrawn.batches())
@@ -48,20 +49,19 @@ class RecordStore:
         """``id``, ``record`` and the ``RECORD_ORDER`` columns of the given loads and meters, or of all."""
         return self._without_withdrawn(self._stored(loads, meters)).drop("bucket")
 
-    def checked(self, meters: DataFrame) -> DataFrame:
-        """``check_records`` of the given meters' records. If those meters are many, others' records come too."""
+    def checked(self, meters: DataFrame | None = None) -> DataFrame:
+        """``check_records`` of all records, or of the given meters'. If those meters are many, others' come too."""
         return self._without_withdrawn(self.ever_checked(meters), F.col("file_name"))
 
     def ever_checked(self, meters: DataFrame | None = None) -> DataFrame:
-        """Like ``checked``, of all meters by default, and withdrawn or not. Each record has its ``file_name``."""
+        """Like ``checked``, but withdrawn or not. Each record has its ``file_name``."""
         for load in sorted(set(self.table.batches()) - set(self._checked.batches())):
             self._checked.write(check_records(self._stored([load])), load)
         checked = self._checked.read(self.table.batches()).withColumn("file_name", F.col("original_file"))
+        if self._record_files.exists():
+            checked = checked.unionByName(self._check_record_files(meters))
         if meters is not None and are_few(meters.count()):
             checked = checked.where(in_buckets_of(meters)).join(F.broadcast(meters), "id", "left_semi")
-        if self._record_files.exists():
-            earlier = self._stored([_RECORD_FILES_LOAD], meters).withColumn("file_name", _file_of_record())
-            checked = checked.unionByName(materialize(check_records(earlier), "checked-records"))
         return checked.drop("bucket")
 
     def read_meter(self, meter_id: str) -> DataFrame:
@@ -115,6 +115,16 @@ class RecordStore:
         earlier = earlier.withColumnRenamed("line_text", "record")
         return records.drop("file_type").unionByName(earlier, allowMissingColumns=True)
 
+    def _check_record_files(self, meters: DataFrame | None) -> DataFrame:
+        """These files may be edited between jobs, so only this object remembers their decoded form."""
+        if self._all_record_files_checked is not None:
+            return self._all_record_files_checked
+        records = self._stored([_RECORD_FILES_LOAD], meters).withColumn("file_name", _file_of_record())
+        checked = materialize(check_records(records), "checked-records")
+        if meters is None:
+            self._all_record_files_checked = checked
+        return checked
+
     def _without_withdrawn(self, records: DataFrame, file_name: Column | None = None) -> DataFrame:
         if not self._withdrawn.batches():
             return records
