@@ -86,11 +86,13 @@ def fill_grids(timestamps: DataFrame, grids: DataFrame) -> DataFrame:
     points = observed.unionByName(_strand_heads(grids), allowMissingColumns=True)
 
     # Each point, a strand's head included, emits the weeks up to the next one. Readings off the grid and
-    # those of failed meters fall in strands without a head, and vanish. The hash only speeds up the sort.
+    # those of failed meters fall in strands without a head, and vanish. The hash only speeds up the sort. Its
+    # high bits depend on the meter alone, so that a meter's rows stay close together.
+    strand_hash = F.xxhash64("id").bitwiseXOR(F.shiftrightunsigned(F.xxhash64("strand"), 40))
     strand = Window.partitionBy("strand_hash", "strand", "id").orderBy("dt")
     stretches = (
         points.withColumn("strand", time_in_week(F.col("dt")))
-        .withColumn("strand_hash", F.xxhash64("strand", "id"))
+        .withColumn("strand_hash", strand_hash)
         .withColumns(
             {
                 "strand_end": F.first("strand_end").over(strand.rowsBetween(Window.unboundedPreceding, 0)),
