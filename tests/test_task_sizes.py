@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterloom import schemas
-from meterloom.operators import lineage, meters, relational
+from meterloom.operators import contracts, lineage, load, meters, relational
 from meterloom.queries import consumption, deliveries, households, learning, metering, published, streams
 from meterloom.queries.tables import Tables
 from meterloom.sources.batches import MeterHistory
-from tests.builders import frame, hour
+from tests.builders import contract, frame, hour
 from tests.compare import assert_same_rows, executed_plan, rows, run_sql, shuffles
 from tests.stated_results import SQL_BY_QUERY
 
@@ -136,3 +136,13 @@ def test_a_bucket_of_many_rows_is_sorted_and_written_in_bounded_pieces(spark, mo
 
 def test_monthly_peaks_are_found_in_tasks_sized_by_rows(assert_sized_by_rows):
     assert_sized_by_rows(consumption.monthly_peak_against_power, "meter_series")
+
+
+def test_contract_days_are_decided_in_tasks_sized_by_their_own_number(spark, monkeypatch):
+    monkeypatch.setattr(contracts, "_DAYS_PER_TASK", 10, raising=False)
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
+    series = frame(spark, schemas.SERIES, [("m", hour(0), 1, 99.0, 0), ("m", hour(24 * 300), 1, 0.5, 0)])
+    terms = contracts.standardize(frame(spark, schemas.METADATA, [contract("m")]))
+    peaks, tasks = with_most_tasks(spark, lambda: rows(load.monthly_peaks(series, terms), "peak_kwh", "n_hours_over"))
+    assert peaks == [(0.5, 0), (99.0, 1)]
+    assert tasks >= MANY_TASKS
