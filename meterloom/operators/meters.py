@@ -100,14 +100,17 @@ class PerMeter:
     The ``flooded`` meters skip that shuffle, also those that have failed and are only to be dropped. For the
     others each aggregate combines copies and spreads the rest over all tasks by its own keys. Both ways give
     the same rows.
+
+    Steps that keep a task's rows in several sorts or hash tables at once name the number of those ``buffers``,
+    and get tasks that much smaller.
     """
 
-    def __init__(self, meters: DataFrame, min_flooded_lines: int = _MIN_FLOODED_LINES):
+    def __init__(self, meters: DataFrame, min_flooded_lines: int = _MIN_FLOODED_LINES, *, buffers: int = 1):
         spark = meters.sparkSession
         has_failed = F.col("status") != "processed"
         lines, n_failed = meters.agg(F.coalesce(F.sum("n_valid"), F.lit(0)), F.count_if(has_failed)).first()
         # Tasks are sized by lines. Adaptive execution would go by bytes, and a meter's rows compress too well.
-        self.tasks = max(spark.sparkContext.defaultParallelism, lines // _LINES_PER_TASK)
+        self.tasks = max(spark.sparkContext.defaultParallelism, lines * buffers // _LINES_PER_TASK)
 
         # Fewer than four meters per task can exceed this limit, whatever the size of the data.
         limit = max(lines / self.tasks * _FLOODED_PART_OF_A_TASK, min_flooded_lines)

@@ -18,7 +18,7 @@ any number of rivals.
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import month_start
@@ -57,8 +57,15 @@ _AVERAGED_TIERS = ", ".join(str(PRIORITY.index(name)) for name in AVERAGED)
 _RESTATEMENT_TOLERANCE_KWH = 1e-9
 
 
-def distinct_entries(readings: DataFrame, order: Sequence[str] = LINE_ORDER) -> DataFrame:
-    """Collapse repeated and re-sent readings. ``arrival`` is the ``order`` of an entry's first copy."""
+def distinct_entries(readings: DataFrame, order: Sequence[str] = LINE_ORDER, in_place: bool = False) -> DataFrame:
+    """Collapse repeated and re-sent readings. ``arrival`` is the ``order`` of an entry's first copy.
+
+    ``in_place`` says that each meter is in one partition already. There is then no shuffle to combine copies for,
+    and a window sorts the rows once, where the two halves of the aggregate would each hold a sorted copy.
+    """
+    if in_place:
+        copies = readings.withColumn("copy_no", F.row_number().over(Window.partitionBy(*ENTRY).orderBy(*order)))
+        return copies.where(F.col("copy_no") == 1).select(*ENTRY, F.struct(*order).alias("arrival"))
     return readings.groupBy(*ENTRY).agg(F.min(F.struct(*order)).alias("arrival"))
 
 

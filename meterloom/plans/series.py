@@ -171,8 +171,8 @@ def _catch_up(spark: SparkSession, config: JobConfig, store: RecordStore) -> Non
         return
     concerned = materialize(store.meters_changed_by(pending), "concerned-meters")
 
-    def collapse(readings: DataFrame) -> DataFrame:
-        return collapse_timestamps(settle_values(distinct_entries(readings, RECORD_ORDER)), config.lenient)
+    def collapse(readings: DataFrame, in_place: bool = False) -> DataFrame:
+        return collapse_timestamps(settle_values(distinct_entries(readings, RECORD_ORDER, in_place)), config.lenient)
 
     checked = store.checked(None if reflected is None else concerned)
     # Other meters' records are dropped along with those of failed meters, which saves joining all records twice.
@@ -180,7 +180,9 @@ def _catch_up(spark: SparkSession, config: JobConfig, store: RecordStore) -> Non
     meters = meters.join(concerned.withColumn("concerned", F.lit(True)), "id", "left")
     status = F.when(F.col("concerned"), F.col("status")).otherwise("unchanged")
     meters = materialize(meters.withColumn("status", status).drop("concerned"), "checked-meters")
-    with PerMeter(meters).split(valid_readings(checked)).map(collapse).cached() as timestamps:
+    # A task holds its sorted records while it groups their times, and later its sorted strands while it sorts hours.
+    readings = PerMeter(meters, buffers=2).split(valid_readings(checked))
+    with readings.map(lambda part: collapse(part, in_place=True), for_flooded=collapse).cached() as timestamps:
         outcomes = concerned.join(with_grids(meters, timestamps.map(outline_grids).union()), "id", "left")
         failed = outcomes.fillna("no_records", "status").where(F.col("status") != "processed")
         failure_log = BatchTable(spark, report_path(config, "failed_meters"), FAILED_METERS)

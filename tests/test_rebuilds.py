@@ -1,10 +1,13 @@
 """The work that it takes to rebuild series from stored records. The files are made up."""
 
-from meterloom import JobConfig
-from meterloom.operators import decode
+import pytest
+
+from meterloom import JobConfig, schemas
+from meterloom.operators import decode, meters, settle
 from meterloom.plans import series
-from tests.builders import exchange_line, write_files
-from tests.compare import rows
+from meterloom.sources.record_store import RECORD_ORDER
+from tests.builders import exchange_line, frame, hour, write_files
+from tests.compare import executed_plan, rows, shuffles
 
 
 def test_earlier_records_are_decoded_once_for_the_first_series_and_the_rebuild(spark, monkeypatch, tmp_path):
@@ -22,3 +25,46 @@ def test_earlier_records_are_decoded_once_for_the_first_series_and_the_rebuild(s
     monkeypatch.setattr(decode, "_decode", count_and_decode)
     assert rows(series.load_deliveries(spark, JobConfig(str(tmp_path))), "kwh") == [(0.0,), (0.001,), (0.01,)]
     assert sum(n_decoded) == 3
+
+
+def settled_in_a_load(spark, monkeypatch, folder, n_meters):
+    """Load one line for each of so many meters, and return the table of settled times that the rebuild made."""
+    write_files(folder / "exchange", {"P5D_a.0": "\n".join(exchange_line("P5D", f"m{n}") for n in range(n_meters))})
+    collapse, tables = series.collapse_timestamps, []
+
+    def collapse_and_keep(*args):
+        tables.append(collapse(*args))
+        return tables[-1]
+
+    monkeypatch.setattr(series, "collapse_timestamps", collapse_and_keep)
+    assert series.load_deliveries(spark, JobConfig(str(folder))).count() == n_meters
+    return tables[0].select("*")
+
+
+def test_a_rebuild_shuffles_and_sorts_an_ordinary_meters_records_once(spark, monkeypatch, tmp_path):
+    plan = executed_plan(settled_in_a_load(spark, monkeypatch, tmp_path, n_meters=2))
+    assert shuffles(plan) == 1
+    assert plan.count(" Sort [") == 1
+
+
+def test_a_rebuilds_tasks_leave_room_for_their_second_buffer(spark, monkeypatch, tmp_path):
+    filled_tasks = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(meters, "_LINES_PER_TASK", 10)
+    settled = settled_in_a_load(spark, monkeypatch, tmp_path, n_meters=10 * filled_tasks)
+    assert settled.rdd.getNumPartitions() == 2 * filled_tasks
+
+
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_entries_are_the_same_in_place_with_nulls_repeats_or_no_rows(spark, copies):
+    entries = [
+        ("m", hour(0), 0, "F5D", 1.0, 0.0, 1.0),
+        ("m", hour(0), 0, "F5D", 1.0, 0.0, None),
+        ("m", hour(0), 0, "F5D", None, None, None),
+        (None,) * 7,
+    ]
+    arrivals = [(1, "a", 1), (0, "b", 2), (0, None, 3), (0, None, None)]
+    records = [(*entry, *arrival) for n, entry in enumerate(entries, start=1) for arrival in arrivals[:n]]
+    ddl = f"{schemas.ENTRIES.ddl}, batch bigint, original_file string, line_no bigint"
+    readings = frame(spark, ddl, records * copies)
+    in_place = settle.distinct_entries(readings.repartition("id"), RECORD_ORDER, in_place=True)
+    assert rows(in_place) == rows(settle.distinct_entries(readings, RECORD_ORDER))
