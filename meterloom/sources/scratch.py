@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.sources.folder import Folder
@@ -36,6 +37,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def cached_on_disk(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``cached``, but without using memory. Unlike a stored table's files, its partitions are never merged."""
+    try:
+        yield df.persist(StorageLevel.DISK_ONLY)
+    finally:
+        df.unpersist()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():

@@ -1,13 +1,13 @@
 """Compare Spark results with expected tables, ignoring row order, and look at their plans."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.queries.tables import TABLE_NAMES
 
@@ -49,6 +49,19 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action read from tables and files."""
+    context = spark._jsc.sc()
+
+    def next_stage() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.dagScheduler().nextStageId()
+
+    first, _, last = next_stage(), action(), next_stage()
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, last))
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+
 def shuffles(plan: str) -> int:
     return len(re.findall(r"- Exchange ", plan))
 
