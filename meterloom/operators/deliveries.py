@@ -1,6 +1,7 @@
 """Reports on what distributors deliver: which files and meters load, how late, and how consistently."""
 
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,9 +17,38 @@ from meterloom.operators.settle import SLOT, distinct_entries, settle_values
 from meterloom.sources.scratch import materialize
 
 
-def log_files(lines: DataFrame) -> DataFrame:
-    """Each delivered file's status and number of lines, without decoding them."""
-    return lines.groupBy("file_name").agg(_file_status().alias("status"), F.count("*").alias("n_lines"))
+class LineCounts(NamedTuple):
+    """How many lines each file and each meter has, as ``n_lines``, and the ``n_records`` that they make."""
+
+    files: DataFrame
+    meters: DataFrame
+
+
+def count_lines(lines: DataFrame) -> LineCounts:
+    """Count by file and by meter in one pass, and store that. Records are the lines that ``split_records`` keeps."""
+    accepted = type_from_file_name(F.col("file_name")).isNotNull()
+    named = lines.select("file_name", F.when(accepted, line_meter(F.col("line_text"))).alias("id"), _is_empty())
+    counts = named.groupingSets([["file_name"], ["id"]], "file_name", "id").agg(
+        (F.grouping("file_name") == 0).alias("is_file"),
+        F.count("*").alias("n_lines"),
+        F.count("id").alias("n_records"),
+        F.bool_and("is_empty").alias("is_empty"),
+    )
+    counts = materialize(counts, "line-counts")
+    return LineCounts(
+        files=counts.where("is_file").select("file_name", "n_lines", "n_records", "is_empty"),
+        meters=counts.where(F.col("id").isNotNull()).select("id", "n_lines", "n_records"),
+    )
+
+
+def log_files(lines: DataFrame | LineCounts) -> DataFrame:
+    """Each delivered file's status and number of lines, without decoding them. Counted lines are not read again."""
+    if isinstance(lines, LineCounts):
+        rows = lines.files
+    else:
+        rows = lines.select("file_name", F.lit(1).alias("n_lines"), _is_empty())
+    status = _file_status(F.col("is_empty"))
+    return rows.groupBy("file_name").agg(status.alias("status"), F.sum("n_lines").alias("n_lines"))
 
 
 def report_files(checked: DataFrame) -> DataFrame:
@@ -27,7 +57,7 @@ def report_files(checked: DataFrame) -> DataFrame:
     # An invalid line still makes a record if it has an id, and there no trailing spaces are ignored.
     record_meter = F.when(F.col("reason").isNull(), F.col("id")).otherwise(line_meter(F.col("line_text")))
     return checked.groupBy("file_name").agg(
-        _file_status().alias("status"),
+        _file_status(_is_empty()).alias("status"),
         type_from_file_name(F.col("file_name")).alias("file_type"),
         F.min("received_at").alias("received_at"),
         F.count("*").alias("n_lines"),
@@ -130,10 +160,14 @@ def measure_lag(readings: DataFrame | MeterParts) -> DataFrame:
     )
 
 
-def _file_status() -> Column:
+def _is_empty() -> Column:
+    return F.col("line_text").eqNullSafe("").alias("is_empty")
+
+
+def _file_status(is_empty: Column) -> Column:
     """Aggregate by file name: ``ignored`` if it is not accepted, ``failed`` if all its lines are empty."""
     return (
         F.when(type_from_file_name(F.col("file_name")).isNull(), "ignored")
-        .when(F.bool_and(F.col("line_text").eqNullSafe("")), "failed")
+        .when(F.bool_and(is_empty), "failed")
         .otherwise("processed")
     )

@@ -120,9 +120,10 @@ class PerMeter:
         self._failed = broadcast_if_few(meters.where(has_failed).select("id"), n_failed)
 
     @classmethod
-    def of_all(cls, rows: DataFrame) -> "PerMeter":
-        """For all meters in ``rows``, of which only the ids are read here."""
-        counts = materialize(rows.groupBy("id").agg(F.count("id").alias("n_valid")), "meter-sizes")
+    def of_all(cls, rows: DataFrame, weight: str | None = None) -> "PerMeter":
+        """For all meters in ``rows``, of which only the ids are read here. A row may stand for ``weight`` rows."""
+        size = F.count("id") if weight is None else F.sum(weight)
+        counts = materialize(rows.groupBy("id").agg(size.alias("n_valid")), "meter-sizes")
         return cls(counts.withColumn("status", F.lit("processed")))
 
     def split(self, rows: DataFrame, prepare: Transform = lambda rows: rows) -> MeterParts:

@@ -16,7 +16,7 @@ from meterloom.operators.candidates import (
     settle_candidates,
 )
 from meterloom.operators.decode import check_records, split_records, valid_readings
-from meterloom.operators.deliveries import log_files, with_unreadable_files
+from meterloom.operators.deliveries import count_lines, log_files, with_unreadable_files
 from meterloom.operators.gaps import collapse_timestamps, fill_timestamps, outline_grids
 from meterloom.operators.meters import MeterParts, PerMeter, check_meters
 from meterloom.operators.relational import MAX_LISTED_VALUES, roughly_among
@@ -62,11 +62,11 @@ def split_files(spark: SparkSession, config: JobConfig, files_per_load: int = MA
     def load(versions: DataFrame) -> None:
         is_waiting, number = roughly_among(versions.select("source")), store.next_load()
         delivered = read_deliveries(spark, path, lambda file_path: is_waiting(file_name_of(file_path)))
-        unreadable = delivered.unreadable_files()
+        unreadable, counts = delivered.unreadable_files(), count_lines(delivered.lines)
         side_by_side(
             spark,
-            lambda: store.append(split_records(delivered.lines)),
-            lambda: file_log.write(with_unreadable_files(log_files(delivered.lines), unreadable), number),
+            lambda: store.append(split_records(delivered.lines), counts),
+            lambda: file_log.write(with_unreadable_files(log_files(counts), unreadable), number),
         )
         store.sources.write(versions.join(unreadable, F.col("source") == F.col("file_name"), "left_anti"), number)
 

@@ -70,13 +70,16 @@ class MeterHistory(BatchTable):
 
     _FOLDER_COLUMNS = "batch bigint, bucket int"
 
-    def write(self, df: DataFrame, batch: int, source: DataFrame | None = None) -> DataFrame:
+    def write(
+        self, df: DataFrame, batch: int, source: DataFrame | None = None, weight: str | None = None
+    ) -> DataFrame:
         """Store one batch and return its stored rows.
 
         A task sorts a bounded number of rows of one bucket, and its share of any flooded meter. If the rows were
-        chosen from a ``source``, that is counted in their place, which is cheaper.
+        chosen from a ``source``, that is counted in their place, which is cheaper. Each of its rows may stand for
+        ``weight`` rows.
         """
-        sizes, columns = PerMeter.of_all(df if source is None else source), self.dataset.columns
+        sizes, columns = PerMeter.of_all(df if source is None else source, weight), self.dataset.columns
         tasks = math.ceil(sizes.tasks * _RECORD_WIDTH / _METER_BUCKETS) * _METER_BUCKETS
         key = F.when(F.col("id").isin(sizes.flooded), F.xxhash64(*columns)).otherwise(F.xxhash64("id"))
         rows = self._typed(df).repartitionById(tasks, F.pmod(key, F.lit(tasks)).cast("int"))

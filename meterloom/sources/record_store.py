@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterloom.config import JobConfig
 from meterloom.operators.decode import check_records
+from meterloom.operators.deliveries import LineCounts
 from meterloom.operators.relational import are_few, broadcast_if_few, join_lookup
 from meterloom.schemas import ENTRIES, RECORDS, Dataset
 from meterloom.sources.batches import BatchTable, MeterHistory, bucket_of, in_buckets_of
@@ -33,6 +34,7 @@ class RecordStore:
         self.table = MeterHistory(spark, path, RECORDS)
         self.sources = BatchTable(spark, f"{path}/_manifest/sources", _SOURCES)
         self._files = BatchTable(spark, f"{path}/_manifest/files", Dataset("original_file string"))
+        self._meters = BatchTable(spark, f"{path}/_manifest/meters", Dataset("id string"))
         self._withdrawn = BatchTable(spark, f"{path}/_manifest/withdrawn", Dataset("file_name string"))
         self._checked = BatchTable(spark, f"{path}/_checked/records", _CHECKED)
         self._record_files = Folder(spark, config.path("record_files"))
@@ -84,18 +86,34 @@ class RecordStore:
         return join_lookup(self.ever_held().distinct(), files, "left_semi", on="file_name").select("id").distinct()
 
     def meters_changed_by(self, loads: list[int]) -> DataFrame:
-        meters = self.read(loads).select("id")
+        """The meters that these loads gave records or took some from. Only loads without a list of them are read."""
+        listed = set(loads) & set(self._meters.batches())
+        unlisted = self.read(sorted(set(loads) - listed - {_RECORD_FILES_LOAD}))
+        meters = self._meters.read(sorted(listed)).select("id").union(unlisted.select("id"))
+        if _RECORD_FILES_LOAD in loads:
+            meters = meters.union(self._check_record_files(None).select("id"))
         if withdrawals := sorted(set(loads) & set(self._withdrawn.batches())):
             meters = meters.union(self.meters_in_files(self._withdrawn.read(withdrawals).select("file_name")))
         return meters.distinct()
 
-    def append(self, records: DataFrame) -> None:
+    def append(self, records: DataFrame, counts: LineCounts | None = None) -> None:
         """Add the records that the store does not hold yet as a new load, so a rerun doubles nothing.
 
-        A file that comes again under its old name adds exactly the lines that are new or changed.
+        A file that comes again under its old name adds exactly the lines that are new or changed. With the
+        ``counts`` of the lines that they came from, the records of new files are read only to be written.
         """
         self._complete_manifest()
-        self.table.write(self._not_yet_stored(self._without_withdrawn(records)), self.next_load(), source=records)
+        wanted, load = self._without_withdrawn(records), self.next_load()
+        if counts is None:
+            self.table.write(self._not_yet_stored(wanted, wanted), load, source=records)
+        else:
+            files = counts.files.where(F.col("n_records") > 0).select(F.col("file_name").alias("original_file"))
+            new = self._not_yet_stored(wanted, self._without_withdrawn(files, F.col("original_file")))
+            self.table.write(new, load, source=counts.meters, weight="n_records")
+            # The counts describe the load only if no file was known or withdrawn.
+            if new is wanted and files.intersect(self._withdrawn.rows()).isEmpty():
+                self._files.write(files, load)
+                self._meters.write(counts.meters, load)
         self._complete_manifest()
 
     def withdraw(self, files: DataFrame) -> None:
@@ -137,11 +155,11 @@ class RecordStore:
         for load in sorted(set(self.table.batches()) - set(self._files.batches())):
             self._files.write(self.table.read([load]).select("original_file").distinct(), load)
 
-    def _not_yet_stored(self, records: DataFrame) -> DataFrame:
-        """Only files that the manifest knows are compared line by line, and only with the loads that hold them."""
+    def _not_yet_stored(self, records: DataFrame, files: DataFrame) -> DataFrame:
+        """Only ``files`` that the manifest knows are compared line by line, and only with the loads that hold them."""
         if not self._files.batches():
             return records
-        delivered = records.select("original_file").distinct()
+        delivered = files.select("original_file").distinct()
         known = materialize(self._files.read().join(delivered, "original_file", "left_semi"), "known-files")
         loads = [row.batch for row in known.select("batch").distinct().collect()]
         if not loads:
